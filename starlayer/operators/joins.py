@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlayer.functions.text import comparable
+from starlayer.operators.lanes import LANE, with_lane
 from starlayer.operators.relational import drop_null_keys, rows_matching_any
+from starlayer.sources.scratch import materialize
 
 CROWDED_KEY_ROWS = 10_000
 
 _MATCH = "_match"
+_PIECE = "_piece"
 
 
 class Lookup(NamedTuple):
@@ -41,7 +44,8 @@ def join_lookup(
     """
     theirs = {key: f"_lookup_{key}" for key in keys}
     left = df.withColumn("_hash", F.hash(*keys))
-    right = lookup.withColumn("_lookup_hash", F.hash(*[F.col(k).cast(df.schema[k].dataType) for k in keys]))
+    in_own_types = [F.col(key).try_cast(df.schema[key].dataType) for key in keys]
+    right = lookup.withColumn("_lookup_hash", F.hash(*in_own_types))
     equal = [F.equal_null(a, b) if nulls_match else F.col(a) == F.col(b) for a, b in theirs.items()]
     same_hash = F.col("_hash") == F.col("_lookup_hash")
     joined = left.join(right.withColumnsRenamed(theirs), [*equal, same_hash, *conditions], how)
@@ -61,23 +65,29 @@ def rows_without_keys(df: DataFrame, keys: DataFrame, nulls_match: bool = False)
 def join_matches(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join to a lookup that may itself repeat a key very often.
 
-    Spark cannot split the right side of a left join. If a lookup is too large to broadcast and has a
-    crowded key, the matches therefore come from an inner join, which it can split on both sides.
+    Spark cannot split the right side of a left join. So if a lookup is too large to broadcast, the rows of
+    its crowded keys are salted into pieces, and a row of ``df`` with such a key goes to each of its pieces.
     """
-    if _fits_broadcast(lookup) or not _has_crowded_key(lookup, keys):
+    crowded = None if _fits_broadcast(lookup) else materialize(_crowded_keys(lookup, keys))
+    if crowded is None or crowded.isEmpty():
         return join_lookup(df, lookup, keys)
-    unmatched = rows_without_keys(df, lookup.select(*keys))
-    return join_lookup(df, lookup, keys, "inner").unionByName(unmatched, allowMissingColumns=True)
+
+    piece = F.coalesce(F.pmod(F.hash(*lookup.columns, LANE), "_pieces") + 1, F.lit(0))
+    with_pieces = join_lookup(with_lane(lookup), crowded, keys)
+    salted = materialize(with_pieces.select(*lookup.columns, piece.alias(_PIECE)))
+    pieces = materialize(salted.where(F.col(_PIECE) > 0).select(*keys, _PIECE).distinct())
+    spread = join_lookup(df, pieces, keys).fillna(0, [_PIECE])
+    return join_lookup(spread, salted, [*keys, _PIECE]).drop(_PIECE)
 
 
 def _fits_broadcast(df: DataFrame) -> bool:
-    plan = df._jdf.queryExecution().optimizedPlan()
-    return int(plan.stats().sizeInBytes()) <= plan.conf().autoBroadcastJoinThreshold()
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
-def _has_crowded_key(df: DataFrame, keys: Sequence[str]) -> bool:
-    sizes = drop_null_keys(df, keys).groupBy(*keys).count()
-    return not sizes.where(F.col("count") > CROWDED_KEY_ROWS).isEmpty()
+def _crowded_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    pieces = F.ceil(F.count("*") / CROWDED_KEY_ROWS).alias("_pieces")
+    return drop_null_keys(df, keys).groupBy(*keys).agg(pieces).where("_pieces > 1")
 
 
 def enrich(df: DataFrame, lookup: DataFrame, on: tuple[str, str], cols: Sequence[str]) -> DataFrame:

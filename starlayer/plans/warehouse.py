@@ -28,6 +28,7 @@ class Warehouse:
 
     With ``buckets``, the silver CRM tables are laid out for merging: sales by order month, and customers and
     products in that many hash buckets. Without, they are plain tables, which a full refresh writes faster.
+    The warehouse remembers the number, so it has to be given only once.
     """
 
     def __init__(
@@ -36,11 +37,18 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root)
         self.catalog_prefix = catalog_prefix
-        self.buckets = buckets
+        self.buckets = self._remembered(buckets)
         if catalog_prefix is not None:
             for layer in LAYERS:
                 create_schema(f"{catalog_prefix}{layer}", self.root / layer)
 
+    def _remembered(self, buckets: int | None) -> int | None:
+        layout = Journal(self.root / "_layout")
+        earlier = layout.latest().get("buckets")
+        if buckets not in (None, earlier):
+            layout.add({"buckets": buckets})
+        return buckets or earlier
+
     def sql_name(self, layer: str, name: str) -> str | None:
         """The catalog name of a table or view; None if the warehouse is not in the catalog."""
         return None if self.catalog_prefix is None else f"{self.catalog_prefix}{layer}.{name}"

@@ -10,7 +10,7 @@ from starlayer.plans.loading import LoadReport
 from starlayer.plans.silver import load_silver
 from starlayer.plans.views import publish_gold
 from starlayer.plans.warehouse import Warehouse
-from starlayer.quality.suites import CheckResult, gold_checks, run_checks, silver_checks
+from starlayer.quality.suites import CheckResult, check_warehouse
 from starlayer.sources.feeds import MAX_ERRORS
 
 
@@ -47,5 +47,4 @@ def build_warehouse(
     publish_gold(warehouse)
     # The same rows as the views show, but with dimensions that are built once for all checks.
     star = build_star(warehouse.read_silver)
-    checks = silver_checks(warehouse.read_silver, warehouse.read_bronze, run_time.date()) + gold_checks(star)
-    return BuildReport([bronze, silver], run_checks(warehouse, checks), star)
+    return BuildReport([bronze, silver], check_warehouse(warehouse, star, run_time.date()), star)

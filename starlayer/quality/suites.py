@@ -90,6 +90,12 @@ def run_checks(warehouse: Warehouse, suite: Sequence[Check]) -> list[CheckResult
     return results
 
 
+def check_warehouse(warehouse: Warehouse, star: Star, today: date) -> list[CheckResult]:
+    """Run all nineteen checks on a warehouse's stored tables and on the star built from them."""
+    suite = silver_checks(warehouse.read_silver, warehouse.read_bronze, today) + gold_checks(star)
+    return run_checks(warehouse, suite)
+
+
 def findings(warehouse: Warehouse, check_name: str) -> DataFrame:
     """The rows that a check found when it last ran."""
     last = _journal(warehouse).latest().get(check_name)

@@ -143,6 +143,8 @@ def read_feed(
     spark: SparkSession, path: str, schema: StructType, max_errors: int | None = MAX_ERRORS
 ) -> DataFrame:
     """The good lines of a CSV file or folder as typed rows; ``FeedRefused`` if a file has too many bad ones."""
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(f"There is no feed at {path}")
     with parsed_feed(scan_lines(Folder(spark, path)), schema) as feed:
         if refusal := feed.summary().refusal(max_errors):
             raise FeedRefused(refusal)
