@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from starlayer.plans import bronze, gold, merges, silver, snapshots, views
-from starlayer.plans.loading import LoadReport
+from starlayer.plans.loading import LoadReport, last_load
 from starlayer.plans.warehouse import Warehouse
 from starlayer.plans.warehouse_build import build_warehouse
 from starlayer.quality import suites
@@ -118,6 +118,18 @@ def check(spark: SparkSession, args: argparse.Namespace) -> int:
     return CHECKS_FAILED if any(result.passed is False for result in results) else OK
 
 
+def status(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Show how the last loads went, and list the folders that the raw and silver tables no longer use."""
+    warehouse = _warehouse(spark, args)
+    for layer, table in {"bronze": warehouse.bronze, "silver": warehouse.silver}.items():
+        print(f"The last {layer} load:")
+        last_load(warehouse, layer).to_frame(spark).show(truncate=False)
+        for name in BRONZE:
+            for folder in table(name).retired_folders():
+                print(f"unused: {folder}")
+    return OK
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a named query on a folder of Parquet extracts."""
     result = named_queries()[args.name](spark, args.extracts)
@@ -139,6 +151,7 @@ COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], int], list[str]] = {
     publish_gold: _WAREHOUSE,
     store_star: _WAREHOUSE,
     check: [*_WAREHOUSE, "--run-time"],
+    status: _WAREHOUSE,
     query: ["name", "extracts", "--output"],
 }
 

@@ -9,3 +9,12 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the column with that name."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def compiled_apart(value: Column) -> Column:
+    """The same value, computed by a generated method of its own.
+
+    Spark inlines a stage's expressions into one loop, and the JVM stops optimising a loop that grows too large.
+    An expression that is named twice is moved out of the loop, and still runs only once per row.
+    """
+    return F.least(value, value)

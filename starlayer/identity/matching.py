@@ -8,7 +8,7 @@ those numbers follow exactly from group sizes, for all pairs and without forming
 from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import combinations
-from math import log2, prod
+from math import log2
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,11 +46,15 @@ class MatchModel:
         m, u = self.m[field], self.u[field]
         return log2(m / u if agrees else (1 - m) / (1 - u))
 
+    def evidence(self, agreeing: Pattern) -> float:
+        """The evidence of agreeing in exactly these fields, in bits."""
+        return sum(self.weight(field, field in agreeing) for field in FIELDS)
+
     def probability(self, agreeing: Pattern) -> float:
         """The chance that two customers who agree in exactly these fields are one person."""
         if len(agreeing & IDENTIFYING) < 2:
             return 0.0
-        odds = self.prior_odds * prod(2 ** self.weight(field, field in agreeing) for field in FIELDS)
+        odds = self.prior_odds * 2 ** self.evidence(agreeing)
         return odds / (1 + odds)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
@@ -62,7 +66,7 @@ class MatchModel:
 
 def customer_profiles(customers: DataFrame) -> DataFrame:
     """The compared fields of each id in the customer dimension. Unknown values are null and never agree."""
-    one_each = latest_per_key(customers, ["customer_id"], "birthdate", ["customer_key"])
+    one_each = latest_per_key(customers, ["customer_id"], "birthdate", ["country", "gender"])
     texts = [field for field in FIELDS if field != "birthdate"]
     known = {field: F.nullif(F.upper(null_if_blank(field)), F.lit(UNKNOWN.upper())) for field in texts}
     return materialize(one_each.withColumns(known).select("customer_id", *FIELDS))
@@ -123,10 +127,7 @@ def likely_matches(profiles: DataFrame, model: MatchModel, min_probability: floa
     )
     verdicts = small_table(
         profiles.sparkSession,
-        [
-            (*[f in pattern for f in FIELDS], sum(model.weight(f, f in pattern) for f in FIELDS), model.probability(pattern))
-            for pattern in likely
-        ],
+        [(*[f in pattern for f in FIELDS], model.evidence(pattern), model.probability(pattern)) for pattern in likely],
         ", ".join([*[f"{flag} boolean" for flag in flags], "match_weight double", "match_probability double"]),
     )
     return join_lookup(compared, verdicts, flags, "inner")

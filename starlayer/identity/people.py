@@ -10,6 +10,7 @@ from starlayer.operators.joins import join_lookup
 from starlayer.operators.relational import drop_null_keys
 from starlayer.operators.similarity import similar_texts
 
+PERSON = ["first_name", "last_name", "birthdate"]
 GOLDEN_COLUMNS = ["first_name", "last_name", "country", "marital_status", "gender", "birthdate"]
 
 
@@ -47,7 +48,7 @@ def with_cluster_id(customers: DataFrame) -> DataFrame:
         "birthdate",
     )
     by_number = link_sharers(marks, "customer_id", ["number"])
-    by_name = link_sharers(marks, "customer_id", ["first_name", "last_name", "birthdate"])
+    by_name = link_sharers(marks, "customer_id", PERSON)
     roots = connected_components(by_number.union(by_name)).withColumnRenamed("node", "customer_id")
     rooted = join_lookup(customers, roots, ["customer_id"])
     return rooted.select(*customers.columns, F.coalesce("parent", "customer_id").alias("cluster_id"))

@@ -3,32 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starlayer.identity import matching, people
-from starlayer.plans.from_extracts import order_lines
-from starlayer.plans.queries import dim_customers
+from starlayer.plans.from_extracts import cleaned, order_lines
+from starlayer.plans.gold import dim_customers
 
 
 def near_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of customer ids that probably belong to one person despite a mistyped last name."""
-    return people.near_duplicates(dim_customers(spark, data_dir))
+    return people.near_duplicates(dim_customers(cleaned(spark, data_dir), people.PERSON))
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids grouped through chains of shared numbers, or of shared names and birth dates."""
-    return people.identity_clusters(dim_customers(spark, data_dir))
+    return people.identity_clusters(dim_customers(cleaned(spark, data_dir), ["customer_number", *people.PERSON]))
 
 
 def golden_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One best record, with combined spending, for each group of ids that belong to one person."""
-    return people.golden_records(dim_customers(spark, data_dir), order_lines(spark, data_dir))
+    return people.golden_records(dim_customers(cleaned(spark, data_dir)), order_lines(spark, data_dir))
 
 
 def learned_customer_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of ids that a model learned without labels takes for one person, with evidence and probability."""
-    profiles = matching.customer_profiles(dim_customers(spark, data_dir))
+    profiles = _profiles(spark, data_dir)
     return matching.likely_matches(profiles, matching.fit_match_model(matching.count_agreements(profiles)))
 
 
 def customer_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much agreeing or disagreeing in each field says about two ids being one person."""
-    profiles = matching.customer_profiles(dim_customers(spark, data_dir))
-    return matching.fit_match_model(matching.count_agreements(profiles)).to_frame(spark)
+    return matching.fit_match_model(matching.count_agreements(_profiles(spark, data_dir))).to_frame(spark)
+
+
+def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.customer_profiles(dim_customers(cleaned(spark, data_dir), matching.FIELDS))

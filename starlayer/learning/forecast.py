@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from starlayer.functions.dates import month_number
 from starlayer.functions.text import code_key
-from starlayer.operators.joins import join_lookup
-from starlayer.plans.gold import Star
+from starlayer.operators.relational import where_computed
 
 # A month's weight in the trend halves with every so many months of age.
 HALF_LIFE_MONTHS = 9
@@ -21,12 +20,11 @@ SEASON_PRIOR_YEARS = 0.25
 SLOPE_DAMPING = 10
 
 
-def monthly_demand(star: Star, cutoff: date) -> DataFrame:
+def monthly_demand(facts: DataFrame, cutoff: date) -> DataFrame:
     """Units sold per ``category`` and month; ``step`` counts months from the cutoff's, which is 0."""
-    categories = star.dim_products.select("product_key", code_key("category").alias("category")).dropna()
-    sold = star.fact_sales.where("order_date IS NOT NULL AND quantity > 0")
+    sold = where_computed(facts.where("category IS NOT NULL AND quantity > 0"), F.isnotnull("order_date"))
     step = month_number("order_date") - month_number(F.lit(cutoff))
-    months = join_lookup(sold, categories, ["product_key"], "inner").groupBy("category", step.alias("step"))
+    months = sold.groupBy(code_key("category").alias("category"), step.alias("step"))
     return months.agg(F.sum("quantity").alias("quantity"))
 
 

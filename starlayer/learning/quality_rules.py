@@ -5,7 +5,6 @@ fill ``COMMON_SHARE`` of a column, of which there can be no more than 1 / ``COMM
 """
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -90,25 +89,22 @@ def learn_rules(df: DataFrame) -> dict[Rule, Evidence]:
 
 def try_rules(df: DataFrame, rules: Sequence[Rule]) -> dict[Rule, Evidence]:
     """The evidence on each rule, from one pass for all row rules and one for all dependencies."""
-    row_rules = {rule: F.expr(rule.text) for rule in rules if not rule.determinant}
-    dependencies = {
-        rule: F.when(F.col("_determinant") == rule.determinant, F.col(rule.column))
-        for rule in rules
-        if rule.determinant
-    }
-    evidence = _tally(df, row_rules) if row_rules else {}
+    row_rules = [rule for rule in rules if not rule.determinant]
+    dependencies = [rule for rule in rules if rule.determinant]
+    tallies = {}
+    if row_rules:
+        tallies |= zip(row_rules, df.agg(*[_tally(rule.text) for rule in row_rules]).first(), strict=True)
     if dependencies:
-        evidence |= _tally(_agreement_within_groups(df, {rule.determinant for rule in dependencies}), dependencies)
-    return evidence
+        groups = _agreement_within_groups(df, {rule.determinant for rule in dependencies}).groupBy("_determinant")
+        rows = groups.agg(*[_tally(column).alias(column) for column in df.columns]).collect()
+        by_determinant = {row["_determinant"]: row.asDict() for row in rows}
+        tallies |= {rule: by_determinant.get(rule.determinant, {}).get(rule.column, (0, 0)) for rule in dependencies}
+    return {rule: Evidence(*tally) for rule, tally in tallies.items()}
 
 
-def _tally(cases: DataFrame, obeyed: Mapping[Rule, Column]) -> dict[Rule, Evidence]:
-    """Count per rule the cases for which its test is true or false; null means that it does not apply."""
-    outcomes = cases.select(F.array(*obeyed.values()).alias("tests")).groupBy("tests").count()
-    tests = outcomes.select("count", F.posexplode("tests").alias("rule_no", "obeyed"))
-    totals = tests.groupBy("rule_no", "obeyed").agg(F.sum("count")).collect()
-    counts = defaultdict(int, {(number, outcome): count for number, outcome, count in totals})
-    return {rule: Evidence(counts[n, True] + counts[n, False], counts[n, False]) for n, rule in enumerate(obeyed)}
+def _tally(test: str) -> Column:
+    """The cases to which a SQL test applies, which is where it is not null, and those in which it is false."""
+    return F.expr(f"(count({test}) AS cases, count_if(NOT ({test})) AS violations)")
 
 
 def _agreement_within_groups(df: DataFrame, determinants: set[str]) -> DataFrame:

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starlayer.learning.categories import suggest_categories
 from starlayer.learning.forecast import forecast_demand, monthly_demand
@@ -11,7 +10,7 @@ from starlayer.learning.quality_rules import suggest_rules
 from starlayer.learning.recommendations import recommend_products
 from starlayer.learning.repeat_buyers import score_repeat_buyers
 from starlayer.learning.segments import segment_customers
-from starlayer.plans.from_extracts import order_lines, star
+from starlayer.plans.from_extracts import flat_sales, order_lines
 from starlayer.plans.queries import dim_products
 from starlayer.reports.customers import rfm_measures
 from starlayer.schemas import BRONZE, DELTAS
@@ -33,7 +32,7 @@ def repeat_buyer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five products to offer each customer that they have not bought yet."""
-    return recommend_products(order_lines(spark, data_dir).where(F.col("order_date") < SALES_HELD_OUT_FROM))
+    return recommend_products(order_lines(spark, data_dir), SALES_HELD_OUT_FROM)
 
 
 def suggest_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +42,8 @@ def suggest_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six months of forecast demand per category, beside the actual demand."""
-    return forecast_demand(monthly_demand(star(spark, data_dir), SALES_HELD_OUT_FROM), SALES_HELD_OUT_FROM)
+    demand = monthly_demand(flat_sales(spark, data_dir, ["category"]), SALES_HELD_OUT_FROM)
+    return forecast_demand(demand, SALES_HELD_OUT_FROM)
 
 
 def suggest_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,15 @@ seen to follow it, and all products by popularity. A customer's best offers are
 those two lists, which makes them exact without scoring every product for every customer.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlayer.operators.joins import join_lookup
 from starlayer.operators.ordering import assign_surrogate_key, rank_within
 from starlayer.operators.relational import drop_null_keys
+from starlayer.plans.gold import dated_purchases
 from starlayer.sources.scratch import materialize
 
 # Popularity counts for as much as this many observed steps from a lead.
@@ -22,9 +25,9 @@ PRIOR_STEPS = 300
 _POPULAR = 0
 
 
-def recommend_products(lines: DataFrame, offers: int = 5) -> DataFrame:
-    """Each buyer's best ``offers`` products not yet bought. ``score`` is the chance of being bought next."""
-    bought = drop_null_keys(lines, ["customer_id", "product_number", "order_date"])
+def recommend_products(lines: DataFrame, cutoff: date, offers: int = 5) -> DataFrame:
+    """Each buyer's best ``offers`` products not bought before ``cutoff``. ``score`` is the chance of coming next."""
+    bought = drop_null_keys(dated_purchases(lines, before=cutoff), ["product_number"])
     firsts = materialize(bought.groupBy("customer_id", "product_number").agg(F.min("order_date").alias("day")))
     prior = F.count("*") * (PRIOR_STEPS / max(firsts.count(), 1))
     popularity = firsts.groupBy("product_number").agg(prior.alias("prior"))

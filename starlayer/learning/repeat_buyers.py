@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlayer.operators.relational import drop_null_keys
+from starlayer.plans.gold import dated_purchases
 from starlayer.sources.scratch import materialize
 
 # The model's inputs, as SQL over the columns of ``_history``.
@@ -28,7 +28,7 @@ def score_repeat_buyers(lines: DataFrame, cutoff: date, months: int = 6) -> Data
     A logistic regression learns from the same question asked ``months`` earlier, whose answers are all known
     by the cutoff. Later orders only fill ``bought_again``, against which the scores can be measured.
     """
-    visits = drop_null_keys(lines, ["customer_id", "order_date"]).select("customer_id", "order_date").distinct()
+    visits = dated_purchases(lines).select("customer_id", "order_date").distinct()
     then, now = _history(F.add_months(F.lit(cutoff), -months), months), _history(F.lit(cutoff), months)
     histories = materialize(visits.groupBy("customer_id").agg(then.alias("then"), now.alias("now")))
 

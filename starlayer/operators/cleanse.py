@@ -5,11 +5,13 @@ Each operator is a projection without a shuffle. It replaces columns in place an
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlayer.functions import compiled_apart
 from starlayer.functions.dates import date_from_int, strict_date_from_int
 from starlayer.functions.measures import whole_quotient, wide
 from starlayer.functions.text import UNKNOWN, label_of
@@ -68,7 +70,7 @@ def strip_prefix(df: DataFrame, col: str, prefix: str) -> DataFrame:
 
 def remove_characters(df: DataFrame, col: str, chars: str) -> DataFrame:
     """Delete every occurrence of each of ``chars``."""
-    return df.withColumn(col, F.translate(col, chars, ""))
+    return df.withColumn(col, reduce(lambda text, char: F.replace(text, F.lit(char)), chars, F.col(col)))
 
 
 def fill_missing(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
@@ -90,7 +92,7 @@ def int_columns_to_date(df: DataFrame, cols: Sequence[str], on_invalid: OnInvali
     converters = {"error": strict_date_from_int, "null": date_from_int}
     if on_invalid not in converters:
         raise ValueError(f"on_invalid must be 'error' or 'null', not {on_invalid!r}")
-    return df.withColumns({col: converters[on_invalid](col) for col in cols})
+    return df.withColumns({col: compiled_apart(converters[on_invalid](col)) for col in cols})
 
 
 def null_future_dates(df: DataFrame, cols: Sequence[str], as_of: date) -> DataFrame:

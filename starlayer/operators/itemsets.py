@@ -3,8 +3,8 @@
 Sets grow one item at a time, and only from sets that are frequent themselves. MLlib's FP-growth has no limit
 on the size of a set, so a few copies of one large basket would have it list exponentially many.
 
-However large the input, no more than (mean basket size / least share) single items can be frequent. That
-bounds every array here: baskets are cut down to those items before they are gathered.
+However large the input, no more than (lines per basket / least share) items have enough lines to be frequent.
+That bounds every array here: baskets are cut down to those items before they are gathered.
 """
 
 from fractions import Fraction
@@ -13,7 +13,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlayer.operators.joins import join_lookup, rows_with_keys
+from starlayer.operators.joins import join_lookup
 from starlayer.operators.relational import drop_null_keys, union_all
 from starlayer.sources.scratch import materialize
 
@@ -26,17 +26,20 @@ def frequent_itemsets(
     Each has its sorted ``items``, its ``basket_count`` and its ``lift`` over independent items.
     """
     lines = drop_null_keys(df, [basket, item]).select(F.col(basket).alias("basket"), F.col(item).alias("item"))
-    contents = materialize(lines.distinct())
-    baskets = contents.select("basket").distinct().count()
-    is_frequent = F.col("basket_count") >= max(min_baskets, ceil(min_share * baskets))
-    singles = materialize(contents.groupBy("item").agg(F.count("*").alias("basket_count")).where(is_frequent))
+    baskets = lines.select("basket").distinct().count()
+    needed = max(min_baskets, ceil(min_share * baskets))
 
-    branches = materialize(_weighted_baskets(rows_with_keys(contents, singles.select("item"))))
-    levels = []
+    def frequent_extensions(branches: DataFrame) -> DataFrame:
+        grown = branches.select("prefix", "weight", F.explode("tail").alias("item")).groupBy("prefix", "item")
+        return materialize(grown.agg(F.sum("weight").alias("basket_count")).where(F.col("basket_count") >= needed))
+
+    # An item is in no more baskets than it has lines, and lines are counted without a large shuffle.
+    candidates = materialize(lines.groupBy("item").count().where(F.col("count") >= needed).select("item"))
+    branches = materialize(_weighted_baskets(join_lookup(lines, candidates, ["item"], "left_semi")))
+    singles, levels = frequent_extensions(branches), []
     for _ in range(max_size - 1):
         branches = _branch_out(branches)
-        grown = branches.select("prefix", "weight", F.explode("tail").alias("item")).groupBy("prefix", "item")
-        levels.append(materialize(grown.agg(F.sum("weight").alias("basket_count")).where(is_frequent)))
+        levels.append(frequent_extensions(branches))
         branches = _prune(branches, levels[-1])
 
     sets = union_all(levels).select(F.array_append("prefix", F.col("item")).alias("items"), "basket_count")
@@ -46,10 +49,10 @@ def frequent_itemsets(
     return members.groupBy("items", "basket_count").agg(lift.alias("lift"))
 
 
-def _weighted_baskets(contents: DataFrame) -> DataFrame:
+def _weighted_baskets(lines: DataFrame) -> DataFrame:
     """The first branches. A branch stands for ``weight`` baskets that hold ``prefix`` and then ``tail``."""
-    baskets = contents.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("tail"))
-    weighted = baskets.where(F.size("tail") > 1).groupBy("tail").agg(F.count("*").alias("weight"))
+    baskets = lines.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("tail"))
+    weighted = baskets.groupBy("tail").agg(F.count("*").alias("weight"))
     return weighted.withColumn("prefix", F.slice("tail", 1, 0))
 
 

@@ -14,8 +14,11 @@ from starlayer.operators.lanes import LANE, with_lane
 from starlayer.operators.relational import drop_null_keys, rows_matching_any
 from starlayer.sources.scratch import materialize
 
+# A lookup key is crowded above this many rows. Such keys are found in a sample of one row in SAMPLE_STEP.
 CROWDED_KEY_ROWS = 10_000
+SAMPLE_STEP = 100
 
+_HASH = "_hash"
 _MATCH = "_match"
 _PIECE = "_piece"
 
@@ -40,16 +43,17 @@ def join_lookup(
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and nothing downstream
     leans on the join's partitioning. An aggregate on the same key, before or after the join, defeats that.
-    Joining on the key's hash as well changes no result, but gives the join a shuffle of its own.
+    So a lookup that is too large to broadcast is joined on the key's hash as well. That changes no result,
+    but gives the join a shuffle of its own.
     """
+    if not fits_broadcast(lookup):
+        in_own_types = [F.col(key).try_cast(df.schema[key].dataType) for key in keys]
+        df, lookup = df.withColumn(_HASH, F.hash(*keys)), lookup.withColumn(_HASH, F.hash(*in_own_types))
+        # With the hash in front, the sort before the join rarely has to compare the keys themselves.
+        keys = [_HASH, *keys]
     theirs = {key: f"_lookup_{key}" for key in keys}
-    left = df.withColumn("_hash", F.hash(*keys))
-    in_own_types = [F.col(key).try_cast(df.schema[key].dataType) for key in keys]
-    right = lookup.withColumn("_lookup_hash", F.hash(*in_own_types))
-    equal = [F.equal_null(a, b) if nulls_match else F.col(a) == F.col(b) for a, b in theirs.items()]
-    same_hash = F.col("_hash") == F.col("_lookup_hash")
-    joined = left.join(right.withColumnsRenamed(theirs), [*equal, same_hash, *conditions], how)
-    return joined.drop("_hash", "_lookup_hash", *theirs.values())
+    equal = [F.expr(f"`{own}` {'<=>' if nulls_match else '='} `{other}`") for own, other in theirs.items()]
+    return df.join(lookup.withColumnsRenamed(theirs), [*equal, *conditions], how).drop(_HASH, *theirs.values())
 
 
 def rows_with_keys(df: DataFrame, keys: DataFrame, nulls_match: bool = False) -> DataFrame:
@@ -68,7 +72,7 @@ def join_matches(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataF
     Spark cannot split the right side of a left join. So if a lookup is too large to broadcast, the rows of
     its crowded keys are salted into pieces, and a row of ``df`` with such a key goes to each of its pieces.
     """
-    crowded = None if _fits_broadcast(lookup) else materialize(_crowded_keys(lookup, keys))
+    crowded = None if fits_broadcast(lookup) else materialize(_crowded_keys(lookup, keys))
     if crowded is None or crowded.isEmpty():
         return join_lookup(df, lookup, keys)
 
@@ -80,14 +84,16 @@ def join_matches(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataF
     return join_lookup(spread, salted, [*keys, _PIECE]).drop(_PIECE)
 
 
-def _fits_broadcast(df: DataFrame) -> bool:
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark's estimate of the size is within the session's limit for a broadcast."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
 def _crowded_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    pieces = F.ceil(F.count("*") / CROWDED_KEY_ROWS).alias("_pieces")
-    return drop_null_keys(df, keys).groupBy(*keys).agg(pieces).where("_pieces > 1")
+    """The keys to salt, with their ``_pieces``. An estimate does: the join is right for any choice."""
+    pieces = F.ceil(F.count("*") * SAMPLE_STEP / CROWDED_KEY_ROWS).alias("_pieces")
+    return drop_null_keys(df, keys).sample(1 / SAMPLE_STEP, seed=0).groupBy(*keys).agg(pieces).where("_pieces > 1")
 
 
 def enrich(df: DataFrame, lookup: DataFrame, on: tuple[str, str], cols: Sequence[str]) -> DataFrame:
@@ -116,9 +122,16 @@ def resolve_keys(fact: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
 
 
 def find_orphans(fact: DataFrame, dimensions: Mapping[str, Lookup]) -> DataFrame:
-    """The rows that miss at least one of their dimensions, with the columns of those that they find."""
-    flags = [f"_found_{key}" for key in dimensions]
-    for flag, (key, dimension) in zip(flags, dimensions.items(), strict=True):
-        flagged = dimension.table.withColumn(flag, F.lit(True))
-        fact = enrich(fact, flagged, (key, dimension.key), [*dimension.columns, flag])
-    return rows_matching_any(fact, *[F.isnull(flag) for flag in flags]).drop(*flags)
+    """The rows that miss at least one of their dimensions, with the columns of those that they find.
+
+    All rows meet the dimensions' keys, but only the orphans meet their other columns.
+    """
+    flags = {key: f"_found_{key}" for key in dimensions}
+    for key, dimension in dimensions.items():
+        known = dimension.table.select(comparable(dimension.table, dimension.key).alias(_MATCH)).distinct()
+        keyed = fact.withColumn(_MATCH, comparable(fact, key))
+        fact = join_lookup(keyed, known.withColumn(flags[key], F.lit(True)), [_MATCH]).drop(_MATCH)
+    orphans = rows_matching_any(fact, *map(F.isnull, flags.values())).drop(*flags.values())
+    for key, dimension in dimensions.items():
+        orphans = enrich(orphans, dimension.table, (key, dimension.key), dimension.columns)
+    return orphans

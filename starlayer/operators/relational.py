@@ -30,6 +30,15 @@ def rows_matching_any(df: DataFrame, *conditions: Column) -> DataFrame:
     return df.where(reduce(operator.or_, conditions))
 
 
+def where_computed(df: DataFrame, condition: Column) -> DataFrame:
+    """Like ``df.where``, for a condition on columns that are costly to compute.
+
+    Spark pushes a filter below the projection that feeds it, repeating a column's code for every mention. That can
+    grow a generated method beyond what the JVM compiles. Unnesting drops the same rows, and stays where it is.
+    """
+    return df.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+
+
 def duplicate_keys(df: DataFrame, keys: Sequence[str], include_null: bool = False) -> DataFrame:
     """The keys held by several rows, with their ``duplicate_count``; text is shown as its match key.
 

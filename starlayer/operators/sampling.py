@@ -13,8 +13,9 @@ def sample_per_group(df: DataFrame, group: str, quota: int, seed: int = 0) -> Da
     """
 
     def wait(copy: Column) -> Column:
-        row = F.to_json(F.struct(*df.columns))
-        uniform = (F.shiftrightunsigned(F.xxhash64(row, copy, F.lit(seed)), 11) + 1) / float(2**53)
+        # The hash skips nulls, so it is also told where they stand.
+        bits = F.xxhash64(*df.columns, *map(F.isnull, df.columns), copy, F.lit(seed))
+        uniform = (F.shiftrightunsigned(bits, 11) + 1) / float(2**53)
         return -F.log(uniform) / (F.col("_copies") - copy)
 
     def earliest(candidates: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from starlayer.plans.loading import Attempt, LoadReport, run_load
 from starlayer.plans.warehouse import Warehouse
 from starlayer.schemas import BRONZE
 from starlayer.sources.extracts import Layer
-from starlayer.sources.feeds import MAX_ERRORS, parsed_feed, scan_lines
-from starlayer.sources.folders import Folder
+from starlayer.sources.feeds import MAX_ERRORS, parse_feed, scan_lines
+from starlayer.sources.folders import Folder, OwnFolder
 
 TOO_WIDE = "too_wide"
 
@@ -34,12 +34,14 @@ def load_bronze(
     paths = feed_paths(source)
 
     def write(feed: str) -> Attempt:
-        with parsed_feed(scan_lines(Folder(warehouse.spark, paths[feed])), BRONZE[feed]) as parsed:
-            summary = parsed.summary()
+        table = warehouse.bronze(feed)
+        with OwnFolder(table.folder, "_parsing-") as folder:
+            parsed = parse_feed(scan_lines(Folder(warehouse.spark, paths[feed])), BRONZE[feed], folder)
+            summary = parsed.summary
             refusal = summary.refusal(max_errors)
             drafts = [warehouse.rejected_lines(feed).draft(parsed.rejects())]
             if not refusal:
-                drafts.append(warehouse.bronze(feed).draft(parsed.rows()))
+                drafts.append(parsed.move_rows(table, max_errors))
         return Attempt(
             drafts,
             rows_read=summary.rows_good + summary.rows_rejected,

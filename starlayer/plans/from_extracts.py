@@ -1,6 +1,6 @@
 """The starting points that named queries share, each over a folder of Parquet extracts."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +18,14 @@ def cleaned(spark: SparkSession, data_dir: str) -> Layer:
     return silver_layer(extract_layer(spark, data_dir), RUN_TIME)
 
 
-def star(spark: SparkSession, data_dir: str) -> gold.Star:
-    """The dimensions and the fact."""
-    return gold.build_star(cleaned(spark, data_dir))
+def star(spark: SparkSession, data_dir: str, wanted: Collection[str] = gold.EVERYTHING) -> gold.Star:
+    """The fact, and the dimensions with their keys and the ``wanted`` columns."""
+    return gold.build_star(cleaned(spark, data_dir), wanted)
+
+
+def flat_sales(spark: SparkSession, data_dir: str, wanted: Collection[str]) -> DataFrame:
+    """The fact rows with the ``wanted`` columns of their customer and their product."""
+    return gold.flat_sales(cleaned(spark, data_dir), wanted)
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,25 @@
-"""The gold layer: a customer dimension, a product dimension and a sales fact."""
+"""The gold layer: a customer dimension, a product dimension and a sales fact.
 
+A dimension is stored when it is built, which fixes its keys and tells Spark its true size. Spark cannot prune
+columns across that step, so a caller that needs only some of them names those as ``wanted``.
+"""
+
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlayer.functions.text import comparable, match_key
 from starlayer.operators.cleanse import prefer_source
-from starlayer.operators.joins import Lookup, enrich, integrate_sources, resolve_keys
+from starlayer.operators.joins import Lookup, enrich, integrate_sources, join_lookup, resolve_keys
 from starlayer.operators.ordering import assign_surrogate_key
-from starlayer.operators.relational import current_rows, project_rename
-from starlayer.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
+from starlayer.operators.relational import current_rows, drop_null_keys, project_rename, where_computed
+from starlayer.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOAD_STAMP, LOCATIONS, PRODUCTS, SALES
 from starlayer.session import concurrently
 from starlayer.sources.extracts import Layer
+from starlayer.sources.scratch import materialize
 
 # Silver columns and their business names, in the order of the gold tables.
 CUSTOMER_COLUMNS = {
@@ -50,6 +57,9 @@ FACT_COLUMNS = {
     "sls_price": "price",
 }
 
+KEYS = ("product_key", "customer_key")
+EVERYTHING = (*KEYS, *CUSTOMER_COLUMNS.values(), *PRODUCT_COLUMNS.values())
+
 # The order of the surrogate keys, as SQL. Rows that tie in all of it are identical.
 CUSTOMER_ORDER = ["customer_id", "country", "gender", "birthdate"]
 PRODUCT_ORDER = [
@@ -75,6 +85,18 @@ class Star:
     dim_products: DataFrame
     fact_sales: DataFrame
 
+    def flat_sales(self, wanted: Collection[str]) -> DataFrame:
+        """The fact rows with the ``wanted`` columns of their customer and their product."""
+        rows = self.fact_sales
+        for key, dimension in {"customer_key": self.dim_customers, "product_key": self.dim_products}.items():
+            if attributes := _among(dimension.drop(key), wanted):
+                rows = join_lookup(rows, dimension.select(key, *attributes), [key])
+        return rows
+
+
+def _among(df: DataFrame, wanted: Collection[str]) -> list[str]:
+    return [name for name in df.columns if name in wanted]
+
 
 def integrate_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """The customer dimension without its key. A customer repeats for every further ERP row of theirs.
@@ -89,33 +111,44 @@ def integrate_customers(customers: DataFrame, demographics: DataFrame, locations
     )
 
 
-def dim_customers(silver: Layer) -> DataFrame:
+def dim_customers(silver: Layer, wanted: Collection[str] = EVERYTHING) -> DataFrame:
     """CRM customers with their ERP birth date and country, numbered from 1 without gaps."""
     rows = integrate_customers(silver(CUSTOMERS), silver(DEMOGRAPHICS), silver(LOCATIONS))
-    return assign_surrogate_key(rows, "customer_key", CUSTOMER_ORDER)
+    return _stored_dimension(rows, "customer_key", CUSTOMER_ORDER, {"customer_id", *wanted})
 
 
-def dim_products(silver: Layer) -> DataFrame:
+def dim_products(silver: Layer, wanted: Collection[str] = EVERYTHING) -> DataFrame:
     """The current product versions with their categories, numbered from 1 without gaps."""
     rows = (
         current_rows(silver(PRODUCTS), "prd_end_dt")
         .transform(enrich, silver(CATEGORIES), ("cat_id", "id"), ["cat", "subcat", "maintenance"])
         .transform(project_rename, PRODUCT_COLUMNS)
     )
-    return assign_surrogate_key(rows, "product_key", [F.expr(term) for term in PRODUCT_ORDER])
+    return _stored_dimension(rows, "product_key", PRODUCT_ORDER, {"product_number", *wanted})
+
 
+def _stored_dimension(rows: DataFrame, key: str, order: Sequence[str], wanted: Collection[str]) -> DataFrame:
+    """The ``wanted`` columns of a dimension. Its rows are sorted only if the key is wanted."""
+    if key not in wanted:
+        return materialize(rows.select(*_among(rows, wanted)))
+    # Terms after the last wanted one would only order rows that look the same in the result.
+    deciding = order[: max(place for place, term in enumerate(order, 1) if term in wanted)]
+    sortable = rows.select(*_among(rows, {*wanted, *deciding}))
+    numbered = assign_surrogate_key(sortable, key, [F.expr(term) for term in deciding])
+    return numbered.select(*_among(numbered, wanted))
 
-def build_dimensions(silver: Layer) -> list[DataFrame]:
+
+def build_dimensions(silver: Layer, wanted: Collection[str] = EVERYTHING) -> list[DataFrame]:
     """The customer and the product dimension, built side by side."""
     spark = silver(CATEGORIES).sparkSession
-    return concurrently(spark, [lambda: dim_customers(silver), lambda: dim_products(silver)])
+    return concurrently(spark, [lambda: dim_customers(silver, wanted), lambda: dim_products(silver, wanted)])
 
 
-def key_lookups(customers: DataFrame, products: DataFrame) -> dict[str, Lookup]:
-    """For each business key of the sales, where to find its surrogate key."""
+def dimension_lookups(customers: DataFrame, products: DataFrame, wanted: Collection[str] = KEYS) -> dict[str, Lookup]:
+    """For each business key of the sales, where to find the ``wanted`` columns."""
     return {
-        "sls_prd_key": Lookup(products, "product_number", ["product_key"]),
-        "sls_cust_id": Lookup(customers, "customer_id", ["customer_key"]),
+        "sls_prd_key": Lookup(products, "product_number", _among(products, wanted)),
+        "sls_cust_id": Lookup(customers, "customer_id", _among(customers, wanted)),
     }
 
 
@@ -124,7 +157,7 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
 
     No line is dropped: a key is null where nothing matches. A line repeats for every further match.
     """
-    return project_rename(resolve_keys(sales, key_lookups(customers, products)), FACT_COLUMNS)
+    return project_rename(resolve_keys(sales, dimension_lookups(customers, products)), FACT_COLUMNS)
 
 
 def fact_sales_one_per_line(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -145,14 +178,26 @@ def _first_match(dimension: DataFrame, business_key: str, key: str, matches: str
     return Lookup(groups.agg(F.min(key).alias(key), F.count("*").alias(matches)), business_key, [key, matches])
 
 
-def build_star(silver: Layer) -> Star:
+def build_star(silver: Layer, wanted: Collection[str] = EVERYTHING) -> Star:
     """The star over some silver tables. The dimensions are computed now, the fact when it is read."""
-    customers, products = build_dimensions(silver)
+    customers, products = build_dimensions(silver, {*KEYS, *wanted})
     return Star(customers, products, fact_sales(silver(SALES), customers, products))
 
 
+def flat_sales(silver: Layer, wanted: Collection[str]) -> DataFrame:
+    """Like ``Star.flat_sales``, straight from silver: each dimension is joined once, and keys come only if wanted."""
+    lookups = dimension_lookups(*build_dimensions(silver, wanted), wanted)
+    return resolve_keys(silver(SALES).drop(LOAD_STAMP), lookups).withColumnsRenamed(FACT_COLUMNS)
+
+
 def order_lines(sales: DataFrame) -> DataFrame:
     """Cleaned sales under their business names and keys, for analyses that need no dimension."""
     measures = [F.col(old).alias(new) for old, new in FACT_COLUMNS.items() if old in sales.columns]
     keys = [match_key("sls_prd_key").alias("product_number"), F.col("sls_cust_id").alias("customer_id")]
     return sales.select(*keys, *measures)
+
+
+def dated_purchases(lines: DataFrame, before: date | None = None) -> DataFrame:
+    """The ``order_lines`` that have a buyer and an order date; with ``before``, only those of earlier days."""
+    dated = F.isnotnull("order_date") if before is None else F.col("order_date") < before
+    return where_computed(drop_null_keys(lines, ["customer_id"]), dated)

@@ -7,7 +7,7 @@ from starlayer.functions.measures import margin
 from starlayer.functions.text import match_key
 from starlayer.operators.joins import join_lookup, rows_with_keys
 from starlayer.operators.periods import join_valid_version
-from starlayer.operators.relational import drop_null_keys, project_rename
+from starlayer.operators.relational import drop_null_keys, project_rename, where_computed
 from starlayer.operators.versions import latest_per_key, state_periods
 from starlayer.plans.silver import CUSTOMER_TIEBREAK, clean_customer_values
 from starlayer.sources.scratch import materialize
@@ -55,15 +55,28 @@ def sales_at_product_version(sales: DataFrame, products: DataFrame) -> DataFrame
     )
 
 
+def sales_at_customer_version(lines: DataFrame, states: DataFrame) -> DataFrame:
+    """Each order line once, with the state of ``customer_history`` that its buyer was in on the order date.
+
+    The star credits all past sales to a customer's present status. Here the state is null if the sale is older
+    than the customer's first record.
+    """
+    names = {"cst_id": "customer_id", "cst_marital_status": "marital_status", "cst_gndr": "gender"}
+    known = ["version_no", "valid_from", "marital_status", "gender"]
+    versions = states.withColumnsRenamed(names).select("customer_id", "valid_to", *known)
+    matched = join_valid_version(lines, "customer_id", "order_date", versions, ("valid_from", "valid_to"))
+    return matched.select("order_number", "customer_id", "order_date", "sales_amount", *known)
+
+
 def backfill_order_dates(sales: DataFrame) -> DataFrame:
     """Each cleaned line with an ``order_date``: its own, or else the earliest of its order.
 
     Only the undated lines are joined to their orders' dates; the others go straight to the result.
     """
     lines = sales.select("sls_ord_num", "sls_prd_key", "sls_cust_id", F.col("sls_order_dt").alias("order_date"))
-    dated = lines.where(F.isnotnull("order_date"))
-    undated = materialize(lines.where(F.isnull("order_date")).drop("order_date"))
-    donors = rows_with_keys(dated, undated.select("sls_ord_num"))
+    dated = where_computed(lines, F.isnotnull("order_date"))
+    undated = materialize(where_computed(lines, F.isnull("order_date")).drop("order_date"))
+    donors = rows_with_keys(lines, undated.select("sls_ord_num"))
     earliest = donors.groupBy("sls_ord_num").agg(F.min("order_date").alias("order_date"))
     source = F.when(F.isnull("order_date"), "none").otherwise("order")
     filled = join_lookup(undated, earliest, ["sls_ord_num"]).withColumn("date_source", source)

@@ -76,6 +76,12 @@ class LoadReport:
         return small_table(spark, map(astuple, self.outcomes), OUTCOME_COLUMNS)
 
 
+def last_load(warehouse: Warehouse, layer: str) -> LoadReport:
+    """The stored report of a layer's latest load, as far as it got; one without outcomes if there was none."""
+    record = warehouse.load_journal(layer).latest()
+    return LoadReport(layer, [Outcome(**outcome) for outcome in record.get("outcomes", [])], record.get("seconds", 0.0))
+
+
 def run_load(
     warehouse: Warehouse, layer: str, tables: Sequence[str], write: Callable[[str], Attempt], restart: bool
 ) -> LoadReport:
@@ -86,8 +92,8 @@ def run_load(
     """
     started = time.monotonic()
     journal = warehouse.load_journal(layer)
-    earlier = journal.latest().get("outcomes", []) if restart else []
-    finished = {outcome["table_name"] for outcome in earlier if outcome["status"] in (LOADED, KEPT)}
+    earlier = last_load(warehouse, layer).outcomes if restart else []
+    finished = {outcome.table_name for outcome in earlier if outcome.status in (LOADED, KEPT)}
     outcomes = {
         name: Outcome(step, name, KEPT if name in finished else SKIPPED) for step, name in enumerate(tables, 1)
     }

@@ -17,8 +17,7 @@ from starlayer.plans.silver import clean_table
 from starlayer.plans.warehouse import Warehouse
 from starlayer.schemas import CLEANED, CUSTOMERS, PRODUCTS, SALES
 from starlayer.sources.scratch import staged
-from starlayer.sources.tables import Table
-from starlayer.sources.upserts import replace_groups, stored_matches, upsert
+from starlayer.sources.upserts import replace_groups, upsert
 
 NO_KEY = "no_key"
 
@@ -28,9 +27,12 @@ def merge_customers(warehouse: Warehouse, delta: DataFrame, run_time: datetime)
     table = warehouse.mergeable(CUSTOMERS)
     keyed = _set_keyless_aside(warehouse, CUSTOMERS, delta, "cst_id")
     arrivals = clean_table(CUSTOMERS, keyed, run_time).drop("raw")
-    rivals = labelled_union("priority", {1: arrivals, 2: stored_matches(table, keyed.select("cst_id"))})
-    winners = latest_per_key(rivals, ["cst_id"], "cst_create_date", ["priority"])
-    upsert(table, winners.where("priority = 1"), ["cst_id"])
+
+    def newer_record(stored: DataFrame) -> DataFrame:
+        rivals = labelled_union("priority", {1: arrivals, 2: stored})
+        return latest_per_key(rivals, ["cst_id"], "cst_create_date", ["priority"])
+
+    upsert(table, keyed.select("cst_id"), newer_record)
 
 
 def customer_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -53,9 +55,12 @@ def merge_products(warehouse: Warehouse, delta: DataFrame, run_time: datetime) -
     table = warehouse.mergeable(PRODUCTS)
     keyed = _set_keyless_aside(warehouse, PRODUCTS, delta, "prd_id")
     corrected = rows_with_keys(table.read(), keyed.select("prd_id")).select("product")
+
+    def mended_history(stored: DataFrame) -> DataFrame:
+        return clean_table(PRODUCTS, with_corrections(stored.select("raw.*"), keyed), run_time)
+
     with staged(corrected.union(_products_of(keyed)).distinct()) as products:
-        known = stored_matches(table, products).select("raw.*")
-        _rewrite_products(table, products, with_corrections(known, keyed), run_time)
+        upsert(table, products, mended_history)
 
 
 def with_corrections(versions: DataFrame, delta: DataFrame) -> DataFrame:
@@ -68,21 +73,15 @@ def add_product_versions(
     warehouse: Warehouse, versions: DataFrame, run_time: datetime, batch_id: int | None = None
 ) -> None:
     """Add raw versions to the history without replacing any, and mend the periods around them."""
-    table = warehouse.mergeable(PRODUCTS)
-    with staged(_products_of(versions).distinct()) as products:
-        known = stored_matches(table, products).select("raw.*")
-        _rewrite_products(table, products, known.unionByName(versions), run_time, batch_id)
 
+    def longer_history(stored: DataFrame) -> DataFrame:
+        return clean_table(PRODUCTS, stored.select("raw.*").unionByName(versions), run_time)
 
-def _products_of(versions: DataFrame) -> DataFrame:
-    return versions.select(match_key("prd_key").alias("product"))
+    upsert(warehouse.mergeable(PRODUCTS), _products_of(versions), longer_history, batch_id)
 
 
-def _rewrite_products(
-    table: Table, products: DataFrame, versions: DataFrame, run_time: datetime, batch_id: int | None = None
-) -> None:
-    history = clean_table(PRODUCTS, versions, run_time)
-    replace_groups(table, products, history, table.partitions_of(products), batch_id)
+def _products_of(versions: DataFrame) -> DataFrame:
+    return versions.select(match_key("prd_key").alias("product"))
 
 
 def merge_sales(warehouse: Warehouse, delta: DataFrame, run_time: datetime) -> None:

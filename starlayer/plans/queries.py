@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from starlayer.operators import cleanse
 from starlayer.operators.conform import load_timestamp, overlong_values
-from starlayer.operators.joins import join_lookup
 from starlayer.operators.relational import labelled_union, project_rename
 from starlayer.plans import bronze, customer_keys, gold, history, merges, silver, snapshots, views
-from starlayer.plans.from_extracts import cleaned, restored_files, star
+from starlayer.plans.from_extracts import cleaned, order_lines, restored_files, star
 from starlayer.plans.loading import LoadReport
 from starlayer.plans.warehouse import BUCKETS, Warehouse, scratch_warehouse
 from starlayer.plans.warehouse_build import build_warehouse
@@ -175,6 +174,11 @@ def sales_at_product_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.sales_at_product_version(silver_sales(spark, data_dir), silver_products(spark, data_dir))
 
 
+def sales_at_customer_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale with the marital status and gender that its buyer had on record on the order date."""
+    return history.sales_at_customer_version(order_lines(spark, data_dir), customer_history(spark, data_dir))
+
+
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension, from CRM customers, ERP demographics and ERP locations."""
     return gold.dim_customers(cleaned(spark, data_dir))
@@ -187,13 +191,13 @@ def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact: cleaned order lines with the surrogate keys of product and customer."""
-    return star(spark, data_dir).fact_sales
+    return star(spark, data_dir, gold.KEYS).fact_sales
 
 
 def fact_sales_one_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sales fact whose totals repeated dimension rows don't inflate, with the ambiguous lines marked."""
     layer = cleaned(spark, data_dir)
-    return gold.fact_sales_one_per_line(layer(SALES), *gold.build_dimensions(layer))
+    return gold.fact_sales_one_per_line(layer(SALES), *gold.build_dimensions(layer, gold.KEYS))
 
 
 def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,9 +227,7 @@ def files_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     report = build_warehouse(warehouse, restored_files(spark, data_dir), RUN_TIME)
     # If a feed is refused, the silver tables stay empty, and so does the star over them.
     built = report.star or gold.build_star(warehouse.read_silver)
-    customers = built.dim_customers.select("customer_key", "customer_id", "country")
-    products = built.dim_products.select("product_key", "product_number", "category")
-    return join_lookup(join_lookup(built.fact_sales, customers, ["customer_key"]), products, ["product_key"])
+    return built.flat_sales(["customer_id", "country", "product_number", "category"])
 
 
 def store_star_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ Each ``clean_*`` function replaces columns in place and passes any further colum
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlayer.functions.text import match_key
@@ -44,6 +44,11 @@ def with_raw_row(raw: DataFrame) -> DataFrame:
     return raw.withColumn("raw", F.struct(*raw.columns))
 
 
+def amount_is_repaired() -> Column:
+    """Whether cleaning has changed the amount of a sales line that keeps its ``raw`` row."""
+    return ~F.equal_null("sls_sales", "raw.sls_sales")
+
+
 def newest_customer_records(raw: DataFrame) -> DataFrame:
     """The newest raw record of every customer id. Records without an id are dropped."""
     return latest_per_key(drop_null_keys(raw, ["cst_id"]), ["cst_id"], "cst_create_date", CUSTOMER_TIEBREAK)

@@ -14,38 +14,49 @@ from starlayer.plans.warehouse import Warehouse
 from starlayer.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, SILVER
 from starlayer.sources.catalog import publish_view
 
-# A view numbers its rows in up to 2 ** RANGE_BITS ranges, and hands out keys for copies in runs of KEY_RUN.
-RANGE_BITS = 12
+# A view numbers its rows in a few ranges per shuffle partition, and hands out keys for copies in runs of KEY_RUN.
+RANGES_PER_PARTITION = 4
+MAX_RANGES = 2**14
 KEY_RUN = 65_536
 
 
+def in_ranges(query: str, position: str, ranges: int) -> str:
+    """SQL that cuts the rows of ``query`` into even ranges of ``position``, and adds each row's ``range_no``.
+
+    The positions with the smallest hashes are a sample that every evaluation agrees on. They fence the ranges.
+    A binary search finds the range of a row; it has one column per step, since a lambda would not be compiled.
+    """
+    search, at = [], "0"
+    for bit in reversed(range((ranges - 1).bit_length())):
+        search.append(f"if(get(fence, {at} + {2**bit - 1}) <= position, {at} + {2**bit}, {at}) AS at_{bit}")
+        at = f"at_{bit}"
+    return f"""
+        WITH placed AS (
+            SELECT *, {position} AS position FROM ({query})
+        ), posts AS (
+            SELECT position FROM placed ORDER BY xxhash64(position), position LIMIT {ranges - 1}
+        )
+        SELECT *, {", ".join(search)}, {at} AS range_no
+        FROM (SELECT *, (SELECT sort_array(collect_list(position)) FROM posts) AS fence FROM placed)"""
+
+
 def numbered(query: str, key: str, columns: Sequence[str], order_by: Sequence[str]) -> str:
     """SQL that numbers the rows of ``query`` from 1 without gaps, and without sending them through one task.
 
-    The sort positions with the smallest hashes are an even sample that every evaluation agrees on. They
-    fence the rows into ranges, a binary search finds each row's range, and each range counts on from the
-    rows before it. Identical rows travel as one, with their number of copies.
+    The rows need a ``range_no`` that never falls along ``order_by``. Each range counts on from the rows before
+    it. Identical rows travel as one, with their number of copies.
     """
     names = ", ".join(columns)
-    position = ", ".join(f"{term} AS term_{number}" for number, term in enumerate(order_by))
-    steps = ", ".join(str(2**bit) for bit in reversed(range(RANGE_BITS)))
     return f"""
         WITH counted AS (
-            SELECT {names}, struct({position}) AS position, count(*) AS copies FROM ({query}) GROUP BY {names}
-        ), fence_posts AS (
-            SELECT position FROM counted ORDER BY xxhash64(position, copies), position LIMIT {2**RANGE_BITS - 1}
-        ), ranged AS (
-            SELECT {names}, position, copies, transform(array(fences), posts -> aggregate(
-                array({steps}), 0, (at, step) -> at + if(get(posts, at + step - 1) <= position, step, 0)
-            ))[0] AS range_no
-            FROM (SELECT *, (SELECT sort_array(collect_list(position)) FROM fence_posts) AS fences FROM counted)
+            SELECT range_no, {names}, count(*) AS copies FROM ({query}) GROUP BY ALL
         ), range_starts AS (
             SELECT range_no, sum(sum(copies)) OVER (ORDER BY range_no) - sum(copies) AS rows_before
-            FROM ranged GROUP BY range_no
+            FROM counted GROUP BY range_no
         ), last_keys AS (
             SELECT /*+ BROADCAST(range_starts) */ {names}, copies,
-                rows_before + sum(copies) OVER (PARTITION BY range_no ORDER BY position) AS last_key
-            FROM ranged LEFT JOIN range_starts USING (range_no)
+                rows_before + sum(copies) OVER (PARTITION BY range_no ORDER BY {", ".join(order_by)}) AS last_key
+            FROM counted LEFT JOIN range_starts USING (range_no)
         )
         SELECT {key}, {names} FROM last_keys
         LATERAL VIEW explode(sequence(last_key - copies + 1, last_key, {KEY_RUN})) AS run_start
@@ -64,14 +75,17 @@ def view_definitions(warehouse: Warehouse) -> dict[str, str]:
     """The SQL of the three views, dimensions first."""
     silver = {name: warehouse.sql_name("silver", name) for name in SILVER}
     gender = f"coalesce(nullif(cst_gndr, '{UNKNOWN}'), gen, '{UNKNOWN}')"
+    ranges = min(RANGES_PER_PARTITION * int(warehouse.spark.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
+    crm_customers = in_ranges(f"SELECT * FROM {silver[CUSTOMERS]}", "cst_id", ranges)
     customers = f"""
-        SELECT {_select_list(gold.CUSTOMER_COLUMNS, gender=gender)} FROM {silver[CUSTOMERS]}
+        SELECT range_no, {_select_list(gold.CUSTOMER_COLUMNS, gender=gender)} FROM ({crm_customers})
         LEFT JOIN {silver[DEMOGRAPHICS]} AS demographics ON {_same_text("cst_key", "demographics.cid")}
         LEFT JOIN {silver[LOCATIONS]} AS locations ON {_same_text("cst_key", "locations.cid")}"""
+    current = f"SELECT * FROM {silver[PRODUCTS]} WHERE prd_end_dt IS NULL"
+    current_versions = in_ranges(current, "(prd_start_dt, upper(rtrim(prd_key)), prd_id)", ranges)
     products = f"""
-        SELECT {_select_list(gold.PRODUCT_COLUMNS)} FROM {silver[PRODUCTS]}
-        LEFT JOIN {silver[CATEGORIES]} ON {_same_text("cat_id", "id")}
-        WHERE prd_end_dt IS NULL"""
+        SELECT range_no, {_select_list(gold.PRODUCT_COLUMNS)} FROM ({current_versions})
+        LEFT JOIN {silver[CATEGORIES]} ON {_same_text("cat_id", "id")}"""
     sales = f"""
         SELECT {_select_list(gold.FACT_COLUMNS)} FROM {silver[SALES]}
         LEFT JOIN {warehouse.sql_name("gold", "dim_products")} ON {_same_text("sls_prd_key", "product_number")}

@@ -179,7 +179,7 @@ def enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver sales with surrogate keys in place of product number and customer id."""
-    lookups = gold.key_lookups(*gold.build_dimensions(cleaned(spark, data_dir)))
+    lookups = gold.dimension_lookups(*gold.build_dimensions(cleaned(spark, data_dir), gold.KEYS))
     return joins.resolve_keys(_silver(spark, data_dir, SALES), lookups)
 
 

@@ -7,15 +7,21 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlayer.functions.dates import month_start
-from starlayer.functions.measures import total, wide
+from starlayer.functions.measures import wide
 from starlayer.functions.text import UNKNOWN, comparable, match_key
 from starlayer.operators.joins import join_lookup
 from starlayer.operators.ordering import exact_quantiles
-from starlayer.operators.relational import current_rows, drop_null_keys, labelled_union, union_all
+from starlayer.operators.relational import current_rows, drop_null_keys, duplicate_keys, labelled_union, union_all
 from starlayer.operators.sampling import sample_per_group
 from starlayer.operators.versions import superseded_rows
-from starlayer.plans.silver import CUSTOMER_TIEBREAK, SALES_DATES, clean_sales, clean_table, with_raw_row
+from starlayer.plans.silver import (
+    CUSTOMER_TIEBREAK,
+    SALES_DATES,
+    amount_is_repaired,
+    clean_sales,
+    clean_table,
+    with_raw_row,
+)
 from starlayer.schemas import BRONZE, CATEGORIES, CLEANED, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from starlayer.sources.extracts import Layer
 from starlayer.sources.scratch import materialize
@@ -30,39 +36,6 @@ CLEANSED_COLUMNS = {
 }
 
 
-def reconcile_layers(raw_sales: DataFrame, sales: DataFrame, fact: DataFrame) -> DataFrame:
-    """Rows and amounts of the sales in all three layers, per order month.
-
-    Silver differs from bronze by the repaired amounts, and gold from silver by the multiplied rows.
-    """
-
-    def monthly(df: DataFrame, day: str, amount: str, repaired: Column) -> DataFrame:
-        return df.groupBy(month_start(day).alias("order_month")).agg(
-            F.count("*").alias("rows"), total(amount).alias("amount"), F.count_if(repaired).alias("repaired")
-        )
-
-    def of(layer: str, figure: str) -> Column:
-        return total(F.when(F.col("layer") == layer, F.col(figure)))
-
-    layers = {
-        "bronze": monthly(clean_sales(with_raw_row(raw_sales)), "sls_order_dt", "raw.sls_sales", _is_repaired()),
-        "silver": monthly(sales, "sls_order_dt", "sls_sales", F.lit(False)),
-        "gold": monthly(fact, "order_date", "sales_amount", F.lit(False)),
-    }
-    months = labelled_union("layer", layers).groupBy("order_month")
-    return months.agg(
-        of("bronze", "rows").alias("bronze_lines"),
-        of("silver", "rows").alias("silver_lines"),
-        of("gold", "rows").alias("gold_rows"),
-        of("bronze", "repaired").alias("repaired_lines"),
-        *[of(layer, "amount").alias(f"{layer}_amount") for layer in layers],
-    )
-
-
-def _is_repaired() -> Column:
-    return ~F.equal_null("sls_sales", "raw.sls_sales")
-
-
 def cleansing_effects(bronze: Layer, run_time: datetime) -> DataFrame:
     """Per cleaned column, how many values the silver rules keep, change, fill in and set to null."""
 
@@ -75,19 +48,15 @@ def cleansing_effects(bronze: Layer, run_time: datetime) -> DataFrame:
 
 
 def _effect_counts(table: str, column: str) -> Column:
-    before, after = F.col(f"raw.{column}"), F.col(column)
-    if column in SALES_DATES:
-        # A number either becomes the day that it spells or becomes null.
-        changed = F.lit(False)
-    else:
-        changed = F.coalesce(before.cast(CLEANED[table][column].dataType) != after, F.lit(False))
-    return F.struct(
-        F.lit(column).alias("column_name"),
-        F.count_if(~changed & (before.isNull() == after.isNull())).alias("kept"),
-        F.count_if(changed).alias("changed"),
-        F.count_if(before.isNull() & after.isNotNull()).alias("filled"),
-        F.count_if(before.isNotNull() & after.isNull()).alias("nulled"),
-    )
+    data_type = CLEANED[table][column].dataType.simpleString()
+    # A date's number either becomes the day that it spells or becomes null.
+    differs = "false" if column in SALES_DATES else f"CAST(raw.{column} AS {data_type}) != {column}"
+    changed = f"count_if({differs})"
+    filled = f"count_if(raw.{column} IS NULL AND {column} IS NOT NULL)"
+    nulled = f"count_if(raw.{column} IS NOT NULL AND {column} IS NULL)"
+    return F.expr(f"""(
+        '{column}' AS column_name, count(*) - {changed} - {filled} - {nulled} AS kept,
+        {changed} AS changed, {filled} AS filled, {nulled} AS nulled)""")
 
 
 def discarded_customer_records(raw: DataFrame) -> DataFrame:
@@ -167,12 +136,15 @@ def dangling_keys(silver: Layer) -> DataFrame:
 
 
 def repeated_order_products(raw_sales: DataFrame) -> DataFrame:
-    """Each product that an order lists more than once, and how many of those lines differ from each other."""
-    variants = drop_null_keys(raw_sales, ["sls_ord_num", "sls_prd_key"]).groupBy(*raw_sales.columns).count()
-    groups = variants.groupBy(
-        F.col("sls_ord_num").alias("order_number"), match_key("sls_prd_key").alias("product_number")
-    )
-    counts = groups.agg(F.sum("count").alias("duplicate_count"), F.count("*").alias("distinct_rows"))
+    """Each product that an order lists more than once, and how many of those lines differ from each other.
+
+    Repeats are rare. So only a hash of each line's key is shuffled, and whole lines only where that hash repeats.
+    """
+    keys = [F.col("sls_ord_num").alias("order_number"), match_key("sls_prd_key").alias("product_number")]
+    lines = drop_null_keys(raw_sales, ["sls_ord_num", "sls_prd_key"]).withColumn("key_hash", F.xxhash64(*keys))
+    repeated = materialize(duplicate_keys(lines, ["key_hash"]).select("key_hash"))
+    variants = join_lookup(lines, repeated, ["key_hash"], "left_semi").groupBy(*raw_sales.columns).count()
+    counts = variants.groupBy(*keys).agg(F.sum("count").alias("duplicate_count"), F.count("*").alias("distinct_rows"))
     return counts.where("duplicate_count > 1")
 
 
@@ -195,7 +167,7 @@ def audit_sample(raw_sales: DataFrame, quota: int = 200, seed: int = 0) -> DataF
     """A repeatable sample of raw lines: ``quota`` each with a bad date, with a repaired amount, and others."""
     stratum = (
         F.when(F.greatest(*[F.isnull(day) for day in SALES_DATES]), "bad_date")
-        .when(_is_repaired(), "repaired_amount")
+        .when(amount_is_repaired(), "repaired_amount")
         .otherwise("other")
     )
     lines = clean_sales(with_raw_row(raw_sales)).select(stratum.alias("stratum"), "raw.*")

@@ -16,6 +16,7 @@ from starlayer.operators.relational import (
     labelled_union,
     rows_matching_any,
     sort_rows,
+    where_computed,
 )
 from starlayer.plans.gold import Star
 from starlayer.plans.silver import SALES_MEASURES
@@ -51,8 +52,7 @@ def due_date_is_implausible(raw_due_date: ColumnOrName) -> Column:
 
 def dates_are_out_of_order() -> Column:
     """Whether a cleaned line was ordered after it was shipped or due."""
-    ordered = F.col("sls_order_dt")
-    return (ordered > F.col("sls_ship_dt")) | (ordered > F.col("sls_due_dt"))
+    return F.col("sls_order_dt") > F.least("sls_ship_dt", "sls_due_dt")
 
 
 def measures_are_inconsistent() -> Column:
@@ -105,7 +105,7 @@ def implausible_due_dates(raw_sales: DataFrame) -> DataFrame:
 
 def misordered_sales_dates(sales: DataFrame) -> DataFrame:
     """The cleaned lines that were ordered after they were shipped or due."""
-    return sales.where(dates_are_out_of_order()).select(*CLEANED[SALES].names)
+    return where_computed(sales, dates_are_out_of_order()).select(*CLEANED[SALES].names)
 
 
 def inconsistent_measures(sales: DataFrame) -> DataFrame:

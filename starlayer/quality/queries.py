@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starlayer.operators.relational import duplicate_keys, labelled_union
-from starlayer.plans.from_extracts import cleaned, star
-from starlayer.plans.gold import build_dimensions
-from starlayer.plans.queries import dim_customers, dim_products, fact_sales, silver_sales
+from starlayer.plans.from_extracts import cleaned, flat_sales, order_lines, star
+from starlayer.plans.gold import KEYS, build_dimensions, dim_customers, dim_products
+from starlayer.plans.queries import silver_sales
 from starlayer.plans.warehouse import scratch_warehouse
-from starlayer.quality import audits, checks, profiling, suites
+from starlayer.quality import audits, checks, profiling, suites, volumes
 from starlayer.schemas import BRONZE, CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from starlayer.session import concurrently, small_table
 from starlayer.sources.extracts import RUN_TIME, extract_layer, read_extract
@@ -130,17 +130,17 @@ def profile_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated surrogate keys in both dimensions, and the repeated business keys that multiply fact rows."""
-    return checks.repeated_dimension_keys(*build_dimensions(cleaned(spark, data_dir)))
+    return checks.repeated_dimension_keys(*build_dimensions(cleaned(spark, data_dir), KEYS))
 
 
 def check_customer_surrogate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated surrogate keys of the customer dimension; there should be none."""
-    return duplicate_keys(dim_customers(spark, data_dir), ["customer_key"])
+    return duplicate_keys(dim_customers(cleaned(spark, data_dir), KEYS), ["customer_key"])
 
 
 def check_product_surrogate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated surrogate keys of the product dimension; there should be none."""
-    return duplicate_keys(dim_products(spark, data_dir), ["product_key"])
+    return duplicate_keys(dim_products(cleaned(spark, data_dir), KEYS), ["product_key"])
 
 
 def check_fact_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +151,17 @@ def check_fact_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales rows and amounts per month in bronze, silver and gold."""
     raw = read_extract(spark, data_dir, SALES)
-    return audits.reconcile_layers(raw, silver_sales(spark, data_dir), fact_sales(spark, data_dir))
+    return volumes.reconcile_layers(raw, silver_sales(spark, data_dir), flat_sales(spark, data_dir, wanted=()))
+
+
+def fact_inflation_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeated customers and products that multiply fact rows, with the rows and the amount that each adds."""
+    return volumes.inflating_keys(order_lines(spark, data_dir), *build_dimensions(cleaned(spark, data_dir), wanted=()))
+
+
+def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's sales lines beside what is usual for its weekday, to find lost and doubled deliveries."""
+    return volumes.daily_volumes(order_lines(spark, data_dir), RUN_TIME.date())
 
 
 def cleansing_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,15 +20,6 @@ from starlayer.sources.folders import Journal, OwnFolder
 RESULT_COLUMNS = "check_no int, check_name string, result_rows bigint, passed boolean, error string"
 
 
-@dataclass(frozen=True)
-class Check:
-    """A query for offending rows. A ``listing`` gives values for a person to review, and has no verdict."""
-
-    name: str
-    rows: Callable[[], DataFrame]
-    listing: bool = False
-
-
 @dataclass(frozen=True)
 class CheckResult:
     """How many rows a check found. One that could not run has an ``error`` and has not passed."""
@@ -40,6 +31,21 @@ class CheckResult:
     error: str | None = None
 
 
+@dataclass(frozen=True)
+class Check:
+    """A query for offending rows. A ``listing`` gives values for a person to review, and has no verdict."""
+
+    name: str
+    rows: Callable[[], DataFrame]
+    listing: bool = False
+
+    def result(self, check_no: int, found: int, error: str | None) -> CheckResult:
+        """The verdict on a run that found so many rows, or that ended in an error."""
+        if error:
+            return CheckResult(check_no, self.name, None, False, error)
+        return CheckResult(check_no, self.name, found, None if self.listing else found == 0)
+
+
 def silver_checks(silver: Layer, bronze: Layer, today: date) -> list[Check]:
     """The eleven checks and five value lists that follow a silver load."""
     return [
@@ -73,18 +79,21 @@ def gold_checks(star: Star) -> list[Check]:
 
 def run_checks(warehouse: Warehouse, suite: Sequence[Check]) -> list[CheckResult]:
     """Run every check, side by side and whatever becomes of the others, and store the rows that each finds."""
-    run = OwnFolder(warehouse.root / "checks", "run-")
+    spark, run = warehouse.spark, OwnFolder(warehouse.root / "checks", "run-").create()
 
-    def run_one(number: int, check: Check) -> CheckResult:
+    def store_findings(check: Check) -> str | None:
         try:
-            found = check.rows()
-            found.write.parquet(f"{run.path}/{check.name}")
-            count = warehouse.spark.read.schema(found.schema).parquet(f"{run.path}/{check.name}").count()
+            check.rows().write.parquet(f"{run.path}/check={check.name}")
         except Exception as error:
-            return CheckResult(number, check.name, None, False, error_summary(error))
-        return CheckResult(number, check.name, count, None if check.listing else count == 0)
-
-    results = concurrently(warehouse.spark, [partial(run_one, *entry) for entry in enumerate(suite, 1)])
+            return error_summary(error)
+        return None
+
+    errors = concurrently(spark, [partial(store_findings, check) for check in suite])
+    counts = dict(spark.read.schema("check string").parquet(run.path).groupBy("check").count().collect())
+    results = [
+        check.result(number, counts.get(check.name, 0), error)
+        for number, (check, error) in enumerate(zip(suite, errors, strict=True), 1)
+    ]
     journal = _journal(warehouse)
     journal.add(journal.latest() | {result.check_name: {"run": run.name, **vars(result)} for result in results})
     return results
@@ -101,7 +110,7 @@ def findings(warehouse: Warehouse, check_name: str) -> DataFrame:
     last = _journal(warehouse).latest().get(check_name)
     if last is None or last["error"]:
         raise LookupError(f"The check {check_name} has no result: {last['error'] if last else 'it never ran'}")
-    return warehouse.spark.read.parquet(f"{warehouse.root.path}/checks/{last['run']}/{check_name}")
+    return warehouse.spark.read.parquet(f"{warehouse.root.path}/checks/{last['run']}/check={check_name}")
 
 
 def results_frame(spark: SparkSession, results: Sequence[CheckResult]) -> DataFrame:

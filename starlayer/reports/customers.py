@@ -1,6 +1,6 @@
 """How much, how often and for how long customers buy."""
 
-from datetime import date
+from datetime import date, timedelta
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from starlayer.functions.dates import completed_years, month_number, month_start
 from starlayer.functions.measures import total
 from starlayer.operators.ordering import exact_quantiles
-from starlayer.operators.relational import drop_null_keys
-from starlayer.plans.gold import Star
+from starlayer.plans.gold import Star, dated_purchases
 from starlayer.sources.scratch import materialize
 
 RFM_MEASURES = ["recency_days", "frequency", "monetary"]
@@ -38,10 +37,8 @@ def customer_activity(star: Star, today: date) -> DataFrame:
 
 def retention_by_cohort(lines: DataFrame) -> DataFrame:
     """For the customers who first bought in one month: how many buy, and for how much, in each later month."""
-    purchases = drop_null_keys(lines, ["customer_id", "order_date"])
-    active = purchases.groupBy("customer_id", month_start("order_date").alias("month")).agg(
-        F.sum("sales_amount").alias("amount")
-    )
+    months = dated_purchases(lines).groupBy("customer_id", month_start("order_date").alias("month"))
+    active = months.agg(F.sum("sales_amount").alias("amount"))
     # From here on a customer has one row per month, so the calendar bounds both windows.
     placed = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
     months_since = (month_number("month") - month_number("cohort_month")).alias("months_since")
@@ -61,7 +58,7 @@ def retention_by_cohort(lines: DataFrame) -> DataFrame:
 
 def rfm_measures(lines: DataFrame, today: date) -> DataFrame:
     """Per buyer, as of ``today``: days since the last order, number of orders, and money spent."""
-    past = lines.where(F.isnotnull("customer_id") & (F.col("order_date") <= today))
+    past = dated_purchases(lines, before=today + timedelta(days=1))
     return past.groupBy("customer_id").agg(
         F.datediff(F.lit(today), F.max("order_date")).alias("recency_days"),
         F.count_distinct("order_number").alias("frequency"),

@@ -9,6 +9,7 @@ from pyspark.sql.types import BinaryType
 from starlayer.functions.dates import month_start
 from starlayer.operators.lanes import LANE, with_lane
 from starlayer.operators.relational import drop_null_keys
+from starlayer.plans.gold import dated_purchases
 from starlayer.plans.warehouse import Warehouse
 from starlayer.schemas import BIGINT, DATE, columns
 from starlayer.sources.tables import Table
@@ -26,7 +27,7 @@ def buyer_sketches(warehouse: Warehouse) -> Table:
 
 def store_buyer_sketches(warehouse: Warehouse, lines: DataFrame) -> None:
     """Replace the monthly sketches. They are merged per lane first, so no task gets one from every partition."""
-    purchases = with_lane(drop_null_keys(lines, ["customer_id", "order_date"]))
+    purchases = with_lane(dated_purchases(lines))
     parts = purchases.groupBy(month_start("order_date").alias("month"), LANE).agg(
         F.count("*").alias("line_count"), F.hll_sketch_agg("customer_id", HLL_BITS).alias("buyers")
     )

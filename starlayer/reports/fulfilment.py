@@ -6,28 +6,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlayer.functions.dates import month_start
-from starlayer.operators.joins import join_lookup
 from starlayer.operators.ordering import quantile_columns
-from starlayer.plans.gold import Star
-from starlayer.reports.sales import customer_groups
+from starlayer.operators.relational import where_computed
+from starlayer.reports.sales import country
 
 SHIPPING_QUANTILES = {"median_days": Fraction(1, 2), "p95_days": Fraction(95, 100)}
 BACKLOG_FIGURES = ["open_lines", "open_amount", "overdue_lines"]
 
 
-def shipping_times(star: Star) -> DataFrame:
-    """Days from order to shipment, and late shipments, per country and order month.
+def shipping_times(facts: DataFrame) -> DataFrame:
+    """Days from order to shipment, and late shipments, per ``country`` and order month.
 
     The exact quantiles come from a histogram with one row per number of days, however large the country.
     """
-    shipped = star.fact_sales.where("shipping_date >= order_date AND due_date IS NOT NULL")
-    groups = ["country", "order_month"]
-    histogram = (
-        join_lookup(shipped, customer_groups(star), ["customer_key"])
-        .withColumns({"order_month": month_start("order_date"), "days": F.datediff("shipping_date", "order_date")})
-        .groupBy(*groups, "days")
-        .agg(F.count("*").alias("rows"), F.expr("count_if(shipping_date > due_date)").alias("late"))
+    shipped = where_computed(facts, F.expr("shipping_date >= order_date AND due_date IS NOT NULL"))
+    month, days = month_start("order_date"), F.datediff("shipping_date", "order_date")
+    histogram = shipped.groupBy(country(), month.alias("order_month"), days.alias("days")).agg(
+        F.count("*").alias("rows"), F.expr("count_if(shipping_date > due_date)").alias("late")
     )
+    groups = ["country", "order_month"]
     group = Window.partitionBy(*groups)
     cumulative = histogram.withColumns(
         {"so_far": F.sum("rows").over(group.orderBy("days")), "all_rows": F.sum("rows").over(group)}
@@ -60,7 +57,7 @@ def daily_backlog(lines: DataFrame) -> DataFrame:
         change(overdue_from, 0, F.lit(0), overdue),
         change(shipped, -1, -amount, -overdue),
     )
-    changes = lines.where(shipped > ordered).select(F.inline(events))
+    changes = where_computed(lines, shipped > ordered).select(F.inline(events))
     net = changes.groupBy("day").agg(*[F.sum(figure).alias(figure) for figure in BACKLOG_FIGURES])
 
     calendar = Window.orderBy("day")

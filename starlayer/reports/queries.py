@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlayer.plans.from_extracts import order_lines, star
+from starlayer.plans.from_extracts import flat_sales, order_lines, star
 from starlayer.plans.warehouse import scratch_warehouse
 from starlayer.reports import customers, estimates, fulfilment, products, sales
 from starlayer.sources.extracts import RUN_TIME
@@ -20,22 +20,22 @@ def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact by year, category and subcategory, with subtotals and a grand total."""
-    return sales.category_rollup(star(spark, data_dir))
+    return sales.category_rollup(flat_sales(spark, data_dir, sales.CATEGORY_LEVELS))
 
 
 def sales_by_demographics_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact by every combination of country, gender and marital status."""
-    return sales.demographics_cube(star(spark, data_dir))
+    return sales.demographics_cube(star(spark, data_dir, sales.CUSTOMER_GROUPS))
 
 
 def top_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products of each country and year."""
-    return sales.best_sellers(star(spark, data_dir))
+    return sales.best_sellers(star(spark, data_dir, ["country", "product_name"]))
 
 
 def customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's age, orders, spending and period of activity."""
-    return customers.customer_activity(star(spark, data_dir), RUN_TIME.date())
+    return customers.customer_activity(star(spark, data_dir, ["birthdate"]), RUN_TIME.date())
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current product's orders, buyers, revenue, margin and share of its category."""
-    return products.product_performance(star(spark, data_dir))
+    return products.product_performance(star(spark, data_dir, ["category", "product_cost"]))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipping_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipping times and late shipments by country and order month."""
-    return fulfilment.shipping_times(star(spark, data_dir))
+    return fulfilment.shipping_times(flat_sales(spark, data_dir, ["country"]))
 
 
 def open_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Sales by order, month, category, customer group and country.
 
-``lines`` are the rows of ``starlayer.plans.gold.order_lines``. Reports on a ``Star`` count every fact row,
-those that repeated dimension rows have multiplied too.
+``lines`` are the rows of ``starlayer.plans.gold.order_lines``, and ``facts`` those of ``flat_sales``. Reports on
+facts or on a ``Star`` count every fact row, those that repeated dimension rows have multiplied too.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 
 from starlayer.functions.dates import month_start
 from starlayer.functions.measures import total
-from starlayer.operators.joins import join_lookup
-from starlayer.operators.relational import drop_null_keys
-from starlayer.plans.gold import Star
+from starlayer.operators.relational import drop_null_keys, where_computed
+from starlayer.plans.gold import KEYS, Star
+
+CATEGORY_LEVELS = ["category", "subcategory"]
+CUSTOMER_GROUPS = ["country", "gender", "marital_status"]
+
+
+def country() -> Column:
+    """The customer's country as reports show it: upper-cased, since the sources spell it in either case."""
+    return F.upper("country").alias("country")
 
 
 def roll_up_orders(lines: DataFrame) -> DataFrame:
@@ -31,7 +38,7 @@ def roll_up_orders(lines: DataFrame) -> DataFrame:
 
 def monthly_trend(lines: DataFrame) -> DataFrame:
     """Each month's orders, buyers and sales, with the year to date and the month and the year before."""
-    dated = drop_null_keys(lines, ["order_date"]).groupBy(month_start("order_date").alias("month"))
+    dated = where_computed(lines, F.isnotnull("order_date")).groupBy(month_start("order_date").alias("month"))
     months = dated.agg(
         F.count_distinct("order_number").alias("order_count"),
         F.count_distinct("customer_id").alias("customer_count"),
@@ -60,25 +67,34 @@ def monthly_trend(lines: DataFrame) -> DataFrame:
     )
 
 
-def category_rollup(star: Star) -> DataFrame:
-    """Totals by year, category and subcategory, with subtotals; ``depth`` counts the columns grouped by."""
-    levels = ["order_year", "category", "subcategory"]
-    categories = star.dim_products.select("product_key", "category", "subcategory")
-    rows = join_lookup(star.fact_sales, categories, ["product_key"]).withColumn("order_year", F.year("order_date"))
-    totals = rows.rollup(*levels).agg(
-        (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-        F.count("*").alias("fact_rows"),
-        F.count_distinct("order_number").alias("order_count"),
-        total("quantity").alias("quantity"),
-        total("sales_amount").alias("sales_amount"),
-    )
+def category_rollup(facts: DataFrame) -> DataFrame:
+    """Totals by year and ``CATEGORY_LEVELS``, with subtotals; ``depth`` counts the columns grouped by.
+
+    A distinct count would shuffle every order once for each depth. Instead, an order counts for a group in the
+    first cell that it has there.
+    """
+    levels = ["order_year", *CATEGORY_LEVELS]
+    sums = [total(measure).alias(measure) for measure in ("fact_rows", "quantity", "sales_amount")]
+    lines = facts.withColumns({"order_year": F.year("order_date"), "fact_rows": F.lit(1)})
+    cells = _with_first_new_depth(lines.groupBy("order_number", *levels).agg(*sums), levels)
+    groups = cells.groupBy(*levels, "first_new_depth").agg(F.count("order_number").alias("orders"), *sums)
+
+    depth = len(levels) - F.bit_count(F.grouping_id())
+    orders = total(F.when(F.col("first_new_depth") <= depth, F.col("orders")))
+    totals = groups.rollup(*levels).agg(depth.alias("depth"), orders.alias("order_count"), *sums)
     return totals.select("depth", *levels, "fact_rows", "order_count", "quantity", "sales_amount")
 
 
-def customer_groups(star: Star) -> DataFrame:
-    """The customer attributes that reports group by. Countries are upper-cased, as their spelling varies."""
-    country = F.upper("country").alias("country")
-    return star.dim_customers.select("customer_key", "customer_id", country, "gender", "marital_status")
+def _with_first_new_depth(cells: DataFrame, levels: list[str]) -> DataFrame:
+    """Line up each order's cells, and add the first depth at which a cell differs from the one before.
+
+    The calendar and the category list bound the cells of one order, however many lines it has.
+    """
+    previous = F.lag(F.struct(*levels)).over(Window.partitionBy("order_number").orderBy(*levels))
+    depth = F.when(F.isnull("previous"), 0)
+    for number, level in enumerate(levels, 1):
+        depth = depth.when(~F.equal_null(level, f"previous.{level}"), number)
+    return cells.withColumn("previous", previous).withColumn("first_new_depth", depth)
 
 
 def demographics_cube(star: Star) -> DataFrame:
@@ -87,18 +103,18 @@ def demographics_cube(star: Star) -> DataFrame:
     ``rolled_up`` adds 4, 2 and 1 for those of the three that are not grouped by. The fact is summed per
     customer first, so it is the customers and not the sales that are counted eight times.
     """
-    attributes = ["country", "gender", "marital_status"]
     spending = star.fact_sales.groupBy("customer_key").agg(
         F.count("*").alias("rows"), F.sum("sales_amount").alias("amount")
     )
-    cube = spending.join(customer_groups(star), "customer_key", "left").cube(*attributes)
+    customers = star.dim_customers.withColumn("country", country())
+    cube = spending.join(customers, "customer_key", "left").cube(*CUSTOMER_GROUPS)
     totals = cube.agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         F.sum("rows").alias("fact_rows"),
         F.count_distinct("customer_id").alias("customer_count"),
         total("amount").alias("sales_amount"),
     )
-    return totals.select("rolled_up", *attributes, "fact_rows", "customer_count", "sales_amount")
+    return totals.select("rolled_up", *CUSTOMER_GROUPS, "fact_rows", "customer_count", "sales_amount")
 
 
 def best_sellers(star: Star, top: int = 10) -> DataFrame:
@@ -106,9 +122,9 @@ def best_sellers(star: Star, top: int = 10) -> DataFrame:
 
     Spark cuts each task's ranking to ``top`` before the shuffle, so a large country burdens no single task.
     """
-    linked = drop_null_keys(star.fact_sales, ["product_key", "customer_key", "order_date"])
-    sold = join_lookup(linked, customer_groups(star), ["customer_key"])
-    amounts = sold.groupBy("country", F.year("order_date").alias("order_year"), "product_key").agg(
+    linked = drop_null_keys(star.flat_sales(["country"]), KEYS)
+    dated = where_computed(linked, F.isnotnull("order_date"))
+    amounts = dated.groupBy(country(), F.year("order_date").alias("order_year"), "product_key").agg(
         total("sales_amount").alias("sales_amount")
     )
     ranking = Window.partitionBy("country", "order_year").orderBy(F.desc("sales_amount"), "product_key")

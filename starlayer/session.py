@@ -16,6 +16,10 @@ SETTINGS = {
     # Joins count on adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A dimension whose shuffled partitions turn out this small is hashed, which spares the sales a sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Noting the Python call site of every column expression takes longer than running a small job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams accept rows however late they are, so their state has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

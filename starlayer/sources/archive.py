@@ -11,6 +11,8 @@ from starlayer.sources.folders import Folder, OwnFolder
 
 LINES_PER_PART = 250_000
 
+_PLACE = ["delivery", "feed", "file", "part"]
+
 
 def restore_files(archive: DataFrame, source: Folder, lines_per_part: int = LINES_PER_PART) -> Folder:
     """Write the archived files of the known feeds to ``<source>/<feed>``, and return ``source``."""
@@ -26,27 +28,27 @@ def deliver_files(
 
     Files are cut into parts of ``lines_per_part`` lines, so that no task has to write a huge one alone.
     """
-    staging = OwnFolder(source, "_staging-")
-    lines = _lines_in_parts(archive.where(F.col("feed").isin(*BRONZE)), lines_per_part)
-    place = ["delivery", "feed", "file", "part"]
-    planned = lines.withColumn("delivery", F.pmod(F.xxhash64("file"), F.lit(deliveries)))
-    ordered = planned.sortWithinPartitions(*place, "line_no").select(*place, "text")
-    try:
-        ordered.write.partitionBy(*place).text(staging.path, compression="none", lineSep="\n")
+    lines = _lines_in_parts(archive.where(F.col("feed").isin(*BRONZE)), deliveries, lines_per_part)
+    with OwnFolder(source, "_staging-") as staging:
+        lines.write.partitionBy(*_PLACE).text(staging.path, compression="none", lineSep="\n")
         for delivery in staging.names():
             for feed in (staging / delivery).names():
                 target = OwnFolder(source / feed.removeprefix("feed="), "delivery-")
                 staging.hand_over(f"{delivery}/{feed}", target)
             yield
-    finally:
-        staging.remove()
 
 
-def _lines_in_parts(archive: DataFrame, lines_per_part: int) -> DataFrame:
-    """Each line's ``part`` and ``text``. A part that does not begin with line 1 gets a header of its own."""
-    parts = archive.withColumn("part", F.floor(F.greatest(F.col("line_no") - 1, F.lit(0)) / lines_per_part))
-    opens_part = F.row_number().over(Window.partitionBy("file_name", "part").orderBy("line_no")) == 1
+def _lines_in_parts(archive: DataFrame, deliveries: int, lines_per_part: int) -> DataFrame:
+    """Each line's place and ``text``, in order. A part that does not begin with line 1 gets a header of its own."""
+    placed = archive.withColumns(
+        {
+            "delivery": F.pmod(F.xxhash64("file_name"), F.lit(deliveries)),
+            "file": F.col("file_name"),
+            "part": F.floor(F.greatest(F.col("line_no") - 1, F.lit(0)) / lines_per_part),
+        }
+    )
+    opens_part = F.row_number().over(Window.partitionBy(*_PLACE).orderBy("line_no")) == 1
     headers = {feed: ",".join(schema.names) for feed, schema in BRONZE.items()}
     header = F.when(opens_part & (F.col("line_no") != 1), label_of("feed", headers))
-    text = F.concat_ws("\n", header, "line_text")
-    return parts.select("feed", F.col("file_name").alias("file"), "part", "line_no", text.alias("text"))
+    texts = placed.withColumn("text", F.concat_ws("\n", header, "line_text"))
+    return texts.sortWithinPartitions(*_PLACE, "line_no").select(*_PLACE, "text")

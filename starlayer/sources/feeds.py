@@ -2,27 +2,34 @@
 
 A feed is a folder of UTF-8 files at any depth, each with one header line. A very large file may come in
 parts, each with its own header, inside a folder ``file=<name>``; the parts are then judged as one file.
+
+The text is read and written once, with the lines sorted into folders by kind. Large files are read in blocks
+by many tasks, none of which knows where in its file it began. So each task numbers its own lines, and a table
+with a few rows per block then turns those numbers into line numbers, and tells which lines were the headers.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starlayer.functions.measures import total
-from starlayer.operators.joins import join_lookup
+from starlayer.operators.joins import join_lookup, rows_without_keys
 from starlayer.session import small_table
-from starlayer.sources.folders import Folder
-from starlayer.sources.lines import line_fault, typed_fields, with_fields
-from starlayer.sources.scratch import materialize, staged
+from starlayer.sources.folders import Folder, OwnFolder
+from starlayer.sources.lines import line_fault, with_row
+from starlayer.sources.scratch import scratch_folder, stored_in
+from starlayer.sources.tables import Draft, Table
 
 MAX_ERRORS = 10
 
+# The kinds of line: one that converts, one that converts but lists the column names, an empty one, any other.
+ROW, NAMES, EMPTY, BAD = "row", "names", "empty", "bad"
+
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-_BLOCK = ["path", "block_start"]
+_GROUP = ["_path", "_block", "_kind"]
 
 
 class FeedRefused(Exception):
@@ -47,12 +54,15 @@ def _with_place(text: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class FeedSummary:
-    """A feed's numbers of good and of rejected lines, and the file with the most rejected ones."""
+class FeedSummary(NamedTuple):
+    """A feed's numbers of good and of rejected lines, and the file with the most rejected ones.
+
+    ``misfiled`` counts the headers that looked like rows, and the rows that looked like headers.
+    """
 
     rows_good: int
     rows_rejected: int
+    misfiled: int
     worst_file: str | None
     worst_count: int
 
@@ -65,68 +75,90 @@ class FeedSummary:
 
 @dataclass(frozen=True)
 class ParsedFeed:
-    """Every line of a feed, numbered within its file and either converted or rejected."""
+    """Every line of a feed, either converted or rejected. It can be read for as long as ``folder`` is there."""
 
+    schema: StructType
+    folder: OwnFolder
     lines: DataFrame
+    blocks: DataFrame
 
     def rows(self) -> DataFrame:
         """The good lines as the declared columns, behind their ``file_name``."""
-        return self.lines.where("line_no > 1 AND good").select("file_name", "row.*")
+        return self._after_header(ROW, NAMES).select("file_name", *self.schema.names)
 
     def rejects(self) -> DataFrame:
         """The bad lines, with their place and the reason."""
-        bad = self.lines.where("line_no > 1 AND fault.reason IS NOT NULL")
-        return bad.select("file_name", "path", "line_no", "fault.*", "line_text")
+        bad = self._after_header(BAD).selectExpr("file_name", "_path AS path", "line_no", "_text AS line_text")
+        explained = bad.withColumn("fields", F.split("line_text", ",")).withColumn("fault", line_fault(self.schema))
+        return explained.select("file_name", "path", "line_no", "fault.*", "line_text")
 
     def files(self) -> DataFrame:
         """``rows_good`` and ``rows_rejected`` of every ``file_name``, also of a file with only a header."""
-        return self.lines.groupBy("file_name").agg(
-            F.expr("count_if(line_no > 1 AND good) AS rows_good"),
-            F.expr("count_if(line_no > 1 AND fault.reason IS NOT NULL) AS rows_rejected"),
-        )
+        return self._file_counts().drop("misfiled")
 
+    @cached_property
     def summary(self) -> FeedSummary:
         """The counts of all files together."""
-        worst = F.max(F.struct("rows_rejected", "file_name"))
-        figures = self.files().agg(
-            total("rows_good"),
-            total("rows_rejected"),
-            worst["file_name"],
-            F.coalesce(worst["rows_rejected"], F.lit(0)),
+        totals = [f"coalesce(sum({count}), 0)" for count in ("rows_good", "rows_rejected", "misfiled")]
+        worst = ["max(struct(rows_rejected, file_name)).file_name", "coalesce(max(rows_rejected), 0)"]
+        return FeedSummary(*self._file_counts().selectExpr(*totals, *worst).first())
+
+    def move_rows(self, table: Table, max_errors: int | None) -> Draft:
+        """Make a draft of ``table`` from the good lines of the files with at most ``max_errors`` bad ones.
+
+        As a rule the parsed files hold exactly those. They then move into the table, and ``rows`` has them no more.
+        """
+        if self.summary.refusal(max_errors):
+            refused = self.files().where(F.col("rows_rejected") > max_errors).select("file_name")
+            return table.draft(rows_without_keys(self.rows(), refused))
+        if self.summary.misfiled or not self.summary.rows_good:
+            return table.draft(self.rows())
+        return table.adopt(self.folder, f"lines/_kind={ROW}")
+
+    def _file_counts(self) -> DataFrame:
+        # Spark holds the list of blocks in one process to plan the scan, so one task can add them up.
+        per_file = self.blocks.coalesce(1).groupBy("file_name")
+        return per_file.agg(
+            F.expr(f"sum(if(_kind IN ('{ROW}', '{NAMES}'), lines - headers, 0)) AS rows_good"),
+            F.expr(f"sum(if(_kind = '{BAD}', lines - headers, 0)) AS rows_rejected"),
+            F.expr(f"sum(decode(_kind, '{ROW}', headers, '{NAMES}', lines - headers, 0)) AS misfiled"),
         )
-        return FeedSummary(*figures.first())
 
+    def _after_header(self, *kinds: str) -> DataFrame:
+        places = self.blocks.selectExpr(*_GROUP, "file_name", "shift AS _shift")
+        placed = join_lookup(self.lines.where(F.col("_kind").isin(*kinds)), places, _GROUP, "inner")
+        return placed.withColumn("line_no", F.expr("_row_id + _shift")).where("line_no > 1")
 
-@contextmanager
-def parsed_feed(lines: DataFrame, schema: StructType) -> Iterator[ParsedFeed]:
-    """Parse scanned lines once, for use inside the ``with`` block.
 
-    Large files are read in blocks by many tasks, none of which knows where in the file it began. So each
-    numbers its own lines, and a table with one row per block then turns those numbers into line numbers.
-    """
-    with staged(_judge(lines, schema)) as judged, staged(_blocks(judged)) as blocks:
-        placed = join_lookup(judged, blocks, _BLOCK, "inner")
-        yield ParsedFeed(placed.withColumn("line_no", F.col("row_id") + F.col("shift")))
+def parse_feed(lines: DataFrame, schema: StructType, folder: OwnFolder) -> ParsedFeed:
+    """Parse scanned lines under a declared schema, and keep the outcome in ``folder``."""
+    judged = stored_in(_judge(lines, schema), folder / "lines", partition_by="_kind")
+    return ParsedFeed(schema, folder, judged, stored_in(_blocks(judged), folder / "blocks"))
 
 
 def _judge(lines: DataFrame, schema: StructType) -> DataFrame:
-    filled = F.col("line_text") != ""
-    judged = with_fields(lines).withColumn("fault", F.when(filled, line_fault(schema)))
-    return judged.select(
-        *_BLOCK,
-        F.monotonically_increasing_id().alias("row_id"),
-        (filled & F.isnull("fault")).alias("good"),
-        F.struct(*typed_fields(schema)).alias("row"),
-        "fault",
-        F.when(F.isnotnull("fault"), F.col("line_text")).alias("line_text"),
+    text, names = F.col("line_text"), ",".join(schema.names).upper()
+    lists_names = (F.octet_length(text) == len(names.encode())) & (F.upper(text) == names)
+    kind = F.when(text == "", EMPTY).when(~F.col("converts"), BAD).when(lists_names, NAMES).otherwise(ROW)
+    judged = with_row(lines, schema).withColumn("_kind", kind)
+    return judged.selectExpr(
+        "row.*",
+        "path AS _path",
+        "block_start AS _block",
+        "monotonically_increasing_id() AS _row_id",
+        f"if(_kind = '{BAD}', line_text, NULL) AS _text",
+        "_kind",
     )
 
 
 def _blocks(judged: DataFrame) -> DataFrame:
-    sizes = judged.groupBy(*_BLOCK).agg(F.count("*").alias("lines"), F.min("row_id").alias("first_id"))
-    lines_before = F.sum("lines").over(Window.partitionBy("path").orderBy("block_start")) - F.col("lines")
-    shift = lines_before - F.col("first_id") + 1
-    return sizes.select(*_BLOCK, _file_name(F.col("path")).alias("file_name"), shift.alias("shift"))
+    """Per block and kind: its ``lines``, the ``headers`` among them, and the ``shift`` from row id to line number."""
+    groups = judged.groupBy(*_GROUP).agg(F.count("*").alias("lines"), F.min("_row_id").alias("first_id"))
+    up_to_block = Window.partitionBy("_path").orderBy("_block")
+    block = up_to_block.rangeBetween(0, 0)
+    shift = F.sum("lines").over(up_to_block) - F.sum("lines").over(block) - F.min("first_id").over(block) + 1
+    placed = groups.withColumns({"file_name": _file_name(F.col("_path")), "shift": shift})
+    return placed.selectExpr(*_GROUP, "file_name", "lines", "int(first_id + shift = 1) AS headers", "shift")
 
 
 def _file_name(uri: Column) -> Column:
@@ -139,13 +171,12 @@ def _unescape(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
-def read_feed(
-    spark: SparkSession, path: str, schema: StructType, max_errors: int | None = MAX_ERRORS
-) -> DataFrame:
+def read_feed(spark: SparkSession, path: str, schema: StructType, max_errors: int | None = MAX_ERRORS) -> DataFrame:
     """The good lines of a CSV file or folder as typed rows; ``FeedRefused`` if a file has too many bad ones."""
-    if not Folder(spark, path).exists():
+    source = Folder(spark, path)
+    if not source.exists():
         raise FileNotFoundError(f"There is no feed at {path}")
-    with parsed_feed(scan_lines(Folder(spark, path)), schema) as feed:
-        if refusal := feed.summary().refusal(max_errors):
-            raise FeedRefused(refusal)
-        return materialize(feed.rows().select(*schema.names))
+    feed = parse_feed(scan_lines(source), schema, scratch_folder(spark, "feed"))
+    if refusal := feed.summary.refusal(max_errors):
+        raise FeedRefused(refusal)
+    return feed.rows().select(*schema.names)

@@ -38,6 +38,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The last in sort order of the names that match a glob pattern, without fetching the others."""
+        matches = self._fs.globStatus(self._entry(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._entry(name))
@@ -65,12 +70,21 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A subfolder under a name that this run has just invented. Only these are ever moved or removed."""
+    """A subfolder under a name that this run has just invented. Only these are ever moved or removed.
+
+    Used in a ``with`` block, it is removed at the end of the block.
+    """
 
     def __init__(self, parent: Folder, prefix: str):
         self.name = f"{prefix}{uuid.uuid4().hex}"
         super().__init__(parent.spark, f"{parent.path}/{self.name}")
 
+    def __enter__(self) -> "OwnFolder":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.remove()
+
     def hand_over(self, name: str, target: Folder) -> None:
         """Move the entry ``name`` to ``target``, which must not be there yet."""
         self._fs.mkdirs(target._location.getParent())
@@ -89,16 +103,18 @@ class OwnFolder(Folder):
 class Journal:
     """Small JSON records that outlive the run, of which the newest counts. It expects one writer at a time."""
 
+    _RECORDS = "[0-9]*.json"
+
     def __init__(self, folder: Folder):
         self.folder = folder
 
     def latest(self) -> dict:
         """The newest record, or an empty one."""
-        names = self.folder.names()
-        return json.loads(self.folder.read_text(names[-1])) if names else {}
+        name = self.folder.last_name(self._RECORDS)
+        return json.loads(self.folder.read_text(name)) if name else {}
 
     def add(self, record: dict) -> None:
         """Make ``record`` the newest."""
-        names = self.folder.names()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
+        name = self.folder.last_name(self._RECORDS)
+        number = int(name.removesuffix(".json")) + 1 if name else 1
         self.folder.write_text(f"{number:010d}.json", json.dumps(record, indent=1))

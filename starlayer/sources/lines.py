@@ -6,66 +6,80 @@ takes loose spellings of numbers and dates, and does not say which field it fail
 """
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
+from starlayer.functions import compiled_apart
+from starlayer.operators.relational import union_all, where_computed
 from starlayer.schemas import BIGINT, DATE, INT, TEXT, TEXT_WIDTH, TIMESTAMP
 
+
+class Spelling(NamedTuple):
+    """How a filled field must be written, and the reason given when it is not."""
+
+    pattern: str
+    reason: str
+
+
 _INTEGER = "[+-]?[0-9]+"
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-
-# Per column type: how a field must be written, and the reason given when it is not.
-_SPELLINGS = {
-    INT: (_INTEGER, "bad_number"),
-    BIGINT: (_INTEGER, "bad_number"),
-    DATE: (_DAY, "bad_date"),
-    TIMESTAMP: (f"{_DAY}( {_TIME})?", "bad_date"),
+_TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+
+SPELLINGS = {
+    TEXT: Spelling(f"[^,]{{1,{TEXT_WIDTH}}}", "too_long"),
+    INT: Spelling(_INTEGER, "bad_number"),
+    BIGINT: Spelling(_INTEGER, "bad_number"),
+    DATE: Spelling(_DAY, "bad_date"),
+    TIMESTAMP: Spelling(f"{_DAY}(?: {_TIME})?", "bad_date"),
 }
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
     """Drop one final CR from ``line_text``, and add the array ``fields``."""
-    text = F.col("line_text")
-    without_cr = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return lines.withColumn("line_text", without_cr).withColumn("fields", F.split(text, ","))
+    without_cr = F.expr("if(endswith(line_text, chr(13)), left(line_text, length(line_text) - 1), line_text)")
+    return lines.withColumn("line_text", without_cr).withColumn("fields", F.split("line_text", ","))
+
 
+def with_row(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Like ``with_fields``; also add the declared columns as the struct ``row``, and whether the line ``converts``.
 
-def typed_fields(schema: StructType) -> list[Column]:
-    """The ``fields`` as the declared columns. They mean nothing for a line that has a fault."""
-    return [
-        F.nullif(F.get("fields", position), F.lit("")).try_cast(field.dataType).alias(field.name)
-        for position, field in enumerate(schema)
-    ]
+    Nearly all lines are good, so one pattern judges a whole line. ``line_fault`` explains the others.
+    """
+    values, checks = [], [_matches("line_text", ",".join(f"(?:{SPELLINGS[f.dataType].pattern})?+" for f in schema))]
+    for place, field in enumerate(schema):
+        text = f"get(fields, {place})"
+        if field.dataType == TEXT:
+            value = F.expr(f"if({text} != '', {text}, NULL)")
+        else:
+            value = compiled_apart(F.expr(f"try_cast({text} AS {field.dataType.simpleString()})"))
+            checks.append(f"(row.`{field.name}` IS NOT NULL OR {text} = '')")
+        values.append(value.alias(field.name))
+    return with_fields(lines).withColumn("row", F.struct(*values)).withColumn("converts", F.expr(" AND ".join(checks)))
 
 
 def line_fault(schema: StructType) -> Column:
     """The ``reason`` and ``column_name`` of the leftmost fault in ``fields``; null for a good line."""
-    fault = F.when(F.size("fields") != len(schema), _fault("field_count", None))
-    for position, field in enumerate(schema):
-        fault = fault.when(*_field_rule(F.get("fields", position), field))
-    return fault
+    cases = [f"WHEN size(fields) != {len(schema)} THEN ('field_count' AS reason, string(NULL) AS column_name)"]
+    for place, field in enumerate(schema):
+        text, (pattern, reason) = f"get(fields, {place})", SPELLINGS[field.dataType]
+        converts = f"{_matches(text, pattern)} AND try_cast({text} AS {field.dataType.simpleString()}) IS NOT NULL"
+        cases.append(f"WHEN NOT ({text} = '' OR {converts}) THEN ('{reason}' AS reason, '{field.name}' AS column_name)")
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
-def _field_rule(text: Column, field: StructField) -> tuple[Column, Column]:
-    if field.dataType == TEXT:
-        return F.length(text) > TEXT_WIDTH, _fault("too_long", field.name)
-    pattern, reason = _SPELLINGS[field.dataType]
-    converts = text.rlike(rf"\A{pattern}\z") & text.try_cast(field.dataType).isNotNull()
-    return (text != "") & ~converts, _fault(reason, field.name)
-
-
-def _fault(reason: str, column_name: str | None) -> Column:
-    return F.struct(F.lit(reason).alias("reason"), F.lit(column_name).cast("string").alias("column_name"))
+def _matches(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'\A{pattern}\z'"
 
 
 def rejected_lines(archive: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
     """The archived lines of the given feeds that cannot be loaded, with their place and the reason."""
-    lines = with_fields(archive.where(F.col("feed").isin(*schemas) & (F.col("line_no") != 1)))
-    fault = F.coalesce(*[F.when(F.col("feed") == feed, line_fault(schema)) for feed, schema in schemas.items()])
-    judged = lines.withColumn("fault", F.when(F.col("line_text") != "", fault))
-    # A filter would be pushed below the split and repeat it for every field. Unnesting drops good lines too.
-    faults = F.inline(F.when(F.isnotnull("fault"), F.array("fault")))
-    return judged.select("file_name", "line_no", "feed", faults, "line_text")
+
+    def of_feed(feed: str, schema: StructType) -> DataFrame:
+        lines = with_row(archive.where((F.col("feed") == feed) & (F.col("line_no") != 1)), schema)
+        bad = where_computed(lines, F.expr("line_text != '' AND NOT converts")).withColumn("fault", line_fault(schema))
+        return bad.select("file_name", "line_no", "feed", "fault.*", "line_text")
+
+    return union_all(of_feed(feed, schema) for feed, schema in schemas.items())

@@ -34,8 +34,9 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     return OwnFolder(Folder(spark, _application_folders[application, root]), f"{label}-")
 
 
-def _write_and_read(df: DataFrame, folder: Folder) -> DataFrame:
-    df.write.parquet(folder.path)
+def stored_in(df: DataFrame, folder: Folder, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` to a new folder as Parquet, and return the stored rows."""
+    df.write.parquet(folder.path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(folder.path)
 
 
@@ -45,14 +46,11 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts the lineage. Unlike a checkpoint, Parquet lets later steps read single columns and tells
     Spark the true size, from which it decides whether to broadcast.
     """
-    return _write_and_read(df, scratch_folder(df.sparkSession, "rows"))
+    return stored_in(df, scratch_folder(df.sparkSession, "rows"))
 
 
 @contextmanager
 def staged(df: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, for rows that are needed only inside the ``with`` block."""
-    folder = scratch_folder(df.sparkSession, "staged")
-    try:
-        yield _write_and_read(df, folder)
-    finally:
-        folder.remove()
+    with scratch_folder(df.sparkSession, "staged") as folder:
+        yield stored_in(df, folder)

@@ -109,6 +109,14 @@ class Table:
         folders = [f"{target.name}/{name}" for name in target.names()] if self.partitioning else [target.name]
         return Draft(self, target, folders)
 
+    def adopt(self, source: OwnFolder, name: str) -> "Draft":
+        """Like ``draft``, for rows that are written already: move the Parquet folder ``name`` out of ``source``."""
+        if self.partitioning:
+            raise ValueError(f"{self.folder.path} is partitioned and cannot take files as they are")
+        target = OwnFolder(self.folder, f"{_VERSION}=")
+        source.hand_over(name, target)
+        return Draft(self, target, [target.name])
+
     def replace(self, df: DataFrame, batch_id: int | None = None) -> None:
         """Make ``df`` the table's rows."""
         if not self.has_batch(batch_id):
@@ -117,7 +125,11 @@ class Table:
     def append(self, df: DataFrame, batch_id: int | None = None) -> None:
         """Add rows."""
         if not self.has_batch(batch_id):
-            self.publish(self._folders_to_extend() + self.draft(df).folders, batch_id)
+            self.extend(self.draft(df), batch_id)
+
+    def extend(self, draft: "Draft", batch_id: int | None = None) -> None:
+        """Add the rows of a draft."""
+        self.publish(self._folders_to_extend() + draft.folders, batch_id)
 
     def replace_partitions(
         self,

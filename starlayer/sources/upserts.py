@@ -1,35 +1,33 @@
-"""Update a partitioned table by key, rewriting only the partitions concerned."""
+"""Update a partitioned table by key, rewriting only the partitions concerned. Null is a key like any other."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from starlayer.operators.joins import rows_with_keys, rows_without_keys
-from starlayer.sources.scratch import staged
+from starlayer.operators.joins import fits_broadcast, rows_with_keys, rows_without_keys
 from starlayer.sources.tables import Partitions, Table
 
 
-def stored_matches(table: Table, keys: DataFrame) -> DataFrame:
-    """The stored rows that have one of ``keys``, which must determine the partition. Null is a key too."""
-    return rows_with_keys(table.read(table.partitions_of(keys)), keys, nulls_match=True)
-
-
 def replace_groups(
     table: Table, keys: DataFrame, rows: DataFrame, partitions: Partitions, batch_id: int | None = None
 ) -> None:
     """In one step, remove the stored rows that have one of ``keys`` and add ``rows``.
 
-    ``partitions`` must name every partition that loses or gains a row.
+    ``partitions`` must name every partition that loses or gains a row. With few keys, the rows that stay are
+    copied without a shuffle. With many, the join scatters them, and they are gathered again with the new rows.
     """
     staying = rows_without_keys(table.read(partitions), keys, nulls_match=True)
-    table.replace_partitions(partitions, rows, staying, batch_id)
+    if fits_broadcast(keys):
+        table.replace_partitions(partitions, rows, carried_over=staying, batch_id=batch_id)
+    else:
+        table.replace_partitions(partitions, staying.union(rows.select(*staying.columns)), batch_id=batch_id)
 
 
-def upsert(table: Table, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
-    """Let ``rows`` replace the stored rows with the same ``keys``, which must determine the partition.
+def upsert(table: Table, keys: DataFrame, merge: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
+    """Pass ``merge`` the stored rows that have one of ``keys``, and store what it returns in their place.
 
-    ``rows`` is computed exactly once, even for a batch that the table has already: a stateful stream
-    commits its state only when its output is read.
+    The keys must determine the partition.
     """
-    with staged(rows) as fresh:
-        replace_groups(table, fresh.select(*keys), fresh, table.partitions_of(fresh), batch_id)
+    partitions = table.partitions_of(keys)
+    stored = rows_with_keys(table.read(partitions), keys, nulls_match=True)
+    replace_groups(table, keys, merge(stored), partitions, batch_id)

@@ -6,15 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starlayer.operators.joins import rows_without_keys
 from starlayer.operators.relational import union_all
 from starlayer.plans.bronze import feed_paths
 from starlayer.plans.warehouse import Warehouse
 from starlayer.schemas import BIGINT, BRONZE, TEXT, columns
-from starlayer.session import concurrently
-from starlayer.sources.feeds import MAX_ERRORS, parsed_feed, stream_lines
-from starlayer.sources.folders import Folder
-from starlayer.sources.scratch import staged
+from starlayer.sources.feeds import MAX_ERRORS, parse_feed, stream_lines
+from starlayer.sources.folders import Folder, OwnFolder
 from starlayer.sources.tables import Table
 from starlayer.streaming.running import for_each_batch
 
@@ -50,14 +47,14 @@ def ingest_feed(warehouse: Warehouse, feed: str, landing: str, max_errors: int =
             "status": F.when(accepted, "loaded").otherwise("refused"),
             "rows_loaded": F.when(accepted, F.col("rows_good")).otherwise(0),
         }
-        with parsed_feed(lines, BRONZE[feed]) as parsed, staged(parsed.files().withColumns(verdict)) as files:
-            rows = rows_without_keys(parsed.rows(), files.where(~accepted).select("file_name"))
-            appends = [
-                lambda: warehouse.bronze(feed).append(rows, batch_id),
-                lambda: warehouse.rejected_lines(feed).append(parsed.rejects(), batch_id),
-            ]
-            concurrently(warehouse.spark, appends)
+        table = warehouse.bronze(feed)
+        with OwnFolder(table.folder, "_parsing-") as folder:
+            parsed = parse_feed(lines, BRONZE[feed], folder)
+            if parsed.summary.rows_rejected:
+                warehouse.rejected_lines(feed).append(parsed.rejects(), batch_id)
+            if not table.has_batch(batch_id):
+                table.extend(parsed.move_rows(table, max_errors), batch_id)
             # The ledger comes last, so that it never names a file whose rows are not stored.
-            _feed_ledger(warehouse, feed).append(files, batch_id)
+            _feed_ledger(warehouse, feed).append(parsed.files().withColumns(verdict), batch_id)
 
     return for_each_batch(stream_lines(Folder(warehouse.spark, landing)), warehouse, f"ingest_{feed}", load)

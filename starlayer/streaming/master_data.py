@@ -4,6 +4,7 @@ The stored tables keep the raw rows that they were made from, and serve as the j
 apply the very rules of the full load to the keys it touches.
 """
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -20,8 +21,9 @@ from starlayer.plans.silver import clean_customers, clean_demographics, clean_lo
 from starlayer.plans.warehouse import Warehouse
 from starlayer.schemas import BRONZE, CLEANED, CUSTOMERS, DEMOGRAPHICS, INTEGRATED_CUSTOMERS, LOCATIONS, columns
 from starlayer.session import concurrently
+from starlayer.sources.scratch import staged
 from starlayer.sources.tables import Table, by_hash
-from starlayer.sources.upserts import replace_groups, stored_matches, upsert
+from starlayer.sources.upserts import replace_groups, upsert
 from starlayer.streaming.running import for_each_batch
 
 CUSTOMERS_WITH_RAW = StructType([*CLEANED[CUSTOMERS], *columns(raw=BRONZE[CUSTOMERS])])
@@ -52,9 +54,10 @@ def keep_latest_customers(warehouse: Warehouse, records: DataFrame) -> DataStrea
 
 
 def _absorb_records(table: Table, records: DataFrame, batch_id: int) -> None:
-    ids = drop_null_keys(records, ["cst_id"]).select("cst_id")
-    rivals = stored_matches(table, ids).select("raw.*").unionByName(records)
-    replace_groups(table, ids, clean_customers(with_raw_row(rivals)), table.partitions_of(ids), batch_id)
+    def newest(stored: DataFrame) -> DataFrame:
+        return clean_customers(with_raw_row(stored.select("raw.*").unionByName(records)))
+
+    upsert(table, drop_null_keys(records, ["cst_id"]).select("cst_id"), newest, batch_id)
 
 
 def integrated_customers(warehouse: Warehouse) -> Table:
@@ -91,13 +94,19 @@ def integrate_customer_streams(
         customers = crm.read().drop("raw").withColumn("number", match_key("cst_key"))
         numbers = union_all(arrived[name].select(match_key("cid").alias("number")) for name in erp)
         mentions = (arrived[CUSTOMERS].select("cst_id"), numbers)
-        affected = union_all(rows_with_keys(customers, keys) for keys in mentions).distinct()
-        rebuilt = integrate_customers(affected, erp[DEMOGRAPHICS].read(), erp[LOCATIONS].read())
-        upsert(integrated_customers(warehouse), rebuilt, ["customer_id"], batch_id)
+        with staged(union_all(rows_with_keys(customers, keys) for keys in mentions).distinct()) as affected:
+            _rebuild_customers(integrated_customers(warehouse), affected, erp.values(), batch_id)
 
     return for_each_batch(_interleave(streams), warehouse, "customer_integration", integrate)
 
 
+def _rebuild_customers(table: Table, customers: DataFrame, erp: Iterable[Table], batch_id: int) -> None:
+    """Replace the integrated rows of some customers. Only their ERP rows reach the join."""
+    numbers, ids = customers.select("number"), customers.selectExpr("cst_id AS customer_id")
+    known = [rows_with_keys(source.read().withColumn("number", match_key("cid")), numbers) for source in erp]
+    replace_groups(table, ids, integrate_customers(customers, *known), table.partitions_of(ids), batch_id)
+
+
 def _interleave(streams: dict[str, DataFrame]) -> DataFrame:
     """One stream with a struct column per source, of which each row fills one."""
 

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starlayer.plans.from_extracts import cleaned
-from starlayer.plans.gold import build_dimensions
+from starlayer.plans.gold import KEYS, build_dimensions
 from starlayer.plans.warehouse import BUCKETS, scratch_warehouse
 from starlayer.schemas import (
     CUSTOMER_DELTA,
@@ -39,7 +39,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact, appended to as order lines arrive."""
     warehouse = scratch_warehouse(spark)
-    job = partial(sales.append_facts, warehouse, *build_dimensions(cleaned(spark, data_dir)))
+    job = partial(sales.append_facts, warehouse, *build_dimensions(cleaned(spark, data_dir), KEYS))
     replay(job, {"lines": read_extract(spark, data_dir, SALES)})
     return sales.streamed_fact(warehouse).read()
 

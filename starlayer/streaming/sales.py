@@ -1,5 +1,7 @@
 """Jobs on a stream of raw sales lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,7 +15,6 @@ from starlayer.plans.warehouse import Warehouse
 from starlayer.quality.checks import dates_are_out_of_order, due_date_is_implausible, measures_are_inconsistent
 from starlayer.schemas import BIGINT, BRONZE, CLEANED, DATE, FACT_SALES, INT, SALES, TEXT, columns
 from starlayer.sources.tables import Table, by_month
-from starlayer.sources.upserts import upsert
 from starlayer.streaming.running import for_each_batch
 
 FAULTS = ["bad_due_date", "bad_date_order", "bad_measures"]
@@ -65,18 +66,24 @@ def daily_sales(warehouse: Warehouse) -> Table:
 
 
 def keep_daily_totals(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
-    """Keep totals per order date and product. Each batch rewrites only the months whose totals it changes."""
+    """Keep totals per order date and product. Each batch rewrites only the months that it has lines for.
+
+    No day is ever closed, so Spark's state would be a second copy of the whole table. The table serves instead.
+    """
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table = daily_sales(warehouse)
+        months = table.partitions_of(batch)
+        table.replace_partitions(months, _added_up(table.read(months), batch, keys), batch_id=batch_id)
+
     keys = ["order_date", "product_number"]
-    totals = order_lines(clean_sales(lines)).groupBy(*keys).agg(
-        F.count("*").alias("line_count"),
-        total("quantity").alias("quantity"),
-        total("sales_amount").alias("sales_amount"),
-    )
+    figures = order_lines(clean_sales(lines)).selectExpr(*keys, "1 AS line_count", "quantity", "sales_amount")
+    return for_each_batch(figures, warehouse, "daily_sales", add)
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        upsert(daily_sales(warehouse), changed, keys, batch_id)
 
-    return for_each_batch(totals, warehouse, "daily_sales", store).outputMode("update")
+def _added_up(stored: DataFrame, added: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sums = [total(figure).alias(figure) for figure in stored.columns if figure not in keys]
+    return stored.unionByName(added).groupBy(*keys).agg(*sums)
 
 
 def offending_sales(warehouse: Warehouse) -> Table:
@@ -100,13 +107,10 @@ def watch_quality(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
     def record(batch: DataFrame, batch_id: int) -> None:
         offends = F.greatest(*FAULTS)
         offending_sales(warehouse).append(batch.where(offends), batch_id)
-        added = batch.groupBy(month_start("sls_order_dt").alias("order_month")).agg(
-            F.count("*").alias("line_count"),
-            *[F.count_if(fault).alias(fault) for fault in FAULTS],
-            F.count_if(offends).alias("offending_lines"),
-        )
+        flags = [F.lit(True), *map(F.col, FAULTS), offends]
+        ones = [flag.cast("int").alias(count) for flag, count in zip(flags, QUALITY_COUNTS, strict=True)]
+        added = batch.select(month_start("sls_order_dt").alias("order_month"), *ones)
         counts = quality_counts(warehouse)
-        months = counts.read().unionByName(added).groupBy("order_month")
-        counts.replace(months.agg(*[F.sum(count).alias(count) for count in QUALITY_COUNTS]), batch_id)
+        counts.replace(_added_up(counts.read(), added, ["order_month"]), batch_id)
 
     return for_each_batch(checked, warehouse, "sales_quality", record)

@@ -31,6 +31,20 @@ def test_a_refused_feed_gives_an_exit_code(spark, tmp_path, capsys):
     assert "a.csv has 1 rejected lines" in capsys.readouterr().out
 
 
+def test_status_shows_the_last_load_and_the_folders_it_replaced(spark, tmp_path, capsys):
+    warehouse, source = str(tmp_path / "warehouse"), tmp_path / "source"
+    write_feed_file(source, CUSTOMERS, "a.csv", ["1,K1,Ann,Lee,S,F,2024-01-01"])
+    write_feed_file(source, PRODUCTS, "b.csv", ["broken on purpose"])
+    for _ in range(2):
+        cli.main(["load-bronze", warehouse, str(source), "--max-errors", "0"])
+    capsys.readouterr()
+
+    assert cli.main(["status", warehouse]) == cli.OK
+    shown = capsys.readouterr().out
+    assert "b.csv has 1 rejected lines" in shown
+    assert shown.count("unused: ") == shown.count(f"unused: {warehouse}/bronze/{CUSTOMERS}/") == 1
+
+
 def test_a_named_query_is_written_as_parquet(spark, tmp_path, small_extracts):
     assert cli.main(["query", "profile_gender", small_extracts, "--output", str(tmp_path / "result")]) == cli.OK
     assert {row.gen for row in spark.read.parquet(str(tmp_path / "result")).collect()} == {"Female", "Male", "n/a"}

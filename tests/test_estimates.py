@@ -41,7 +41,8 @@ def test_order_value_quantiles(spark, data_dir):
 
 
 def test_heavy_keys(spark, data_dir):
-    keys = tuples(expected(data_dir, "silver_sales", "SELECT sls_cust_id::VARCHAR, upper(rtrim(sls_prd_key)) FROM result"))
+    query = "SELECT sls_cust_id::VARCHAR, upper(rtrim(sls_prd_key)) FROM result"
+    keys = tuples(expected(data_dir, "silver_sales", query))
     exact = Counter(pair for row in keys for pair in zip(("sls_cust_id", "sls_prd_key"), row, strict=True))
     found = {(name, value): lines for name, value, lines in quality.approx_heavy_keys(spark, data_dir).collect()}
     assert {key for key, lines in exact.items() if key[1] is not None and lines >= 0.01 * len(keys)} <= set(found)

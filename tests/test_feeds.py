@@ -3,15 +3,17 @@
 import gzip
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from starlayer.schemas import BRONZE, DEMOGRAPHICS, FEED_LINES, LOCATIONS, SALES
+from starlayer.schemas import BRONZE, DATE, DEMOGRAPHICS, FEED_LINES, LOCATIONS, SALES
 from starlayer.sources.archive import restore_files
 from starlayer.sources.extracts import read_extract
-from starlayer.sources.feeds import FeedRefused, parsed_feed, read_feed, scan_lines
+from starlayer.sources.feeds import FeedRefused, parse_feed, read_feed, scan_lines
 from starlayer.sources.folders import Folder
-from tests.made_up import write_feed_file
+from starlayer.sources.scratch import scratch_folder
+from tests.made_up import BORDERLINE_FIELDS, write_extracts, write_feed_file
 from tests.support import assert_same_table, bag, expected, settings, tuples
 
 
@@ -45,17 +47,53 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "0"}):
         scanned = scan_lines(Folder(spark, str(tmp_path)))
         assert scanned.select("block_start").distinct().count() > 5
-        with parsed_feed(scanned, BRONZE[LOCATIONS]) as feed:
-            found = bag(feed.rejects().select("file_name", "line_no", "line_text"))
-            assert found == Counter((name, n, f"line {n}") for name in ("a.csv", "b.csv") for n in broken)
-            assert feed.rows().count() == 2 * (len(lines) - len(broken))
+        feed = parse_feed(scanned, BRONZE[LOCATIONS], scratch_folder(spark, "feed"))
+    found = bag(feed.rejects().select("file_name", "line_no", "line_text"))
+    assert found == Counter((name, n, f"line {n}") for name in ("a.csv", "b.csv") for n in broken)
+    assert feed.rows().count() == feed.summary.rows_good == 2 * (len(lines) - len(broken))
+
+
+@pytest.mark.parametrize(
+    ("text", "wanted", "misfiled"),
+    [
+        ("CID,cntry\nK1,DE\n", [("K1", "DE")], 0),
+        ("customer,country\nK1,DE\n", [("K1", "DE")], 1),
+        ("cid,cntry\nK1,DE\ncid,cntry\n", [("K1", "DE"), ("cid", "cntry")], 1),
+        ("cid,cntry\n", [], 0),
+    ],
+)
+def test_parsed_files_are_rewritten_only_if_a_header_was_mistaken(spark, warehouse, tmp_path, text, wanted, misfiled):
+    (tmp_path / "a.csv").write_text(text)
+    lines = scan_lines(Folder(spark, str(tmp_path / "a.csv")))
+    feed = parse_feed(lines, BRONZE[LOCATIONS], scratch_folder(spark, "feed"))
+    parsed_files = {Path(uri).name for uri in feed.lines.inputFiles()}
+    feed.move_rows(warehouse.bronze(LOCATIONS), max_errors=0).publish()
+
+    stored = warehouse.read_bronze(LOCATIONS)
+    assert (bag(stored), feed.summary.misfiled) == (Counter(wanted), misfiled)
+    assert all(Path(uri).name in parsed_files for uri in stored.inputFiles()) == bool(wanted and not misfiled)
 
 
 def test_files_restored_in_parts_read_back_as_the_archive_has_them(spark, tmp_path, awkward_extracts):
     archive = read_extract(spark, awkward_extracts, FEED_LINES)
     source = restore_files(archive, Folder(spark, str(tmp_path)), lines_per_part=100)
-    with parsed_feed(scan_lines(source / SALES), BRONZE[SALES]) as feed:
-        rows = feed.rows().drop("file_name").toArrow()
-        assert_same_table(rows, expected(awkward_extracts, "bronze_sales_from_files"))
-        counts = f"SELECT file_name, good, bad FROM result WHERE feed = '{SALES}'"
-        assert bag(feed.files()) == Counter(tuples(expected(awkward_extracts, "file_counts", counts)))
+    feed = parse_feed(scan_lines(source / SALES), BRONZE[SALES], scratch_folder(spark, "feed"))
+    assert_same_table(feed.rows().drop("file_name").toArrow(), expected(awkward_extracts, "bronze_sales_from_files"))
+    counts = f"SELECT file_name, good, bad FROM result WHERE feed = '{SALES}'"
+    assert bag(feed.files()) == Counter(tuples(expected(awkward_extracts, "file_counts", counts)))
+
+
+@pytest.mark.parametrize("name", list(BRONZE))
+def test_every_borderline_field_is_judged_as_in_plain_sql(spark, tmp_path, name):
+    schema, lines = BRONZE[name], []
+    for place, field in enumerate(schema):
+        spellings = BORDERLINE_FIELDS[field.dataType] + BORDERLINE_FIELDS[DATE]
+        lines += ["," * place + spelling + "," * (len(schema) - place - 1) for spelling in spellings]
+    archive = [("a.csv", number, name, line) for number, line in enumerate(["header", *lines], 1)]
+    data_dir = write_extracts(tmp_path / "extracts", {FEED_LINES: archive})
+    source = restore_files(read_extract(spark, data_dir, FEED_LINES), Folder(spark, str(tmp_path / "files")))
+
+    feed = parse_feed(scan_lines(source / name), schema, scratch_folder(spark, "feed"))
+    wanted = expected(data_dir, "rejected_feed_lines").drop_columns("feed")
+    assert_same_table(feed.rejects().drop("path").toArrow(), wanted)
+    assert feed.summary.rows_good == len(lines) - wanted.num_rows

@@ -138,7 +138,8 @@ def test_the_forecast_is_close_to_held_out_demand(spark, medium_extracts):
     actual = f"""
         SELECT upper(trim(category, ' ')), date_trunc('month', order_date)::DATE, sum(quantity)::BIGINT FROM result
         WHERE category IS NOT NULL AND quantity > 0 AND order_date BETWEEN '{CUTOFF}' AND '2024-12-31' GROUP BY ALL"""
-    assert set(rows.iloc[:, :3].itertuples(index=False)) == set(tuples(expected(medium_extracts, "sales_with_dimensions", actual)))
+    wanted = tuples(expected(medium_extracts, "sales_with_dimensions", actual))
+    assert set(rows.iloc[:, :3].itertuples(index=False)) == set(wanted)
     assert (rows.forecast_quantity - rows.actual_quantity).abs().sum() <= 0.25 * rows.actual_quantity.sum()
 
 

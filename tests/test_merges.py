@@ -20,7 +20,8 @@ def load(warehouse, name, raw):
 
 
 def sales(spark, *lines):
-    return small_table(spark, [(order, "P", buyer, day, day, day, 1, 1, 1) for order, buyer, day in lines], BRONZE[SALES])
+    rows = [(order, "P", buyer, day, day, day, 1, 1, 1) for order, buyer, day in lines]
+    return small_table(spark, rows, BRONZE[SALES])
 
 
 @pytest.mark.parametrize(

@@ -1,5 +1,7 @@
 """The physical plans keep the properties that large inputs depend on."""
 
+import re
+
 import pytest
 
 from starlayer.registry import named_queries
@@ -30,7 +32,16 @@ def test_small_dimensions_spare_the_sales_a_shuffle(spark, small_extracts):
     assert "ShuffleQueryStage" not in final_plan(QUERIES["fact_sales"](spark, small_extracts))
 
 
-@pytest.mark.parametrize("name", ["check_fact_links", "sales_at_product_version", "product_abc_classes", "price_outliers"])
+@pytest.mark.parametrize("name", ["fact_sales", "check_sales_date_order", "shipping_performance", "open_backlog_daily"])
+def test_the_loop_over_the_sales_is_small_enough_for_the_jvm_to_optimise(spark, small_extracts, capsys, name):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        QUERIES[name](spark, small_extracts).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 4000
+
+
+@pytest.mark.parametrize(
+    "name", ["check_fact_links", "sales_at_product_version", "product_abc_classes", "price_outliers"]
+)
 def test_large_tables_are_neither_broadcast_nor_sent_to_one_task(spark, small_extracts, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = final_plan(QUERIES[name](spark, small_extracts))

@@ -13,7 +13,7 @@ from starlayer.sources.folders import Folder
 from starlayer.sources.scratch import CHECKPOINT_SETTING, materialize, shared_root, staged
 from starlayer.sources.tables import Partitioning, Table, full_refresh
 from starlayer.sources.upserts import upsert
-from tests.support import bag
+from tests.support import bag, settings
 
 SCHEMA = columns(id=BIGINT, name=TEXT)
 BY_TENS = Partitioning("tens", "int(id div 10)")
@@ -28,6 +28,10 @@ def rows(spark, *values):
     return small_table(spark, values, SCHEMA)
 
 
+def overwrite_by_id(table, new):
+    upsert(table, new.select("id"), lambda stored: new)
+
+
 def test_a_refresh_replaces_and_never_appends(spark, folder):
     table = Table(folder, SCHEMA)
     assert table.read().collect() == []
@@ -60,11 +64,13 @@ def test_a_batch_counts_once(spark, folder):
     assert bag(table.read()) == Counter([(0, "a"), (1, "a")])
 
 
-def test_an_upsert_rewrites_only_its_partitions(spark, folder):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_an_upsert_rewrites_only_its_partitions(spark, folder, broadcast_limit):
     table = Table(folder, SCHEMA, BY_TENS)
     table.replace(rows(spark, (1, "a"), (2, "b"), (11, "c"), (None, "d")))
     untouched = table.read([1]).inputFiles()
-    upsert(table, rows(spark, (2, "B"), (None, "D"), (21, "e")), ["id"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        overwrite_by_id(table, rows(spark, (2, "B"), (None, "D"), (21, "e")))
     assert bag(table.read()) == Counter([(1, "a"), (2, "B"), (11, "c"), (None, "D"), (21, "e")])
     assert table.read([1]).inputFiles() == untouched
 
@@ -72,7 +78,7 @@ def test_an_upsert_rewrites_only_its_partitions(spark, folder):
 def test_a_table_cannot_be_updated_under_another_partitioning(spark, folder):
     Table(folder, SCHEMA).replace(rows(spark, (1, "a")))
     with pytest.raises(ValueError, match="reload it in full"):
-        upsert(Table(folder, SCHEMA, BY_TENS), rows(spark, (1, "b")), ["id"])
+        overwrite_by_id(Table(folder, SCHEMA, BY_TENS), rows(spark, (1, "b")))
 
 
 def test_the_catalog_name_follows_every_change(spark, folder):
@@ -80,7 +86,7 @@ def test_the_catalog_name_follows_every_change(spark, folder):
     table.register()
     assert spark.table("followed").dtypes == [("id", "bigint"), ("name", "string")]
     table.replace(rows(spark, (1, "a"), (11, "b")))
-    upsert(table, rows(spark, (11, "c")), ["id"])
+    overwrite_by_id(table, rows(spark, (11, "c")))
     assert bag(spark.sql("SELECT * FROM followed")) == Counter([(1, "a"), (11, "c")])
 
 
