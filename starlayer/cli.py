@@ -16,6 +16,7 @@ from starlayer.registry import named_queries
 from starlayer.schemas import BRONZE, CUSTOMERS, PRODUCTS, SALES
 from starlayer.session import build_session
 from starlayer.sources.feeds import MAX_ERRORS, FeedRefused, read_feed
+from starlayer.sources.folders import Folder
 from starlayer.streaming.ingest import file_ledger, ingest_feeds
 from starlayer.streaming.running import catch_up
 
@@ -23,6 +24,14 @@ OK, LOAD_FAILED, CHECKS_FAILED = 0, 1, 3
 
 MERGES = {CUSTOMERS: merges.merge_customers, PRODUCTS: merges.merge_products, SALES: merges.merge_sales}
 
+
+def _feed_place(text: str) -> tuple[str, str]:
+    feed, _, path = text.partition("=")
+    if feed not in BRONZE or not path:
+        raise argparse.ArgumentTypeError(f"expected FEED=PATH, with FEED one of {', '.join(BRONZE)}")
+    return feed, path
+
+
 ARGUMENTS = {
     "warehouse": {"help": "root folder of the warehouse"},
     "source": {"help": "folder with one subfolder of CSV files per feed"},
@@ -30,6 +39,7 @@ ARGUMENTS = {
     "delta": {"help": "CSV file or folder with the next extract"},
     "name": {"metavar": "name", "choices": list(named_queries()), "help": "a name from 'starlayer queries'"},
     "extracts": {"help": "folder with one <table>.parquet per source table"},
+    "--feed": {"type": _feed_place, "action": "append", "help": "FEED=PATH: a feed's file or folder within source"},
     "--buckets": {"type": int, "help": "lay silver out for merging, with this many hash buckets"},
     "--catalog-prefix": {"default": "", "help": "put before the schema names bronze, silver and gold"},
     "--max-errors": {"type": int, "default": MAX_ERRORS, "help": "bad lines allowed per file"},
@@ -44,6 +54,14 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.catalog_prefix, args.buckets)
 
 
+def _feeds(spark: SparkSession, args: argparse.Namespace) -> dict[str, str]:
+    """The place of every feed. A mistyped path would empty a table, so each one given must be there."""
+    named = {feed: f"{args.source}/{path}" for feed, path in args.feed or []}
+    for path in (args.source, *named.values()):
+        Folder(spark, path).require()
+    return {**bronze.feed_paths(args.source), **named}
+
+
 def _show_load(spark: SparkSession, report: LoadReport) -> int:
     report.to_frame(spark).show(truncate=False)
     print(f"The {report.layer} load took {report.seconds:.1f} s: {report.error or 'all tables are loaded'}")
@@ -56,7 +74,7 @@ def _show_checks(spark: SparkSession, results: Sequence[suites.CheckResult]) ->
 
 def build(spark: SparkSession, args: argparse.Namespace) -> int:
     """Go from CSV files to a published and checked star."""
-    report = build_warehouse(_warehouse(spark, args), args.source, args.run_time, args.max_errors)
+    report = build_warehouse(_warehouse(spark, args), _feeds(spark, args), args.run_time, args.max_errors)
     for load in report.loads:
         _show_load(spark, load)
     if report.error:
@@ -67,7 +85,8 @@ def build(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def load_bronze(spark: SparkSession, args: argparse.Namespace) -> int:
     """Replace the raw tables by the content of CSV files."""
-    return _show_load(spark, bronze.load_bronze(_warehouse(spark, args), args.source, args.max_errors, args.restart))
+    report = bronze.load_bronze(_warehouse(spark, args), _feeds(spark, args), args.max_errors, args.restart)
+    return _show_load(spark, report)
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -143,8 +162,8 @@ def query(spark: SparkSession, args: argparse.Namespace) -> int:
 _WAREHOUSE = ["warehouse", "--catalog-prefix", "--buckets"]
 
 COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], int], list[str]] = {
-    build: [*_WAREHOUSE, "source", "--max-errors", "--run-time"],
-    load_bronze: [*_WAREHOUSE, "source", "--max-errors", "--restart"],
+    build: [*_WAREHOUSE, "source", "--feed", "--max-errors", "--run-time"],
+    load_bronze: [*_WAREHOUSE, "source", "--feed", "--max-errors", "--restart"],
     ingest: [*_WAREHOUSE, "source", "--max-errors"],
     load_silver: [*_WAREHOUSE, "--run-time", "--strict", "--restart"],
     merge: [*_WAREHOUSE, "table", "delta", "--max-errors", "--run-time"],

@@ -1,53 +1,25 @@
-"""Propose new quality checks from what nearly all loaded rows have in common, and try them on newer rows.
+"""Propose new quality checks from what nearly all loaded rows have in common, and try them on newer rows."""
 
-Only aggregates are collected: a few figures per column or pair of columns, and the values and formats that
-fill ``COMMON_SHARE`` of a column, of which there can be no more than 1 / ``COMMON_SHARE``.
-"""
-
-import re
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from datetime import date, timedelta
+from collections.abc import Mapping, Sequence
 from functools import partial
-from itertools import combinations, permutations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlayer.functions.text import code_key, text_columns
-from starlayer.schemas import BIGINT, DATE, INT, TIMESTAMP
+from starlayer.learning.rule_candidates import Rule, candidate_rules
 from starlayer.session import concurrently, small_table
 
 # A rule is proposed, and later said to hold, if this share of the cases that it applies to obey it.
 CONFIDENCE = 0.95
 # Fewer cases than this prove nothing either way.
 MIN_CASES = 20
-COMMON_SHARE = 0.005
-LONGEST_VALUE_LIST = 20
 
 RESULT_COLUMNS = (
     "table_name string, kind string, column_name string, rule string, loaded_cases bigint, "
     "loaded_violations bigint, next_cases bigint, next_violations bigint, verdict string"
 )
 
-_FORMAT_PATTERNS = {"a": r"\p{L}+", "9": "[0-9]+", " ": " ", "-": "-"}
-_EPOCH = date(1970, 1, 1)
-
-
-@dataclass(frozen=True)
-class Rule:
-    """A proposed check. ``text`` is a SQL predicate that good rows satisfy, unless there is a ``determinant``.
-
-    In that case the rule says that rows with the same determinant agree in ``column``, and each repeated
-    value of the determinant is one case.
-    """
-
-    kind: str
-    column: str
-    text: str
-    determinant: str | None = None
-
 
 class Evidence(NamedTuple):
     """How many cases a rule applies to, and how many of them break it."""
@@ -78,13 +50,7 @@ def suggest_rules(loaded: Mapping[str, DataFrame], upcoming: Mapping[str, DataFr
 
 def learn_rules(df: DataFrame) -> dict[Rule, Evidence]:
     """The candidate rules that hold in ``df``."""
-    candidates = [
-        *[Rule("not_null", column, f"{column} IS NOT NULL") for column in df.columns],
-        *_text_rules(df),
-        *_magnitude_rules(df),
-        *[Rule("dependency", b, f"{a} determines {b}", determinant=a) for a, b in permutations(df.columns, 2)],
-    ]
-    return {rule: found for rule, found in try_rules(df, candidates).items() if found.verdict() == "holds"}
+    return {rule: found for rule, found in try_rules(df, candidate_rules(df)).items() if found.verdict() == "holds"}
 
 
 def try_rules(df: DataFrame, rules: Sequence[Rule]) -> dict[Rule, Evidence]:
@@ -104,7 +70,7 @@ def try_rules(df: DataFrame, rules: Sequence[Rule]) -> dict[Rule, Evidence]:
 
 def _tally(test: str) -> Column:
     """The cases to which a SQL test applies, which is where it is not null, and those in which it is false."""
-    return F.expr(f"(count({test}) AS cases, count_if(NOT ({test})) AS violations)")
+    return F.expr(f"(count(int({test})) AS cases, coalesce(sum(1 - int({test})), 0) AS violations)")
 
 
 def _agreement_within_groups(df: DataFrame, determinants: set[str]) -> DataFrame:
@@ -113,53 +79,3 @@ def _agreement_within_groups(df: DataFrame, determinants: set[str]) -> DataFrame
     keyed = hashes.unpivot(df.columns, sorted(determinants), "_determinant", "_value").dropna(subset="_value")
     agreements = [(F.min(column) == F.max(column)).alias(column) for column in df.columns]
     return keyed.groupBy("_determinant", "_value").agg(F.count("*").alias("_rows"), *agreements).where("_rows > 1")
-
-
-def _text_rules(df: DataFrame) -> Iterator[Rule]:
-    """For each text column, a list of its common values and a pattern for its common formats."""
-    if not text_columns(df):
-        return
-    values = df.unpivot([], text_columns(df), "column", "value").dropna().groupBy("column", "value").count()
-    shape = F.regexp_replace(F.regexp_replace("value", r"\p{L}+", "a"), "[0-9]+", "9")
-    forms = values.select("column", "count", code_key("value").alias("value_list"), shape.alias("format"))
-    counts = forms.unpivot(["column", "count"], None, "kind", "form").groupBy("column", "kind", "form")
-    common = counts.agg(F.sum("count").alias("rows")).where(F.col("rows") >= COMMON_SHARE * df.count())
-    lists = common.groupBy("column", "kind").agg(F.sort_array(F.collect_list("form")))
-    for column, kind, found in sorted(lists.collect()):
-        if kind == "format":
-            patterns = ["".join(_FORMAT_PATTERNS.get(c, re.escape(c)) for c in form) for form in found]
-            yield Rule(kind, column, f"{column} RLIKE {_quoted('^(' + '|'.join(patterns) + ')$')}")
-        elif len(found) <= LONGEST_VALUE_LIST:
-            yield Rule(kind, column, f"upper(trim({column})) IN ({', '.join(map(_quoted, found))})")
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _magnitude_rules(df: DataFrame) -> Iterator[Rule]:
-    """A range for each number and date, and both orders for each two columns that measure on one scale."""
-    dates = [field.name for field in df.schema if field.dataType in (DATE, TIMESTAMP)]
-    scales = {field.name: F.col(field.name) for field in df.schema if field.dataType in (INT, BIGINT)}
-    scales |= {column: F.unix_date(F.col(column).cast("date")) for column in dates}
-    if not scales:
-        return
-    bounds = df.agg(*[F.percentile_approx(scale, [0.01, 0.99], 1000).alias(c) for c, scale in scales.items()])
-    usual = {column: span for column, span in bounds.first().asDict().items() if span}
-
-    for column, (low, high) in usual.items():
-        # Leave room to grow, but don't let a quantity that is never negative become so.
-        slack = (high - low) // 4
-        limits = (max(low - slack, min(low, 1)) if low >= 0 and column not in dates else low - slack, high + slack)
-        first, last = map(_date_literal if column in dates else str, limits)
-        yield Rule("range", column, f"{column} BETWEEN {first} AND {last}")
-    for a, b in combinations(usual, 2):
-        (low_a, high_a), (low_b, high_b) = usual[a], usual[b]
-        overlap, extent = min(high_a, high_b) - max(low_a, low_b), max(high_a, high_b) - min(low_a, low_b)
-        if (a in dates) == (b in dates) and 2 * overlap > extent:
-            yield from (Rule("order", a, f"{a} <= {b}"), Rule("order", b, f"{b} <= {a}"))
-
-
-def _date_literal(days: int) -> str:
-    within_calendar = min(max(days, (date.min - _EPOCH).days), (date.max - _EPOCH).days)
-    return f"DATE '{_EPOCH + timedelta(within_calendar)}'"

@@ -4,29 +4,40 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlayer.reports.customers import RFM_MEASURES
 from starlayer.session import concurrently
-from starlayer.sources.scratch import materialize
+from starlayer.sources.scratch import materialize, staged
 
+# For training, buyers are counted on a grid with this many steps per standard deviation.
+GRID_STEPS = 20
 
-def segment_customers(measures: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
+
+def segment_customers(measures: DataFrame, segments: int = 5, starts: int = 4) -> DataFrame:
     """Add a ``segment`` number to each row of ``rfm_measures``.
 
-    The measures are long-tailed, so they are clustered as standardised logarithms. K-means can end in a poor
-    local optimum; of ``starts`` runs from different seeds, the tightest is kept.
+    The measures are long-tailed, so they are clustered as standardised logarithms. K-means runs on the weighted
+    cells of a fine grid, so its many passes cost the same for any number of buyers. It can end in a poor local
+    optimum; of ``starts`` runs from different seeds, the tightest is kept. Each buyer then joins the nearest centre.
     """
     buyers = materialize(measures)
-    logs = {f"_{name}": F.log1p(F.greatest(name, F.lit(0))) for name in RFM_MEASURES}
-    moments = buyers.agg(*[F.struct(F.avg(log), F.stddev_pop(log)).alias(name) for name, log in logs.items()]).first()
-    axes = {name: (logs[name] - mean) / spread for name, (mean, spread) in moments.asDict().items() if spread}
+    axes = _standardised_logs(buyers)
     if not axes:
         return buyers.withColumn("segment", F.lit(0))
 
-    points = VectorAssembler(inputCols=list(axes), outputCol="features").transform(buyers.withColumns(axes))
-    runs = [KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment") for seed in range(starts)]
-    models = concurrently(buyers.sparkSession, [partial(run.fit, points) for run in runs])
-    tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(points).select(*buyers.columns, "segment")
+    points, to_vector = buyers.withColumns(axes), VectorAssembler(inputCols=list(axes), outputCol="features")
+    grid = points.groupBy(*[F.floor(F.col(axis) * GRID_STEPS).alias(f"step{axis}") for axis in axes])
+    kmeans = partial(KMeans, k=segments, maxIter=50, tol=0.01, weightCol="buyers", predictionCol="segment")
+    with staged(grid.agg(F.count("*").alias("buyers"), *[F.avg(axis).alias(axis) for axis in axes])) as cells:
+        runs = [partial(kmeans(seed=seed).fit, to_vector.transform(cells)) for seed in range(starts)]
+        tightest = min(concurrently(buyers.sparkSession, runs), key=lambda model: model.summary.trainingCost)
+    return tightest.transform(to_vector.transform(points)).select(*buyers.columns, "segment")
+
+
+def _standardised_logs(buyers: DataFrame) -> dict[str, Column]:
+    """One coordinate for each measure in which the buyers differ."""
+    logs = {f"_{name}": F.log1p(F.greatest(name, F.lit(0))) for name in RFM_MEASURES}
+    moments = buyers.agg(*[F.struct(F.avg(log), F.stddev_pop(log)).alias(name) for name, log in logs.items()]).first()
+    return {name: (logs[name] - mean) / spread for name, (mean, spread) in moments.asDict().items() if spread}

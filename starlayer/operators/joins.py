@@ -58,12 +58,17 @@ def join_lookup(
 
 def rows_with_keys(df: DataFrame, keys: DataFrame, nulls_match: bool = False) -> DataFrame:
     """The rows of ``df`` that agree with some row of ``keys`` in all columns of ``keys``."""
-    return join_lookup(df, keys.distinct(), keys.columns, "left_semi", nulls_match)
+    return join_lookup(df, _thinned(keys), keys.columns, "left_semi", nulls_match)
 
 
 def rows_without_keys(df: DataFrame, keys: DataFrame, nulls_match: bool = False) -> DataFrame:
     """The rows of ``df`` that ``rows_with_keys`` leaves out."""
-    return join_lookup(df, keys.distinct(), keys.columns, "left_anti", nulls_match)
+    return join_lookup(df, _thinned(keys), keys.columns, "left_anti", nulls_match)
+
+
+def _thinned(keys: DataFrame) -> DataFrame:
+    """Repeated keys do no harm in a broadcast. In a shuffle, they would all go to one task."""
+    return keys if fits_broadcast(keys) else keys.distinct()
 
 
 def join_matches(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,31 +1,57 @@
-"""Repeatable random samples."""
+"""Repeatable random samples.
+
+Each row draws an exponential waiting time from the hash of its values, and the earliest rows win. So a sample
+depends on the rows and the seed, but not on order or partitioning. Identical rows are separate candidates: of
+n copies, the first arrives n times as fast, the second follows n - 1 times as fast, and so on.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starlayer.operators.joins import join_lookup
+from starlayer.sources.scratch import materialize
+
+# Rows are counted in this many slots per group, by the size of their first draw.
+SLOTS = 2**14
+
 
-def sample_per_group(df: DataFrame, group: str, quota: int, seed: int = 0) -> DataFrame:
+def sample_per_group(df: DataFrame, group: str, quota: int, seed: int = 0, size: str | None = None) -> DataFrame:
     """Draw ``quota`` rows from each group without replacement, every row being equally likely.
 
-    Each row draws a waiting time from the hash of its values, and the earliest rows win. So the sample
-    depends on the rows and the seed, but not on order or partitioning. Identical rows are separate
-    candidates: of n copies, the first arrives n times as fast, the second n - 1 times as fast, and so on.
+    ``size`` names an added column with the number of rows in the group.
     """
 
-    def wait(copy: Column) -> Column:
+    def draw(copy: Column) -> Column:
         # The hash skips nulls, so it is also told where they stand.
         bits = F.xxhash64(*df.columns, *map(F.isnull, df.columns), copy, F.lit(seed))
-        uniform = (F.shiftrightunsigned(bits, 11) + 1) / float(2**53)
-        return -F.log(uniform) / (F.col("_copies") - copy)
+        return F.shiftrightunsigned(bits, 11) / float(2**53)
+
+    def wait(copy: Column) -> Column:
+        return -F.log1p(-draw(copy)) / (F.col("_copies") - copy)
 
     def earliest(candidates: DataFrame) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(group).orderBy("_arrival"))
         return candidates.withColumn("_rank", rank).where(F.col("_rank") <= quota)
 
-    distinct_rows = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    hopefuls = _in_early_slots(df.withColumn("_slot", F.floor(draw(F.lit(0)) * SLOTS)), group, quota)
+    distinct_rows = hopefuls.groupBy(*df.columns, "_size").agg(F.count("*").alias("_copies"))
     # A row whose first copy does not make the quota has no copy that does.
     contenders = earliest(distinct_rows.withColumn("_arrival", wait(F.lit(0))))
     last_copy = F.least("_copies", F.lit(quota)).cast("int") - 1
     copies = contenders.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_copy)))
     arrival = F.sum(wait(F.col("_copy"))).over(Window.partitionBy(group, "_rank").orderBy("_copy"))
-    return earliest(copies.withColumn("_arrival", arrival)).select(*df.columns)
+    added = [F.col("_size").alias(size)] if size else []
+    return earliest(copies.withColumn("_arrival", arrival)).select(*df.columns, *added)
+
+
+def _in_early_slots(rows: DataFrame, group: str, quota: int) -> DataFrame:
+    """The rows that can win, a few percent of a large group, with its ``_size``. Only their copies need counting.
+
+    A slot is out if its rows would arrive after the deadline even if they were all copies of one. The deadline is
+    so late that the chance of the quota being unfilled by then is below 1e-30.
+    """
+    slots = rows.groupBy(group, "_slot").count().withColumn("_size", F.sum("count").over(Window.partitionBy(group)))
+    share_arrived = (2 * quota + 100) / F.col("_size")
+    soonest = F.col("_slot") / SLOTS / F.col("count")
+    early = materialize(slots.where((share_arrived >= 1) | (soonest <= -F.log1p(-share_arrived))).drop("count"))
+    return join_lookup(rows, early, [group, "_slot"], "inner", nulls_match=True)

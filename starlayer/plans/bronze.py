@@ -29,8 +29,8 @@ def load_bronze(
     A feed fails, and stores nothing, if one of its files has more than ``max_errors`` bad lines. A feed
     without files loads no rows, but a source folder that is missing altogether is taken for a mistake.
     """
-    if isinstance(source, str) and not Folder(warehouse.spark, source).exists():
-        raise FileNotFoundError(f"There is no source folder {source}")
+    if isinstance(source, str):
+        Folder(warehouse.spark, source).require()
     paths = feed_paths(source)
 
     def write(feed: str) -> Attempt:

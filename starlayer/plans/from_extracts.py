@@ -37,4 +37,4 @@ def restored_files(spark: SparkSession, data_dir: str, feeds: Sequence[str] = tu
     """Lay the archived lines of some feeds out as CSV files, and give each feed's folder."""
     archive = read_extract(spark, data_dir, FEED_LINES).where(F.col("feed").isin(*feeds))
     source = restore_files(archive, scratch_folder(spark, "delivery"))
-    return {feed: f"{source.path}/{feed}" for feed in feeds}
+    return {feed: (source / feed).create().path for feed in feeds}

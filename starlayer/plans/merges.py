@@ -98,6 +98,7 @@ def merge_sales(warehouse: Warehouse, delta: DataFrame, run_time: datetime) -> N
 
 
 def _set_keyless_aside(warehouse: Warehouse, name: str, delta: DataFrame, key: str) -> DataFrame:
-    """Make the delta's rows without a key the content of their quarantine, and return the others."""
-    warehouse.rejected_rows(name, NO_KEY).replace(delta.where(F.isnull(key)))
+    """Add the delta's rows without a key to their quarantine, unless it has them already, and return the others."""
+    quarantine = warehouse.rejected_rows(name, NO_KEY)
+    quarantine.append(rows_without_keys(delta.where(F.isnull(key)), quarantine.read(), nulls_match=True))
     return drop_null_keys(delta, [key])

@@ -99,8 +99,7 @@ def view_definitions(warehouse: Warehouse) -> dict[str, str]:
 
 def publish_gold(warehouse: Warehouse) -> None:
     """Create or replace the three gold views. The silver tables need not be loaded yet."""
-    if warehouse.catalog_prefix is None:
-        raise ValueError("Views need a warehouse with a catalog prefix")
+    warehouse.require_catalog()
     for name in SILVER:
         warehouse.silver(name).register()
     for name, query in view_definitions(warehouse).items():

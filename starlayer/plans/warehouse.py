@@ -53,6 +53,11 @@ class Warehouse:
         """The catalog name of a table or view; None if the warehouse is not in the catalog."""
         return None if self.catalog_prefix is None else f"{self.catalog_prefix}{layer}.{name}"
 
+    def require_catalog(self) -> None:
+        """Refuse a job that publishes views, if the warehouse is not in the catalog."""
+        if self.catalog_prefix is None:
+            raise ValueError("This job publishes views and needs a warehouse with a catalog prefix")
+
     def table(self, area: str, name: str, schema: StructType, partitioning: Partitioning | None = None) -> Table:
         """The table ``<root>/<area>/<name>``. Only tables of the three layers have a catalog name."""
         sql_name = self.sql_name(area, name) if area in LAYERS else None

@@ -38,6 +38,7 @@ def build_warehouse(
 
     A failed load ends the build. A failed check does not: it is reported, and its rows are kept.
     """
+    warehouse.require_catalog()
     bronze = load_bronze(warehouse, source, max_errors)
     if bronze.error:
         return BuildReport([bronze])

@@ -171,6 +171,5 @@ def audit_sample(raw_sales: DataFrame, quota: int = 200, seed: int = 0) -> DataF
         .otherwise("other")
     )
     lines = clean_sales(with_raw_row(raw_sales)).select(stratum.alias("stratum"), "raw.*")
-    sizes = lines.groupBy("stratum").agg(F.count("*").alias("stratum_rows"))
-    drawn = sample_per_group(lines, "stratum", quota, seed).join(sizes, "stratum")
+    drawn = sample_per_group(lines, "stratum", quota, seed, size="stratum_rows")
     return drawn.select("stratum", "stratum_rows", *BRONZE[SALES].names)

@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starlayer.functions import compiled_apart
 from starlayer.operators.joins import join_lookup, rows_without_keys
 from starlayer.session import small_table
 from starlayer.sources.folders import Folder, OwnFolder
-from starlayer.sources.lines import line_fault, with_row
+from starlayer.sources.lines import is_plain, line_fault, typed_fields, with_fields
 from starlayer.sources.scratch import scratch_folder, stored_in
 from starlayer.sources.tables import Draft, Table
 
@@ -88,9 +89,8 @@ class ParsedFeed:
 
     def rejects(self) -> DataFrame:
         """The bad lines, with their place and the reason."""
-        bad = self._after_header(BAD).selectExpr("file_name", "_path AS path", "line_no", "_text AS line_text")
-        explained = bad.withColumn("fields", F.split("line_text", ",")).withColumn("fault", line_fault(self.schema))
-        return explained.select("file_name", "path", "line_no", "fault.*", "line_text")
+        bad = self._after_header(BAD)
+        return bad.selectExpr("file_name", "_path AS path", "line_no", "_fault.*", "_text AS line_text")
 
     def files(self) -> DataFrame:
         """``rows_good`` and ``rows_rejected`` of every ``file_name``, also of a file with only a header."""
@@ -137,18 +137,20 @@ def parse_feed(lines: DataFrame, schema: StructType, folder: OwnFolder) -> Parse
 
 
 def _judge(lines: DataFrame, schema: StructType) -> DataFrame:
-    text, names = F.col("line_text"), ",".join(schema.names).upper()
-    lists_names = (F.octet_length(text) == len(names.encode())) & (F.upper(text) == names)
-    kind = F.when(text == "", EMPTY).when(~F.col("converts"), BAD).when(lists_names, NAMES).otherwise(ROW)
-    judged = with_row(lines, schema).withColumn("_kind", kind)
-    return judged.selectExpr(
-        "row.*",
-        "path AS _path",
-        "block_start AS _block",
-        "monotonically_increasing_id() AS _row_id",
-        f"if(_kind = '{BAD}', line_text, NULL) AS _text",
-        "_kind",
-    )
+    names = ",".join(schema.names).upper()
+    kind = f"""CASE WHEN line_text = '' THEN '{EMPTY}' WHEN fault IS NOT NULL THEN '{BAD}'
+        WHEN octet_length(line_text) = octet_length('{names}') AND upper(line_text) = '{names}' THEN '{NAMES}'
+        ELSE '{ROW}' END"""
+    bookkeeping = {
+        "_path": "path",
+        "_block": "block_start",
+        "_row_id": "monotonically_increasing_id()",
+        "_fault": "fault",
+        "_text": "if(fault IS NULL, NULL, line_text)",
+        "_kind": kind,
+    }
+    judged = with_fields(lines).withColumn("fault", compiled_apart(F.when(~is_plain(schema), line_fault(schema))))
+    return judged.select(*typed_fields(schema), *[F.expr(f"{sql} AS {name}") for name, sql in bookkeeping.items()])
 
 
 def _blocks(judged: DataFrame) -> DataFrame:
@@ -173,10 +175,7 @@ def _unescape(text: Column) -> Column:
 
 def read_feed(spark: SparkSession, path: str, schema: StructType, max_errors: int | None = MAX_ERRORS) -> DataFrame:
     """The good lines of a CSV file or folder as typed rows; ``FeedRefused`` if a file has too many bad ones."""
-    source = Folder(spark, path)
-    if not source.exists():
-        raise FileNotFoundError(f"There is no feed at {path}")
-    feed = parse_feed(scan_lines(source), schema, scratch_folder(spark, "feed"))
+    feed = parse_feed(scan_lines(Folder(spark, path).require()), schema, scratch_folder(spark, "feed"))
     if refusal := feed.summary.refusal(max_errors):
         raise FeedRefused(refusal)
     return feed.rows().select(*schema.names)

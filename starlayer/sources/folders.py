@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
 import json
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,12 @@ class Folder:
         """Whether the folder is there."""
         return self._fs.exists(self._location)
 
+    def require(self) -> "Folder":
+        """The folder, if it is there; else ``FileNotFoundError``."""
+        if not self.exists():
+            raise FileNotFoundError(f"There is no file or folder {self.path}")
+        return self
+
     def create(self) -> "Folder":
         """Make the folder and its parents, unless they are there."""
         self._fs.mkdirs(self._location)
@@ -40,7 +47,8 @@ class Folder:
 
     def last_name(self, pattern: str) -> str | None:
         """The last in sort order of the names that match a glob pattern, without fetching the others."""
-        matches = self._fs.globStatus(self._entry(pattern))
+        literal_path = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+        matches = self._fs.globStatus(self._hadoop_path(f"{literal_path}/{pattern}"))
         return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:

@@ -13,27 +13,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starlayer.functions import compiled_apart
-from starlayer.operators.relational import union_all, where_computed
+from starlayer.operators.relational import where_computed
 from starlayer.schemas import BIGINT, DATE, INT, TEXT, TEXT_WIDTH, TIMESTAMP
 
 
 class Spelling(NamedTuple):
-    """How a filled field must be written, and the reason given when it is not."""
+    """Patterns for a filled field: one that it must match, and a narrower one under which it surely converts."""
 
-    pattern: str
+    required: str
+    plain: str
     reason: str
 
 
+_TEXT = f"[^,]{{1,{TEXT_WIDTH}}}"
 _INTEGER = "[+-]?[0-9]+"
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_PLAIN_DAY = "[1-9][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])"
+_TIME = "(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
 
 SPELLINGS = {
-    TEXT: Spelling(f"[^,]{{1,{TEXT_WIDTH}}}", "too_long"),
-    INT: Spelling(_INTEGER, "bad_number"),
-    BIGINT: Spelling(_INTEGER, "bad_number"),
-    DATE: Spelling(_DAY, "bad_date"),
-    TIMESTAMP: Spelling(f"{_DAY}(?: {_TIME})?", "bad_date"),
+    TEXT: Spelling(_TEXT, _TEXT, "too_long"),
+    INT: Spelling(_INTEGER, "-?[0-9]{1,9}", "bad_number"),
+    BIGINT: Spelling(_INTEGER, "-?[0-9]{1,18}", "bad_number"),
+    DATE: Spelling(_DAY, _PLAIN_DAY, "bad_date"),
+    TIMESTAMP: Spelling(_DAY + _TIME, _PLAIN_DAY + _TIME, "bad_date"),
 }
 
 
@@ -43,28 +46,28 @@ def with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_text", without_cr).withColumn("fields", F.split("line_text", ","))
 
 
-def with_row(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Like ``with_fields``; also add the declared columns as the struct ``row``, and whether the line ``converts``.
+def typed_fields(schema: StructType) -> list[Column]:
+    """The ``fields`` as the declared columns. They mean nothing for a line that has a fault."""
+    columns = []
+    for n, field in enumerate(schema):
+        value = f"if(get(fields, {n}) != '', try_cast(get(fields, {n}) AS {field.dataType.simpleString()}), NULL)"
+        columns.append(compiled_apart(F.expr(value)).alias(field.name))
+    return columns
 
-    Nearly all lines are good, so one pattern judges a whole line. ``line_fault`` explains the others.
-    """
-    values, checks = [], [_matches("line_text", ",".join(f"(?:{SPELLINGS[f.dataType].pattern})?+" for f in schema))]
-    for place, field in enumerate(schema):
-        text = f"get(fields, {place})"
-        if field.dataType == TEXT:
-            value = F.expr(f"if({text} != '', {text}, NULL)")
-        else:
-            value = compiled_apart(F.expr(f"try_cast({text} AS {field.dataType.simpleString()})"))
-            checks.append(f"(row.`{field.name}` IS NOT NULL OR {text} = '')")
-        values.append(value.alias(field.name))
-    return with_fields(lines).withColumn("row", F.struct(*values)).withColumn("converts", F.expr(" AND ".join(checks)))
+
+def is_plain(schema: StructType) -> Column:
+    """Whether one pattern shows ``line_text`` to be good, as it does for nearly all lines."""
+    return F.expr(_matches("line_text", ",".join(f"(?:{SPELLINGS[field.dataType].plain})?+" for field in schema)))
 
 
 def line_fault(schema: StructType) -> Column:
-    """The ``reason`` and ``column_name`` of the leftmost fault in ``fields``; null for a good line."""
-    cases = [f"WHEN size(fields) != {len(schema)} THEN ('field_count' AS reason, string(NULL) AS column_name)"]
-    for place, field in enumerate(schema):
-        text, (pattern, reason) = f"get(fields, {place})", SPELLINGS[field.dataType]
+    """The ``reason`` and ``column_name`` of the leftmost fault in ``fields``; null for a good or an empty line."""
+    cases = [
+        "WHEN line_text = '' THEN NULL",
+        f"WHEN size(fields) != {len(schema)} THEN ('field_count' AS reason, string(NULL) AS column_name)",
+    ]
+    for n, field in enumerate(schema):
+        text, (pattern, _, reason) = f"get(fields, {n})", SPELLINGS[field.dataType]
         converts = f"{_matches(text, pattern)} AND try_cast({text} AS {field.dataType.simpleString()}) IS NOT NULL"
         cases.append(f"WHEN NOT ({text} = '' OR {converts}) THEN ('{reason}' AS reason, '{field.name}' AS column_name)")
     return F.expr(f"CASE {' '.join(cases)} END")
@@ -76,10 +79,9 @@ def _matches(text: str, pattern: str) -> str:
 
 def rejected_lines(archive: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
     """The archived lines of the given feeds that cannot be loaded, with their place and the reason."""
-
-    def of_feed(feed: str, schema: StructType) -> DataFrame:
-        lines = with_row(archive.where((F.col("feed") == feed) & (F.col("line_no") != 1)), schema)
-        bad = where_computed(lines, F.expr("line_text != '' AND NOT converts")).withColumn("fault", line_fault(schema))
-        return bad.select("file_name", "line_no", "feed", "fault.*", "line_text")
-
-    return union_all(of_feed(feed, schema) for feed, schema in schemas.items())
+    feed = F.col("feed")
+    lines = with_fields(archive.where(feed.isin(*schemas) & (F.col("line_no") != 1)))
+    plain = F.coalesce(*[F.when(feed == name, is_plain(schema)) for name, schema in schemas.items()])
+    faults = [compiled_apart(F.when(feed == name, line_fault(schema))) for name, schema in schemas.items()]
+    suspects = lines.where(~plain).withColumn("fault", F.array_min(F.array(*faults)))
+    return where_computed(suspects, F.isnotnull("fault")).select("file_name", "line_no", "feed", "fault.*", "line_text")

@@ -143,6 +143,10 @@ class Table:
             _, others = self._split_folders(partitions)
             self.publish(others + self.draft(added, carried_over).folders, batch_id)
 
+    def compact(self) -> None:
+        """Rewrite a table that many appends have split into small folders. Its stream can carry on afterwards."""
+        self.replace(self.read())
+
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether the table already holds this batch of its stream."""
         return batch_id is not None and batch_id <= self._journal.latest().get("batch_id", -1)

@@ -7,7 +7,16 @@ import pytest
 
 from starlayer.plans.warehouse import Warehouse
 from starlayer.session import build_session
-from tests.made_up import awkward_tables, write_extracts
+from tests.made_up import awkward_tables, lopsided_tables, write_extracts
+
+# The tests run thousands of tiny jobs, whose time goes into compiling and describing plans rather than into rows.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "10000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +24,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            **QUICK_START,
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -46,6 +56,11 @@ def awkward_extracts(tmp_path_factory):
     return write_extracts(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def lopsided_extracts(tmp_path_factory):
+    return write_extracts(tmp_path_factory.mktemp("lopsided"), lopsided_tables(seed=2))
+
+
 @pytest.fixture(scope="session")
 def empty_extracts(tmp_path_factory):
     return write_extracts(tmp_path_factory.mktemp("empty"), {})

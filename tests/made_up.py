@@ -87,6 +87,15 @@ POOLS = {
 }
 ROWS = {CUSTOMERS: 130, PRODUCTS: 110, SALES: 500, DEMOGRAPHICS: 110, LOCATIONS: 90, CATEGORIES: 6}
 
+# The leading columns of the rows that crowd a table.
+HOT_KEYS = {
+    CUSTOMERS: (7,),
+    PRODUCTS: (7, "AA-BB-P3"),
+    SALES: ("O1", "P3", 7),
+    DEMOGRAPHICS: ("NASK1",),
+    LOCATIONS: ("K-5",),
+}
+
 # Spellings on either side of what a CSV field of each type may be.
 BORDERLINE_FIELDS = {
     TEXT: ["z" * 50, "z" * 51, "𝒳" * 50, "NULL", '"a', "a\rb", "\\", "a,b"],
@@ -117,6 +126,15 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     return tables | {delta: draw(name, 25) for name, delta in DELTAS.items()} | {FEED_LINES: archive}
 
 
+def lopsided_tables(seed: int) -> dict[str, list[tuple]]:
+    """Like ``awkward_tables``, but a third of each growing table has one key, and half of that is copies of one row."""
+    tables = awkward_tables(seed)
+    for name, key in HOT_KEYS.items():
+        hot = [(*key, *row[len(key) :]) for row in tables[name][::4]]
+        tables[name] += hot + hot[:1] * len(hot)
+    return tables
+
+
 def _borderline_line(name: str, rng: random.Random) -> str:
     fields = [""] * len(BRONZE[name])
     position = rng.randrange(len(fields))

@@ -1,6 +1,9 @@
 """The command line, from files to a merged and checked warehouse. All rows are made up for the test."""
 
+import pytest
+
 from starlayer import cli
+from starlayer.plans.warehouse import Warehouse
 from starlayer.schemas import CATEGORIES, CUSTOMERS, PRODUCTS, SALES
 from tests.made_up import write_feed_file
 
@@ -31,6 +34,16 @@ def test_a_refused_feed_gives_an_exit_code(spark, tmp_path, capsys):
     assert "a.csv has 1 rejected lines" in capsys.readouterr().out
 
 
+def test_a_feed_may_lie_anywhere_in_the_source_but_must_be_there(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("id,cat,subcat,maintenance\nAA_BB,Shelter,Tents,No\n")
+    arguments = ["load-bronze", str(tmp_path / "warehouse"), str(tmp_path), "--feed"]
+    assert cli.main([*arguments, f"{CATEGORIES}=export.csv"]) == cli.OK
+    with pytest.raises(FileNotFoundError):
+        cli.main([*arguments, f"{CATEGORIES}=mistyped.csv"])
+    stored = Warehouse(spark, str(tmp_path / "warehouse")).read_bronze(CATEGORIES)
+    assert stored.collect() == [("AA_BB", "Shelter", "Tents", "No")]
+
+
 def test_status_shows_the_last_load_and_the_folders_it_replaced(spark, tmp_path, capsys):
     warehouse, source = str(tmp_path / "warehouse"), tmp_path / "source"
     write_feed_file(source, CUSTOMERS, "a.csv", ["1,K1,Ann,Lee,S,F,2024-01-01"])

@@ -1,8 +1,9 @@
 """The models, against brute force and held-out rows."""
 
 import random
+import re
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -11,15 +12,17 @@ from pyspark.sql import functions as F
 
 from starlayer.identity import matching
 from starlayer.learning import queries
+from starlayer.learning.categories import suggest_categories
 from starlayer.learning.forecast import forecast_demand
 from starlayer.learning.quality_rules import suggest_rules
 from starlayer.learning.queries import SALES_HELD_OUT_FROM as CUTOFF
 from starlayer.learning.recommendations import PRIOR_STEPS
 from starlayer.learning.repeat_buyers import score_repeat_buyers
+from starlayer.learning.segments import segment_customers
 from starlayer.plans.from_extracts import order_lines
 from starlayer.reports.customers import RFM_MEASURES
 from starlayer.session import small_table
-from tests.support import assert_same_table, expected, tuples
+from tests.support import assert_same_table, bag, column, expected, tuples
 
 
 def test_segments_are_about_as_tight_as_the_best_of_ten_runs(spark, medium_extracts):
@@ -46,6 +49,27 @@ def test_segments_are_about_as_tight_as_the_best_of_ten_runs(spark, medium_extra
     assert distances(segments)[range(len(points)), segments].sum() <= 1.1 * min(map(converged_cost, range(10)))
 
 
+def test_clear_groups_of_buyers_become_segments_even_beside_a_crowd_of_equals(spark):
+    kinds = [(1, 1, -5), (1, 90, 9_000), (900, 90, 9_000), (900, 1, 9_000), (900, 0, 0)]
+    buyers = [(kind, days + n % 2, *rest) for kind, (days, *rest) in enumerate(kinds) for n in range(20)]
+    schema = "kind int, recency_days int, frequency bigint, monetary bigint"
+    crowded = small_table(spark, buyers + buyers[:1] * 50, schema)
+    segments = set(bag(segment_customers(crowded).select("kind", "segment")))
+    assert sorted(kind for kind, _ in segments) == sorted(segment for _, segment in segments) == list(range(5))
+    assert column(segment_customers(small_table(spark, buyers[:1] * 3, schema)), "segment") == [0, 0, 0]
+
+
+def test_regulars_score_above_lapsed_buyers_and_odd_lines_are_left_out(spark):
+    months = [date(year, month, 15) for year in (2023, 2024) for month in range(1, 13)]
+    lines = [(buyer, day) for buyer in range(10) for day in months] * 2 + [(10 + n, months[n]) for n in range(6)]
+    lines += [(None, months[0]), (20, None), (21, CUTOFF), (10, date(2025, 1, 1)), (11, date(2024, 12, 31))]
+    scores = score_repeat_buyers(small_table(spark, lines, "customer_id bigint, order_date date"), CUTOFF)
+    rows = scores.orderBy("customer_id").collect()
+    lapsed = [(10 + n, (CUTOFF - months[n]).days, n == 1) for n in range(6)]
+    assert [row[:3] for row in rows] == [(buyer, 16, True) for buyer in range(10)] + lapsed
+    assert [round(row.probability) for row in rows] == [1] * 10 + [0] * 6
+
+
 def test_repeat_buyer_scores_rank_well_and_never_see_the_future(spark, medium_extracts):
     scores = queries.repeat_buyer_scores(spark, medium_extracts).toArrow()
     facts = f"""
@@ -133,6 +157,24 @@ def test_categories_of_newer_products_are_mostly_guessed_right(spark, medium_ext
     assert (rows.suggested_category == rows.known_category)[rows.known_category.notna()].mean() >= 0.55
 
 
+def test_categories_follow_the_words_of_older_products_in_any_case(spark):
+    old, new = date(2020, 1, 1), date(2024, 1, 1)
+    examples = [(0, f"Dome Tent {n}", " shelter", old) for n in range(5)] + [(0, "Steel Pot", "Kitchen ", old)] * 3
+    others = [(1, "BLUE POT", None, old), (2, "blue pot", "Shelter", new), (3, "Tent", "Boats", None)]
+    others.append((4, "", None, new))
+
+    def suggestions(rows):
+        schema = "product_key bigint, product_name string, category string, product_start_date date"
+        suggested = suggest_categories(small_table(spark, [*rows, (5, None, None, new)], schema), trained_before=new)
+        return suggested.orderBy("product_key").select("suggested_category", "confidence").collect()
+
+    learned = suggestions(examples + others)
+    assert [category for category, _ in learned] == ["KITCHEN", "KITCHEN", "SHELTER", "SHELTER"]
+    assert learned[0].confidence == learned[1].confidence > learned[3].confidence
+    assert suggestions(examples[:1] + others) == [("SHELTER", 1.0)] * 4
+    assert suggestions(others) == [(None, None)] * 4
+
+
 def test_the_forecast_is_close_to_held_out_demand(spark, medium_extracts):
     rows = queries.category_demand_forecast(spark, medium_extracts).toPandas()
     actual = f"""
@@ -174,6 +216,24 @@ def test_rules_are_learned_from_old_rows_and_judged_on_new_ones(spark):
     assert found["opened <= closed"][4:8] == (1001, 1, 301, 1)
 
 
+def test_rules_know_day_numbers_and_products_and_take_padding_for_a_fault(spark):
+    def rows(first_day, count):
+        days = [int(f"{first_day + timedelta(n):%Y%m%d}") for n in range(count)]
+        sales = [(f"K{n:05}", day, n % 7 + 1, n, (n % 7 + 1) * n) for n, day in enumerate(days)]
+        faulty = [(" K00001", day, 2, 2**31 - 1, 1) for day in (20230230, 0, -2023011, 2023011, 202301011, None)]
+        return small_table(spark, sales + faulty, "code string, day int, units int, price int, amount int")
+
+    proposals = suggest_rules({"sales": rows(date(2023, 1, 1), 730)}, {"sales": rows(date(2024, 9, 1), 200)}).collect()
+    found = {(row.kind, row.column_name): row for row in proposals}
+    # The usual days span a little under two years, so the range allows almost half a year more on each side.
+    assert re.fullmatch(r"day BETWEEN 202207\d\d AND 202506\d\d", found["range", "day"].rule)
+    assert found["range", "day"].verdict == "holds"
+    assert found["calendar_day", "day"][4:6] == (735, 5)
+    assert found["product", "amount"][3:6] == ("amount = double(units) * price", 736, 6)
+    assert found["length", "code"][3:6] == ("length(trim(code)) BETWEEN 6 AND 6", 736, 0)
+    assert found["unpadded", "code"].loaded_violations == 6
+
+
 @pytest.fixture(scope="module")
 def people():
     """Made-up profiles. The last 40 repeat the first 40 under another id, half of them with a mistyped name."""

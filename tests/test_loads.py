@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starlayer.plans import queries
 from starlayer.plans.bronze import TOO_WIDE, load_bronze, load_bronze_from_tables
-from starlayer.plans.from_extracts import star
+from starlayer.plans.from_extracts import flat_sales, star
 from starlayer.plans.gold import Star
 from starlayer.plans.silver import load_silver
 from starlayer.plans.snapshots import store_star, stored_star
@@ -85,13 +85,34 @@ def test_a_strict_silver_load_stops_and_a_lenient_restart_gives_all_tables(spark
         assert_same_table(warehouse.read_silver(name).toArrow(), expected(awkward_extracts, f"silver_{statement}"))
 
 
-def test_the_silver_report_counts_rows_read_and_written(spark, small_extracts):
-    raw = extract_layer(spark, small_extracts)
+@pytest.mark.parametrize("extracts", ["small_extracts", "awkward_extracts"])
+def test_the_silver_report_counts_rows_read_and_written(spark, request, extracts):
+    data_dir = request.getfixturevalue(extracts)
+    raw = extract_layer(spark, data_dir)
     wanted = [
-        (step, name, "loaded", raw(name).count(), expected(small_extracts, f"silver_{statement}").num_rows)
+        (step, name, "loaded", raw(name).count(), expected(data_dir, f"silver_{statement}").num_rows)
         for step, (name, statement) in enumerate(zip(SILVER, SILVER_STATEMENTS, strict=True), 1)
     ]
-    assert bag(queries.load_silver(spark, small_extracts).drop("seconds")) == Counter(wanted)
+    assert bag(queries.load_silver(spark, data_dir).drop("seconds")) == Counter(wanted)
+
+
+def test_the_restart_report_shows_the_tables_after_each_run(spark, awkward_extracts):
+    sizes = [expected(awkward_extracts, f"silver_{statement}").num_rows for statement in SILVER_STATEMENTS]
+    strict = zip(SILVER, ["loaded"] * 2 + ["failed"] + ["skipped"] * 3, sizes[:2] + [0] * 4, strict=True)
+    lenient = zip(SILVER, ["kept"] * 2 + ["loaded"] * 4, sizes, strict=True)
+    report = queries.load_silver_restart(spark, awkward_extracts)
+    assert report.drop("error").collect() == [*[(1, *row) for row in strict], *[(2, *row) for row in lenient]]
+    assert column(report.dropna(), "status") == ["failed"]
+
+
+@pytest.mark.parametrize(
+    "wanted",
+    [["category"], ["customer_key", "gender"], ["product_key", "subcategory", "last_name"], ["customer_id", "country"]],
+)
+def test_narrow_dimensions_give_the_same_facts_as_whole_ones(spark, awkward_extracts, wanted):
+    facts = flat_sales(spark, awkward_extracts, wanted).toArrow()
+    assert set(wanted) < set(facts.column_names)
+    assert_same_table(facts, expected(awkward_extracts, "sales_with_dimensions").select(facts.column_names))
 
 
 def test_the_views_show_each_new_load_without_being_published_again(spark, small_extracts, awkward_extracts):

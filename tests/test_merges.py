@@ -65,6 +65,13 @@ def test_a_moved_order_empties_its_month_and_leaves_other_months_alone(spark, wa
     assert table.read([202401]).inputFiles() == january
 
 
+def test_the_quarantine_keeps_the_keyless_lines_of_every_delta(spark, warehouse):
+    deltas = [sales(spark, (None, buyer, 20240105), (None, buyer, 20240105)) for buyer in (1, 2)]
+    for delta in deltas:
+        merges.merge_sales(warehouse, delta, RUN_TIME)
+    assert bag(warehouse.rejected_rows(SALES, merges.NO_KEY).read()) == bag(deltas[0]) + bag(deltas[1])
+
+
 def test_a_version_corrected_to_another_product_reopens_its_predecessor(spark, warehouse):
     def versions(*rows):
         full = [(number, key, None, 1, "M", datetime(year, 1, 1), None) for number, key, year in rows]

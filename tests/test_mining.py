@@ -90,3 +90,13 @@ def test_samples_treat_copies_as_separate_rows_and_ignore_partitioning(spark):
     assert Counter(group for group, _ in drawn.elements()) == dict.fromkeys(range(300), 6)
     values = Counter(value for _, value in drawn.elements())
     assert [values[None] / 1800, values[0] / 1800] == pytest.approx([10 / 30, 5 / 30], abs=0.035)
+
+
+def test_ruling_slots_out_changes_no_sample_even_if_a_third_of_the_rows_are_copies(spark, monkeypatch):
+    value = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 3 == 1, F.col("id") % 500).otherwise(F.col("id"))
+    table = spark.range(300_000).select((F.col("id") % 2).alias("lot"), value.alias("value"))
+    drawn = bag(sample_per_group(table, "lot", quota=200, size="rows"))
+    assert drawn[0, -1, 150_000] + drawn[1, -1, 150_000] == pytest.approx(400 / 3, abs=30)
+
+    monkeypatch.setattr("starlayer.operators.sampling.SLOTS", 1)
+    assert bag(sample_per_group(table, "lot", quota=200, size="rows")) == drawn

@@ -1,4 +1,7 @@
-"""Every named query against its plain SQL: on the usual data, on awkward rows, and on empty tables."""
+"""Every named query against its plain SQL: on the usual data, on awkward rows, and on empty tables.
+
+The awkward rows also run with a hot key in every table, under the plans that large tables get.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -6,14 +9,22 @@ import pytest
 
 from starlayer.plain_sql import has_plain_sql
 from starlayer.registry import named_queries
-from tests.support import assert_same_table, expected
+from tests.support import assert_same_table, expected, settings
 
 QUERIES = named_queries()
 
+# Nothing is broadcast, and no small partitions are merged.
+WITHOUT_SHORTCUTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
 
-@pytest.fixture(scope="module", params=["small_extracts", "awkward_extracts", "empty_extracts"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="module", params=["small_extracts", "awkward_extracts", "lopsided_extracts", "empty_extracts"])
+def data_dir(request, spark):
+    with settings(spark, WITHOUT_SHORTCUTS if request.param == "lopsided_extracts" else {}):
+        yield request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="module")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starlayer.schemas import BIGINT, TEXT, columns
 from starlayer.session import small_table
-from starlayer.sources.folders import Folder
+from starlayer.sources.folders import Folder, Journal
 from starlayer.sources.scratch import CHECKPOINT_SETTING, materialize, shared_root, staged
 from starlayer.sources.tables import Partitioning, Table, full_refresh
 from starlayer.sources.upserts import upsert
@@ -64,6 +64,25 @@ def test_a_batch_counts_once(spark, folder):
     assert bag(table.read()) == Counter([(0, "a"), (1, "a")])
 
 
+def test_compacting_keeps_the_rows_and_the_memory_of_batches(spark, folder):
+    table = Table(folder, SCHEMA)
+    for batch_id in range(3):
+        table.append(rows(spark, (batch_id, "a")), batch_id)
+    table.compact()
+    table.append(rows(spark, (2, "a")), batch_id=2)
+    assert bag(table.read()) == Counter([(0, "a"), (1, "a"), (2, "a")])
+    assert len(table.retired_folders()) == 3
+
+
+def test_the_newest_journal_record_counts_and_half_written_ones_do_not(folder):
+    journal = Journal(folder / "[odd] {name}")
+    assert journal.latest() == {}
+    for number in range(12):
+        journal.add({"number": number})
+    (Path(journal.folder.path) / "_0000000013.json.abandoned").write_text("{")
+    assert journal.latest() == {"number": 11}
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_an_upsert_rewrites_only_its_partitions(spark, folder, broadcast_limit):
     table = Table(folder, SCHEMA, BY_TENS)
