@@ -12,6 +12,7 @@ from starlayer.plans import gold
 from starlayer.plans.gold import Star
 from starlayer.plans.warehouse import Warehouse
 from starlayer.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, SILVER
+from starlayer.session import concurrently
 from starlayer.sources.catalog import publish_view
 
 # A view numbers its rows in a few ranges per shuffle partition, and hands out keys for copies in runs of KEY_RUN.
@@ -33,8 +34,11 @@ def in_ranges(query: str, position: str, ranges: int) -> str:
     return f"""
         WITH placed AS (
             SELECT *, {position} AS position FROM ({query})
+        ), drawn AS (
+            SELECT DISTINCT position FROM placed
+            WHERE shiftrightunsigned(xxhash64(position), 1) / pow(2, 63) * (SELECT count(*) FROM placed) < {ranges}
         ), posts AS (
-            SELECT position FROM placed ORDER BY xxhash64(position), position LIMIT {ranges - 1}
+            SELECT position FROM drawn ORDER BY xxhash64(position), position LIMIT {ranges - 1}
         )
         SELECT *, {", ".join(search)}, {at} AS range_no
         FROM (SELECT *, (SELECT sort_array(collect_list(position)) FROM posts) AS fence FROM placed)"""
@@ -44,7 +48,8 @@ def numbered(query: str, key: str, columns: Sequence[str], order_by: Sequence[st
     """SQL that numbers the rows of ``query`` from 1 without gaps, and without sending them through one task.
 
     The rows need a ``range_no`` that never falls along ``order_by``. Each range counts on from the rows before
-    it. Identical rows travel as one, with their number of copies.
+    it; only these counts, ``MAX_RANGES`` at most, are summed up in one task and broadcast. Identical rows travel
+    as one, with their number of copies.
     """
     names = ", ".join(columns)
     return f"""
@@ -100,8 +105,7 @@ def view_definitions(warehouse: Warehouse) -> dict[str, str]:
 def publish_gold(warehouse: Warehouse) -> None:
     """Create or replace the three gold views. The silver tables need not be loaded yet."""
     warehouse.require_catalog()
-    for name in SILVER:
-        warehouse.silver(name).register()
+    concurrently(warehouse.spark, [warehouse.silver(name).register for name in SILVER])
     for name, query in view_definitions(warehouse).items():
         publish_view(warehouse.spark, warehouse.sql_name("gold", name), query)
 

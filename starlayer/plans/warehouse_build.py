@@ -11,6 +11,7 @@ from starlayer.plans.silver import load_silver
 from starlayer.plans.views import publish_gold
 from starlayer.plans.warehouse import Warehouse
 from starlayer.quality.suites import CheckResult, check_warehouse
+from starlayer.session import concurrently
 from starlayer.sources.feeds import MAX_ERRORS
 
 
@@ -45,7 +46,7 @@ def build_warehouse(
     silver = load_silver(warehouse, run_time)
     if silver.error:
         return BuildReport([bronze, silver])
-    publish_gold(warehouse)
-    # The same rows as the views show, but with dimensions that are built once for all checks.
-    star = build_star(warehouse.read_silver)
+    # The star has the same rows as the views show, but with dimensions that are built once for all checks.
+    gold_jobs = [lambda: build_star(warehouse.read_silver), lambda: publish_gold(warehouse)]
+    star, _ = concurrently(warehouse.spark, gold_jobs)
     return BuildReport([bronze, silver], check_warehouse(warehouse, star, run_time.date()), star)

@@ -13,7 +13,6 @@ from starlayer.schemas import (
     BRONZE,
     CATEGORIES,
     CLEANED,
-    CUSTOMER_DELTA,
     CUSTOMERS,
     DEMOGRAPHICS,
     LOAD_STAMP,
@@ -36,10 +35,9 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw customer table after it held another extract and was then refreshed with the full one."""
+    """The stored raw customer table after its rows are replaced by the extract."""
     table = scratch_warehouse(spark).bronze(CUSTOMERS)
-    for extract in (CUSTOMER_DELTA, CUSTOMERS):
-        tables.full_refresh(read_extract(spark, data_dir, extract), table)
+    tables.full_refresh(read_extract(spark, data_dir, CUSTOMERS), table)
     return table.read()
 
 

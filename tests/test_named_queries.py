@@ -31,7 +31,7 @@ def data_dir(request, spark):
 def results(request, spark, data_dir):
     """The selected queries' results. They run side by side, as each leaves most cores idle at this size."""
     selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield {
             name: pool.submit(lambda query: query(spark, data_dir).toArrow(), query)
             for name, query in QUERIES.items()
