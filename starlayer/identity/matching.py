@@ -17,6 +17,7 @@ from starlayer.functions.text import UNKNOWN, null_if_blank
 from starlayer.operators.components import link_sharers
 from starlayer.operators.joins import join_lookup
 from starlayer.operators.relational import union_all
+from starlayer.operators.similarity import is_near_miss
 from starlayer.operators.versions import latest_per_key
 from starlayer.session import small_table
 from starlayer.sources.scratch import materialize
@@ -122,8 +123,11 @@ def likely_matches(profiles: DataFrame, model: MatchModel, min_probability: floa
         pairs = join_lookup(pairs, records, [f"customer_id_{side}"], "inner")
 
     flags = [f"same_{field}" for field in FIELDS]
-    compared = pairs.selectExpr(
-        "customer_id_a", "customer_id_b", *[f"coalesce(a.{f} = b.{f}, false) AS same_{f}" for f in FIELDS]
+    compared = pairs.select(
+        "customer_id_a",
+        "customer_id_b",
+        *[F.expr(f"coalesce(a.{field} = b.{field}, false) AS same_{field}") for field in FIELDS],
+        is_near_miss(F.col("a.last_name"), F.col("b.last_name")).alias("similar_last_name"),
     )
     verdicts = small_table(
         profiles.sparkSession,

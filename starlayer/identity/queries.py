@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlayer.identity import matching, people
+from starlayer.identity import matching, people, spelling
 from starlayer.plans.from_extracts import cleaned, order_lines
 from starlayer.plans.gold import dim_customers
 
@@ -25,7 +25,8 @@ def golden_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_customer_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of ids that a model learned without labels takes for one person, with evidence and probability."""
     profiles = _profiles(spark, data_dir)
-    return matching.likely_matches(profiles, matching.fit_match_model(matching.count_agreements(profiles)))
+    model = matching.fit_match_model(matching.count_agreements(profiles))
+    return spelling.weigh_spelling(matching.likely_matches(profiles, model), profiles)
 
 
 def customer_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:

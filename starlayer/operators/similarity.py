@@ -29,6 +29,11 @@ _CUTS = [
 _OWN_CUTS = [cut for cut in _CUTS if cut[2:] == (0, 0)]
 
 
+def is_near_miss(a: Column, b: Column) -> Column:
+    """Whether two different texts are at most two edits apart; null if they are equal or one is missing."""
+    return F.when(a != b, F.levenshtein(a, b, MAX_EDITS) > 0)
+
+
 def similar_texts(df: DataFrame, blocks: Sequence[str], text: str) -> DataFrame:
     """Each pair of different texts that share their ``blocks`` values and are one or two edits apart.
 

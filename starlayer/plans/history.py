@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starlayer.functions.measures import margin
 from starlayer.functions.text import match_key
-from starlayer.operators.joins import join_lookup, rows_with_keys
+from starlayer.operators.joins import fits_broadcast, join_lookup, rows_with_keys
 from starlayer.operators.periods import join_valid_version
 from starlayer.operators.relational import drop_null_keys, project_rename, where_computed
 from starlayer.operators.versions import latest_per_key, state_periods
@@ -76,7 +76,9 @@ def backfill_order_dates(sales: DataFrame) -> DataFrame:
     lines = sales.select("sls_ord_num", "sls_prd_key", "sls_cust_id", F.col("sls_order_dt").alias("order_date"))
     dated = where_computed(lines, F.isnotnull("order_date"))
     undated = materialize(where_computed(lines, F.isnull("order_date")).drop("order_date"))
-    donors = rows_with_keys(lines, undated.select("sls_ord_num"))
+    orders = undated.select("sls_ord_num")
+    # Picking these orders out first pays only if it takes no shuffle; the aggregate thins a hot order out anyway.
+    donors = rows_with_keys(lines, orders) if fits_broadcast(orders) else lines
     earliest = donors.groupBy("sls_ord_num").agg(F.min("order_date").alias("order_date"))
     source = F.when(F.isnull("order_date"), "none").otherwise("order")
     filled = join_lookup(undated, earliest, ["sls_ord_num"]).withColumn("date_source", source)

@@ -124,7 +124,7 @@ def _attempt(write: Callable[[str], Attempt], name: str) -> Attempt:
     except Exception as error:
         log.debug("Writing %s failed", name, exc_info=True)
         attempt = Attempt(error=error_summary(error))
-    return replace(attempt, seconds=time.monotonic() - started)
+    return replace(attempt, seconds=round(time.monotonic() - started, 3))
 
 
 def _publish(attempt: Attempt, planned: Outcome) -> Outcome:

@@ -76,7 +76,8 @@ def daily_volumes(
     """Each past day's lines beside the median of the same weekday in the ``weeks`` before, with a ``verdict``.
 
     A delivery that was lost or loaded twice passes every check of single rows, but shows here as ``missing``,
-    ``low`` or ``high``. Where fewer than ``min_lines`` are usual, the verdict is ``unknown``.
+    ``low`` or ``high``. So does a sudden change of season. Where fewer than ``min_lines`` are usual, the verdict
+    is ``unknown``.
     """
     days = where_computed(lines, F.col("order_date") < today).groupBy("order_date").count()
     # Each day reports to itself and to the later days that compare with it, so a day without lines gets a row too.

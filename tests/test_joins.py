@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from starlayer.operators.joins import CROWDED_KEY_ROWS, Lookup, enrich, find_orphans, join_lookup, join_matches
 from starlayer.operators.periods import join_valid_version
+from starlayer.plans.views import publish_gold, published_star
+from starlayer.plans.warehouse import scratch_warehouse
+from starlayer.schemas import CUSTOMERS, SALES, SILVER
 from starlayer.session import small_table
 from tests.support import bag, final_plan, settings
 
@@ -57,6 +60,21 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark):
         assert hot.collect() == [(0, 29_999)]
 
 
+def test_the_fact_view_splits_a_hot_customer(spark):
+    warehouse = scratch_warehouse(spark, in_catalog=True)
+    given = {
+        SALES: skewed(spark, 90_000).selectExpr("key AS sls_cust_id", "value AS sls_ord_num", "value AS sls_prd_key"),
+        CUSTOMERS: spark.range(1000).toDF("cst_id"),
+    }
+    for name, rows in given.items():
+        warehouse.silver(name).replace(rows.to(SILVER[name]))
+    publish_gold(warehouse)
+    with settings(spark, AS_AT_SCALE):
+        linked = published_star(warehouse).fact_sales.agg(F.count("customer_key"), F.max("order_number"))
+        assert "skew=true" in final_plan(linked)
+        assert linked.collect()[0][0] == 30_000 + 666
+
+
 def test_a_crowded_lookup_key_is_split_and_unmatched_rows_stay(spark):
     rows = small_table(spark, [(0,), (1,), (3,), (None,)], "key bigint")
     with settings(spark, AS_AT_SCALE):

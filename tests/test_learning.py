@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlayer.identity import matching
+from starlayer.identity.spelling import weigh_spelling
 from starlayer.learning import queries
 from starlayer.learning.categories import suggest_categories
 from starlayer.learning.forecast import forecast_demand
@@ -267,3 +268,14 @@ def test_the_learned_model_finds_the_planted_duplicates(spark, people):
     found = {row[:2] for row in matching.likely_matches(profiles(spark, people), model, 0.5).collect()}
     planted = {(number, 400 + number) for number in range(40)}
     assert planted <= found and len(found - planted) <= 1
+
+
+def test_a_mistyped_name_counts_for_a_match_and_another_name_against_it(spark, people):
+    lookalikes = [[row[0], "SOMEONE ELSE", *row[2:]] for row in people[100:103]]
+    everyone = profiles(spark, people + lookalikes)
+    likely = matching.likely_matches(everyone, matching.fit_match_model(matching.count_agreements(everyone)))
+    before = {row[:2]: row.match_weight for row in likely.collect()}
+    gains = {row[:2]: row.match_weight - before[row[:2]] for row in weigh_spelling(likely, everyone).collect()}
+    assert {gains[number, 400 + number] for number in range(0, 40, 2)} == {0}
+    assert min(gains[number, 400 + number] for number in range(1, 40, 2)) > 0
+    assert max(gains[100 + number, 440 + number] for number in range(3)) < 0
