@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlayer.functions.measures import total
 from starlayer.functions.text import UNKNOWN, match_key, null_if_blank, text_columns
 from starlayer.operators.components import connected_components, link_sharers
 from starlayer.operators.joins import join_lookup
@@ -36,8 +35,8 @@ def near_duplicates(customers: DataFrame) -> DataFrame:
     return distinct_pairs.agg(F.min("distance").alias("name_distance"))
 
 
-def with_cluster_id(customers: DataFrame) -> DataFrame:
-    """Add to each dimension row the smallest id that it is connected to, as ``cluster_id``.
+def _followers(customers: DataFrame) -> DataFrame:
+    """Each id that is connected to a smaller one, with the smallest as its ``cluster_id``.
 
     Ids are linked by a shared customer number, or by a shared full name and birth date. Chains count.
     """
@@ -47,37 +46,40 @@ def with_cluster_id(customers: DataFrame) -> DataFrame:
         *[F.upper(null_if_blank(name)).alias(name) for name in ("first_name", "last_name")],
         "birthdate",
     )
-    by_number = link_sharers(marks, "customer_id", ["number"])
-    by_name = link_sharers(marks, "customer_id", PERSON)
-    roots = connected_components(by_number.union(by_name)).withColumnRenamed("node", "customer_id")
-    rooted = join_lookup(customers, roots, ["customer_id"])
-    return rooted.select(*customers.columns, F.coalesce("parent", "customer_id").alias("cluster_id"))
+    links = link_sharers(marks, "customer_id", ["number"]).union(link_sharers(marks, "customer_id", PERSON))
+    return connected_components(links).selectExpr("node AS customer_id", "parent AS cluster_id")
+
+
+def _with_cluster_id(df: DataFrame, followers: DataFrame) -> DataFrame:
+    return join_lookup(df, followers, ["customer_id"]).withColumn("cluster_id", F.coalesce("cluster_id", "customer_id"))
+
+
+def _with_cluster_size(df: DataFrame, followers: DataFrame) -> DataFrame:
+    sizes = followers.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
+    return join_lookup(df, sizes, ["cluster_id"]).fillna(1, ["cluster_size"])
 
 
 def identity_clusters(customers: DataFrame) -> DataFrame:
-    """Each customer id once, with its cluster and the number of ids in it."""
-    members = with_cluster_id(customers).select("customer_id", "cluster_id").distinct()
-    followers = members.where("customer_id != cluster_id").groupBy("cluster_id")
-    sizes = followers.agg((F.count("*") + 1).alias("cluster_size"))
-    return join_lookup(members, sizes, ["cluster_id"]).fillna(1, ["cluster_size"])
+    """Each customer id once, with the smallest id of its cluster and the number of ids in it."""
+    followers = _followers(customers)
+    return _with_cluster_size(_with_cluster_id(customers.select("customer_id").distinct(), followers), followers)
 
 
 def golden_records(customers: DataFrame, lines: DataFrame) -> DataFrame:
-    """One record per cluster: the newest known value of each attribute, and the spending of all its ids."""
+    """One record per cluster: the newest known value of each attribute, and the spending of all its ids.
+
+    Records of one day count in the order of their surrogate keys.
+    """
     newest_first = F.struct(F.isnull("create_date"), -F.unix_date("create_date"), "customer_key")
 
     def newest_known(column: str) -> Column:
         known = ~F.col(column).isin("", UNKNOWN) if column in text_columns(customers) else F.isnotnull(column)
-        return F.min(F.when(known, F.struct(newest_first, F.col(column).alias("value"))))
-
-    # Dimension rows shrink to one per id before they meet the spending, so repeats don't multiply it.
-    members = with_cluster_id(customers).groupBy("customer_id").agg(
-        F.min("cluster_id").alias("cluster_id"), *[newest_known(column).alias(column) for column in GOLDEN_COLUMNS]
-    )
-    spending = lines.groupBy("customer_id").agg(F.sum("sales_amount").alias("spent"))
-    clusters = members.join(spending, "customer_id", "left").groupBy("cluster_id")
-    return clusters.agg(
-        F.count("*").alias("cluster_size"),
-        *[F.min(column)["value"].alias(column) for column in GOLDEN_COLUMNS],
-        total("spent").alias("sales_amount"),
-    )
+        return F.min_by(column, F.when(known, newest_first)).alias(column)
+
+    followers = _followers(customers)
+    records = _with_cluster_id(customers, followers).groupBy("cluster_id").agg(*map(newest_known, GOLDEN_COLUMNS))
+    # Sales find their cluster without the dimension, so its repeated rows don't multiply them.
+    buyers = lines.groupBy("customer_id").agg(F.sum("sales_amount").alias("spent"))
+    spending = _with_cluster_id(buyers, followers).groupBy("cluster_id").agg(F.sum("spent").alias("sales_amount"))
+    clusters = _with_cluster_size(records.join(spending, "cluster_id", "left"), followers)
+    return clusters.select("cluster_id", "cluster_size", *GOLDEN_COLUMNS, "sales_amount").fillna(0, ["sales_amount"])

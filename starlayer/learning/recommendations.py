@@ -21,6 +21,8 @@ from starlayer.sources.scratch import materialize
 # Popularity counts for as much as this many observed steps from a lead.
 PRIOR_STEPS = 300
 
+PAGE_PLACES = 1000
+
 # Products are numbered from 1 by popularity, and a lead's list has its number. This is the popularity list.
 _POPULAR = 0
 
@@ -75,13 +77,17 @@ def _rankings(purchases: DataFrame, visits: DataFrame, products: DataFrame) -> D
 def _open_places(customers: DataFrame, purchases: DataFrame, rankings: DataFrame, offers: int) -> DataFrame:
     """Places in each customer's two lists that hold nothing they own, the first ``offers`` among them.
 
-    Those lie within ``depth``, and each comes at most ``offers`` places after the top or an owned product.
+    Those lie within ``depth``. Lists are searched by page, so no task gathers all that a huge buyer owns.
     """
     lists = customers.withColumn("list", F.explode(F.array("lead", F.lit(_POPULAR))))
+    pages = lists.withColumn("top", F.expr(f"explode(sequence(1, depth, {PAGE_PLACES}))"))
     owned = join_lookup(purchases, lists, ["customer_id"], "inner")
     taken = join_lookup(owned, rankings, ["list", "product"], "inner").where("place <= depth")
-    blocked = lists.withColumn("place", F.lit(0)).unionByName(taken.select(*lists.columns, "place"))
-    following = blocked.withColumn("gap", F.explode(F.lit(list(range(offers + 1)))))
-    places = following.withColumn("place", F.col("place") + F.col("gap")).where("place <= depth")
-    gaps = places.groupBy("customer_id", "lead", "list", "place").agg(F.min("gap").alias("gap"))
-    return gaps.where("gap > 0").drop("gap")
+    paged = taken.withColumn("top", F.col("place") - (F.col("place") - 1) % PAGE_PLACES)
+
+    contents = pages.unionByName(paged, allowMissingColumns=True).groupBy("customer_id", "lead", "list", "top")
+    reach = F.least(F.size("taken") + offers, F.lit(PAGE_PLACES))
+    free = F.slice(F.array_except(F.sequence("top", F.col("top") + reach - 1), "taken"), 1, offers)
+    return contents.agg(F.collect_list("place").alias("taken")).select(
+        "customer_id", "lead", "list", F.explode(free).alias("place")
+    )

@@ -31,7 +31,8 @@ def segment_customers(measures: DataFrame, segments: int = 5, starts: int = 4) -
     grid = points.groupBy(*[F.floor(F.col(axis) * GRID_STEPS).alias(f"step{axis}") for axis in axes])
     kmeans = partial(KMeans, k=segments, maxIter=50, tol=0.01, weightCol="buyers", predictionCol="segment")
     with staged(grid.agg(F.count("*").alias("buyers"), *[F.avg(axis).alias(axis) for axis in axes])) as cells:
-        runs = [partial(kmeans(seed=seed).fit, to_vector.transform(cells)) for seed in range(starts)]
+        # The grid is small, so the runs go side by side with one task each.
+        runs = [partial(kmeans(seed=seed).fit, to_vector.transform(cells.coalesce(1))) for seed in range(starts)]
         tightest = min(concurrently(buyers.sparkSession, runs), key=lambda model: model.summary.trainingCost)
     return tightest.transform(to_vector.transform(points)).select(*buyers.columns, "segment")
 

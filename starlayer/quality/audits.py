@@ -99,8 +99,9 @@ def contradicted_customers(silver: Layer) -> DataFrame:
     locations = silver(LOCATIONS).selectExpr("cid", "upper(cntry) AS country")
     claims = union_all(erp.unpivot("cid", None, "attribute", "value") for erp in (demographics, locations))
     known = claims.where(F.upper("value") != UNKNOWN.upper())
-    summaries = known.groupBy(match_key("cid").alias("number"), "attribute").agg(
-        F.count_distinct("value").alias("values"), F.min("value").alias("low"), F.max("value").alias("high")
+    different = known.select(match_key("cid").alias("number"), "attribute", "value").distinct()
+    summaries = different.groupBy("number", "attribute").agg(
+        F.count("*").alias("values"), F.min("value").alias("low"), F.max("value").alias("high")
     )
     customers = silver(CUSTOMERS).select("cst_id", match_key("cst_key").alias("number"), "cst_gndr")
 

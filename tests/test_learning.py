@@ -17,7 +17,7 @@ from starlayer.learning.categories import suggest_categories
 from starlayer.learning.forecast import forecast_demand
 from starlayer.learning.quality_rules import suggest_rules
 from starlayer.learning.queries import SALES_HELD_OUT_FROM as CUTOFF
-from starlayer.learning.recommendations import PRIOR_STEPS
+from starlayer.learning.recommendations import PAGE_PLACES, PRIOR_STEPS
 from starlayer.learning.repeat_buyers import score_repeat_buyers
 from starlayer.learning.segments import segment_customers
 from starlayer.plans.from_extracts import order_lines
@@ -108,8 +108,11 @@ def offers_by_customer(spark, data_dir):
     return offers
 
 
-@pytest.mark.parametrize("extracts", ["small_extracts", "awkward_extracts"])
-def test_offers_are_the_best_of_all_unbought_products(spark, request, extracts):
+@pytest.mark.parametrize(
+    ("extracts", "page"), [("small_extracts", PAGE_PLACES), ("awkward_extracts", PAGE_PLACES), ("small_extracts", 3)]
+)
+def test_offers_are_the_best_of_all_unbought_products(spark, request, monkeypatch, extracts, page):
+    monkeypatch.setattr("starlayer.learning.recommendations.PAGE_PLACES", page)
     data_dir = request.getfixturevalue(extracts)
     past, _ = first_purchases(data_dir)
     buyers = Counter(product for days in past.values() for product in days)
