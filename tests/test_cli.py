@@ -3,6 +3,7 @@
 import pytest
 
 from starlayer import cli
+from starlayer.plans.snapshots import stored_star
 from starlayer.plans.warehouse import Warehouse
 from starlayer.schemas import CATEGORIES, CUSTOMERS, PRODUCTS, SALES
 from tests.made_up import write_feed_file
@@ -27,6 +28,18 @@ def test_build_merge_and_check(spark, tmp_path):
     assert sorted(spark.sql(sales).collect()) == [("Ann", 20), ("Bo", 20)]
 
 
+def test_landed_files_reach_a_stored_star_step_by_step(spark, tmp_path):
+    warehouse, landing = str(tmp_path / "warehouse"), tmp_path / "landing"
+    write_feed_file(landing, CUSTOMERS, "a.csv", ["7,K7,Ann,Lee,S,F,2024-01-01"])
+    write_feed_file(landing, SALES, "a.csv", ["O1,P1,7,20240105,20240230,20240107,,2,10"])
+    assert cli.main(["ingest", warehouse, str(landing)]) == cli.OK
+    assert cli.main(["load-silver", warehouse, "--strict"]) == cli.LOAD_FAILED
+    for command in (["load-silver", "--restart"], ["publish-gold"], ["store-star"]):
+        assert cli.main([*command, warehouse]) == cli.OK
+    fact = stored_star(Warehouse(spark, warehouse)).fact_sales
+    assert fact.select("customer_key", "shipping_date", "sales_amount", "order_year").collect() == [(1, None, 20, 2024)]
+
+
 def test_a_refused_feed_gives_an_exit_code(spark, tmp_path, capsys):
     write_feed_file(tmp_path, CUSTOMERS, "a.csv", ["broken on purpose"])
     arguments = ["load-bronze", str(tmp_path / "warehouse"), str(tmp_path), "--max-errors", "0"]
