@@ -10,6 +10,7 @@ WITH days AS (
 SELECT order_date, max(lines) FILTER (weeks_ago = 0) AS line_count,
     quantile_disc(lines, 0.5) FILTER (weeks_ago > 0) AS usual_lines,
     CASE WHEN usual_lines < 20 THEN 'unknown' WHEN line_count = 0 THEN 'missing'
+        WHEN abs(line_count - usual_lines) <= 5 * sqrt(usual_lines) THEN 'usual'
         WHEN line_count * 1.75 < usual_lines THEN 'low' WHEN line_count > usual_lines * 1.75 THEN 'high'
         ELSE 'usual' END AS verdict
 FROM weeks GROUP BY order_date HAVING line_count > 0 OR usual_lines > 0

@@ -11,6 +11,9 @@ from starlayer.operators.joins import join_lookup
 from starlayer.operators.relational import duplicate_keys, labelled_union, where_computed
 from starlayer.plans.silver import amount_is_repaired, clean_sales, with_raw_row
 
+# Counts vary by about their square root through chance alone. A day within so many such deviations is usual.
+NOISE_DEVIATIONS = 5
+
 
 def reconcile_layers(raw_sales: DataFrame, sales: DataFrame, fact: DataFrame) -> DataFrame:
     """Rows and amounts of the sales in all three layers, per order month.
@@ -92,6 +95,7 @@ def daily_volumes(
     verdict = (
         F.when(usual < min_lines, "unknown")
         .when(actual == 0, "missing")
+        .when(F.abs(actual - usual) <= NOISE_DEVIATIONS * F.sqrt(usual), "usual")
         .when(actual * factor < usual, "low")
         .when(actual > usual * factor, "high")
         .otherwise("usual")

@@ -20,7 +20,7 @@ def test_the_causes_of_inflation_explain_all_that_gold_adds(spark, awkward_extra
 def test_lost_and_doubled_deliveries_stand_out_but_quiet_sundays_do_not(spark):
     days = [date(2024, 1, 1) + timedelta(number) for number in range(91)]
     counts = {day: 30 if day.isoweekday() == 7 else 100 for day in days}
-    counts |= {date(2024, 3, 5): 0, date(2024, 3, 6): 200, date(2024, 3, 12): 40}
+    counts |= {date(2024, 3, 5): 0, date(2024, 3, 6): 200, date(2024, 3, 12): 40, date(2024, 3, 17): 15}
     lines = small_table(spark, [(day,) for day, count in counts.items() for _ in range(count)], "order_date date")
 
     verdicts = dict(daily_volumes(lines, today=days[-1]).select("order_date", "verdict").collect())
