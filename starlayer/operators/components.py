@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starlayer.operators.joins import join_lookup
 from starlayer.operators.relational import drop_null_keys
-from starlayer.sources.scratch import materialize
+from starlayer.sources.scratch import Relay
 
 
 def link_sharers(df: DataFrame, id_column: str, shared: Sequence[str]) -> DataFrame:
@@ -28,9 +28,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     and Beyond" (2014). Neither adds links, and together they need about log n passes for a chain of n nodes.
     """
     downward = links.select(F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent"))
-    links = materialize(downward.where("node != parent").distinct())
+    passes = Relay()
+    links = passes.store(downward.where("node != parent").distinct())
     while not _are_stars(links):
-        links = materialize(_unite_parents(_skip_to_grandparents(links)))
+        links = passes.store(_unite_parents(_skip_to_grandparents(links)))
     return links
 
 

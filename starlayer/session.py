@@ -1,7 +1,8 @@
 """Start a Spark session, and share it between independent jobs."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -35,6 +36,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    earlier = {key: spark.conf.get(key, None) for key in values}
+    changed = {key: value for key, value in earlier.items() if value != values[key]}
+    try:
+        for key in changed:
+            spark.conf.set(key, values[key])
+        yield
+    finally:
+        for key, value in changed.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent Spark jobs together, so that one's idle cores serve the others.
 

@@ -60,11 +60,15 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        """Add a small text file, which appears whole or not at all."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Add a small file, which appears whole or not at all."""
         pending = self._entry(f"_{name}.{uuid.uuid4().hex}")
         stream = self._fs.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self._rename(pending, self._entry(name))

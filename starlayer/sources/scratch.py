@@ -53,3 +53,19 @@ def staged(df: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, for rows that are needed only inside the ``with`` block."""
     with scratch_folder(df.sparkSession, "staged") as folder:
         yield stored_in(df, folder)
+
+
+class Relay:
+    """Stores the passes of a loop in which each is computed from the one before, and frees that one."""
+
+    def __init__(self):
+        self._folder: OwnFolder | None = None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Like ``materialize``. The rows that the last call returned are gone afterwards."""
+        folder = scratch_folder(df.sparkSession, "pass")
+        rows = stored_in(df, folder)
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return rows
