@@ -133,7 +133,7 @@ def fit_language_model(docs: DataFrame, vocabulary_path: str, iterations: int =
     """
     trie = PieceTrie(piece.lower().encode() for piece in load_piece_model(vocabulary_path).pieces)
     labelled = docs.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), "text")
-    counted = map_slices(labelled, _count_words, "lang string, word string, occurrences long", most_bytes=6 << 20)
+    counted = map_slices(labelled, _count_words, "lang string, word string, occurrences long", most_bytes=4 << 20)
     with Staging(docs.sparkSession) as stage:
         words = stage(counted.groupBy("lang", "word").agg(F.sum("occurrences").alias("occurrences")))
         sizes = dict(words.groupBy("lang").sum("occurrences").orderBy("lang").take(MOST_LANGUAGES + 1))

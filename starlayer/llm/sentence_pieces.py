@@ -124,7 +124,7 @@ def _word_counts(docs: DataFrame, cut: _Cutter) -> DataFrame:
         words, _ = cut(texts)
         return words.dictionary.view(pa.string()), np.bincount(words.indices.to_numpy())
 
-    counts = map_slices(docs.select("text"), count, "word string, occurrences long", most_bytes=6 << 20)
+    counts = map_slices(docs.select("text"), count, "word string, occurrences long", most_bytes=4 << 20)
     return counts.groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
 
 

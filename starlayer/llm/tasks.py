@@ -12,17 +12,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from starlayer.functions import as_column
 from starlayer.sources.scratch import scratch_folder
 
 SLICE_BYTES = 2 << 20
+# Spark hands Python 10,000 rows at a time, which suits numbers but is far too much text.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "7m"
 
 _PACKAGE = Path(__file__).parents[1]
 _shipping = threading.Lock()
 _applications_with_package: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send this library to the executors, once per application, so that it need not be installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Bound the batches that Python workers get, unless the session does, and send them this library once."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     with _shipping:
         if spark.sparkContext.applicationId in _applications_with_package or not _PACKAGE.is_dir():
             return
@@ -36,6 +41,12 @@ def ship_package(spark: SparkSession) -> None:
         _applications_with_package.add(spark.sparkContext.applicationId)
 
 
+def release_memory() -> None:
+    """Give freed memory back at the end of a task. An idle worker would otherwise hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(batch: pa.RecordBatch | pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator:
     """Consecutive parts of at most so many bytes. A larger row is never cut; it is a part of its own."""
     if len(batch) > 1 and batch.nbytes > most_bytes:
@@ -49,27 +60,30 @@ def map_slices(
     df: DataFrame, function: Callable[..., Sequence], schema: str, most_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """Call ``function`` with the columns of each slice of ``df``; it returns the columns of any number of rows."""
-    ship_package(df.sparkSession)
+    prepare_workers(df.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def each_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, most_bytes):
                 yield pa.record_batch(list(function(*part.columns)), schema=arrow_schema)
+        release_memory()
 
     return df.mapInArrow(each_slice, schema)
 
 
 def column_function(spark: SparkSession, function: Callable[..., Sequence], data_type: str) -> Callable[..., Column]:
     """A Spark function from ``function``, which takes a slice of its arguments and returns a value per row."""
-    ship_package(spark)
+    prepare_workers(spark)
     spark_type = DataType.fromDDL(data_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def each_slice(*columns: pa.Array) -> pa.Array:
-        parts = slices(pa.record_batch(list(columns), names=[str(place) for place in range(len(columns))]))
-        results = [pa.array(function(*part.columns), arrow_type) for part in parts]
-        return pa.chunked_array(results, arrow_type).combine_chunks()
+    def each_slice(batches: Iterator[pa.StructArray]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for part in slices(batch):
+                yield pa.array(function(*part.flatten()), arrow_type)
+        release_memory()
 
     # Declared deterministic, it would be computed a second time for every filter on its result.
-    return F.arrow_udf(each_slice, spark_type).asNondeterministic()
+    on_struct = F.arrow_udf(each_slice, spark_type).asNondeterministic()
+    return lambda *columns: on_struct(F.struct(*(as_column(own).alias(f"_{at}") for at, own in enumerate(columns))))

@@ -20,7 +20,7 @@ from starlayer.llm.arrays import as_lists, offsets_of
 from starlayer.llm.byte_bpe import ByteBpe
 from starlayer.llm.elias_fano import EliasFano
 from starlayer.llm.staging import THRIFTY
-from starlayer.llm.tasks import map_slices, ship_package, slices
+from starlayer.llm.tasks import map_slices, prepare_workers, release_memory, slices
 from starlayer.session import session_settings
 from starlayer.sources.folders import Folder
 
@@ -44,7 +44,7 @@ def write_token_store(
     if not 0 <= end_id <= np.iinfo(tokenizer.dtype).max:
         raise ValueError(f"The end id {end_id} does not fit the tokenizer's type of id")
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     shared, schema = spark.sparkContext.broadcast(tokenizer), to_arrow_schema(StructType.fromDDL(SEGMENT))
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,6 +57,7 @@ def write_token_store(
             row = (part["shard"][0].as_py(), start, named[0], named[-1], doc_ids, ids.tobytes(), boundaries._asdict())
             yield pa.record_batch([[value] for value in row], schema=schema)
             start += len(ids)
+        release_memory()
 
     # With the input partition as the last key, a long run of copies of one row can be cut into several shards.
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("origin"))

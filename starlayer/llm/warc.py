@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlayer.llm.arrays import as_objects
-from starlayer.llm.tasks import map_slices, ship_package, slices
+from starlayer.llm.tasks import map_slices, prepare_workers, slices
 from starlayer.sources.folders import Folder, OwnFolder
 
 SUFFIX = ".warc.gz"
@@ -45,7 +45,7 @@ def write_warc(pages: DataFrame, path: str, captured: datetime, file_bytes: int
                 written += len(content)
             yield pa.RecordBatch.from_pylist(rows)
 
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     columns = pages.selectExpr("spark_partition_id() AS task", "string(page_id)", "url", "binary(html)")
     write_files(columns.mapInArrow(records, "file string, place long, content binary"), path)
 
