@@ -1,8 +1,8 @@
 """Group documents whose sets of word shingles are nearly the same, by banded SetSketch registers.
 
 1. Documents with the same set fold into the one with the smallest id.
-2. Sets that agree in all registers of a band share a bucket. Each is paired with the bucket's smallest set only, so
-   a bucket of n gives n - 1 pairs. A pair is estimated from its sketches, and then confirmed on the full sets.
+2. Sets that agree in all registers of a band share a bucket. Each is paired only with the bucket's most typical
+   set, so a bucket of n gives n - 1 pairs. A pair is estimated from its sketches, and confirmed on the full sets.
 3. That settles every bucket whose members are now connected. The members of the other buckets go through an exact
    prefix-filter join, which pairs only what is not connected yet and could be similar enough.
 
@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlayer.llm.arrays import as_lists, as_objects, offsets_of, pack_rows, runs_of, unpack
+from starlayer.llm.linking import components_of
 from starlayer.llm.set_sketch import REGISTER, JointEstimate, sketch
 from starlayer.llm.staging import Staging, keep, text_hash
 from starlayer.llm.tasks import column_function, map_slices
 from starlayer.llm.words import BETWEEN_BLANKS_LOWER, Words
-from starlayer.operators.components import connected_components
 from starlayer.operators.joins import join_lookup, rows_with_keys, rows_without_keys
 
 # The chance that the estimate turns away a pair that is similar enough.
@@ -104,28 +104,29 @@ class _Linker:
 
     def connect(self, known: DataFrame) -> DataFrame:
         """The components of all links together with the ``known`` ones."""
-        components = connected_components(known.union(self._confirm(_pairs_with_smallest(self.members))))
+        components = components_of(known.union(self._confirm(_pairs_with_most_typical(self.members))))
         members = _with_component(self.members.where("sets > 2"), components)
         mixed = members.groupBy("bucket").agg(F.expr("min(component) < max(component) AS mixed")).where("mixed")
         unsettled = self.stage(rows_with_keys(self.members, mixed.select("bucket")).select("doc_id").distinct())
         if unsettled.isEmpty():
             return components
 
-        prefixes = self.stage(self._prefixes(rows_with_keys(self.texts, unsettled)))
-        for pairing in (_open_pairs_with_smallest, _all_open_pairs):
-            links = self._confirm(pairing(self.stage(_with_component(prefixes, components))))
-            if not links.isEmpty():
-                components = connected_components(components.union(links))
-        return components
+        prefixes = self.stage(self._prefixes(_with_component(rows_with_keys(self.texts, unsettled), components)))
+        links = self._confirm(_open_pairs(prefixes))
+        return components if links.isEmpty() else components_of(components.union(links))
 
     def _shared_buckets(self) -> DataFrame:
-        """Each set once for every ``bucket`` that it shares, with the number of ``sets`` in that."""
+        """Each set once for every ``bucket`` that it shares, with the number of ``sets`` in that.
+
+        A set's ``company`` is the sum of those numbers. It is greatest for the set that is most like many others.
+        """
         width = np.dtype(REGISTER).itemsize * self.likeness.band_registers
         bands = self.sketches.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(self.likeness.bands - 1))))
         bucket = F.expr(f"xxhash64(band, substring(registers, band * {width} + 1, {width})) AS bucket")
         banded = bands.select(bucket, "doc_id", "size")
         shared = banded.groupBy("bucket").agg(F.count("*").alias("sets")).where("sets > 1")
-        return join_lookup(banded, shared, ["bucket"], "inner")
+        company = F.sum("sets").over(Window.partitionBy("doc_id"))
+        return join_lookup(banded, shared, ["bucket"], "inner").withColumn("company", company)
 
     def _prefixes(self, texts: DataFrame) -> DataFrame:
         """Each set once for every shingle, as ``bucket``, that could be the rarest which it shares with a partner.
@@ -135,18 +136,19 @@ class _Linker:
         """
         width, (above, below) = self.likeness.shingle, self.likeness.ratio
 
-        def list_shingles(doc_ids, text_hashes, texts):
+        def list_shingles(doc_ids, text_hashes, components, texts):
             hashes, offsets = shingle_sets(texts, width)
-            return doc_ids, text_hashes, np.diff(offsets), as_lists(hashes.view(np.int64), offsets)
+            return doc_ids, text_hashes, components, np.diff(offsets), as_lists(hashes.view(np.int64), offsets)
 
-        schema = "doc_id long, text_hash long, size long, shingles array<long>"
-        sets = self.stage(map_slices(texts.select("doc_id", text_hash(), "text"), list_shingles, schema))
-        entries = sets.select("doc_id", "text_hash", "size", F.explode("shingles").alias("bucket"))
+        schema = "doc_id long, text_hash long, component long, size long, shingles array<long>"
+        sets = self.stage(map_slices(texts.select("doc_id", text_hash(), "component", "text"), list_shingles, schema))
+        entries = sets.withColumn("bucket", F.explode("shingles")).drop("shingles")
         shared = entries.groupBy("bucket").agg(F.count("*").alias("sets")).where("sets > 1")
         overlap = F.row_number().over(Window.partitionBy("doc_id", "text_hash").orderBy(F.desc("sets"), "bucket"))
         ranked = join_lookup(entries, shared, ["bucket"], "inner").withColumn("overlap", overlap)
         largest = F.expr(f"overlap * {above + below}L div {above} - size AS largest_partner")
-        return ranked.select("bucket", "doc_id", "size", largest).where(f"largest_partner * {below} >= size * {above}")
+        bounded = ranked.select("bucket", "doc_id", "component", "size", largest)
+        return bounded.where(f"largest_partner * {below} >= size * {above}")
 
     def _confirm(self, pairs: DataFrame) -> DataFrame:
         """The pairs that are links. Texts are fetched only for those that their sketches do not rule out."""
@@ -167,12 +169,10 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _pairs_with_smallest(members: DataFrame, *conditions: Column) -> DataFrame:
-    """Each member of a bucket with the ``other`` one that has the smallest set."""
-    rest = [name for name in members.columns if name not in ("bucket", "size", "doc_id")]
-    smallest = members.groupBy("bucket").agg(F.min(F.struct("size", "doc_id", *rest)).alias("other"))
-    paired = join_lookup(members, smallest, ["bucket"], "inner", conditions=conditions)
-    return paired.selectExpr("doc_id AS node", "other.doc_id AS parent").where("node != parent")
+def _pairs_with_most_typical(members: DataFrame) -> DataFrame:
+    """Each member of a bucket with the one that has the most company, which is likeliest to be linked with it."""
+    typical = members.groupBy("bucket").agg(F.max(F.struct("company", "doc_id"))["doc_id"].alias("parent"))
+    return join_lookup(members, typical, ["bucket"], "inner").selectExpr("doc_id AS node", "parent").where("node != parent")
 
 
 def _within_bounds(other: str) -> Column:
@@ -181,11 +181,7 @@ def _within_bounds(other: str) -> Column:
     return F.expr(f"component != {other}.component AND {sizes}")
 
 
-def _open_pairs_with_smallest(prefixes: DataFrame) -> DataFrame:
-    return _pairs_with_smallest(prefixes, _within_bounds("other"))
-
-
-def _all_open_pairs(prefixes: DataFrame) -> DataFrame:
+def _open_pairs(prefixes: DataFrame) -> DataFrame:
     """All pairs within bounds. A row meets a summary of each component first, and its members only if that fits."""
     smaller = prefixes.where("largest_partner >= size")
     best = F.struct("component", F.min("size").alias("size"), F.max("largest_partner").alias("largest_partner"))
