@@ -47,42 +47,60 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     # The piece table is as large as the vocabulary, whatever the corpus. A character without a piece stays an edge.
     matches = substrings.join(F.broadcast(piece_table(words.sparkSession, model)), "piece", "left")
     edges = matches.where("id IS NOT NULL OR end = start + 1").fillna({"weight": 0.0, "rank": NEVER})
-    edge = F.struct("end", "start", "id", "weight", "rank", "joints")
+    weighted = model.kind != "bpe"
+    edge = F.struct("end", "start", "id", *(["weight"] if weighted else ["rank", "joints"]))
     lattices = edges.groupBy(*words.columns).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    path = F.transform(F.array(_viterbi(F.col("edges"))), lambda best: _trace_back(best, model.byte_ids))[0]
+    best = (_heaviest_paths if weighted else _unbarred_paths)(F.col("edges"))
+    path = F.transform(F.array(best["edge"]), lambda last_edges: _trace_back(last_edges, model.byte_ids))[0]
     return lattices.select(*words.columns, path.alias("ids"))
 
 
-def _viterbi(edges: Column) -> Column:
+def _heaviest_paths(edges: Column) -> Column:
     """For each position from 0, the ``total`` weight and the last ``edge`` of the best path that ends there."""
 
     def relax(best: Column, edge: Column) -> Column:
-        before, present = best[edge["start"]], F.get(best, edge["end"])
-        total = before["total"] + edge["weight"]
-        better = (present.isNull() | (total > present["total"])) & ~_merge_intervenes(edges, before["edge"], edge)
+        total = best[edge["start"]]["total"] + edge["weight"]
+        better = (F.size(best) == edge["end"]) | (total > F.get(best, edge["end"])["total"])
         arrival = F.struct(total.alias("total"), edge.alias("edge"))
         return F.when(better, F.concat(F.slice(best, 1, edge["end"]), F.array(arrival))).otherwise(best)
 
     return F.aggregate(edges, F.array(F.struct(F.lit(0.0).alias("total"), edges[0].alias("edge"))), relax)
 
 
-def _merge_intervenes(edges: Column, left: Column, right: Column) -> Column:
+def _unbarred_paths(edges: Column) -> Column:
+    """For each position from 0, the last ``edge`` of the one path to it that takes no barred step, and its ``place``.
+
+    The edges are sorted by end and then by start. So those that could bar a step lie between its two edges.
+    """
+
+    def relax(best: Column, place: Column) -> Column:
+        edge = edges[place]
+
+        def may_follow(before: Column) -> Column:
+            between = F.slice(edges, before["place"] + 2, place - before["place"] - 1)
+            return ~F.exists(between, lambda other: _merges_first(other, before["edge"], edge))
+
+        allowed = (edge["start"] == 0) | F.exists(F.array(best[edge["start"]]), may_follow)
+        arrival = F.struct(place.alias("place"), edge.alias("edge"))
+        return F.when((F.size(best) == edge["end"]) & allowed, F.concat(best, F.array(arrival))).otherwise(best)
+
+    start = F.array(F.struct(F.lit(0).alias("place"), edges[0].alias("edge")))
+    return F.aggregate(F.sequence(F.lit(0), F.size(edges) - 1), start, relax)
+
+
+def _merges_first(other: Column, left: Column, right: Column) -> Column:
     """Whether a piece across the boundary of two neighbours is made while the gaps at both its ends are still open."""
 
     def closing_rank(edge: Column, position: Column) -> Column:
         return F.coalesce(F.get(edge["joints"], position - edge["start"] - 1), F.lit(NEVER))
 
-    def comes_first(other: Column) -> Column:
-        crosses = (other["end"] > right["start"]) & (other["start"] < right["start"])
-        inside = (other["end"] <= right["end"]) & (other["start"] >= left["start"])
-        # Of two merges of one rank, the one further left comes first.
-        rank = other["rank"]
-        return crosses & inside & (rank < closing_rank(left, other["start"])) & (rank <= closing_rank(right, other["end"]))
-
-    return (right["start"] > 0) & F.exists(edges, comes_first)
+    crosses = (other["start"] < left["end"]) & ((other["start"] >= left["start"]) & (other["end"] > left["end"]))
+    # Of two merges of one rank, the one further left comes first.
+    in_time = (other["rank"] < closing_rank(left, other["start"])) & (other["rank"] <= closing_rank(right, other["end"]))
+    return crosses & in_time
 
 
-def _trace_back(best: Column, byte_ids: list[int]) -> Column:
+def _trace_back(last_edges: Column, byte_ids: list[int]) -> Column:
     """The ids along the best path to the end of the word."""
     byte_id = F.expr(f"array({', '.join(map(str, byte_ids))})")
 
@@ -91,13 +109,12 @@ def _trace_back(best: Column, byte_ids: list[int]) -> Column:
         fallback = F.transform(digits, lambda byte: byte_id[F.conv(byte, 16, 10).cast("int")])
         return F.when(edge["id"].isNotNull(), F.array(edge["id"])).otherwise(fallback)
 
-    def step(state: Column, arrival: Column) -> Column:
-        edge = arrival["edge"]
+    def step(state: Column, edge: Column) -> Column:
         taken = F.struct(edge["start"].alias("position"), F.concat(ids_of(edge), state["ids"]).alias("ids"))
         return F.when(edge["end"] == state["position"], taken).otherwise(state)
 
-    at_end = F.struct((F.size(best) - 1).alias("position"), F.array().cast("array<int>").alias("ids"))
-    return F.aggregate(F.reverse(best), at_end, step)["ids"]
+    at_end = F.struct((F.size(last_edges) - 1).alias("position"), F.array().cast("array<int>").alias("ids"))
+    return F.aggregate(F.reverse(last_edges), at_end, step)["ids"]
 
 
 def _merged_pieces(pieces: Mapping[str, tuple[int, float]]) -> Iterator[tuple]:
