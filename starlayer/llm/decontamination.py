@@ -166,7 +166,9 @@ def _occurrences(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
     candidates = join_lookup(probes, prefixes, ["shingle"], "inner", conditions=[long_enough, room_on_both_sides])
 
     theirs = F.split("words", " +")
-    ours = F.slice(F.split("context", " +"), (first - F.col("context_start") + 1).cast("int"), F.col("size"))
+    # Spark may compare the words before it has applied the bounds, so the slice has to be valid for any probe.
+    skipped = F.greatest(first - F.col("context_start"), F.lit(0)).cast("int")
+    ours = F.slice(F.split("context", " +"), skipped + 1, F.col("size"))
     contained = F.exists(F.array(F.zip_with(ours, theirs, lambda a, b: a == b)), _enough_shingles_agree)
     span = F.struct(first.alias("first"), (first + F.col("size") - 1).alias("last"))
     return candidates.where(contained).select(*DOCUMENT_KEY, "item_id", span.alias("span"))

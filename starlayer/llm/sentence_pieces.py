@@ -81,7 +81,8 @@ def encode_pieces(docs: DataFrame, model_path: str, common_words: int = 1 << 20,
     compress = column_function(spark, _compress, "binary")
     assemble = column_function(spark, lambda *columns: _assemble(cut, common.value, *columns), "array<int>")
     others = F.struct("*").dropFields("text", "ids").alias("row")
-    joined = join_lookup(docs.select("doc_id", text_hash(), others, compress("text").alias("text")), glossaries, DOCUMENT_KEY)
+    packed = docs.select("doc_id", text_hash(), others, compress("text").alias("text"))
+    joined = join_lookup(packed, glossaries, DOCUMENT_KEY, nulls_match=True)
     return joined.select("row.*", assemble("text", "glossary").alias("ids"))
 
 

@@ -78,7 +78,7 @@ def column_function(spark: SparkSession, function: Callable[..., Sequence], data
     spark_type = DataType.fromDDL(data_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def each_slice(batches: Iterator[pa.StructArray]) -> Iterator[pa.Array]:
+    def each_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for part in slices(batch):
                 yield pa.array(function(*part.flatten()), arrow_type)
