@@ -1,6 +1,5 @@
 """The corpus jobs as named queries over a folder with ``documents``, ``labels`` and ``benchmark`` as Parquet."""
 
-import hashlib
 import zlib
 
 import numpy as np
@@ -9,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlayer.llm.additive_model import AdditiveModel
-from starlayer.llm.arrays import as_objects, from_lists
+from starlayer.llm.arrays import from_lists
 from starlayer.llm.byte_bpe import ByteBpe
 from starlayer.llm.decontamination import contamination
 from starlayer.llm.language_id import detected_language, fit_language_model
@@ -90,7 +89,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to fifty-word passages of earlier ones, with a digest of the rest."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    digest = column_function(spark, _sha256_of_words, "string")("text").alias("kept_sha256")
+    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s(?:\s+|(?<! ))", " "))
+    digest = F.sha2(single_spaced, 256).alias("kept_sha256")
     return cut_spans(docs, repeated_spans(docs)).select("row.doc_id", "n_words", "n_removed", digest)
 
 
@@ -107,8 +107,3 @@ def _fold(folds: int) -> Column:
 def _crc32_of_ids(lists: pa.ListArray) -> list[int]:
     ids, offsets = from_lists(lists)
     return [zlib.crc32(own) for own in np.split(ids.to_numpy().astype("<u4"), offsets[1:-1])]
-
-
-def _sha256_of_words(texts: pa.Array) -> list[str]:
-    spelled = as_objects(texts.cast(pa.binary()).fill_null(b""))
-    return [hashlib.sha256(b" ".join(text.split())).hexdigest() for text in spelled]
