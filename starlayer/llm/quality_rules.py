@@ -98,24 +98,33 @@ def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _words_in_repeated_trigrams(words: Column) -> Column:
-    """Sorting brings equal trigrams side by side, so even a very long text takes n log n steps."""
-
-    def trigram(place: Column) -> Column:
-        # The hash in front settles nearly every comparison; the words after it keep the order exact.
-        spelled = F.concat_ws(" ", words[place], words[place + 1], words[place + 2])
-        hashed = F.hash(words[place], words[place + 1], words[place + 2])
-        return F.struct(hashed.alias("hash"), spelled.alias("words"), place.alias("place"))
-
-    def covered(trigrams: Column) -> Column:
-        twins = F.filter(
-            F.sequence(F.lit(1), F.size(trigrams) - 1),
-            lambda at: (trigrams[at]["hash"] == trigrams[at - 1]["hash"])
-            & (trigrams[at]["words"] == trigrams[at - 1]["words"]),
-        )
-        places = F.transform(
-            twins, lambda at: F.array(*(trigrams[at - back]["place"] + step for back in (0, 1) for step in range(3)))
-        )
-        return F.size(F.array_distinct(F.flatten(places)))
-
-    trigrams = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), trigram))
-    return F.when(F.size(words) > 3, _with_value(trigrams, covered)).otherwise(0)
+    """Sorting brings equal trigrams side by side, so even a very long text takes n log n steps.
+
+    All trigrams are sorted as plain numbers, a hash above their place. Only those whose hash repeats are then
+    sorted by their words, which makes the count exact.
+    """
+
+    def trigram(place: Column) -> list[Column]:
+        return [words[place], words[place + 1], words[place + 2]]
+
+    def place_in(number: Column) -> Column:
+        return number.bitwiseAND(2**31 - 1).cast("int")
+
+    places = F.sequence(F.lit(0), F.size(words) - 3)
+    numbers = F.transform(places, lambda place: F.shiftleft(F.hash(*trigram(place)).cast("long"), 32) + place)
+    suspects = _with_a_twin(numbers, lambda number: F.shiftright(number, 32), place_in)
+    spelled = F.transform(suspects, lambda place: F.struct(F.array(*trigram(place)).alias("words"), place.alias("place")))
+    repeated = _with_a_twin(spelled, lambda entry: entry["words"], lambda entry: entry["place"])
+    covered = F.array_distinct(F.flatten(F.transform(repeated, lambda place: F.array(place, place + 1, place + 2))))
+    return F.when(F.size(words) > 3, F.size(covered)).otherwise(0)
+
+
+def _with_a_twin(entries: Column, key: Callable[[Column], Column], place: Callable[[Column], Column]) -> Column:
+    """The places of the entries whose key another entry has too."""
+
+    def twins(ordered: Column) -> Column:
+        later = F.filter(F.sequence(F.lit(1), F.size(ordered) - 1), lambda at: key(ordered[at]) == key(ordered[at - 1]))
+        both = F.array_distinct(F.flatten(F.transform(later, lambda at: F.array(at - 1, at))))
+        return F.when(F.size(ordered) > 1, F.transform(both, lambda at: place(ordered[at]))).otherwise(F.array())
+
+    return _with_value(F.sort_array(entries), twins)
