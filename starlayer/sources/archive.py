@@ -33,7 +33,7 @@ def deliver_files(
         lines.write.partitionBy(*_PLACE).text(staging.path, compression="none", lineSep="\n")
         for delivery in staging.names():
             for feed in (staging / delivery).names():
-                target = OwnFolder(source / feed.removeprefix("feed="), "delivery-")
+                target = OwnFolder(source / feed.removeprefix("feed="), "delivery=")
                 staging.hand_over(f"{delivery}/{feed}", target)
             yield
 

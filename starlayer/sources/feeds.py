@@ -1,7 +1,8 @@
 """Read the CSV files of a feed, in batch or as a stream, and set bad lines aside.
 
-A feed is a folder of UTF-8 files at any depth, each with one header line. A very large file may come in
-parts, each with its own header, inside a folder ``file=<name>``; the parts are then judged as one file.
+A feed is a folder of UTF-8 files at any depth, each with one header line. A file is known by its path below that
+folder, less a leading ``delivery=<anything>``. A very large file may come in parts, each with its own header, inside
+a folder ``file=<name>``. The parts are then judged as one file, and its lines are numbered through all of them.
 
 The text is read and written once, with the lines sorted into folders by kind. Large files are read in blocks
 by many tasks, none of which knows where in its file it began. So each task numbers its own lines, and a table
@@ -40,19 +41,18 @@ class FeedRefused(Exception):
 def scan_lines(folder: Folder) -> DataFrame:
     """All lines of a feed, with the file and block they stand in. A feed without a folder has none."""
     if not folder.exists():
-        return small_table(folder.spark, [], "path string, block_start bigint, line_text string")
-    return _with_place(folder.spark.read.options(**_TEXT_OPTIONS).text(folder.path))
+        return small_table(folder.spark, [], "path string, block_start bigint, line_text string, depth int")
+    return _with_place(folder.spark.read.options(**_TEXT_OPTIONS).text(folder.path), folder)
 
 
 def stream_lines(folder: Folder) -> DataFrame:
     """Like ``scan_lines``, for files as they land. A file, or its folder of parts, must appear at once."""
-    return _with_place(folder.spark.readStream.options(**_TEXT_OPTIONS).text(folder.create().path))
+    return _with_place(folder.spark.readStream.options(**_TEXT_OPTIONS).text(folder.create().path), folder)
 
 
-def _with_place(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
-        "_metadata.file_path AS path", "_metadata.file_block_start AS block_start", "value AS line_text"
-    )
+def _with_place(text: DataFrame, folder: Folder) -> DataFrame:
+    places = ["_metadata.file_path AS path", "_metadata.file_block_start AS block_start"]
+    return text.selectExpr(*places, "value AS line_text", f"{folder.depth()} AS depth")
 
 
 class FeedSummary(NamedTuple):
@@ -125,9 +125,9 @@ class ParsedFeed:
         )
 
     def _after_header(self, *kinds: str) -> DataFrame:
-        places = self.blocks.selectExpr(*_GROUP, "file_name", "shift AS _shift")
+        places = self.blocks.selectExpr(*_GROUP, "file_name", "shift AS _shift", "lines_before AS _lines_before")
         placed = join_lookup(self.lines.where(F.col("_kind").isin(*kinds)), places, _GROUP, "inner")
-        return placed.withColumn("line_no", F.expr("_row_id + _shift")).where("line_no > 1")
+        return placed.where("_row_id + _shift > 1").withColumn("line_no", F.expr("_lines_before + _row_id + _shift"))
 
 
 def parse_feed(lines: DataFrame, schema: StructType, folder: OwnFolder) -> ParsedFeed:
@@ -143,6 +143,7 @@ def _judge(lines: DataFrame, schema: StructType) -> DataFrame:
         ELSE '{ROW}' END"""
     bookkeeping = {
         "_path": "path",
+        "_depth": "depth",
         "_block": "block_start",
         "_row_id": "monotonically_increasing_id()",
         "_fault": "fault",
@@ -154,19 +155,31 @@ def _judge(lines: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _blocks(judged: DataFrame) -> DataFrame:
-    """Per block and kind: its ``lines``, the ``headers`` among them, and the ``shift`` from row id to line number."""
-    groups = judged.groupBy(*_GROUP).agg(F.count("*").alias("lines"), F.min("_row_id").alias("first_id"))
-    up_to_block = Window.partitionBy("_path").orderBy("_block")
+    """Per block and kind: its ``lines``, the ``headers`` among them, and the ``shift`` from row id to line number.
+
+    For a later part of a file, ``lines_before`` has to be added to that number; the parts' own headers don't count.
+    """
+    groups = judged.groupBy(*_GROUP, "_depth").agg(F.count("*").alias("lines"), F.min("_row_id").alias("first_id"))
+    named = groups.withColumn("file_name", _file_name(F.col("_path"), F.col("_depth")))
+    # Shorter names first, so that part 10 follows part 9.
+    up_to_part = Window.partitionBy("file_name").orderBy(F.length("_path"), "_path")
+    part = Window.partitionBy("file_name", "_path")
+    lines_before = F.sum("lines").over(up_to_part) - F.sum("lines").over(part) - F.dense_rank().over(up_to_part) + 1
+    up_to_block = part.orderBy("_block")
     block = up_to_block.rangeBetween(0, 0)
     shift = F.sum("lines").over(up_to_block) - F.sum("lines").over(block) - F.min("first_id").over(block) + 1
-    placed = groups.withColumns({"file_name": _file_name(F.col("_path")), "shift": shift})
-    return placed.selectExpr(*_GROUP, "file_name", "lines", "int(first_id + shift = 1) AS headers", "shift")
-
-
-def _file_name(uri: Column) -> Column:
-    path = _unescape(uri)
-    name_of_parts = F.nullif(F.regexp_extract(path, ".*/file=([^/]+)/", 1), F.lit(""))
-    return F.coalesce(_unescape(name_of_parts), F.substring_index(path, "/", -1))
+    placed = named.withColumns({"lines_before": lines_before, "shift": shift})
+    headers = "int(first_id + shift = 1) AS headers"
+    return placed.selectExpr(*_GROUP, "file_name", "lines", headers, "shift", "lines_before")
+
+
+def _file_name(uri: Column, depth: Column) -> Column:
+    path = _unescape(F.regexp_replace(uri, "^[^/]*(//[^/]*)?/", ""))
+    below_feed = F.regexp_replace(path, F.format_string("^([^/]+/?+){%d}", depth), F.lit(""))
+    name = F.regexp_replace(below_feed, "^delivery=[^/]*/", "")
+    in_parts = "^(.*/|)file=([^/]+)/"
+    name_of_parts = F.concat(F.regexp_extract(name, in_parts, 1), _unescape(F.regexp_extract(name, in_parts, 2)))
+    return F.when(name == "", F.substring_index(path, "/", -1)).when(name.rlike(in_parts), name_of_parts).otherwise(name)
 
 
 def _unescape(text: Column) -> Column:

@@ -24,6 +24,10 @@ class Folder:
         """The absolute address, which means the same in every session."""
         return self._fs.makeQualified(self._location).toString()
 
+    def depth(self) -> int:
+        """The number of names in the absolute path."""
+        return self._fs.makeQualified(self._location).depth()
+
     def exists(self) -> bool:
         """Whether the folder is there."""
         return self._fs.exists(self._location)
