@@ -3,7 +3,8 @@
 None forces a broadcast. Spark broadcasts a side that it finds small enough, and shuffles otherwise.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,16 +13,22 @@ from pyspark.sql import functions as F
 from starlayer.functions.text import comparable
 from starlayer.operators.lanes import LANE, with_lane
 from starlayer.operators.relational import drop_null_keys, rows_matching_any
+from starlayer.session import concurrently
 from starlayer.sources.scratch import materialize
 
 # A lookup key is crowded above this many rows. Such keys are found in a sample of one row in SAMPLE_STEP.
 CROWDED_KEY_ROWS = 10_000
 SAMPLE_STEP = 100
+# Copies of a row compress to nothing in Parquet, but not in memory. So each row counts as this many bytes at least.
+LEAST_ROW_BYTES = 4
 
 _HASH = "_hash"
 _MATCH = "_match"
 _PIECE = "_piece"
 
+# A join whose lookup side has been examined once, and that can be applied to many tables or batches.
+PreparedJoin = Callable[[DataFrame], DataFrame]
+
 
 class Lookup(NamedTuple):
     """A table to look rows up in: the column to find them by, and the columns to take from them."""
@@ -38,15 +45,18 @@ def join_lookup(
     how: str = "left",
     nulls_match: bool = False,
     conditions: Sequence[Column] = (),
+    shuffle: bool = False,
 ) -> DataFrame:
     """Join on columns that both sides have, in a shape that lets adaptive execution split hot keys.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and nothing downstream
     leans on the join's partitioning. An aggregate on the same key, before or after the join, defeats that.
     So a lookup that is too large to broadcast is joined on the key's hash as well. That changes no result,
-    but gives the join a shuffle of its own.
+    but gives the join a shuffle of its own. ``shuffle`` asks for that although the lookup looks small.
     """
-    if not fits_broadcast(lookup):
+    if shuffle:
+        lookup = lookup.hint("merge")
+    if shuffle or not _looks_small(lookup):
         in_own_types = [F.col(key).try_cast(df.schema[key].dataType) for key in keys]
         df, lookup = df.withColumn(_HASH, F.hash(*keys)), lookup.withColumn(_HASH, F.hash(*in_own_types))
         # With the hash in front, the sort before the join rarely has to compare the keys themselves.
@@ -58,17 +68,12 @@ def join_lookup(
 
 def rows_with_keys(df: DataFrame, keys: DataFrame, nulls_match: bool = False) -> DataFrame:
     """The rows of ``df`` that agree with some row of ``keys`` in all columns of ``keys``."""
-    return join_lookup(df, _thinned(keys), keys.columns, "left_semi", nulls_match)
+    return join_lookup(df, keys.distinct(), keys.columns, "left_semi", nulls_match)
 
 
 def rows_without_keys(df: DataFrame, keys: DataFrame, nulls_match: bool = False) -> DataFrame:
     """The rows of ``df`` that ``rows_with_keys`` leaves out."""
-    return join_lookup(df, _thinned(keys), keys.columns, "left_anti", nulls_match)
-
-
-def _thinned(keys: DataFrame) -> DataFrame:
-    """Repeated keys do no harm in a broadcast. In a shuffle, they would all go to one task."""
-    return keys if fits_broadcast(keys) else keys.distinct()
+    return join_lookup(df, keys.distinct(), keys.columns, "left_anti", nulls_match)
 
 
 def join_matches(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -77,22 +82,39 @@ def join_matches(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataF
     Spark cannot split the right side of a left join. So if a lookup is too large to broadcast, the rows of
     its crowded keys are salted into pieces, and a row of ``df`` with such a key goes to each of its pieces.
     """
-    crowded = None if fits_broadcast(lookup) else materialize(_crowded_keys(lookup, keys))
-    if crowded is None or crowded.isEmpty():
-        return join_lookup(df, lookup, keys)
+    return _prepare_matches(lookup, keys)(df)
+
+
+def _prepare_matches(lookup: DataFrame, keys: Sequence[str]) -> PreparedJoin:
+    if fits_broadcast(lookup):
+        return lambda df: join_lookup(df, lookup, keys)
+    crowded = materialize(_crowded_keys(lookup, keys))
+    if crowded.isEmpty():
+        return lambda df: join_lookup(df, lookup, keys, shuffle=_looks_small(lookup))
 
     piece = F.coalesce(F.pmod(F.hash(*lookup.columns, LANE), "_pieces") + 1, F.lit(0))
     with_pieces = join_lookup(with_lane(lookup), crowded, keys)
     salted = materialize(with_pieces.select(*lookup.columns, piece.alias(_PIECE)))
     pieces = materialize(salted.where(F.col(_PIECE) > 0).select(*keys, _PIECE).distinct())
-    spread = join_lookup(df, pieces, keys).fillna(0, [_PIECE])
-    return join_lookup(spread, salted, [*keys, _PIECE]).drop(_PIECE)
+
+    def join(df: DataFrame) -> DataFrame:
+        spread = join_lookup(df, pieces, keys).fillna(0, [_PIECE])
+        return join_lookup(spread, salted, [*keys, _PIECE], shuffle=_looks_small(salted)).drop(_PIECE)
+
+    return join
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's estimate of the size is within the session's limit for a broadcast."""
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    """Whether a table is within the session's limit for a broadcast, by its estimated bytes and its counted rows."""
+    return _looks_small(df) and df.count() * LEAST_ROW_BYTES <= _broadcast_limit(df)
+
+
+def _looks_small(df: DataFrame) -> bool:
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _broadcast_limit(df)
+
+
+def _broadcast_limit(df: DataFrame) -> int:
+    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def _crowded_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -108,22 +130,35 @@ def enrich(df: DataFrame, lookup: DataFrame, on: tuple[str, str], cols: Sequence
     A row with several matches appears once for each.
     """
     own_key, lookup_key = on
-    found = lookup.select(comparable(lookup, lookup_key).alias(_MATCH), *cols)
-    return join_matches(df.withColumn(_MATCH, comparable(df, own_key)), found, [_MATCH]).drop(_MATCH)
+    return _prepare_lookup(own_key, Lookup(lookup, lookup_key, cols))(df)
+
+
+def _prepare_lookup(own_key: str, lookup: Lookup) -> PreparedJoin:
+    found = lookup.table.select(comparable(lookup.table, lookup.key).alias(_MATCH), *lookup.columns)
+    join = _prepare_matches(found, [_MATCH])
+    return lambda df: join(df.withColumn(_MATCH, comparable(df, own_key))).drop(_MATCH)
+
+
+def _prepare_lookups(lookups: Sequence[tuple[str, Lookup]]) -> PreparedJoin:
+    jobs = [partial(_prepare_lookup, own_key, lookup) for own_key, lookup in lookups]
+    joins = concurrently(lookups[0][1].table.sparkSession, jobs) if lookups else []
+    return lambda df: reduce(lambda rows, join: join(rows), joins, df)
 
 
 def integrate_sources(master: DataFrame, key: str, sources: Sequence[Lookup]) -> DataFrame:
     """Add to each master row what several other systems know under its ``key``."""
-    for source in sources:
-        master = enrich(master, source.table, (key, source.key), source.columns)
-    return master
+    return _prepare_lookups([(key, source) for source in sources])(master)
 
 
 def resolve_keys(fact: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
     """Swap each business key named in ``lookups`` for its dimension's columns, null without a match."""
-    for business_key, dimension in lookups.items():
-        fact = enrich(fact, dimension.table, (business_key, dimension.key), dimension.columns)
-    return fact.drop(*lookups)
+    return key_resolver(lookups)(fact)
+
+
+def key_resolver(lookups: Mapping[str, Lookup]) -> PreparedJoin:
+    """``resolve_keys`` with the dimensions sized up, and salted if need be, once for any number of facts."""
+    join = _prepare_lookups(list(lookups.items()))
+    return lambda fact: join(fact).drop(*lookups)
 
 
 def find_orphans(fact: DataFrame, dimensions: Mapping[str, Lookup]) -> DataFrame:

@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from starlayer.functions.text import comparable, match_key
 from starlayer.operators.cleanse import prefer_source
-from starlayer.operators.joins import Lookup, enrich, integrate_sources, join_lookup, resolve_keys
+from starlayer.operators.joins import (
+    Lookup,
+    PreparedJoin,
+    enrich,
+    integrate_sources,
+    join_lookup,
+    key_resolver,
+    resolve_keys,
+)
 from starlayer.operators.ordering import assign_surrogate_key
 from starlayer.operators.relational import current_rows, drop_null_keys, project_rename, where_computed
 from starlayer.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOAD_STAMP, LOCATIONS, PRODUCTS, SALES
@@ -94,6 +102,10 @@ class Star:
         return rows
 
 
+class BuiltStar(Star):
+    """A star whose fact takes its keys straight from these dimensions, so every key that is not null is in them."""
+
+
 def _among(df: DataFrame, wanted: Collection[str]) -> list[str]:
     return [name for name in df.columns if name in wanted]
 
@@ -117,13 +129,18 @@ def dim_customers(silver: Layer, wanted: Collection[str] = EVERYTHING) -> DataFr
     return _stored_dimension(rows, "customer_key", CUSTOMER_ORDER, {"customer_id", *wanted})
 
 
-def dim_products(silver: Layer, wanted: Collection[str] = EVERYTHING) -> DataFrame:
-    """The current product versions with their categories, numbered from 1 without gaps."""
-    rows = (
-        current_rows(silver(PRODUCTS), "prd_end_dt")
-        .transform(enrich, silver(CATEGORIES), ("cat_id", "id"), ["cat", "subcat", "maintenance"])
+def current_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """The product dimension without its key. A version repeats for every further row of its category."""
+    return (
+        current_rows(products, "prd_end_dt")
+        .transform(enrich, categories, ("cat_id", "id"), ["cat", "subcat", "maintenance"])
         .transform(project_rename, PRODUCT_COLUMNS)
     )
+
+
+def dim_products(silver: Layer, wanted: Collection[str] = EVERYTHING) -> DataFrame:
+    """The current product versions with their categories, numbered from 1 without gaps."""
+    rows = current_products(silver(PRODUCTS), silver(CATEGORIES))
     return _stored_dimension(rows, "product_key", PRODUCT_ORDER, {"product_number", *wanted})
 
 
@@ -157,7 +174,13 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
 
     No line is dropped: a key is null where nothing matches. A line repeats for every further match.
     """
-    return project_rename(resolve_keys(sales, dimension_lookups(customers, products)), FACT_COLUMNS)
+    return fact_builder(customers, products)(sales)
+
+
+def fact_builder(customers: DataFrame, products: DataFrame) -> PreparedJoin:
+    """``fact_sales`` for batch after batch of sales under the same dimensions."""
+    resolve = key_resolver(dimension_lookups(customers, products))
+    return lambda sales: project_rename(resolve(sales), FACT_COLUMNS)
 
 
 def fact_sales_one_per_line(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -178,10 +201,10 @@ def _first_match(dimension: DataFrame, business_key: str, key: str, matches: str
     return Lookup(groups.agg(F.min(key).alias(key), F.count("*").alias(matches)), business_key, [key, matches])
 
 
-def build_star(silver: Layer, wanted: Collection[str] = EVERYTHING) -> Star:
+def build_star(silver: Layer, wanted: Collection[str] = EVERYTHING) -> BuiltStar:
     """The star over some silver tables. The dimensions are computed now, the fact when it is read."""
     customers, products = build_dimensions(silver, {*KEYS, *wanted})
-    return Star(customers, products, fact_sales(silver(SALES), customers, products))
+    return BuiltStar(customers, products, fact_sales(silver(SALES), customers, products))
 
 
 def flat_sales(silver: Layer, wanted: Collection[str]) -> DataFrame:

@@ -3,6 +3,9 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from functools import cache
+from threading import Lock
 from typing import Any
 
 import pyarrow as pa
@@ -21,7 +24,9 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Noting the Python call site of every column expression takes longer than running a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streams accept rows however late they are, so their state has to live off the heap.
+}
+# Streams accept rows however late they are, so their state has to live off the heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -56,10 +61,21 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list
     Results come in the order of ``jobs``. The caller's job group and tags carry over, so cancelling works.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]
 
 
+def once(compute: Callable[[], Any]) -> Callable[[], Any]:
+    """Share a result between concurrent jobs: the first to ask computes it, and the others wait for it."""
+    lock, remembered = Lock(), cache(compute)
+
+    def shared() -> Any:
+        with lock:
+            return remembered()
+
+    return shared
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows, such as a load report, as a DataFrame whose exact size the optimiser knows."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

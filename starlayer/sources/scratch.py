@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from starlayer.sources.folders import Folder, OwnFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -24,7 +26,9 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A new shared folder that lasts until the application ends."""
+    """A new shared folder that lasts until the enclosing ``scratch_scope`` ends, or else the application."""
+    if scope := _scope.get():
+        return OwnFolder(scope, f"{label}-")
     application, root = spark.sparkContext.applicationId, shared_root(spark)
     if (application, root) not in _application_folders:
         folder = OwnFolder(Folder(spark, root), f"starlayer-{application}-")
@@ -33,6 +37,17 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     return OwnFolder(Folder(spark, _application_folders[application, root]), f"{label}-")
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free all scratch folders that are taken inside a ``with`` block, such as one batch of a stream, at its end."""
+    with scratch_folder(spark, "scope") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
 def stored_in(df: DataFrame, folder: Folder, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` to a new folder as Parquet, and return the stored rows."""
     df.write.parquet(folder.path, partitionBy=partition_by)

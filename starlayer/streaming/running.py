@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starlayer.plans.warehouse import Warehouse
-from starlayer.sources.scratch import scratch_folder
+from starlayer.sources.scratch import scratch_folder, scratch_scope
 
 REPLAY_BATCHES = 3
 
@@ -15,8 +15,16 @@ REPLAY_BATCHES = 3
 def for_each_batch(
     stream: DataFrame, warehouse: Warehouse, job: str, apply: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A writer that hands every batch and its id to ``apply``, with a checkpoint named after the job."""
-    return stream.writeStream.foreachBatch(apply).option("checkpointLocation", warehouse.checkpoint(job))
+    """A writer that hands every batch and its id to ``apply``, with a checkpoint named after the job.
+
+    The scratch folders that a batch takes are freed when it is done.
+    """
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(warehouse.spark):
+            apply(batch, batch_id)
+
+    return stream.writeStream.foreachBatch(apply_and_tidy).option("checkpointLocation", warehouse.checkpoint(job))
 
 
 def catch_up(*writers: DataStreamWriter) -> None:
