@@ -14,10 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlayer.functions.text import UNKNOWN, null_if_blank
-from starlayer.operators.components import link_sharers
-from starlayer.operators.joins import join_lookup
-from starlayer.operators.relational import union_all
-from starlayer.operators.similarity import is_near_miss
 from starlayer.operators.versions import latest_per_key
 from starlayer.session import small_table
 from starlayer.sources.scratch import materialize
@@ -79,7 +75,8 @@ def count_agreements(profiles: DataFrame) -> dict[Pattern, int]:
         sum(1 << bit for bit, field in enumerate(reversed(FIELDS)) if field not in pattern): pattern
         for pattern in PATTERNS
     }
-    groups = profiles.cube(*FIELDS).agg(F.grouping_id().alias("left_out"), F.count("*").alias("size"))
+    distinct = profiles.groupBy(*FIELDS).count()
+    groups = distinct.cube(*FIELDS).agg(F.grouping_id().alias("left_out"), F.sum("count").alias("size"))
     complete = sum(F.isnull(field).cast("int") for field in FIELDS) == F.bit_count("left_out")
     size = F.col("size").cast("decimal(18, 0)")
     totals = groups.where(complete).groupBy("left_out").agg(F.sum(size * (size - 1))).collect()
@@ -106,32 +103,3 @@ def fit_match_model(pairs: Mapping[Pattern, int]) -> MatchModel:
         model = MatchModel(agreement_rates(matches), agreement_rates(others), odds)
         matches = {pattern: n * model.probability(pattern) for pattern, n in pairs.items()}
     return model
-
-
-def likely_matches(profiles: DataFrame, model: MatchModel, min_probability: float = 0.1) -> DataFrame:
-    """Pairs of ids that are one person with ``min_probability`` or more, with their agreements and evidence.
-
-    The model says which agreements suffice. Ids that share them are each paired with the smallest of them,
-    which connects every likely pair without listing all pairs of a large group.
-    """
-    likely = [pattern for pattern in PATTERNS if model.probability(pattern) >= min_probability]
-    sufficient = [pattern for pattern in likely if not any(other < pattern for other in likely)]
-    links = union_all(link_sharers(profiles, "customer_id", sorted(shared)) for shared in sufficient or [FIELDS])
-    pairs = links.distinct().selectExpr("parent AS customer_id_a", "node AS customer_id_b")
-    for side in "ab":
-        records = profiles.select(F.col("customer_id").alias(f"customer_id_{side}"), F.struct(*FIELDS).alias(side))
-        pairs = join_lookup(pairs, records, [f"customer_id_{side}"], "inner")
-
-    flags = [f"same_{field}" for field in FIELDS]
-    compared = pairs.select(
-        "customer_id_a",
-        "customer_id_b",
-        *[F.expr(f"coalesce(a.{field} = b.{field}, false) AS same_{field}") for field in FIELDS],
-        is_near_miss(F.col("a.last_name"), F.col("b.last_name")).alias("similar_last_name"),
-    )
-    verdicts = small_table(
-        profiles.sparkSession,
-        [(*[f in pattern for f in FIELDS], model.evidence(pattern), model.probability(pattern)) for pattern in likely],
-        ", ".join([*[f"{flag} boolean" for flag in flags], "match_weight double", "match_probability double"]),
-    )
-    return join_lookup(compared, verdicts, flags, "inner")

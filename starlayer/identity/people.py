@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starlayer.functions.text import UNKNOWN, match_key, null_if_blank, text_columns
 from starlayer.operators.components import connected_components, link_sharers
 from starlayer.operators.joins import join_lookup
+from starlayer.operators.pairs import pairs_between
 from starlayer.operators.relational import drop_null_keys
 from starlayer.operators.similarity import similar_texts
 
@@ -25,14 +26,15 @@ def near_duplicates(customers: DataFrame) -> DataFrame:
     several = (F.min("customer_id") < F.max("customer_id")).alias("several")
     namesakes = people.groupBy(*block, "last_name").agg(several).where("several")
     equal = namesakes.selectExpr(*block, "last_name AS text_a", "last_name AS text_b", "0 AS distance")
-    pairs = similar_texts(people, block, "last_name").unionByName(equal)
-    for side in "ab":
-        bearers = people.distinct().withColumnsRenamed({"last_name": f"text_{side}", "customer_id": side})
-        pairs = join_lookup(pairs, bearers, [*block, f"text_{side}"], "inner")
-
-    ids = [F.least("a", "b").alias("customer_id_a"), F.greatest("a", "b").alias("customer_id_b")]
-    distinct_pairs = pairs.where("a < b OR (a > b AND distance > 0)").groupBy(*ids)
-    return distinct_pairs.agg(F.min("distance").alias("name_distance"))
+    alike = similar_texts(people, block, "last_name").unionByName(equal)
+
+    def bearers_of(last_name: str) -> Column:
+        return F.struct(*block, F.col(last_name).alias("last_name"))
+
+    links = alike.select(bearers_of("text_a").alias("group_a"), bearers_of("text_b").alias("group_b"), "distance")
+    bearers = people.select(bearers_of("last_name").alias("group"), F.col("customer_id").alias("member")).distinct()
+    pairs = pairs_between(links, bearers).toDF("customer_id_a", "customer_id_b", "distance")
+    return pairs.groupBy("customer_id_a", "customer_id_b").agg(F.min("distance").alias("name_distance"))
 
 
 def _followers(customers: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlayer.identity import matching, people, spelling
+from starlayer.identity import matching, people, scoring
 from starlayer.plans.from_extracts import cleaned, order_lines
 from starlayer.plans.gold import dim_customers
 
@@ -26,7 +26,7 @@ def learned_customer_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of ids that a model learned without labels takes for one person, with evidence and probability."""
     profiles = _profiles(spark, data_dir)
     model = matching.fit_match_model(matching.count_agreements(profiles))
-    return spelling.weigh_spelling(matching.likely_matches(profiles, model), profiles)
+    return scoring.likely_matches(profiles, model)
 
 
 def customer_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,49 +1,51 @@
-"""Tell mistyped last names from different ones, among the pairs that ``matching`` finds likely.
+"""Tell mistyped last names from different ones.
 
-That model knows only whether two names are equal. Names a keystroke apart are rare among strangers and common
-among one person's records. Both rates are learned here, again without labels, and revise each pair's score.
+The model of ``matching`` knows only whether two names are equal. Names a keystroke apart are rare among strangers
+and common among one person's records. Both rates are learned here, again without labels.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+from math import log2
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlayer.identity.matching import FITTING_STEPS
-from starlayer.operators.similarity import is_near_miss
-from starlayer.sources.scratch import materialize
+from starlayer.operators.joins import join_lookup
+from starlayer.operators.similarity import similar_texts
+from starlayer.sources.scratch import materialize, scratch_scope
 
-# The rate among strangers is measured on one pair from each of this many random groups of customers.
-STRANGER_GROUPS = 100_000
 
+class Spelling(NamedTuple):
+    """How often two different last names are near misses: for one person, and for two."""
 
-def weigh_spelling(likely: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The rows of ``likely_matches``, with the evidence of ``similar_last_name`` added to their scores."""
-    pairs, by_chance = materialize(likely), _near_misses_among_strangers(profiles)
-    # Pairs with the same agreements have the same probability, so this is a handful of rows.
-    groups = pairs.groupBy("similar_last_name", "match_probability").count().dropna().collect()
-    in_matches = 0.5
-    for _ in range(FITTING_STEPS):
-        ratios = {True: in_matches / by_chance, False: (1 - in_matches) / (1 - by_chance)}
-        matches = [(similar, count * _revised(prior, ratios[similar])) for similar, prior, count in groups]
-        in_matches = (sum(n for similar, n in matches if similar) + 0.5) / (sum(n for _, n in matches) + 1)
+    in_matches: float
+    by_chance: float
 
-    is_similar = F.col("similar_last_name")
-    ratio = F.when(is_similar, ratios[True]).when(~is_similar, ratios[False]).otherwise(1.0)
-    return pairs.withColumns(
-        {
-            "match_weight": F.col("match_weight") + F.log2(ratio),
-            "match_probability": _revised(F.col("match_probability"), ratio),
-        }
-    )
+    def weight(self, similar: bool) -> float:
+        """The evidence, in bits, of two different names being near misses or not."""
+        return log2(self.in_matches / self.by_chance if similar else (1 - self.in_matches) / (1 - self.by_chance))
 
 
-def _revised(probability: float | Column, ratio: float | Column) -> float | Column:
-    """Bayes' rule, for evidence that is ``ratio`` times as likely in a match as otherwise."""
-    return probability * ratio / (probability * ratio + 1 - probability)
+def near_misses_by_chance(profiles: DataFrame) -> float:
+    """The share of near misses among all pairs with different last names, from the counts of the names."""
+    with scratch_scope(profiles.sparkSession):
+        named = profiles.where(F.isnotnull("last_name"))
+        names = materialize(named.groupBy("last_name").agg(F.count("*").cast("double").alias("bearers")))
+        near = similar_texts(names.withColumn("everyone", F.lit(0)), ["everyone"], "last_name")
+        for side in "ab":
+            near = join_lookup(near, names.toDF(f"text_{side}", f"bearers_{side}"), [f"text_{side}"], "inner")
+        similar = near.selectExpr("sum(bearers_a * bearers_b)").first()[0] or 0
+        different = names.selectExpr("(sum(bearers) * sum(bearers) - sum(bearers * bearers)) / 2").first()[0] or 0
+    return (similar + 0.5) / (different + 1)
 
 
-def _near_misses_among_strangers(profiles: DataFrame) -> float:
-    lot = F.xxhash64("customer_id")
-    groups = profiles.groupBy(F.pmod(lot, F.lit(min(STRANGER_GROUPS, profiles.count() // 2 + 1))))
-    strangers = groups.agg(is_near_miss(F.min_by("last_name", lot), F.max_by("last_name", lot)).alias("similar"))
-    similar, compared = strangers.agg(F.count_if("similar"), F.count("similar")).first()
-    return (similar + 0.5) / (compared + 1)
+def fit_spelling(pairs: Iterable[tuple[bool, float, int]], by_chance: float) -> Spelling:
+    """Fit to counts of pairs with different names, by whether those are near misses and by their log2 odds so far."""
+    pairs, spelling = list(pairs), Spelling(0.5, by_chance)
+    for _ in range(FITTING_STEPS):
+        matches = [(similar, count / (1 + 2 ** -(odds + spelling.weight(similar)))) for similar, odds, count in pairs]
+        in_matches = (sum(n for similar, n in matches if similar) + 0.5) / (sum(n for _, n in matches) + 1)
+        spelling = Spelling(in_matches, by_chance)
+    return spelling
