@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlayer.learning.rule_candidates import Rule, candidate_rules
+from starlayer.learning.rule_candidates import COMMON_SHARE, Rule, candidate_rules
 from starlayer.session import concurrently, small_table
 
 # A rule is proposed, and later said to hold, if this share of the cases that it applies to obey it.
@@ -34,12 +34,17 @@ class Evidence(NamedTuple):
         return "holds" if self.cases - self.violations >= CONFIDENCE * self.cases else "breaks"
 
 
-def suggest_rules(loaded: Mapping[str, DataFrame], upcoming: Mapping[str, DataFrame]) -> DataFrame:
-    """The rules that hold in each ``loaded`` table, and how they fare in its ``upcoming`` extract, if any."""
+def suggest_rules(
+    loaded: Mapping[str, DataFrame], upcoming: Mapping[str, DataFrame], common_share: float = COMMON_SHARE
+) -> DataFrame:
+    """The rules that hold in each ``loaded`` table, and how they fare in its ``upcoming`` extract, if any.
+
+    A value, format or length counts as valid if it fills ``common_share`` of its column.
+    """
     spark = next(iter(loaded.values())).sparkSession
 
     def examine(name: str) -> list[tuple]:
-        learned = learn_rules(loaded[name])
+        learned = learn_rules(loaded[name], common_share)
         trials = try_rules(upcoming[name], list(learned)) if name in upcoming else {}
         outcomes = [(rule, evidence, trials.get(rule, Evidence(0, 0))) for rule, evidence in learned.items()]
         return [(name, r.kind, r.column, r.text, *old, *new, new.verdict()) for r, old, new in outcomes]
@@ -48,9 +53,10 @@ def suggest_rules(loaded: Mapping[str, DataFrame], upcoming: Mapping[str, DataFr
     return small_table(spark, [row for rows in tables for row in rows], RESULT_COLUMNS)
 
 
-def learn_rules(df: DataFrame) -> dict[Rule, Evidence]:
+def learn_rules(df: DataFrame, common_share: float = COMMON_SHARE) -> dict[Rule, Evidence]:
     """The candidate rules that hold in ``df``."""
-    return {rule: found for rule, found in try_rules(df, candidate_rules(df)).items() if found.verdict() == "holds"}
+    evidence = try_rules(df, candidate_rules(df, common_share))
+    return {rule: found for rule, found in evidence.items() if found.verdict() == "holds"}
 
 
 def try_rules(df: DataFrame, rules: Sequence[Rule]) -> dict[Rule, Evidence]:

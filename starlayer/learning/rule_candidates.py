@@ -1,7 +1,7 @@
 """Guess from a table's own values which rules it might obey. ``quality_rules`` then tests the guesses.
 
 Only aggregates are collected: a few quantiles per column, and the values, formats and lengths that fill
-``COMMON_SHARE`` of a column, of which there can be no more than 1 / ``COMMON_SHARE``.
+``common_share`` of a column, of which there can be no more than 1 / ``common_share``.
 """
 
 import re
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from starlayer.functions.text import text_columns
 from starlayer.schemas import BIGINT, DATE, INT, TIMESTAMP
 
+# Unless the caller says otherwise, a rarer value, format or length is taken for a fault.
 COMMON_SHARE = 0.005
-LONGEST_VALUE_LIST = 20
 # The quantiles between which a column's usual values lie.
 USUAL = [0.02, 0.98]
 
@@ -70,18 +70,19 @@ class Span(NamedTuple):
         return f"DATE '{day}'" if self.scale == DAYS else day.replace("-", "")
 
 
-def candidate_rules(df: DataFrame) -> list[Rule]:
-    """All rules worth trying on a table."""
+def candidate_rules(df: DataFrame, common_share: float = COMMON_SHARE) -> list[Rule]:
+    """All rules worth trying on a table. Ids measure nothing and outgrow any range, so they get no rule of size."""
+    ids = [column for column in df.columns if column.lower().rpartition("_")[2] == "id"]
     return [
         *[Rule("not_null", column, f"{column} IS NOT NULL") for column in df.columns],
         *[Rule("unpadded", column, f"{column} = trim({column})") for column in text_columns(df)],
-        *_text_rules(df),
-        *_magnitude_rules(_usual_spans(df)),
+        *_text_rules(df, common_share),
+        *_magnitude_rules(_usual_spans(df.drop(*ids))),
         *[Rule("dependency", b, f"{a} determines {b}", determinant=a) for a, b in permutations(df.columns, 2)],
     ]
 
 
-def _text_rules(df: DataFrame) -> Iterator[Rule]:
+def _text_rules(df: DataFrame, common_share: float) -> Iterator[Rule]:
     """For each text column, its common values, formats and lengths. Padding and blanks set no example."""
     if not text_columns(df):
         return
@@ -94,7 +95,7 @@ def _text_rules(df: DataFrame) -> Iterator[Rule]:
     }
     groups = values.withColumns(forms).unpivot(["column", "count"], list(forms), "kind", "form")
     counts = groups.groupBy("column", "kind", "form").agg(F.sum("count").alias("rows"))
-    common = counts.where(F.col("rows") >= COMMON_SHARE * df.count())
+    common = counts.where(F.col("rows") >= common_share * df.count())
     for column, kind, found in sorted(common.groupBy("column", "kind").agg(F.collect_list("form")).collect()):
         if kind == "format":
             patterns = ["".join(_FORMAT_PATTERNS.get(c, re.escape(c)) for c in form) for form in sorted(found)]
@@ -102,7 +103,7 @@ def _text_rules(df: DataFrame) -> Iterator[Rule]:
         elif kind == "length":
             lengths = sorted(map(int, found))
             yield Rule(kind, column, f"length(trim({column})) BETWEEN {lengths[0]} AND {lengths[-1]}")
-        elif len(found) <= LONGEST_VALUE_LIST:
+        else:
             yield Rule(kind, column, f"upper(trim({column})) IN ({', '.join(map(_quoted, sorted(found)))})")
 
 

@@ -11,16 +11,13 @@ from starlayer.reports.customers import RFM_MEASURES
 from starlayer.session import concurrently
 from starlayer.sources.scratch import materialize, staged
 
-# For training, buyers are counted on a grid with this many steps per standard deviation.
-GRID_STEPS = 20
-
 
 def segment_customers(measures: DataFrame, segments: int = 5, starts: int = 4) -> DataFrame:
     """Add a ``segment`` number to each row of ``rfm_measures``.
 
-    The measures are long-tailed, so they are clustered as standardised logarithms. K-means runs on the weighted
-    cells of a fine grid, so its many passes cost the same for any number of buyers. It can end in a poor local
-    optimum; of ``starts`` runs from different seeds, the tightest is kept. Each buyer then joins the nearest centre.
+    The measures are long-tailed, so they are clustered as standardised logarithms. K-means runs on all distinct
+    points, each weighted by its buyers. It can end in a poor local optimum; of ``starts`` runs from different
+    seeds, the tightest is kept. Each buyer then joins the nearest centre.
     """
     buyers = materialize(measures)
     axes = _standardised_logs(buyers)
@@ -28,11 +25,9 @@ def segment_customers(measures: DataFrame, segments: int = 5, starts: int = 4) -
         return buyers.withColumn("segment", F.lit(0))
 
     points, to_vector = buyers.withColumns(axes), VectorAssembler(inputCols=list(axes), outputCol="features")
-    grid = points.groupBy(*[F.floor(F.col(axis) * GRID_STEPS).alias(f"step{axis}") for axis in axes])
-    kmeans = partial(KMeans, k=segments, maxIter=50, tol=0.01, weightCol="buyers", predictionCol="segment")
-    with staged(grid.agg(F.count("*").alias("buyers"), *[F.avg(axis).alias(axis) for axis in axes])) as cells:
-        # The grid is small, so the runs go side by side with one task each.
-        runs = [partial(kmeans(seed=seed).fit, to_vector.transform(cells.coalesce(1))) for seed in range(starts)]
+    kmeans = partial(KMeans, k=segments, maxIter=40, tol=1e-6, weightCol="buyers", predictionCol="segment")
+    with staged(points.groupBy(*axes).agg(F.count("*").alias("buyers"))) as distinct_points:
+        runs = [partial(kmeans(seed=seed).fit, to_vector.transform(distinct_points)) for seed in range(starts)]
         tightest = min(concurrently(buyers.sparkSession, runs), key=lambda model: model.summary.trainingCost)
     return tightest.transform(to_vector.transform(points)).select(*buyers.columns, "segment")
 
