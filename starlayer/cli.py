@@ -3,26 +3,29 @@
 import argparse
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from starlayer.plans import bronze, gold, merges, silver, snapshots, views
+from starlayer.plans import bronze, gold, silver, snapshots, views
 from starlayer.plans.loading import LoadReport, last_load
+from starlayer.plans.merges import MERGES
+from starlayer.plans.purge import purge_customers
+from starlayer.plans.star_update import apply_deltas
 from starlayer.plans.warehouse import Warehouse
 from starlayer.plans.warehouse_build import build_warehouse
 from starlayer.quality import suites
+from starlayer.quality.gate import GateClosed, gated_tables, publish_through_gate
 from starlayer.registry import named_queries
-from starlayer.schemas import BRONZE, CUSTOMERS, PRODUCTS, SALES
+from starlayer.reports import restatement
+from starlayer.schemas import BRONZE
 from starlayer.session import build_session
 from starlayer.sources.feeds import MAX_ERRORS, FeedRefused, read_feed
 from starlayer.sources.folders import Folder
 from starlayer.streaming.ingest import file_ledger, ingest_feeds
 from starlayer.streaming.running import catch_up
 
-OK, LOAD_FAILED, CHECKS_FAILED = 0, 1, 3
-
-MERGES = {CUSTOMERS: merges.merge_customers, PRODUCTS: merges.merge_products, SALES: merges.merge_sales}
+OK, LOAD_FAILED, CHECKS_FAILED, PURGE_INCOMPLETE = 0, 1, 3, 4
 
 
 def _feed_place(text: str) -> tuple[str, str]:
@@ -37,6 +40,7 @@ ARGUMENTS = {
     "source": {"help": "folder with one subfolder of CSV files per feed"},
     "table": {"choices": list(MERGES), "help": "the silver table to merge into"},
     "delta": {"help": "CSV file or folder with the next extract"},
+    "cutoff": {"type": date.fromisoformat, "help": "customers last heard of before this day are erased"},
     "name": {"metavar": "name", "choices": list(named_queries()), "help": "a name from 'starlayer queries'"},
     "extracts": {"help": "folder with one <table>.parquet per source table"},
     "--feed": {"type": _feed_place, "action": "append", "help": "FEED=PATH: a feed's file or folder within source"},
@@ -62,6 +66,12 @@ def _feeds(spark: SparkSession, args: argparse.Namespace) -> dict[str, str]:
     return {**bronze.feed_paths(args.source), **named}
 
 
+def _deltas(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    """The next extracts that a delivery has a folder for. All are read before any is merged."""
+    delivered = [name for name in Folder(spark, args.source).require().names() if name in MERGES]
+    return {name: read_feed(spark, f"{args.source}/{name}", BRONZE[name], args.max_errors) for name in delivered}
+
+
 def _show_load(spark: SparkSession, report: LoadReport) -> int:
     report.to_frame(spark).show(truncate=False)
     print(f"The {report.layer} load took {report.seconds:.1f} s: {report.error or 'all tables are loaded'}")
@@ -105,16 +115,49 @@ def load_silver(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Merge the next CRM extract into a silver table that was loaded with --buckets."""
-    try:
-        delta = read_feed(spark, args.delta, BRONZE[args.table], args.max_errors)
-    except FeedRefused as refusal:
-        print(f"Nothing was merged: {refusal}", file=sys.stderr)
-        return LOAD_FAILED
+    """Merge the next extract into a silver table that was loaded with --buckets."""
+    delta = read_feed(spark, args.delta, BRONZE[args.table], args.max_errors)
     MERGES[args.table](_warehouse(spark, args), delta, args.run_time)
     return OK
 
 
+def update(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Merge a delivery of next extracts into silver and into the stored star, and check the star."""
+    _show_checks(spark, apply_deltas(_warehouse(spark, args), _deltas(spark, args), args.run_time))
+    return OK
+
+
+def restate(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Store the monthly sales summary, or bring it up to date and show what orders and master data have changed."""
+    warehouse = _warehouse(spark, args)
+    if not restatement.has_summary(warehouse):
+        restatement.store_summary(warehouse)
+        return OK
+    changes = restatement.restate(warehouse, {}, args.run_time)
+    changes.groupBy("order_month").sum("order_effect", "master_effect").orderBy("order_month").show(120)
+    return OK
+
+
+def gate(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Publish a star without the faulty customers, products and sales, and keep those in a quarantine."""
+    warehouse = _warehouse(spark, args)
+    try:
+        publish_through_gate(warehouse, args.run_time)
+    except GateClosed as refusal:
+        print(f"Nothing was published: {refusal}", file=sys.stderr)
+        return CHECKS_FAILED
+    gated_tables(warehouse)["held_sales"].groupBy("outcome").count().show()
+    return OK
+
+
+def purge(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Erase lapsed customers from the raw and silver tables, and list the folders that may still hold them."""
+    leftovers = purge_customers(_warehouse(spark, args), args.cutoff)
+    for folder in leftovers:
+        print(f"may still hold erased rows: {folder}")
+    return PURGE_INCOMPLETE if leftovers else OK
+
+
 def publish_gold(spark: SparkSession, args: argparse.Namespace) -> int:
     """Publish the dimensions and the fact as views in the catalog."""
     views.publish_gold(_warehouse(spark, args))
@@ -169,6 +212,10 @@ COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], int], list[str]] = {
     merge: [*_WAREHOUSE, "table", "delta", "--max-errors", "--run-time"],
     publish_gold: _WAREHOUSE,
     store_star: _WAREHOUSE,
+    update: [*_WAREHOUSE, "source", "--max-errors", "--run-time"],
+    restate: _WAREHOUSE,
+    gate: [*_WAREHOUSE, "--run-time"],
+    purge: [*_WAREHOUSE, "cutoff"],
     check: [*_WAREHOUSE, "--run-time"],
     status: _WAREHOUSE,
     query: ["name", "extracts", "--output"],
@@ -194,4 +241,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, function in named_queries().items():
             print(f"{name:30}{function.__doc__}")
         return OK
-    return args.run(build_session(), args)
+    try:
+        return args.run(build_session(), args)
+    except FeedRefused as refusal:
+        print(f"Nothing was merged: {refusal}", file=sys.stderr)
+        return LOAD_FAILED

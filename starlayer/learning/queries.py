@@ -13,7 +13,7 @@ from starlayer.learning.segments import segment_customers
 from starlayer.plans.from_extracts import flat_sales, order_lines
 from starlayer.plans.queries import dim_products
 from starlayer.reports.customers import rfm_measures
-from starlayer.schemas import BRONZE, DELTAS
+from starlayer.schemas import BRONZE, CRM_DELTAS
 from starlayer.sources.extracts import RUN_TIME, read_extract
 
 SALES_HELD_OUT_FROM = date(2024, 7, 1)
@@ -22,7 +22,7 @@ PRODUCTS_HELD_OUT_FROM = date(2024, 1, 1)
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five customer segments learned from recency, frequency and spending."""
-    return segment_customers(rfm_measures(order_lines(spark, data_dir), RUN_TIME.date()))
+    return segment_customers(rfm_measures(order_lines(spark, data_dir, until=RUN_TIME.date()), RUN_TIME.date()))
 
 
 def repeat_buyer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def repeat_buyer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five products to offer each customer that they have not bought yet."""
-    return recommend_products(order_lines(spark, data_dir), SALES_HELD_OUT_FROM)
+    return recommend_products(order_lines(spark, data_dir, until=SALES_HELD_OUT_FROM), SALES_HELD_OUT_FROM)
 
 
 def suggest_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,4 +49,4 @@ def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Formats, ranges, value lists and dependencies learned from the feeds and tried on the next extracts."""
     loaded = {name: read_extract(spark, data_dir, name) for name in BRONZE}
-    return suggest_rules(loaded, {name: read_extract(spark, data_dir, delta) for name, delta in DELTAS.items()})
+    return suggest_rules(loaded, {name: read_extract(spark, data_dir, delta) for name, delta in CRM_DELTAS.items()})

@@ -1,13 +1,17 @@
 """The starting points that named queries share, each over a folder of Parquet extracts."""
 
 from collections.abc import Collection, Sequence
+from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlayer.plans import gold
-from starlayer.plans.silver import silver_layer
-from starlayer.schemas import BRONZE, FEED_LINES, SALES
+from starlayer.plans.silver import clean_table, silver_layer
+from starlayer.plans.warehouse import BUCKETS, Warehouse, scratch_warehouse
+from starlayer.schemas import BRONZE, DELTAS, FEED_LINES, SALES
+from starlayer.session import concurrently
 from starlayer.sources.archive import restore_files
 from starlayer.sources.extracts import RUN_TIME, Layer, extract_layer, read_extract
 from starlayer.sources.scratch import scratch_folder
@@ -18,7 +22,15 @@ def cleaned(spark: SparkSession, data_dir: str) -> Layer:
     return silver_layer(extract_layer(spark, data_dir), RUN_TIME)
 
 
-def star(spark: SparkSession, data_dir: str, wanted: Collection[str] = gold.EVERYTHING) -> gold.Star:
+def cleaned_suspects(spark: SparkSession, data_dir: str, name: str, raw_condition: Column) -> DataFrame:
+    """The cleaned form of only some raw rows of a table.
+
+    A filter on a cleaned value cannot reach the files. One on the raw value can, and skips whole row groups.
+    """
+    return silver_layer(lambda table: read_extract(spark, data_dir, table).where(raw_condition), RUN_TIME)(name)
+
+
+def star(spark: SparkSession, data_dir: str, wanted: Collection[str] = gold.EVERYTHING) -> gold.BuiltStar:
     """The fact, and the dimensions with their keys and the ``wanted`` columns."""
     return gold.build_star(cleaned(spark, data_dir), wanted)
 
@@ -28,9 +40,10 @@ def flat_sales(spark: SparkSession, data_dir: str, wanted: Collection[str]) -> D
     return gold.flat_sales(cleaned(spark, data_dir), wanted)
 
 
-def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned sales under their business names."""
-    return gold.order_lines(cleaned(spark, data_dir)(SALES))
+def order_lines(spark: SparkSession, data_dir: str, until: date | None = None) -> DataFrame:
+    """The cleaned sales under their business names. With ``until``, later orders are not even read."""
+    in_time = F.lit(True) if until is None else F.col("sls_order_dt") <= int(f"{until:%Y%m%d}")
+    return gold.order_lines(cleaned_suspects(spark, data_dir, SALES, in_time))
 
 
 def restored_files(spark: SparkSession, data_dir: str, feeds: Sequence[str] = tuple(BRONZE)) -> dict[str, str]:
@@ -38,3 +51,19 @@ def restored_files(spark: SparkSession, data_dir: str, feeds: Sequence[str] = tu
     archive = read_extract(spark, data_dir, FEED_LINES).where(F.col("feed").isin(*feeds))
     source = restore_files(archive, scratch_folder(spark, "delivery"))
     return {feed: (source / feed).create().path for feed in feeds}
+
+
+def loaded_warehouse(spark: SparkSession, data_dir: str, names: Collection[str] = tuple(BRONZE)) -> Warehouse:
+    """A scratch warehouse, laid out for merging, in which the named silver tables are loaded."""
+    warehouse = scratch_warehouse(spark, buckets=BUCKETS)
+
+    def load(name: str) -> None:
+        warehouse.silver(name).replace(clean_table(name, read_extract(spark, data_dir, name), RUN_TIME))
+
+    concurrently(spark, [partial(load, name) for name in names])
+    return warehouse
+
+
+def next_extracts(spark: SparkSession, data_dir: str, names: Collection[str] = tuple(DELTAS)) -> dict[str, DataFrame]:
+    """The raw deltas of the named tables."""
+    return {name: read_extract(spark, data_dir, DELTAS[name]) for name in names}

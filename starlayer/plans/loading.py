@@ -2,6 +2,7 @@
 
 import logging
 import time
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, astuple, dataclass, replace
 from functools import partial
@@ -87,8 +88,9 @@ def run_load(
 ) -> LoadReport:
     """Write all tables side by side, then publish them in order, stopping at the first that failed.
 
-    The failed table and those after it keep their earlier rows. Every outcome goes to the layer's journal
-    as it happens. With ``restart``, tables that the previous run finished are left untouched.
+    A failure cancels the writes of all later tables, and they and the failed one keep their earlier rows. Every
+    outcome goes to the layer's journal as it happens. With ``restart``, tables that the previous run finished
+    are left untouched.
     """
     started = time.monotonic()
     journal = warehouse.load_journal(layer)
@@ -105,7 +107,7 @@ def run_load(
 
     report = record()
     pending = [name for name in tables if name not in finished]
-    attempts = concurrently(warehouse.spark, [partial(_attempt, write, name) for name in pending])
+    attempts = _attempt_all(warehouse.spark, write, pending)
     for name, attempt in zip(pending, attempts, strict=True):
         if report.error:
             for draft in attempt.drafts:
@@ -117,6 +119,20 @@ def run_load(
     return report
 
 
+def _attempt_all(spark: SparkSession, write: Callable[[str], Attempt], names: Sequence[str]) -> list[Attempt]:
+    context, groups = spark.sparkContext, [f"load-{name}-{uuid.uuid4().hex}" for name in names]
+
+    def attempt_in_group(place: int) -> Attempt:
+        context.setJobGroup(groups[place], f"Load {names[place]}")
+        attempt = _attempt(write, names[place])
+        if attempt.error:
+            for later in groups[place + 1 :]:
+                context._jsc.sc().cancelJobGroupAndFutureJobs(later)
+        return attempt
+
+    return concurrently(spark, [partial(attempt_in_group, place) for place in range(len(names))])
+
+
 def _attempt(write: Callable[[str], Attempt], name: str) -> Attempt:
     started = time.monotonic()
     try:

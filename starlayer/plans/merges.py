@@ -1,23 +1,28 @@
-"""Apply the next CRM extracts to the stored silver tables, without a full refresh.
+"""Apply the next extracts to the stored silver tables, without a full refresh.
 
-Each merge rewrites only the partitions it touches and publishes them in one step. So a stopped merge
-leaves the earlier table in place, and running a merge again changes no value.
+A merge of master data writes only the rows of the keys that it touches, and a merge of sales only their months.
+Each is published in one step. So a stopped merge leaves the earlier table in place, and running a merge again
+changes no value.
 """
 
+from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlayer.functions.text import match_key
 from starlayer.operators.joins import rows_with_keys, rows_without_keys
-from starlayer.operators.relational import drop_null_keys, labelled_union
+from starlayer.operators.relational import drop_null_keys, labelled_union, union_all
 from starlayer.operators.versions import latest_per_key
+from starlayer.plans.gold import integrate_customers
 from starlayer.plans.silver import clean_table
 from starlayer.plans.warehouse import Warehouse
-from starlayer.schemas import CLEANED, CUSTOMERS, PRODUCTS, SALES
-from starlayer.sources.scratch import staged
-from starlayer.sources.upserts import replace_groups, upsert
+from starlayer.schemas import CLEANED, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
+from starlayer.session import concurrently
+from starlayer.sources.scratch import materialize, staged
+from starlayer.sources.upserts import replace_groups
 
 NO_KEY = "no_key"
 
@@ -32,7 +37,7 @@ def merge_customers(warehouse: Warehouse, delta: DataFrame, run_time: datetime)
         rivals = labelled_union("priority", {1: arrivals, 2: stored})
         return latest_per_key(rivals, ["cst_id"], "cst_create_date", ["priority"])
 
-    upsert(table, keyed.select("cst_id"), newer_record)
+    table.upsert(keyed.select("cst_id"), newer_record)
 
 
 def customer_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -60,7 +65,7 @@ def merge_products(warehouse: Warehouse, delta: DataFrame, run_time: datetime) -
         return clean_table(PRODUCTS, with_corrections(stored.select("raw.*"), keyed), run_time)
 
     with staged(corrected.union(_products_of(keyed)).distinct()) as products:
-        upsert(table, products, mended_history)
+        table.upsert(products, mended_history)
 
 
 def with_corrections(versions: DataFrame, delta: DataFrame) -> DataFrame:
@@ -77,7 +82,7 @@ def add_product_versions(
     def longer_history(stored: DataFrame) -> DataFrame:
         return clean_table(PRODUCTS, stored.select("raw.*").unionByName(versions), run_time)
 
-    upsert(warehouse.mergeable(PRODUCTS), _products_of(versions), longer_history, batch_id)
+    warehouse.mergeable(PRODUCTS).upsert(_products_of(versions), longer_history, batch_id)
 
 
 def _products_of(versions: DataFrame) -> DataFrame:
@@ -97,6 +102,49 @@ def merge_sales(warehouse: Warehouse, delta: DataFrame, run_time: datetime) -> N
     replace_groups(table, orders, lines, months)
 
 
+def merge_erp(name: str, warehouse: Warehouse, delta: DataFrame, run_time: datetime) -> None:
+    """Let the delta's rows for each customer number replace all stored ones, in the demographics or the locations."""
+    rows = clean_table(name, _set_keyless_aside(warehouse, name, delta, "cid"), run_time)
+    warehouse.mergeable(name).patch(rows.select("cid"), rows)
+
+
+MERGES = {
+    CUSTOMERS: merge_customers,
+    PRODUCTS: merge_products,
+    SALES: merge_sales,
+    DEMOGRAPHICS: partial(merge_erp, DEMOGRAPHICS),
+    LOCATIONS: partial(merge_erp, LOCATIONS),
+}
+
+
+def merge_deltas(warehouse: Warehouse, deltas: Mapping[str, DataFrame], run_time: datetime) -> None:
+    """Merge raw deltas, given by the name of their table, side by side."""
+    concurrently(warehouse.spark, [partial(MERGES[name], warehouse, delta, run_time) for name, delta in deltas.items()])
+
+
+def merge_erp_deltas(warehouse: Warehouse, deltas: Mapping[str, DataFrame], run_time: datetime) -> DataFrame:
+    """Merge ERP deltas, and give the dimension rows before and after for each customer and values that change.
+
+    Only the customers whose number a delta mentions are integrated for that.
+    """
+    numbers = union_all(
+        clean_table(name, delta, run_time).select(match_key("cid").alias("number")) for name, delta in deltas.items()
+    )
+
+    def mentioned(name: str, number: str) -> DataFrame:
+        return materialize(rows_with_keys(warehouse.read_silver(name).withColumn("number", match_key(number)), numbers))
+
+    def integrated() -> DataFrame:
+        return integrate_customers(customers, mentioned(DEMOGRAPHICS, "cid"), mentioned(LOCATIONS, "cid"))
+
+    customers = mentioned(CUSTOMERS, "cst_key")
+    before = integrated()
+    merge_deltas(warehouse, deltas, run_time)
+    states = labelled_union("state", {"before": before, "after": integrated()})
+    counts = [F.count_if(F.col("state") == state).alias(f"rows_{state}") for state in ("before", "after")]
+    return states.groupBy("customer_id", "country", "gender", "birthdate").agg(*counts).where("rows_before != rows_after")
+
+
 def _set_keyless_aside(warehouse: Warehouse, name: str, delta: DataFrame, key: str) -> DataFrame:
     """Add the delta's rows without a key to their quarantine, unless it has them already, and return the others."""
     quarantine = warehouse.rejected_rows(name, NO_KEY)

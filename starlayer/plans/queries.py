@@ -4,7 +4,8 @@ Queries that store tables do so in a scratch warehouse of their own.
 """
 
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 from starlayer.operators import cleanse
 from starlayer.operators.conform import load_timestamp, overlong_values
 from starlayer.operators.relational import labelled_union, project_rename
-from starlayer.plans import bronze, customer_keys, gold, history, merges, silver, snapshots, views
-from starlayer.plans.from_extracts import cleaned, order_lines, restored_files, star
+from starlayer.plans import bronze, customer_keys, gold, history, merges, purge, silver, snapshots, star_update, views
+from starlayer.plans.from_extracts import cleaned, loaded_warehouse, next_extracts, order_lines, restored_files, star
 from starlayer.plans.loading import LoadReport
-from starlayer.plans.warehouse import BUCKETS, Warehouse, scratch_warehouse
+from starlayer.plans.warehouse import Warehouse, scratch_warehouse, trial_warehouse
 from starlayer.plans.warehouse_build import build_warehouse
+from starlayer.quality.suites import raise_crashes
 from starlayer.schemas import (
     BRONZE,
     CATEGORIES,
@@ -24,6 +26,7 @@ from starlayer.schemas import (
     CUSTOMER_DELTA,
     CUSTOMERS,
     DEMOGRAPHICS,
+    ERP_DELTAS,
     FEED_LINES,
     LOAD_STAMP,
     LOCATIONS,
@@ -39,6 +42,8 @@ from starlayer.sources.scratch import materialize
 
 # The delta extracts are taken a week after the full ones.
 DELTA_RUN_TIME = RUN_TIME + timedelta(days=7)
+# Customers who have not been heard of for three years have lapsed.
+LAPSED_BEFORE = date(2022, 1, 1)
 
 
 def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,13 +121,6 @@ def load_silver_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _with_silver_table(spark: SparkSession, data_dir: str, name: str) -> Warehouse:
-    """A scratch warehouse, laid out for merging, in which one silver table is loaded."""
-    warehouse = scratch_warehouse(spark, buckets=BUCKETS)
-    warehouse.silver(name).replace(silver.clean_table(name, read_extract(spark, data_dir, name), RUN_TIME))
-    return warehouse
-
-
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest record of each customer, with trimmed names and readable marital status and gender."""
     return cleaned(spark, data_dir)(CUSTOMERS)
@@ -150,7 +148,7 @@ def silver_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category list, copied unchanged into its silver table and read back."""
-    return _with_silver_table(spark, data_dir, CATEGORIES).read_silver(CATEGORIES)
+    return loaded_warehouse(spark, data_dir, [CATEGORIES]).read_silver(CATEGORIES)
 
 
 def sales_derived_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,11 +200,11 @@ def fact_sales_one_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gold views over empty silver tables, and count their rows before and after a silver load."""
-    warehouse = scratch_warehouse(spark, in_catalog=True)
-    views.publish_gold(warehouse)
-    empty = materialize(_view_sizes(warehouse))
-    silver.load_silver(warehouse, RUN_TIME, extract_layer(spark, data_dir)).raise_error()
-    return labelled_union("stage", {"empty": empty, "loaded": _view_sizes(warehouse)})
+    with trial_warehouse(spark) as warehouse:
+        views.publish_gold(warehouse)
+        empty = materialize(_view_sizes(warehouse))
+        silver.load_silver(warehouse, RUN_TIME, extract_layer(spark, data_dir)).raise_error()
+        return labelled_union("stage", {"empty": empty, "loaded": materialize(_view_sizes(warehouse))})
 
 
 def _view_sizes(warehouse: Warehouse) -> DataFrame:
@@ -223,8 +221,8 @@ def _view_sizes(warehouse: Warehouse) -> DataFrame:
 
 def files_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and check the whole warehouse from CSV files, and give the sales with their dimension values."""
-    warehouse = scratch_warehouse(spark, in_catalog=True)
-    report = build_warehouse(warehouse, restored_files(spark, data_dir), RUN_TIME)
+    with trial_warehouse(spark) as warehouse:
+        report = build_warehouse(warehouse, restored_files(spark, data_dir), RUN_TIME)
     # If a feed is refused, the silver tables stay empty, and so does the star over them.
     built = report.star or gold.build_star(warehouse.read_silver)
     return built.flat_sales(["customer_id", "country", "product_number", "category"])
@@ -239,7 +237,7 @@ def store_star_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_customer_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored silver customers after the next extract is merged in, with what happened to each."""
-    warehouse = _with_silver_table(spark, data_dir, CUSTOMERS)
+    warehouse = loaded_warehouse(spark, data_dir, [CUSTOMERS])
     before = warehouse.read_silver(CUSTOMERS)
     merges.merge_customers(warehouse, read_extract(spark, data_dir, CUSTOMER_DELTA), DELTA_RUN_TIME)
     return merges.customer_changes(before, warehouse.read_silver(CUSTOMERS))
@@ -247,19 +245,50 @@ def merge_customer_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_product_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored product history after new, back-dated and corrected versions are merged in."""
-    warehouse = _with_silver_table(spark, data_dir, PRODUCTS)
+    warehouse = loaded_warehouse(spark, data_dir, [PRODUCTS])
     merges.merge_products(warehouse, read_extract(spark, data_dir, PRODUCT_DELTA), DELTA_RUN_TIME)
     return warehouse.read_silver(PRODUCTS).drop(LOAD_STAMP)
 
 
 def merge_sales_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored silver sales after new, late and corrected orders are merged in."""
-    warehouse = _with_silver_table(spark, data_dir, SALES)
+    warehouse = loaded_warehouse(spark, data_dir, [SALES])
     merges.merge_sales(warehouse, read_extract(spark, data_dir, SALES_DELTA), DELTA_RUN_TIME)
     from_delta = F.col(LOAD_STAMP) == load_timestamp(DELTA_RUN_TIME)
     return warehouse.read_silver(SALES).select(*CLEANED[SALES].names, from_delta.alias("from_delta"))
 
 
+def merge_erp_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the next demographics and location extracts into silver, and say which customers change."""
+    warehouse = loaded_warehouse(spark, data_dir, [CUSTOMERS, *ERP_DELTAS])
+    return merges.merge_erp_deltas(warehouse, next_extracts(spark, data_dir, ERP_DELTAS), RUN_TIME)
+
+
+def deltas_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all five next extracts to a stored star, and give its sales with their dimension values."""
+    warehouse = loaded_warehouse(spark, data_dir)
+    snapshots.store_star(warehouse, gold.build_star(warehouse.read_silver))
+    raise_crashes(star_update.apply_deltas(warehouse, next_extracts(spark, data_dir), RUN_TIME))
+    of_customers = ["customer_id", "country", "marital_status", "gender", "birthdate"]
+    of_products = ["product_number", "category", "product_cost"]
+    return snapshots.stored_star(warehouse).flat_sales([*of_customers, *of_products]).drop("order_year")
+
+
+def purge_lapsed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase long-inactive customers from a loaded warehouse, and count each layer's rows before and after."""
+    with trial_warehouse(spark) as warehouse:
+        raw = extract_layer(spark, data_dir)
+        concurrently(spark, [partial(warehouse.bronze(name).replace, raw(name)) for name in BRONZE])
+        silver.load_silver(warehouse, RUN_TIME).raise_error()
+        views.publish_gold(warehouse)
+        before = materialize(purge.personal_row_counts(warehouse))
+        purge.purge_customers(warehouse, LAPSED_BEFORE)
+        after = materialize(purge.personal_row_counts(warehouse))
+    counts = [f"{state}.{count} AS {count}_{state}" for count in ("rows", "identified") for state in ("before", "after")]
+    place = ["layer", "table_name"]
+    return before.alias("before").join(after.alias("after"), place).selectExpr(*place, *counts)
+
+
 def stable_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map of lasting customer keys after the full extract and the next one."""
     warehouse = scratch_warehouse(spark)

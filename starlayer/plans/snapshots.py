@@ -4,55 +4,35 @@ Surrogate keys shift from one build to the next, so a fact is only meaningful wi
 built from. All three tables therefore go into one new folder, and a single journal record switches to it.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starlayer.functions.measures import total
 from starlayer.operators.joins import join_lookup
 from starlayer.plans.gold import Star
 from starlayer.plans.warehouse import Warehouse
-from starlayer.session import concurrently
-from starlayer.sources.folders import Folder, Journal, OwnFolder
+from starlayer.sources.snapshots import Snapshots
 
 
-def _snapshots(warehouse: Warehouse) -> Folder:
-    return warehouse.root / "gold/snapshots"
+def star_snapshots(warehouse: Warehouse) -> Snapshots:
+    """Where the star is stored."""
+    # There are only a few years, so every task can write its own share of each without a shuffle.
+    return Snapshots(warehouse.root / "gold/snapshots", {"fact_sales": "order_year"})
 
 
-def store_star(warehouse: Warehouse, star: Star) -> None:
-    """Store a new snapshot, with the fact divided by ``order_year``. The old one serves until this is whole."""
-    snapshot = OwnFolder(_snapshots(warehouse), "snapshot-")
-    # There are only a few years, so every task can write its own share of each without a shuffle.
-    fact = star.fact_sales.withColumn("order_year", F.year("order_date"))
-    tables = {"dim_customers": star.dim_customers, "dim_products": star.dim_products, "fact_sales": fact}
+def with_order_year(fact: DataFrame) -> DataFrame:
+    """Add the column by which the stored fact is divided."""
+    return fact.withColumn("order_year", F.year("order_date"))
 
-    def write(name: str) -> None:
-        partition_by = "order_year" if name == "fact_sales" else None
-        tables[name].write.parquet(f"{snapshot.path}/{name}", partitionBy=partition_by)
 
-    try:
-        concurrently(warehouse.spark, [partial(write, name) for name in tables])
-    except Exception:
-        snapshot.remove()
-        raise
-    schemas = {name: table.schema.toNullable().jsonValue() for name, table in tables.items()}
-    Journal(_snapshots(warehouse) / "_journal").add({"snapshot": snapshot.name, "schemas": schemas})
+def store_star(warehouse: Warehouse, star: Star) -> None:
+    """Store a new snapshot, with the fact divided by ``order_year``. The old one serves until this is whole."""
+    star_snapshots(warehouse).replace(vars(star) | {"fact_sales": with_order_year(star.fact_sales)})
 
 
 def stored_star(warehouse: Warehouse) -> Star:
     """The newest whole snapshot. A filter on the fact's ``order_year`` reads only that year's files."""
-    record = Journal(_snapshots(warehouse) / "_journal").latest()
-    if not record:
-        raise LookupError(f"No star is stored under {warehouse.root.path}")
-    snapshot = _snapshots(warehouse) / record["snapshot"]
-    tables = {
-        name: warehouse.spark.read.schema(StructType.fromJson(schema)).parquet(f"{snapshot.path}/{name}")
-        for name, schema in record["schemas"].items()
-    }
-    return Star(**tables)
+    return Star(**star_snapshots(warehouse).read())
 
 
 def yearly_totals(star: Star) -> DataFrame:

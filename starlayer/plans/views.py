@@ -8,6 +8,7 @@ rebuilds the dimensions. Where the star is read often, store it with ``starlayer
 from collections.abc import Mapping, Sequence
 
 from starlayer.functions.text import UNKNOWN
+from starlayer.operators.joins import CROWDED_KEY_ROWS
 from starlayer.plans import gold
 from starlayer.plans.gold import Star
 from starlayer.plans.warehouse import Warehouse
@@ -19,6 +20,8 @@ from starlayer.sources.catalog import publish_view
 RANGES_PER_PARTITION = 4
 MAX_RANGES = 2**14
 KEY_RUN = 65_536
+# So many of a dimension's most crowded business keys are salted. Any further one holds under a percent of its rows.
+SALTED_KEYS = 128
 
 
 def in_ranges(query: str, position: str, ranges: int) -> str:
@@ -48,13 +51,13 @@ def numbered(query: str, key: str, columns: Sequence[str], order_by: Sequence[st
     """SQL that numbers the rows of ``query`` from 1 without gaps, and without sending them through one task.
 
     The rows need a ``range_no`` that never falls along ``order_by``. Each range counts on from the rows before
-    it; only these counts, ``MAX_RANGES`` at most, are summed up in one task and broadcast. Identical rows travel
-    as one, with their number of copies.
+    it; only these counts, ``MAX_RANGES`` at most, are summed up in one task and broadcast. Each row stands for
+    its number of ``copies``, and identical rows travel as one.
     """
     names = ", ".join(columns)
     return f"""
         WITH counted AS (
-            SELECT range_no, {names}, count(*) AS copies FROM ({query}) GROUP BY ALL
+            SELECT range_no, {names}, sum(copies) AS copies FROM ({query}) GROUP BY ALL
         ), range_starts AS (
             SELECT range_no, sum(sum(copies)) OVER (ORDER BY range_no) - sum(copies) AS rows_before
             FROM counted GROUP BY range_no
@@ -72,8 +75,30 @@ def _select_list(columns: Mapping[str, str], **expressions: str) -> str:
     return ", ".join(f"{expressions.get(new, old)} AS {new}" for old, new in columns.items())
 
 
-def _same_text(left: str, right: str) -> str:
-    return f"upper(rtrim({left})) = upper(rtrim({right}))"
+def _folded(table: str, key: str, values: str) -> str:
+    """A lookup with each ``match`` key and values once, beside their ``copies``, so that no key stays crowded."""
+    return f"(SELECT upper(rtrim({key})) AS match, {values}, count(*) AS copies FROM {table} GROUP BY ALL)"
+
+
+def with_surrogate_key(rows: str, own_key: str, dimension: str, key: str, business_key: str, counted: str) -> str:
+    """SQL that adds a dimension's ``key`` to ``rows`` by a left join, in which crowded business keys are salted.
+
+    ``counted`` gives the dimension's rows with their ``copies``. A crowded key's rows are dealt onto pieces, and a
+    row with that key goes to each piece. It is sure of a match, so a piece that offers none gives no row.
+    """
+    crowded = f"""(
+        SELECT map_from_entries(collect_list((id, pieces))) FROM (
+            SELECT {business_key} AS id, ceil(sum(copies) / {CROWDED_KEY_ROWS}) AS pieces FROM ({counted})
+            GROUP BY ALL HAVING id IS NOT NULL AND pieces > 1 ORDER BY pieces DESC, id LIMIT {SALTED_KEYS}))"""
+    return f"""
+        SELECT spread.* EXCEPT (pieces, piece), {key} FROM (
+            SELECT *, explode(sequence(0, pieces - 1)) AS piece
+            FROM (SELECT *, coalesce(try_element_at({crowded}, {own_key}), 1) AS pieces FROM ({rows}))
+        ) AS spread LEFT JOIN (
+            SELECT {key}, {business_key} AS match,
+                pmod({key}, coalesce(try_element_at({crowded}, {business_key}), 1)) AS their_piece FROM {dimension}
+        ) ON {own_key} = match AND piece = their_piece
+        WHERE pieces = 1 OR match IS NOT NULL"""
 
 
 def view_definitions(warehouse: Warehouse) -> dict[str, str]:
@@ -81,24 +106,43 @@ def view_definitions(warehouse: Warehouse) -> dict[str, str]:
     silver = {name: warehouse.sql_name("silver", name) for name in SILVER}
     gender = f"coalesce(nullif(cst_gndr, '{UNKNOWN}'), gen, '{UNKNOWN}')"
     ranges = min(RANGES_PER_PARTITION * int(warehouse.spark.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
-    crm_customers = in_ranges(f"SELECT * FROM {silver[CUSTOMERS]}", "cst_id", ranges)
-    customers = f"""
-        SELECT range_no, {_select_list(gold.CUSTOMER_COLUMNS, gender=gender)} FROM ({crm_customers})
-        LEFT JOIN {silver[DEMOGRAPHICS]} AS demographics ON {_same_text("cst_key", "demographics.cid")}
-        LEFT JOIN {silver[LOCATIONS]} AS locations ON {_same_text("cst_key", "locations.cid")}"""
-    current = f"SELECT * FROM {silver[PRODUCTS]} WHERE prd_end_dt IS NULL"
-    current_versions = in_ranges(current, "(prd_start_dt, upper(rtrim(prd_key)), prd_id)", ranges)
-    products = f"""
-        SELECT range_no, {_select_list(gold.PRODUCT_COLUMNS)} FROM ({current_versions})
-        LEFT JOIN {silver[CATEGORIES]} ON {_same_text("cat_id", "id")}"""
-    sales = f"""
-        SELECT {_select_list(gold.FACT_COLUMNS)} FROM {silver[SALES]}
-        LEFT JOIN {warehouse.sql_name("gold", "dim_products")} ON {_same_text("sls_prd_key", "product_number")}
-        LEFT JOIN {warehouse.sql_name("gold", "dim_customers")} ON sls_cust_id = customer_id"""
+
+    def customers(source: str) -> str:
+        return f"""
+            SELECT range_no, {_select_list(gold.CUSTOMER_COLUMNS, gender=gender)},
+                coalesce(born.copies, 1) * coalesce(living.copies, 1) AS copies
+            FROM ({source})
+            LEFT JOIN {_folded(silver[DEMOGRAPHICS], "cid", "bdate, gen")} AS born ON upper(rtrim(cst_key)) = born.match
+            LEFT JOIN {_folded(silver[LOCATIONS], "cid", "cntry")} AS living ON upper(rtrim(cst_key)) = living.match"""
+
+    def products(source: str) -> str:
+        return f"""
+            SELECT range_no, {_select_list(gold.PRODUCT_COLUMNS)}, coalesce(copies, 1) AS copies FROM ({source})
+            LEFT JOIN {_folded(silver[CATEGORIES], "id", "cat, subcat, maintenance")} ON upper(rtrim(cat_id)) = match"""
+
+    crm, current = silver[CUSTOMERS], f"{silver[PRODUCTS]} WHERE prd_end_dt IS NULL"
+    customer_rows = customers(in_ranges(f"SELECT * FROM {crm}", "cst_id", ranges))
+    product_rows = products(in_ranges(f"SELECT * FROM {current}", "(prd_start_dt, upper(rtrim(prd_key)), prd_id)", ranges))
+    sales = with_surrogate_key(
+        f"SELECT * FROM {silver[SALES]}",
+        own_key="upper(rtrim(sls_prd_key))",
+        dimension=warehouse.sql_name("gold", "dim_products"),
+        key="product_key",
+        business_key="upper(rtrim(product_number))",
+        counted=products(f"SELECT *, 0 AS range_no FROM {current}"),
+    )
+    sales = with_surrogate_key(
+        sales,
+        own_key="sls_cust_id",
+        dimension=warehouse.sql_name("gold", "dim_customers"),
+        key="customer_key",
+        business_key="customer_id",
+        counted=customers(f"SELECT *, 0 AS range_no FROM {crm}"),
+    )
     return {
-        "dim_customers": numbered(customers, "customer_key", gold.CUSTOMER_COLUMNS.values(), gold.CUSTOMER_ORDER),
-        "dim_products": numbered(products, "product_key", gold.PRODUCT_COLUMNS.values(), gold.PRODUCT_ORDER),
-        "fact_sales": sales,
+        "dim_customers": numbered(customer_rows, "customer_key", gold.CUSTOMER_COLUMNS.values(), gold.CUSTOMER_ORDER),
+        "dim_products": numbered(product_rows, "product_key", gold.PRODUCT_COLUMNS.values(), gold.PRODUCT_ORDER),
+        "fact_sales": f"SELECT {_select_list(gold.FACT_COLUMNS)} FROM ({sales})",
     }
 
 

@@ -1,13 +1,17 @@
 """Where a warehouse keeps its tables."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starlayer.schemas import BIGINT, BRONZE, CUSTOMERS, PRODUCTS, SALES, SILVER, TEXT, columns
+from starlayer.schemas import BIGINT, BRONZE, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, SILVER, TEXT, columns
 from starlayer.sources.catalog import create_schema
-from starlayer.sources.folders import Folder, Journal
+from starlayer.sources.folders import Folder, Journal, OwnFolder
 from starlayer.sources.scratch import scratch_folder
 from starlayer.sources.tables import Partitioning, Table, by_hash, by_month
+from starlayer.sources.upserts import KeyedTable
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -19,6 +23,11 @@ REJECTED_LINES = columns(file_name=TEXT, path=TEXT, line_no=BIGINT, reason=TEXT,
 # Versions are ordered by raw values that cleaning loses, so a history that takes merges keeps the raw row.
 PRODUCT_HISTORY = StructType([*SILVER[PRODUCTS], *columns(product=TEXT, raw=BRONZE[PRODUCTS])])
 
+# The match key of an ERP row's customer number, as SQL.
+ERP_NUMBER = "upper(rtrim(cid))"
+# The keys by which the master data takes merges.
+SILVER_KEYS = {CUSTOMERS: "cst_id", PRODUCTS: "product", DEMOGRAPHICS: ERP_NUMBER, LOCATIONS: ERP_NUMBER}
+
 
 class Warehouse:
     """The tables under one root folder. All state is in that folder, so any later session can carry on.
@@ -26,8 +35,8 @@ class Warehouse:
     With a ``catalog_prefix``, which may be empty, the layers also appear in SQL as the schemas
     ``<prefix>bronze``, ``<prefix>silver`` and ``<prefix>gold``.
 
-    With ``buckets``, the silver CRM tables are laid out for merging: sales by order month, and customers and
-    products in that many hash buckets. Without, they are plain tables, which a full refresh writes faster.
+    With ``buckets``, the silver tables are laid out for merging: sales by order month, and customers, products and
+    ERP rows in that many hash buckets. Without, they are plain tables, which a full refresh writes faster.
     The warehouse remembers the number, so it has to be given only once.
     """
 
@@ -38,9 +47,11 @@ class Warehouse:
         self.root = Folder(spark, root)
         self.catalog_prefix = catalog_prefix
         self.buckets = self._remembered(buckets)
+        self._own_folders: dict[str, OwnFolder] = {}
         if catalog_prefix is not None:
             for layer in LAYERS:
-                create_schema(f"{catalog_prefix}{layer}", self.root / layer)
+                # The schemas hold only views. They lie apart, so that dropping one deletes no table.
+                create_schema(f"{catalog_prefix}{layer}", self.root / f"_catalog/{layer}")
 
     def _remembered(self, buckets: int | None) -> int | None:
         layout = Journal(self.root / "_layout")
@@ -60,8 +71,15 @@ class Warehouse:
 
     def table(self, area: str, name: str, schema: StructType, partitioning: Partitioning | None = None) -> Table:
         """The table ``<root>/<area>/<name>``. Only tables of the three layers have a catalog name."""
-        sql_name = self.sql_name(area, name) if area in LAYERS else None
-        return Table(self.root / f"{area}/{name}", schema, partitioning, sql_name)
+        return Table(self.root / f"{area}/{name}", schema, partitioning, self._name_of(area, name), self._own_folders)
+
+    def keyed_table(self, area: str, name: str, schema: StructType, key: str) -> KeyedTable:
+        """Like ``table``, for one that lies in hash buckets of a key and is updated by it."""
+        folder, buckets = self.root / f"{area}/{name}", by_hash(key, self.required_buckets())
+        return KeyedTable(folder, schema, buckets, self._name_of(area, name), self._own_folders, key=key)
+
+    def _name_of(self, area: str, name: str) -> str | None:
+        return self.sql_name(area, name) if area in LAYERS else None
 
     def bronze(self, name: str) -> Table:
         """A raw table."""
@@ -69,14 +87,11 @@ class Warehouse:
 
     def silver(self, name: str) -> Table:
         """A cleaned table."""
-        if self.buckets is None:
-            return self.table("silver", name, SILVER[name])
-        layouts = {
-            CUSTOMERS: (SILVER[CUSTOMERS], by_hash("cst_id", self.buckets)),
-            PRODUCTS: (PRODUCT_HISTORY, by_hash("product", self.buckets)),
-            SALES: (SILVER[SALES], by_month("sls_order_dt")),
-        }
-        return self.table("silver", name, *layouts.get(name, (SILVER[name], None)))
+        if self.buckets and name in SILVER_KEYS:
+            schema = PRODUCT_HISTORY if name == PRODUCTS else SILVER[name]
+            return self.keyed_table("silver", name, schema, SILVER_KEYS[name])
+        months = by_month("sls_order_dt") if self.buckets and name == SALES else None
+        return self.table("silver", name, SILVER[name], months)
 
     def required_buckets(self) -> int:
         """The number of buckets, for jobs that update tables in place and cannot do without."""
@@ -119,3 +134,14 @@ def scratch_warehouse(spark: SparkSession, in_catalog: bool = False, buckets: in
     folder = scratch_folder(spark, "warehouse")
     prefix = f"trial_{folder.name[-8:]}_" if in_catalog else None
     return Warehouse(spark, folder.path, prefix, buckets)
+
+
+@contextmanager
+def trial_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
+    """A scratch warehouse that is in the catalog for the length of a ``with`` block. Its files outlast the block."""
+    warehouse = scratch_warehouse(spark, in_catalog=True)
+    try:
+        yield warehouse
+    finally:
+        for layer in LAYERS:
+            spark.sql(f"DROP SCHEMA {warehouse.catalog_prefix}{layer} CASCADE")

@@ -8,7 +8,7 @@ from starlayer.operators import cleanse, conform, joins, ordering, relational, v
 from starlayer.operators.joins import Lookup
 from starlayer.plans import gold, silver
 from starlayer.plans.from_extracts import cleaned, restored_files
-from starlayer.plans.warehouse import scratch_warehouse
+from starlayer.plans.warehouse import scratch_warehouse, trial_warehouse
 from starlayer.schemas import (
     BRONZE,
     CATEGORIES,
@@ -57,13 +57,13 @@ def with_load_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current products, through a view that was published before its silver table was loaded."""
-    warehouse = scratch_warehouse(spark, in_catalog=True)
-    table, view = warehouse.silver(PRODUCTS), warehouse.sql_name("gold", "current_products")
-    table.register()
-    names = ", ".join(CLEANED[PRODUCTS].names)
-    catalog.publish_view(spark, view, f"SELECT {names} FROM {table.sql_name} WHERE prd_end_dt IS NULL")
-    table.replace(cleaned(spark, data_dir)(PRODUCTS))
-    return spark.table(view)
+    with trial_warehouse(spark) as warehouse:
+        table, view = warehouse.silver(PRODUCTS), warehouse.sql_name("gold", "current_products")
+        table.register()
+        names = ", ".join(CLEANED[PRODUCTS].names)
+        catalog.publish_view(spark, view, f"SELECT {names} FROM {table.sql_name} WHERE prd_end_dt IS NULL")
+        table.replace(cleaned(spark, data_dir)(PRODUCTS))
+        return spark.table(view)
 
 
 def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starlayer.functions import ColumnOrName, as_column
 from starlayer.functions.measures import wide
 from starlayer.functions.text import has_stray_space
-from starlayer.operators.joins import Lookup, find_orphans
+from starlayer.operators.joins import Lookup, find_orphans, join_lookup
 from starlayer.operators.relational import (
     distinct_values,
     duplicate_keys,
@@ -18,16 +18,20 @@ from starlayer.operators.relational import (
     sort_rows,
     where_computed,
 )
-from starlayer.plans.gold import Star
-from starlayer.plans.silver import SALES_MEASURES
+from starlayer.plans.gold import KEYS, BuiltStar, Star
+from starlayer.plans.silver import SALES_MEASURES, clean_sales
 from starlayer.schemas import CATEGORIES, CLEANED, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from starlayer.sources.extracts import Layer
+from starlayer.sources.scratch import materialize
 
 # The bounds of what is plausible; the bounds themselves pass.
 EARLIEST_BIRTHDATE = date(1924, 1, 1)
 EARLIEST_DUE_DATE = 19000101
 LATEST_DUE_DATE = 20500101
 
+# What can be wrong with a sales line, gravest first.
+FAULTS = ["bad_due_date", "bad_date_order", "bad_measures"]
+
 # Per silver table: the column that identifies a row, and the texts that cleaning leaves untrimmed.
 UNTRIMMED_COLUMNS = {
     CUSTOMERS: ("cst_id", ["cst_key"]),
@@ -61,6 +65,23 @@ def measures_are_inconsistent() -> Column:
     return ~F.coalesce((quantity > 0) & (price > 0) & (amount == quantity * price), F.lit(False))
 
 
+def cost_is_bad() -> Column:
+    """Whether a product's cost is negative or missing."""
+    return (F.col("prd_cost") < 0) | F.isnull("prd_cost")
+
+
+def birthdate_is_implausible(today: date) -> Column:
+    """Whether a birth date is too long ago or lies in the future."""
+    return ~F.col("bdate").between(EARLIEST_BIRTHDATE, today)
+
+
+def sales_with_faults(raw_sales: DataFrame) -> DataFrame:
+    """The cleaned lines, each with its ``raw_due_dt`` and a flag for every one of the ``FAULTS``."""
+    tests = [due_date_is_implausible("raw_due_dt"), dates_are_out_of_order(), measures_are_inconsistent()]
+    cleaned = clean_sales(raw_sales.withColumn("raw_due_dt", F.col("sls_due_dt")))
+    return cleaned.withColumns({fault: test.eqNullSafe(True) for fault, test in zip(FAULTS, tests, strict=True)})
+
+
 def bad_ids(df: DataFrame, id_column: str) -> DataFrame:
     """The ids that are repeated or null, with their number of rows."""
     return duplicate_keys(df, [id_column], include_null=True)
@@ -73,7 +94,7 @@ def rows_with_stray_spaces(df: DataFrame, cols: Sequence[str], strict: bool = Fa
 
 def untrimmed_rows(silver: Layer, name: str) -> DataFrame:
     """The rows of a silver table with a stray space in a text that cleaning leaves as it is."""
-    return rows_with_stray_spaces(silver(name), UNTRIMMED_COLUMNS[name][1]).select(*CLEANED[name].names)
+    return rows_with_stray_spaces(silver(name), UNTRIMMED_COLUMNS[name][1])
 
 
 def stray_spaces(silver: Layer) -> DataFrame:
@@ -89,7 +110,7 @@ def stray_spaces(silver: Layer) -> DataFrame:
 
 def bad_product_costs(products: DataFrame) -> DataFrame:
     """The versions with a negative or missing cost."""
-    return rows_matching_any(products, F.col("prd_cost") < 0, F.isnull("prd_cost")).select("prd_id", "prd_cost")
+    return products.where(cost_is_bad()).select("prd_id", "prd_cost")
 
 
 def reversed_product_periods(products: DataFrame) -> DataFrame:
@@ -116,7 +137,7 @@ def inconsistent_measures(sales: DataFrame) -> DataFrame:
 
 def implausible_birthdates(demographics: DataFrame, today: date) -> DataFrame:
     """Each birth date that is too long ago or lies in the future, once."""
-    return demographics.where(~F.col("bdate").between(EARLIEST_BIRTHDATE, today)).select("bdate").distinct()
+    return demographics.where(birthdate_is_implausible(today)).select("bdate").distinct()
 
 
 def value_list(silver: Layer, name: str) -> DataFrame:
@@ -142,12 +163,22 @@ def repeated_dimension_keys(customers: DataFrame, products: DataFrame) -> DataFr
     return labelled_union("key_column", repeats)
 
 
-def unlinked_facts(star: Star) -> DataFrame:
-    """The fact rows that lack their customer or their product, with all that the dimensions know of them."""
+def repeated_surrogate_keys(dimension: DataFrame) -> DataFrame:
+    """The surrogate keys that several rows of a dimension hold."""
+    return duplicate_keys(dimension, [key for key in KEYS if key in dimension.columns])
 
-    def lookup(dimension: DataFrame, key: str) -> Lookup:
-        renamed = dimension.withColumnRenamed(key, f"dim_{key}")
-        return Lookup(renamed, f"dim_{key}", renamed.columns)
 
+def unlinked_facts(star: Star) -> DataFrame:
+    """The fact rows that lack their customer or their product, with all that the dimensions know of them.
+
+    In a star that was just built, those are the rows with a null key. A stored star has all its keys looked up.
+    """
     dimensions = {"customer_key": star.dim_customers, "product_key": star.dim_products}
-    return find_orphans(star.fact_sales, {key: lookup(table, key) for key, table in dimensions.items()})
+    renamed = {key: table.withColumnRenamed(key, f"dim_{key}") for key, table in dimensions.items()}
+    if not isinstance(star, BuiltStar):
+        return find_orphans(star.fact_sales, {key: Lookup(df, f"dim_{key}", df.columns) for key, df in renamed.items()})
+
+    orphans = materialize(rows_matching_any(star.fact_sales, *map(F.isnull, dimensions)))
+    for key, dimension in renamed.items():
+        orphans = join_lookup(orphans, dimension.withColumn(key, F.col(f"dim_{key}")), [key])
+    return orphans

@@ -1,41 +1,42 @@
 """The checks, audits and profiles as named queries over a folder of Parquet extracts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starlayer.operators.relational import duplicate_keys, labelled_union
-from starlayer.plans.from_extracts import cleaned, flat_sales, order_lines, star
+from starlayer.operators.relational import labelled_union
+from starlayer.plans.from_extracts import cleaned, cleaned_suspects, order_lines, star
 from starlayer.plans.gold import KEYS, build_dimensions, dim_customers, dim_products
 from starlayer.plans.queries import silver_sales
 from starlayer.plans.warehouse import scratch_warehouse
-from starlayer.quality import audits, checks, profiling, suites, volumes
+from starlayer.quality import audits, checks, gate, profiling, suites, volumes
 from starlayer.schemas import BRONZE, CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
-from starlayer.session import concurrently, small_table
+from starlayer.session import small_table
 from starlayer.sources.extracts import RUN_TIME, extract_layer, read_extract
 
 
 def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the sixteen checks and value lists that follow a silver load, and say which checks pass."""
-    suite = suites.silver_checks(cleaned(spark, data_dir), extract_layer(spark, data_dir), RUN_TIME.date())
-    results = suites.run_checks(scratch_warehouse(spark), suite)
+    suite = suites.silver_checks_before_load(extract_layer(spark, data_dir), RUN_TIME)
+    results = suites.raise_crashes(suites.run_checks(scratch_warehouse(spark), suite))
     return suites.results_frame(spark, results).select("check_no", "result_rows", "passed")
 
 
 def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three checks of the star, and give the rows that each looked at and found."""
-    built = star(spark, data_dir)
-    results, *sizes = concurrently(
-        spark,
-        [
-            lambda: suites.run_checks(scratch_warehouse(spark), suites.gold_checks(built)),
-            built.dim_customers.count,
-            built.dim_products.count,
-            built.fact_sales.count,
-        ],
-    )
-    rows = [(r.check_name, size, r.result_rows, r.passed) for r, size in zip(results, sizes, strict=True)]
+    results = suites.check_built_star(scratch_warehouse(spark), star(spark, data_dir))
+    rows = [(result.check_name, size, result.result_rows, result.passed) for result, size in results]
     return small_table(spark, rows, "check_name string, checked_rows bigint, result_rows bigint, passed boolean")
 
 
+def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a star without its faulty rows, and give each sales line with what became of it."""
+    warehouse = scratch_warehouse(spark)
+    gate.publish_through_gate(warehouse, RUN_TIME, extract_layer(spark, data_dir))
+    tables = gate.gated_tables(warehouse)
+    published = tables["fact_sales"].withColumn("outcome", F.lit(gate.PUBLISHED))
+    return published.union(tables["held_sales"].select(*published.columns))
+
+
 def check_customer_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer ids that are repeated or null, before and after cleaning."""
     layers = {"bronze": extract_layer(spark, data_dir), "silver": cleaned(spark, data_dir)}
@@ -70,7 +71,7 @@ def check_category_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_product_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product versions whose cost is negative or missing after cleaning."""
-    return checks.bad_product_costs(cleaned(spark, data_dir)(PRODUCTS))
+    return checks.bad_product_costs(cleaned_suspects(spark, data_dir, PRODUCTS, checks.cost_is_bad()))
 
 
 def check_product_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +96,8 @@ def check_sales_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_birthdate_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The implausible birth dates left in silver."""
-    return checks.implausible_birthdates(cleaned(spark, data_dir)(DEMOGRAPHICS), RUN_TIME.date())
+    suspects = cleaned_suspects(spark, data_dir, DEMOGRAPHICS, checks.birthdate_is_implausible(RUN_TIME.date()))
+    return checks.implausible_birthdates(suspects, RUN_TIME.date())
 
 
 def profile_coded_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,12 +137,12 @@ def check_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_customer_surrogate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated surrogate keys of the customer dimension; there should be none."""
-    return duplicate_keys(dim_customers(cleaned(spark, data_dir), KEYS), ["customer_key"])
+    return checks.repeated_surrogate_keys(dim_customers(cleaned(spark, data_dir), KEYS))
 
 
 def check_product_surrogate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated surrogate keys of the product dimension; there should be none."""
-    return duplicate_keys(dim_products(cleaned(spark, data_dir), KEYS), ["product_key"])
+    return checks.repeated_surrogate_keys(dim_products(cleaned(spark, data_dir), KEYS))
 
 
 def check_fact_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +153,7 @@ def check_fact_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales rows and amounts per month in bronze, silver and gold."""
     raw = read_extract(spark, data_dir, SALES)
-    return volumes.reconcile_layers(raw, silver_sales(spark, data_dir), flat_sales(spark, data_dir, wanted=()))
+    return volumes.reconcile_layers(raw, *build_dimensions(cleaned(spark, data_dir), wanted=()))
 
 
 def fact_inflation_causes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +163,7 @@ def fact_inflation_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's sales lines beside what is usual for its weekday, to find lost and doubled deliveries."""
-    return volumes.daily_volumes(order_lines(spark, data_dir), RUN_TIME.date())
+    return volumes.daily_volumes(order_lines(spark, data_dir, until=RUN_TIME.date()), RUN_TIME.date())
 
 
 def cleansing_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,2 +1,2 @@
-FROM erp_px_cat_g1v2
+FROM silver_categories
 WHERE regexp_matches(cat, '^ +[^ ]') OR regexp_matches(subcat, '^ +[^ ]') OR regexp_matches(maintenance, '^ +[^ ]')

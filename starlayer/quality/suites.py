@@ -1,25 +1,32 @@
 """Run all checks of a layer, keep what they find, and say which pass."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import astuple, dataclass
-from datetime import date
+from dataclasses import astuple, dataclass, replace
+from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from starlayer.operators.relational import duplicate_keys
-from starlayer.plans.gold import Star
+from starlayer.operators.relational import where_computed
+from starlayer.plans.gold import BuiltStar, Star
 from starlayer.plans.loading import error_summary
+from starlayer.plans.silver import silver_layer
 from starlayer.plans.warehouse import Warehouse
 from starlayer.quality import checks
 from starlayer.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
-from starlayer.session import concurrently, small_table
+from starlayer.session import concurrently, once, small_table
 from starlayer.sources.extracts import Layer
 from starlayer.sources.folders import Journal, OwnFolder
+from starlayer.sources.scratch import materialize
 
 RESULT_COLUMNS = "check_no int, check_name string, result_rows bigint, passed boolean, error string"
 
 
+class CheckCrashed(Exception):
+    """A check could not run, which says nothing about the data."""
+
+
 @dataclass(frozen=True)
 class CheckResult:
     """How many rows a check found. One that could not run has an ``error`` and has not passed."""
@@ -47,7 +54,30 @@ class Check:
 
 
 def silver_checks(silver: Layer, bronze: Layer, today: date) -> list[Check]:
-    """The eleven checks and five value lists that follow a silver load."""
+    """The eleven checks and five value lists that follow a silver load. They share one scan of the silver sales."""
+    offends = checks.dates_are_out_of_order() | checks.measures_are_inconsistent()
+    return _silver_suite(_with_shared(silver, {SALES: lambda: silver(SALES).where(offends)}), bronze, today)
+
+
+def silver_checks_before_load(bronze: Layer, run_time: datetime) -> list[Check]:
+    """The same checks on what cleaning would make of the raw tables. The large ones are read and cleaned once."""
+    cleaned = silver_layer(bronze, run_time)
+    shared = {
+        CUSTOMERS: lambda: cleaned(CUSTOMERS),
+        PRODUCTS: lambda: cleaned(PRODUCTS),
+        SALES: lambda: where_computed(checks.sales_with_faults(bronze(SALES)), F.greatest(*checks.FAULTS)),
+    }
+    silver = _with_shared(cleaned, shared)
+    return _silver_suite(silver, lambda sales: silver(sales).selectExpr("raw_due_dt AS sls_due_dt"), run_time.date())
+
+
+def _with_shared(layer: Layer, tables: dict[str, Callable[[], DataFrame]]) -> Layer:
+    """A layer in which some tables are replaced by rows that are stored when the first check asks for them."""
+    stored = {name: once(lambda rows=rows: materialize(rows())) for name, rows in tables.items()}
+    return lambda name: stored[name]() if name in stored else layer(name)
+
+
+def _silver_suite(silver: Layer, bronze: Layer, today: date) -> list[Check]:
     return [
         Check("customer_id_unique", lambda: checks.bad_ids(silver(CUSTOMERS), "cst_id")),
         Check("customer_number_spaces", lambda: checks.untrimmed_rows(silver, CUSTOMERS)),
@@ -71,8 +101,8 @@ def silver_checks(silver: Layer, bronze: Layer, today: date) -> list[Check]:
 def gold_checks(star: Star) -> list[Check]:
     """The three checks of the star: unique keys in both dimensions, and facts that reach both."""
     return [
-        Check("customer_key_unique", lambda: duplicate_keys(star.dim_customers, ["customer_key"])),
-        Check("product_key_unique", lambda: duplicate_keys(star.dim_products, ["product_key"])),
+        Check("customer_key_unique", lambda: checks.repeated_surrogate_keys(star.dim_customers)),
+        Check("product_key_unique", lambda: checks.repeated_surrogate_keys(star.dim_products)),
         Check("fact_links", lambda: checks.unlinked_facts(star)),
     ]
 
@@ -99,6 +129,22 @@ def run_checks(warehouse: Warehouse, suite: Sequence[Check]) -> list[CheckResult
     return results
 
 
+def raise_crashes(results: Sequence[CheckResult]) -> Sequence[CheckResult]:
+    """The results, if every check could run; else ``CheckCrashed``."""
+    if crashes := [f"{result.check_name}: {result.error}" for result in results if result.error]:
+        raise CheckCrashed("; ".join(crashes))
+    return results
+
+
+def check_built_star(warehouse: Warehouse, star: BuiltStar) -> list[tuple[CheckResult, int]]:
+    """Run the gold checks, and give each result with the rows looked at. The fact is counted as it is checked."""
+    seen = Observation()
+    watched = replace(star, fact_sales=star.fact_sales.observe(seen, F.count("*").alias("rows")))
+    jobs = [lambda: run_checks(warehouse, gold_checks(watched)), star.dim_customers.count, star.dim_products.count]
+    results, *sizes = concurrently(warehouse.spark, jobs)
+    return list(zip(raise_crashes(results), [*sizes, seen.get["rows"]], strict=True))
+
+
 def check_warehouse(warehouse: Warehouse, star: Star, today: date) -> list[CheckResult]:
     """Run all nineteen checks on a warehouse's stored tables and on the star built from them."""
     suite = silver_checks(warehouse.read_silver, warehouse.read_bronze, today) + gold_checks(star)

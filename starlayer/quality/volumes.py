@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlayer.functions.dates import month_start
 from starlayer.functions.measures import total
+from starlayer.functions.text import match_key
 from starlayer.operators.joins import join_lookup
 from starlayer.operators.relational import duplicate_keys, labelled_union, where_computed
 from starlayer.plans.silver import amount_is_repaired, clean_sales, with_raw_row
@@ -15,32 +16,32 @@ from starlayer.plans.silver import amount_is_repaired, clean_sales, with_raw_row
 NOISE_DEVIATIONS = 5
 
 
-def reconcile_layers(raw_sales: DataFrame, sales: DataFrame, fact: DataFrame) -> DataFrame:
-    """Rows and amounts of the sales in all three layers, per order month.
+def reconcile_layers(raw_sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Rows and amounts of the sales in all three layers, per order month, from one scan.
 
-    Silver differs from bronze by the repaired amounts, and gold from silver by the multiplied rows.
+    Silver differs from bronze by the repaired amounts, and gold from silver by the multiplied rows. Only a repeated
+    business key multiplies a line, so the lines meet just those keys and are weighted by their copies.
     """
-
-    def monthly(df: DataFrame, day: str, amount: str, repaired: Column) -> DataFrame:
-        return df.groupBy(month_start(day).alias("order_month")).agg(
-            F.count("*").alias("rows"), total(amount).alias("amount"), F.count_if(repaired).alias("repaired")
-        )
-
-    def of(layer: str, figure: str) -> Column:
-        return total(F.when(F.col("layer") == layer, F.col(figure)))
-
-    layers = {
-        "bronze": monthly(clean_sales(with_raw_row(raw_sales)), "sls_order_dt", "raw.sls_sales", amount_is_repaired()),
-        "silver": monthly(sales, "sls_order_dt", "sls_sales", F.lit(False)),
-        "gold": monthly(fact, "order_date", "sales_amount", F.lit(False)),
-    }
-    months = labelled_union("layer", layers).groupBy("order_month")
-    return months.agg(
-        of("bronze", "rows").alias("bronze_lines"),
-        of("silver", "rows").alias("silver_lines"),
-        of("gold", "rows").alias("gold_rows"),
-        of("bronze", "repaired").alias("repaired_lines"),
-        *[of(layer, "amount").alias(f"{layer}_amount") for layer in layers],
+    lines = clean_sales(with_raw_row(raw_sales)).select(
+        month_start("sls_order_dt").alias("order_month"),
+        match_key("sls_prd_key").alias("product_number"),
+        F.col("sls_cust_id").alias("customer_id"),
+        F.col("raw.sls_sales").alias("raw_amount"),
+        "sls_sales",
+        amount_is_repaired().alias("repaired"),
+    )
+    copies = F.lit(1)
+    for key, dimension in {"product_number": products, "customer_id": customers}.items():
+        lines = join_lookup(lines, duplicate_keys(dimension, [key]).toDF(key, f"{key}_copies"), [key])
+        copies *= F.coalesce(f"{key}_copies", F.lit(1))
+    return lines.groupBy("order_month").agg(
+        F.count("*").alias("bronze_lines"),
+        F.count("*").alias("silver_lines"),
+        F.sum(copies).alias("gold_rows"),
+        F.count_if("repaired").alias("repaired_lines"),
+        total("raw_amount").alias("bronze_amount"),
+        total("sls_sales").alias("silver_amount"),
+        total(copies * F.col("sls_sales")).alias("gold_amount"),
     )
 
 
@@ -76,20 +77,28 @@ def inflating_keys(lines: DataFrame, customers: DataFrame, products: DataFrame)
 def daily_volumes(
     lines: DataFrame, today: date, weeks: int = 8, factor: float = 1.75, min_lines: int = 20
 ) -> DataFrame:
-    """Each past day's lines beside the median of the same weekday in the ``weeks`` before, with a ``verdict``.
+    """Each past day's lines, beside the median of the last ``weeks`` same weekdays that had any, with a ``verdict``.
 
     A delivery that was lost or loaded twice passes every check of single rows, but shows here as ``missing``,
-    ``low`` or ``high``. So does a sudden change of season. Where fewer than ``min_lines`` are usual, the verdict
-    is ``unknown``.
+    ``low`` or ``high``. So does a sudden change of season. Lost days don't lower what is usual, however many they
+    are. Where fewer than ``min_lines`` are usual, the verdict is ``unknown``.
     """
     days = where_computed(lines, F.col("order_date") < today).groupBy("order_date").count()
-    # Each day reports to itself and to the later days that compare with it, so a day without lines gets a row too.
-    reports = days.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
-    own = F.col("lag") == 0
-    earlier = F.sort_array(F.collect_list(F.when(~own, F.col("count"))), asc=False)
-    compared = reports.groupBy(F.date_add("order_date", F.col("lag") * 7).alias("order_date")).agg(
-        total(F.when(own, F.col("count"))).alias("line_count"),
-        F.coalesce(F.get(earlier, weeks // 2), F.lit(0)).alias("usual_lines"),
+    # The calendar bounds this window, whatever the number of lines.
+    same_weekday = Window.partitionBy(F.weekday("order_date")).orderBy("order_date")
+    recent = F.sort_array(F.collect_list("count").over(same_weekday.rowsBetween(1 - weeks, 0)), asc=False)
+    known = days.withColumn("usual_after", F.coalesce(F.get(recent, weeks // 2), F.lit(0))).withColumns(
+        {
+            "usual_before": F.lag("usual_after", default=0).over(same_weekday),
+            "gap_end": F.coalesce(F.lead("order_date").over(same_weekday), F.lit(today)),
+        }
+    )
+    # Each day also speaks for the days without lines that follow it.
+    calendar = known.withColumn("lag", F.expr("explode(sequence(0, datediff(gap_end, order_date) - 1, 7))"))
+    compared = calendar.selectExpr(
+        "date_add(order_date, lag) AS order_date",
+        "if(lag = 0, `count`, 0) AS line_count",
+        "if(lag = 0, usual_before, usual_after) AS usual_lines",
     )
     actual, usual = F.col("line_count"), F.col("usual_lines")
     verdict = (
@@ -100,4 +109,4 @@ def daily_volumes(
         .when(actual > usual * factor, "high")
         .otherwise("usual")
     )
-    return compared.where((F.col("order_date") < today) & (actual + usual > 0)).withColumn("verdict", verdict)
+    return compared.where(actual + usual > 0).withColumn("verdict", verdict)

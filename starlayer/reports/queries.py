@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlayer.plans.from_extracts import flat_sales, order_lines, star
+from starlayer.plans.from_extracts import cleaned, flat_sales, loaded_warehouse, next_extracts, order_lines, star
+from starlayer.plans.gold import KEYS, build_dimensions
 from starlayer.plans.warehouse import scratch_warehouse
-from starlayer.reports import customers, estimates, fulfilment, products, sales
+from starlayer.reports import customers, estimates, fulfilment, products, restatement, sales
+from starlayer.schemas import SALES
 from starlayer.sources.extracts import RUN_TIME
 
 
@@ -18,6 +20,13 @@ def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_trend(order_lines(spark, data_dir))
 
 
+def sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the next extracts change a stored monthly summary, split into the effects of orders and of master data."""
+    warehouse = loaded_warehouse(spark, data_dir)
+    restatement.store_summary(warehouse)
+    return restatement.restate(warehouse, next_extracts(spark, data_dir), RUN_TIME)
+
+
 def sales_by_category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact by year, category and subcategory, with subtotals and a grand total."""
     return sales.category_rollup(flat_sales(spark, data_dir, sales.CATEGORY_LEVELS))
@@ -30,7 +39,8 @@ def sales_by_demographics_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products of each country and year."""
-    return sales.best_sellers(star(spark, data_dir, ["country", "product_name"]))
+    silver = cleaned(spark, data_dir)
+    return sales.best_sellers(silver(SALES), *build_dimensions(silver, [*KEYS, "country", "product_name"]))
 
 
 def customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +55,8 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer scored from 1 to 5 on recency, frequency and spending."""
-    return customers.score_rfm(customers.rfm_measures(order_lines(spark, data_dir), RUN_TIME.date()))
+    today = RUN_TIME.date()
+    return customers.score_rfm(customers.rfm_measures(order_lines(spark, data_dir, until=today), today))
 
 
 def product_report(spark: SparkSession, data_dir: str) -> DataFrame:

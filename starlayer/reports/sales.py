@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from starlayer.functions.dates import month_start
 from starlayer.functions.measures import total
+from starlayer.operators.joins import resolve_keys
 from starlayer.operators.relational import drop_null_keys, where_computed
-from starlayer.plans.gold import KEYS, Star
+from starlayer.plans.gold import FACT_COLUMNS, KEYS, Star, dimension_lookups
 
 CATEGORY_LEVELS = ["category", "subcategory"]
 CUSTOMER_GROUPS = ["country", "gender", "marital_status"]
@@ -117,18 +118,19 @@ def demographics_cube(star: Star) -> DataFrame:
     return totals.select("rolled_up", *CUSTOMER_GROUPS, "fact_rows", "customer_count", "sales_amount")
 
 
-def best_sellers(star: Star, top: int = 10) -> DataFrame:
+def best_sellers(sales: DataFrame, customers: DataFrame, products: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` products by sales in each country and year; ties go to the smaller product key.
 
     Spark cuts each task's ranking to ``top`` before the shuffle, so a large country burdens no single task.
     """
-    linked = drop_null_keys(star.flat_sales(["country"]), KEYS)
+    lookups = dimension_lookups(customers, products, [*KEYS, "country"])
+    linked = drop_null_keys(resolve_keys(sales, lookups), KEYS).withColumnsRenamed(FACT_COLUMNS)
     dated = where_computed(linked, F.isnotnull("order_date"))
     amounts = dated.groupBy(country(), F.year("order_date").alias("order_year"), "product_key").agg(
         total("sales_amount").alias("sales_amount")
     )
     ranking = Window.partitionBy("country", "order_year").orderBy(F.desc("sales_amount"), "product_key")
     best = amounts.withColumn("sales_rank", F.row_number().over(ranking)).where(F.col("sales_rank") <= top)
-    return best.join(star.dim_products, "product_key").select(
+    return best.join(products, "product_key").select(
         "country", "order_year", "sales_rank", "product_key", "product_number", "product_name", "sales_amount"
     )

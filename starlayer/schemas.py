@@ -21,7 +21,9 @@ CATEGORIES = "erp_px_cat_g1v2"
 CUSTOMER_DELTA = "crm_cust_delta"
 PRODUCT_DELTA = "crm_prd_delta"
 SALES_DELTA = "crm_sales_delta"
-DELTAS = {CUSTOMERS: CUSTOMER_DELTA, PRODUCTS: PRODUCT_DELTA, SALES: SALES_DELTA}
+CRM_DELTAS = {CUSTOMERS: CUSTOMER_DELTA, PRODUCTS: PRODUCT_DELTA, SALES: SALES_DELTA}
+ERP_DELTAS = {DEMOGRAPHICS: "erp_cust_delta", LOCATIONS: "erp_loc_delta"}
+DELTAS = CRM_DELTAS | ERP_DELTAS
 
 FEED_LINES = "feed_lines"
 

@@ -29,11 +29,14 @@ def publish_view(spark: SparkSession, name: str, query: str | DataFrame) -> None
         spark.sql(f"CREATE VIEW {name} AS {query}")
 
 
-def publish_files(name: str, root: Folder, folders: Sequence[str], schema: StructType) -> None:
-    """Make ``name`` stand for the Parquet files in some folders under ``root``; for no rows without folders."""
+def files_as_table(root: Folder, folders: Sequence[str]) -> str:
+    """The name under which SQL finds the Parquet files in some folders under ``root``."""
+    return f"parquet.`{root.uri()}/{{{','.join(folders)}}}`"
+
+
+def query_of_files(root: Folder, folders: Sequence[str], schema: StructType) -> str:
+    """SQL for the declared columns of those files; for no rows without folders."""
     if folders:
-        query = f"SELECT {', '.join(schema.names)} FROM parquet.`{root.uri()}/{{{','.join(folders)}}}`"
-    else:
-        blanks = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
-        query = f"SELECT {', '.join(blanks)} WHERE false"
-    publish_view(root.spark, name, query)
+        return f"SELECT {', '.join(schema.names)} FROM {files_as_table(root, folders)}"
+    blanks = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+    return f"SELECT {', '.join(blanks)} WHERE false"

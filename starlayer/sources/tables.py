@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from starlayer.operators.conform import conform_to_schema
 from starlayer.session import small_table
-from starlayer.sources.catalog import publish_files
+from starlayer.sources.catalog import publish_view, query_of_files
 from starlayer.sources.folders import Folder, Journal, OwnFolder
 
 Partitions = Collection[int | None]
@@ -54,7 +54,8 @@ class Table:
     """A stored table with declared columns. It is empty until first written, and expects one writer at a time.
 
     With a ``sql_name``, every change also points that catalog name at the new rows. A streaming job passes
-    its ``batch_id`` with each change, and the table ignores a batch that it has already taken.
+    its ``batch_id`` with each change, and the table ignores a batch that it has already taken. The folders that it
+    writes are noted in ``own_folders``, which tables of one run may share.
     """
 
     def __init__(
@@ -63,19 +64,22 @@ class Table:
         schema: StructType,
         partitioning: Partitioning | None = None,
         sql_name: str | None = None,
+        own_folders: dict[str, OwnFolder] | None = None,
     ):
         self.folder = folder
         self.schema = schema.toNullable()
         self.partitioning = partitioning
         self.sql_name = sql_name
         self._journal = Journal(folder / "_journal")
+        self._own_folders = own_folders
+
+    def folders(self) -> list[str]:
+        """The folders that make up the table at present."""
+        return self._journal.latest().get("folders", [])
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The present rows, of all partitions or of some. Later changes don't affect the result."""
-        folders = self._journal.latest().get("folders", [])
-        if partitions is not None:
-            folders, _ = self._split_folders(partitions)
-        return self.read_folders(folders)
+        return self.read_folders(self.folders() if partitions is None else self._split_folders(partitions)[0])
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the table's folders, whether or not they are published."""
@@ -100,12 +104,7 @@ class Table:
             rows = rows.hint("rebalance", self.partitioning.name)
         if carried_over is not None:
             rows = self._on_disk(carried_over).unionByName(rows)
-        target = OwnFolder(self.folder, f"{_VERSION}=")
-        try:
-            rows.write.parquet(target.path, partitionBy=self.partitioning and self.partitioning.name)
-        except Exception:
-            target.remove()
-            raise
+        target = self._write(rows, f"{_VERSION}=", self.partitioning and self.partitioning.name)
         folders = [f"{target.name}/{name}" for name in target.names()] if self.partitioning else [target.name]
         return Draft(self, target, folders)
 
@@ -113,7 +112,7 @@ class Table:
         """Like ``draft``, for rows that are written already: move the Parquet folder ``name`` out of ``source``."""
         if self.partitioning:
             raise ValueError(f"{self.folder.path} is partitioned and cannot take files as they are")
-        target = OwnFolder(self.folder, f"{_VERSION}=")
+        target = self._new_folder(f"{_VERSION}=")
         source.hand_over(name, target)
         return Draft(self, target, [target.name])
 
@@ -160,14 +159,38 @@ class Table:
     def register(self) -> None:
         """Point the table's catalog name, if it has one, at the present rows."""
         if self.sql_name:
-            folders = self._journal.latest().get("folders", [])
-            publish_files(self.sql_name, self.folder, folders, self.schema)
+            publish_view(self.folder.spark, self.sql_name, self._query(self.folders()))
 
     def retired_folders(self) -> list[str]:
         """Versions that the table no longer uses. They may be deleted once no job reads or writes them."""
-        live = {name.partition("/")[0] for name in self._journal.latest().get("folders", [])}
+        live = {name.partition("/")[0] for name in self.folders()}
         return [f"{self.folder.path}/{name}" for name in self.folder.names() if name not in live]
 
+    def remove_own_retired(self) -> list[str]:
+        """Remove the retired versions that are among ``own_folders``, and return the others, which it never touches."""
+        for path in self.retired_folders():
+            if path in (self._own_folders or {}):
+                self._own_folders.pop(path).remove()
+        return self.retired_folders()
+
+    def _new_folder(self, prefix: str) -> OwnFolder:
+        target = OwnFolder(self.folder, prefix)
+        if self._own_folders is not None:
+            self._own_folders[target.path] = target
+        return target
+
+    def _write(self, rows: DataFrame, prefix: str, partition_by: str | None = None) -> OwnFolder:
+        target = self._new_folder(prefix)
+        try:
+            rows.write.parquet(target.path, partitionBy=partition_by)
+        except Exception:
+            target.remove()
+            raise
+        return target
+
+    def _query(self, folders: Sequence[str]) -> str:
+        return query_of_files(self.folder, folders, self.schema)
+
     def _on_disk(self, df: DataFrame) -> DataFrame:
         rows = conform_to_schema(df, self.schema, max_length=None)
         if self.partitioning:

@@ -1,11 +1,21 @@
-"""Update a partitioned table by key, rewriting only the partitions concerned. Null is a key like any other."""
+"""Update a stored table by key. Null is a key like any other.
 
-from collections.abc import Callable
+Where changes gather in a few partitions, as new orders do in a few months, those are rewritten. Changes to master
+data fall evenly on all hash buckets, so there that would copy the whole table; they are added as patches instead.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from starlayer.operators.conform import conform_to_schema
 from starlayer.operators.joins import fits_broadcast, rows_with_keys, rows_without_keys
-from starlayer.sources.tables import Partitions, Table
+from starlayer.sources.catalog import files_as_table
+from starlayer.sources.patches import MOST_PATCHES, as_patch, patch_schema, patched, patched_sql
+from starlayer.sources.tables import Draft, Partitions, Table
+
+_PATCH = "patch="
 
 
 def replace_groups(
@@ -23,11 +33,70 @@ def replace_groups(
         table.replace_partitions(partitions, staying.union(rows.select(*staying.columns)), batch_id=batch_id)
 
 
-def upsert(table: Table, keys: DataFrame, merge: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
-    """Pass ``merge`` the stored rows that have one of ``keys``, and store what it returns in their place.
+class KeyedTable(Table):
+    """A table that takes patches by ``key``, a SQL expression that must determine the partition."""
 
-    The keys must determine the partition.
-    """
-    partitions = table.partitions_of(keys)
-    stored = rows_with_keys(table.read(partitions), keys, nulls_match=True)
-    replace_groups(table, keys, merge(stored), partitions, batch_id)
+    def __init__(self, *arguments, key: str):
+        super().__init__(*arguments)
+        self.key = key
+
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
+        folders = self.folders()
+        if partitions is None:
+            return self.read_folders(folders)
+        rows = self.read_folders(self._split_folders(partitions)[0] + _patches(folders))
+        partition = F.expr(self.partitioning.expression)
+        return rows.where(partition.isin(list(partitions)) | (partition.isNull() & F.lit(None in partitions)))
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        base, paths = super().read_folders(_bases(folders)), [f"{self.folder.path}/{name}" for name in _patches(folders)]
+        if not paths:
+            return base
+        return patched(base, self.folder.spark.read.schema(patch_schema(self.schema)).parquet(*paths), self.key)
+
+    def rows_like(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that have the key of one of ``rows``. Only their partitions are read."""
+        stored = self.read(self.partitions_of(rows) if self.partitioning else None).withColumn("_key", F.expr(self.key))
+        return rows_with_keys(stored, rows.select(F.expr(self.key).alias("_key")), nulls_match=True).drop("_key")
+
+    def patch(self, replaced: DataFrame, rows: DataFrame, batch_id: int | None = None) -> None:
+        """In one step, put ``rows`` in place of the keys of ``replaced``, which has just the key's columns."""
+        if self.has_batch(batch_id):
+            return
+        if len(_patches(self.folders())) >= MOST_PATCHES:
+            self.compact()
+        folders, typed = self._folders_to_extend(), conform_to_schema(rows, self.schema, max_length=None)
+        written = self._write(as_patch(replaced, typed, len(_patches(folders)) + 1), _PATCH)
+        self.publish([*folders, written.name], batch_id)
+
+    def upsert(self, arrivals: DataFrame, merge: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
+        """Pass ``merge`` the stored rows with the keys of ``arrivals``, and store what it returns in their place."""
+        if not self.has_batch(batch_id):
+            self.patch(arrivals, merge(self.rows_like(arrivals)), batch_id)
+
+    def extend(self, draft: Draft, batch_id: int | None = None) -> None:
+        self._absorb_patches()
+        super().extend(draft, batch_id)
+
+    def replace_partitions(self, *arguments, **options) -> None:
+        self._absorb_patches()
+        super().replace_partitions(*arguments, **options)
+
+    def _absorb_patches(self) -> None:
+        """Rows that are added outside a patch would count as older than all patches."""
+        if _patches(self.folders()):
+            self.compact()
+
+    def _query(self, folders: Sequence[str]) -> str:
+        base = super()._query(_bases(folders))
+        if not _patches(folders):
+            return base
+        return patched_sql(base, files_as_table(self.folder, _patches(folders)), self.key, self.schema.names)
+
+
+def _patches(folders: Sequence[str]) -> list[str]:
+    return [name for name in folders if name.startswith(_PATCH)]
+
+
+def _bases(folders: Sequence[str]) -> list[str]:
+    return [name for name in folders if not name.startswith(_PATCH)]

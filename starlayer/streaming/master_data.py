@@ -1,11 +1,12 @@
 """Keep customers and products current while their records arrive in any order.
 
 The stored tables keep the raw rows that they were made from, and serve as the jobs' state. So a batch can
-apply the very rules of the full load to the keys it touches.
+apply the very rules of the full load to the keys it touches, and it writes only their rows.
 """
 
 from collections.abc import Iterable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,17 +14,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from starlayer.functions.text import match_key
-from starlayer.operators.joins import rows_with_keys
+from starlayer.operators.joins import join_lookup, rows_with_keys
 from starlayer.operators.relational import drop_null_keys, union_all
 from starlayer.plans.gold import integrate_customers
 from starlayer.plans.merges import add_product_versions
 from starlayer.plans.silver import clean_customers, clean_demographics, clean_locations, with_raw_row
-from starlayer.plans.warehouse import Warehouse
+from starlayer.plans.warehouse import ERP_NUMBER, Warehouse
 from starlayer.schemas import BRONZE, CLEANED, CUSTOMERS, DEMOGRAPHICS, INTEGRATED_CUSTOMERS, LOCATIONS, columns
 from starlayer.session import concurrently
-from starlayer.sources.scratch import staged
+from starlayer.sources.scratch import materialize
 from starlayer.sources.tables import Table, by_hash
-from starlayer.sources.upserts import replace_groups, upsert
+from starlayer.sources.upserts import KeyedTable
 from starlayer.streaming.running import for_each_batch
 
 CUSTOMERS_WITH_RAW = StructType([*CLEANED[CUSTOMERS], *columns(raw=BRONZE[CUSTOMERS])])
@@ -38,10 +39,9 @@ def keep_product_history(warehouse: Warehouse, run_time: datetime, versions: Dat
     return for_each_batch(versions, warehouse, "product_history", add)
 
 
-def latest_customers(warehouse: Warehouse, area: str = "silver") -> Table:
+def latest_customers(warehouse: Warehouse, area: str = "silver") -> KeyedTable:
     """The output of ``keep_latest_customers``."""
-    buckets = by_hash("cst_id", warehouse.required_buckets())
-    return warehouse.table(area, "latest_customers", CUSTOMERS_WITH_RAW, buckets)
+    return warehouse.keyed_table(area, "latest_customers", CUSTOMERS_WITH_RAW, "cst_id")
 
 
 def keep_latest_customers(warehouse: Warehouse, records: DataFrame) -> DataStreamWriter:
@@ -53,17 +53,16 @@ def keep_latest_customers(warehouse: Warehouse, records: DataFrame) -> DataStrea
     return for_each_batch(records, warehouse, "latest_customers", absorb)
 
 
-def _absorb_records(table: Table, records: DataFrame, batch_id: int) -> None:
+def _absorb_records(table: KeyedTable, records: DataFrame, batch_id: int) -> None:
     def newest(stored: DataFrame) -> DataFrame:
         return clean_customers(with_raw_row(stored.select("raw.*").unionByName(records)))
 
-    upsert(table, drop_null_keys(records, ["cst_id"]).select("cst_id"), newest, batch_id)
+    table.upsert(drop_null_keys(records, ["cst_id"]).select("cst_id"), newest, batch_id)
 
 
-def integrated_customers(warehouse: Warehouse) -> Table:
+def integrated_customers(warehouse: Warehouse) -> KeyedTable:
     """The output of ``integrate_customer_streams``."""
-    buckets = by_hash("customer_id", warehouse.required_buckets())
-    return warehouse.table("gold", "integrated_customers", INTEGRATED_CUSTOMERS, buckets)
+    return warehouse.keyed_table("gold", "integrated_customers", INTEGRATED_CUSTOMERS, "customer_id")
 
 
 def integrate_customer_streams(
@@ -79,11 +78,11 @@ def integrate_customer_streams(
         DEMOGRAPHICS: clean_demographics(demographics, run_time.date()),
         LOCATIONS: clean_locations(locations),
     }
+    crm, by_number = latest_customers(warehouse, area="integration"), by_hash(ERP_NUMBER, warehouse.required_buckets())
+    erp = {name: warehouse.table("integration", name, CLEANED[name], by_number) for name in (DEMOGRAPHICS, LOCATIONS)}
 
     def integrate(batch: DataFrame, batch_id: int) -> None:
         arrived = {name: batch.where(F.isnotnull(name)).select(f"{name}.*") for name in streams}
-        crm = latest_customers(warehouse, area="integration")
-        erp = {name: warehouse.table("integration", name, CLEANED[name]) for name in (DEMOGRAPHICS, LOCATIONS)}
         updates = [
             lambda: _absorb_records(crm, arrived[CUSTOMERS], batch_id),
             lambda: erp[DEMOGRAPHICS].append(arrived[DEMOGRAPHICS], batch_id),
@@ -93,18 +92,25 @@ def integrate_customer_streams(
 
         customers = crm.read().drop("raw").withColumn("number", match_key("cst_key"))
         numbers = union_all(arrived[name].select(match_key("cid").alias("number")) for name in erp)
-        mentions = (arrived[CUSTOMERS].select("cst_id"), numbers)
-        with staged(union_all(rows_with_keys(customers, keys) for keys in mentions).distinct()) as affected:
-            _rebuild_customers(integrated_customers(warehouse), affected, erp.values(), batch_id)
+        for key, mentioned in {"cst_id": arrived[CUSTOMERS], "number": numbers}.items():
+            flagged = mentioned.select(key, F.lit(True).alias(f"by_{key}")).distinct()
+            customers = join_lookup(customers, flagged, [key])
+        affected = materialize(customers.where("by_cst_id OR by_number"))
+        _rebuild_customers(integrated_customers(warehouse), affected, erp.values(), batch_id)
 
     return for_each_batch(_interleave(streams), warehouse, "customer_integration", integrate)
 
 
-def _rebuild_customers(table: Table, customers: DataFrame, erp: Iterable[Table], batch_id: int) -> None:
-    """Replace the integrated rows of some customers. Only their ERP rows reach the join."""
-    numbers, ids = customers.select("number"), customers.selectExpr("cst_id AS customer_id")
-    known = [rows_with_keys(source.read().withColumn("number", match_key("cid")), numbers) for source in erp]
-    replace_groups(table, ids, integrate_customers(customers, *known), table.partitions_of(ids), batch_id)
+def _rebuild_customers(table: KeyedTable, customers: DataFrame, erp: Iterable[Table], batch_id: int) -> None:
+    """Replace the integrated rows of some customers. Only the buckets of their numbers are read from ERP."""
+    numbers = customers.select("number")
+
+    def known_to(source: Table) -> DataFrame:
+        rows = source.read(source.partitions_of(numbers.toDF("cid"))).withColumn("number", match_key("cid"))
+        return materialize(rows_with_keys(rows, numbers))
+
+    known = concurrently(table.folder.spark, [partial(known_to, source) for source in erp])
+    table.patch(customers.selectExpr("cst_id AS customer_id"), integrate_customers(customers, *known), batch_id)
 
 
 def _interleave(streams: dict[str, DataFrame]) -> DataFrame:

@@ -9,15 +9,15 @@ from pyspark.sql.types import BooleanType, StructType
 
 from starlayer.functions.dates import month_start
 from starlayer.functions.measures import total
-from starlayer.plans.gold import fact_sales, order_lines
+from starlayer.plans.gold import fact_builder, order_lines
 from starlayer.plans.silver import clean_sales
 from starlayer.plans.warehouse import Warehouse
-from starlayer.quality.checks import dates_are_out_of_order, due_date_is_implausible, measures_are_inconsistent
+from starlayer.quality.checks import FAULTS, sales_with_faults
 from starlayer.schemas import BIGINT, BRONZE, CLEANED, DATE, FACT_SALES, INT, SALES, TEXT, columns
+from starlayer.session import STATE_ON_DISK
 from starlayer.sources.tables import Table, by_month
 from starlayer.streaming.running import for_each_batch
 
-FAULTS = ["bad_due_date", "bad_date_order", "bad_measures"]
 QUALITY_COUNTS = ["line_count", *FAULTS, "offending_lines"]
 
 
@@ -28,9 +28,10 @@ def streamed_fact(warehouse: Warehouse) -> Table:
 
 def append_facts(warehouse: Warehouse, customers: DataFrame, products: DataFrame, lines: DataFrame) -> DataStreamWriter:
     """Clean arriving lines, give them the keys of two fixed dimensions, and append them to the fact."""
+    with_keys = fact_builder(customers, products)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        streamed_fact(warehouse).append(fact_sales(batch, customers, products), batch_id)
+        streamed_fact(warehouse).append(with_keys(batch), batch_id)
 
     return for_each_batch(clean_sales(lines), warehouse, "fact_sales", append)
 
@@ -45,7 +46,10 @@ def drop_resent_lines(warehouse: Warehouse, lines: DataFrame) -> DataStreamWrite
 
     ``dropDuplicates`` would shuffle all copies of a line to one task. An aggregate folds them where they are
     read: it keeps the time of the first and of the latest batch that held the line, equal only for a new line.
+    That state grows without end, so this switches the session's streams to RocksDB.
     """
+    for setting, value in STATE_ON_DISK.items():
+        lines.sparkSession.conf.set(setting, value)
     sightings = lines.withColumn("batch_time", F.current_timestamp()).groupBy(*lines.columns)
     seen = sightings.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
 
@@ -100,9 +104,6 @@ def quality_counts(warehouse: Warehouse) -> Table:
 
 def watch_quality(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
     """Run the three sales checks on arriving lines, collect the offenders, and keep counts per order month."""
-    tests = [due_date_is_implausible("raw_due_dt"), dates_are_out_of_order(), measures_are_inconsistent()]
-    cleaned = clean_sales(lines.withColumn("raw_due_dt", F.col("sls_due_dt")))
-    checked = cleaned.withColumns({fault: test.eqNullSafe(True) for fault, test in zip(FAULTS, tests, strict=True)})
 
     def record(batch: DataFrame, batch_id: int) -> None:
         offends = F.greatest(*FAULTS)
@@ -113,4 +114,4 @@ def watch_quality(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
         counts = quality_counts(warehouse)
         counts.replace(_added_up(counts.read(), added, ["order_month"]), batch_id)
 
-    return for_each_batch(checked, warehouse, "sales_quality", record)
+    return for_each_batch(sales_with_faults(lines), warehouse, "sales_quality", record)

@@ -19,6 +19,12 @@ QUICK_START = {
 }
 
 
+def shared_extracts(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -38,17 +44,17 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_extracts():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return shared_extracts("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_extracts():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return shared_extracts("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_extracts():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return shared_extracts("sf0.1")
 
 
 @pytest.fixture(scope="session")

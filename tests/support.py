@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starlayer.plain_sql import plain_sql
 from starlayer.schemas import EXTRACTS
@@ -50,16 +51,24 @@ def assert_same_table(actual: pa.Table, wanted: pa.Table) -> None:
 
 
 @contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a ``with`` block."""
-    earlier = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the ``with`` block, holds the final physical plan of every query that ran inside it."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = history.executionsList().takeRight(200)
+        return [latest.apply(place) for place in range(latest.size())]
+
+    before = max((execution.executionId() for execution in executions()), default=-1)
+    yield plans
+    ran = [execution.physicalPlanDescription() for execution in executions() if execution.executionId() > before]
+    plans += [plan.partition("== Initial Plan ==")[0] for plan in ran]
+
+
+def rows_per_task(df: DataFrame) -> list[int]:
+    """How many rows each task of the last stage gives."""
+    return [count for _, count in df.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
 
 
 def final_plan(df: DataFrame) -> str:

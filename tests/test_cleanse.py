@@ -8,8 +8,8 @@ from starlayer.operators import cleanse
 from starlayer.operators.conform import conform_to_schema, split_by_width, with_load_timestamp
 from starlayer.plans import silver
 from starlayer.schemas import BIGINT, LOAD_STAMP, TEXT, columns
-from starlayer.session import small_table
-from tests.support import column, settings
+from starlayer.session import session_settings, small_table
+from tests.support import column
 
 MEASURES = "amount int, qty int, price int"
 
@@ -66,7 +66,7 @@ def test_integer_dates_agree_with_the_calendar(spark, ansi):
 
     years = [-202, 0, 999, 1000, 1582, 1900, 2000, 2023, 2024, 9999, 10000]
     numbers = [year * 10000 + rest for year in years for rest in range(1400)]
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         cases = {number: day(number) for number in numbers}
         assert_maps(spark, "int", lambda df: cleanse.int_columns_to_date(df, ["value"], "null"), cases)
 
@@ -129,5 +129,5 @@ def test_conforming_refuses_missing_columns_and_never_cuts_text(spark):
 
 
 def test_the_load_stamp_ignores_the_time_zone(spark):
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         assert column(with_load_timestamp(spark.range(1), datetime(2025, 1, 1)), LOAD_STAMP) == [datetime(2025, 1, 1)]

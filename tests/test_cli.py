@@ -28,6 +28,22 @@ def test_build_merge_and_check(spark, tmp_path):
     assert sorted(spark.sql(sales).collect()) == [("Ann", 20), ("Bo", 20)]
 
 
+def test_update_restate_gate_and_purge(spark, tmp_path, capsys):
+    warehouse, source, delta = str(tmp_path / "warehouse"), tmp_path / "source", tmp_path / "delta"
+    write_feed_file(source, CUSTOMERS, "a.csv", ["1,K1,Ann,Lee,S,F,2020-01-01"])
+    write_feed_file(source, SALES, "a.csv", ["O1,P1,2,20240105,20240106,20240107,,2,10"])
+    write_feed_file(delta, CUSTOMERS, "b.csv", ["2,K2,Bo,Ek,M,M,2024-02-01"])
+    steps = [["load-bronze", source], ["load-silver", "--buckets", 2], ["store-star"], ["restate"], ["update", delta]]
+    for command, *arguments in [*steps, ["restate"], ["gate"]]:
+        assert cli.main([command, warehouse, *map(str, arguments), "--catalog-prefix", "upkeep_"]) == cli.OK
+    assert stored_star(Warehouse(spark, warehouse)).flat_sales(["first_name"]).first().first_name == "Bo"
+    assert "no_product" in capsys.readouterr().out
+
+    assert cli.main(["purge", warehouse, "2022-01-01", "--catalog-prefix", "upkeep_"]) == cli.PURGE_INCOMPLETE
+    assert f"{warehouse}/gold/snapshots" in capsys.readouterr().out
+    assert spark.table(f"upkeep_silver.{CUSTOMERS}").select("cst_id").collect() == [(2,)]
+
+
 def test_landed_files_reach_a_stored_star_step_by_step(spark, tmp_path):
     warehouse, landing = str(tmp_path / "warehouse"), tmp_path / "landing"
     write_feed_file(landing, CUSTOMERS, "a.csv", ["7,K7,Ann,Lee,S,F,2024-01-01"])

@@ -8,13 +8,14 @@ from pathlib import Path
 import pytest
 
 from starlayer.schemas import BRONZE, DATE, DEMOGRAPHICS, FEED_LINES, LOCATIONS, SALES
+from starlayer.session import session_settings
 from starlayer.sources.archive import restore_files
 from starlayer.sources.extracts import read_extract
 from starlayer.sources.feeds import FeedRefused, parse_feed, read_feed, scan_lines
 from starlayer.sources.folders import Folder
 from starlayer.sources.scratch import scratch_folder
 from tests.made_up import BORDERLINE_FIELDS, write_extracts, write_feed_file
-from tests.support import assert_same_table, bag, expected, settings, tuples
+from tests.support import assert_same_table, bag, expected, tuples
 
 
 def test_text_is_kept_exactly_and_only_empty_fields_are_null(spark, tmp_path):
@@ -39,13 +40,24 @@ def test_the_error_limit_applies_to_each_file(spark, tmp_path):
         read_feed(spark, str(tmp_path), BRONZE[LOCATIONS], max_errors=1)
 
 
+def test_files_of_one_name_in_different_folders_are_judged_apart(spark, tmp_path):
+    for month in ("jan", "feb 1+1%"):
+        (tmp_path / "a feed" / month).mkdir(parents=True)
+        (tmp_path / "a feed" / month / "loc.csv").write_text("cid,cntry\nK1,DE\n" + "broken\n" * 6)
+    assert read_feed(spark, str(tmp_path / "a feed"), BRONZE[LOCATIONS]).count() == 2
+    for path, names in {"a feed": ["jan/loc.csv", "feb 1+1%/loc.csv"], "a feed/jan/loc.csv": ["loc.csv"]}.items():
+        lines = scan_lines(Folder(spark, str(tmp_path / path)))
+        feed = parse_feed(lines, BRONZE[LOCATIONS], scratch_folder(spark, "feed"))
+        assert bag(feed.files()) == Counter((name, 1, 6) for name in names)
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
     broken = range(2, 3000, 97)
     lines = [f"line {n}" if n in broken else f"K{n},DE" for n in range(2, 3000)]
     for name in ("a.csv", "b.csv"):
         write_feed_file(tmp_path, LOCATIONS, name, lines)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "0"}):
-        scanned = scan_lines(Folder(spark, str(tmp_path)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "0"}):
+        scanned = scan_lines(Folder(spark, str(tmp_path / LOCATIONS)))
         assert scanned.select("block_start").distinct().count() > 5
         feed = parse_feed(scanned, BRONZE[LOCATIONS], scratch_folder(spark, "feed"))
     found = bag(feed.rejects().select("file_name", "line_no", "line_text"))
@@ -76,11 +88,14 @@ def test_parsed_files_are_rewritten_only_if_a_header_was_mistaken(spark, warehou
 
 def test_files_restored_in_parts_read_back_as_the_archive_has_them(spark, tmp_path, awkward_extracts):
     archive = read_extract(spark, awkward_extracts, FEED_LINES)
-    source = restore_files(archive, Folder(spark, str(tmp_path)), lines_per_part=100)
+    source = restore_files(archive, Folder(spark, str(tmp_path)), lines_per_part=20)
     feed = parse_feed(scan_lines(source / SALES), BRONZE[SALES], scratch_folder(spark, "feed"))
     assert_same_table(feed.rows().drop("file_name").toArrow(), expected(awkward_extracts, "bronze_sales_from_files"))
     counts = f"SELECT file_name, good, bad FROM result WHERE feed = '{SALES}'"
     assert bag(feed.files()) == Counter(tuples(expected(awkward_extracts, "file_counts", counts)))
+    rejected = expected(awkward_extracts, "rejected_feed_lines", f"FROM result WHERE feed = '{SALES}'")
+    assert max(rejected["line_no"].to_pylist()) > 10 * 20
+    assert_same_table(feed.rejects().drop("path").toArrow(), rejected.drop_columns("feed"))
 
 
 @pytest.mark.parametrize("name", list(BRONZE))

@@ -1,18 +1,30 @@
 """Joins: how keys meet, and that hot keys are split."""
 
+import re
 from collections import Counter
 from datetime import date, timedelta
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from starlayer.operators.joins import CROWDED_KEY_ROWS, Lookup, enrich, find_orphans, join_lookup, join_matches
+from starlayer.operators.joins import (
+    CROWDED_KEY_ROWS,
+    Lookup,
+    enrich,
+    find_orphans,
+    join_lookup,
+    join_matches,
+    rows_with_keys,
+)
+from starlayer.operators.pairs import pairs_between
 from starlayer.operators.periods import join_valid_version
 from starlayer.plans.views import publish_gold, published_star
 from starlayer.plans.warehouse import scratch_warehouse
-from starlayer.schemas import CUSTOMERS, SALES, SILVER
-from starlayer.session import small_table
-from tests.support import bag, final_plan, settings
+from starlayer.schemas import CUSTOMERS, LOCATIONS, SALES, SILVER
+from starlayer.session import session_settings, small_table
+from starlayer.sources.scratch import materialize
+from tests.support import bag, final_plan, rows_per_task
 
 # Makes a few hundred kilobytes behave as terabytes do: nothing is broadcast, and a large partition is skewed.
 AS_AT_SCALE = {
@@ -53,7 +65,7 @@ def test_keys_of_different_widths_meet(spark, own_type, lookup_type):
 def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark):
     rows = skewed(spark, 90_000)
     smallest = rows.groupBy("key").agg(F.min("value").alias("smallest"))
-    with settings(spark, AS_AT_SCALE):
+    with session_settings(spark, AS_AT_SCALE):
         above = join_lookup(rows, smallest, ["key"]).groupBy("key").agg(F.expr("count_if(value > smallest) AS n"))
         hot = above.where("n > 0")
         assert "skew=true" in final_plan(hot)
@@ -69,15 +81,56 @@ def test_the_fact_view_splits_a_hot_customer(spark):
     for name, rows in given.items():
         warehouse.silver(name).replace(rows.to(SILVER[name]))
     publish_gold(warehouse)
-    with settings(spark, AS_AT_SCALE):
+    with session_settings(spark, AS_AT_SCALE):
         linked = published_star(warehouse).fact_sales.agg(F.count("customer_key"), F.max("order_number"))
         assert "skew=true" in final_plan(linked)
         assert linked.collect()[0][0] == 30_000 + 666
 
 
+def test_the_fact_view_splits_a_customer_with_very_many_dimension_rows(spark):
+    warehouse = scratch_warehouse(spark, in_catalog=True)
+    given = {
+        SALES: spark.range(3).toDF("sls_cust_id"),
+        CUSTOMERS: spark.range(2).selectExpr("id AS cst_id", "string(id) AS cst_key"),
+        LOCATIONS: spark.range(8 * CROWDED_KEY_ROWS).selectExpr("'0' AS cid", "string(id % 2) AS cntry"),
+    }
+    for name, rows in given.items():
+        warehouse.silver(name).replace(rows.to(SILVER[name]))
+    publish_gold(warehouse)
+    with session_settings(spark, AS_AT_SCALE):
+        fact = published_star(warehouse).fact_sales.select("customer_key", F.spark_partition_id()).collect()
+    assert Counter(key for key, _ in fact) == Counter([*range(1, 8 * CROWDED_KEY_ROWS + 2), None])
+    assert max(Counter(task for _, task in fact).values()) < 3 * CROWDED_KEY_ROWS
+
+
+def test_millions_of_copies_of_a_key_are_never_broadcast(spark):
+    copies = materialize(spark.range(3_000_000).selectExpr("7L AS key", "'same' AS value"))
+    rows = skewed(spark, 3_000_000).drop("value")
+    thinned = final_plan(rows_with_keys(rows, copies.select("key")))
+    assert re.search(r"BroadcastExchange.*\n.*HashAggregate", thinned)
+    matches = join_matches(rows, copies, ["key"]).agg(F.count("value"))
+    assert re.search(r"SortMergeJoin.*_piece", final_plan(matches)) and matches.collect() == [(3_000_000,)]
+
+
+def test_pairs_within_and_between_groups_come_once_each(spark):
+    groups = {"large": range(23), "small": range(100, 104), "lone": [200], "unlinked": range(300, 309)}
+    members = small_table(spark, [(group, id) for group, ids in groups.items() for id in ids], "group string, member int")
+    links = [("large", "large", 0), ("small", "large", 1), ("lone", "lone", 2), ("lone", "small", 3), ("lone", "none", 4)]
+    pairs = pairs_between(small_table(spark, links, "group_a string, group_b string, link int"), members, tile_size=2)
+    wanted = {0: combinations(range(23), 2), 1: product(range(23), groups["small"]), 3: product(groups["small"], [200])}
+    assert bag(pairs) == Counter((*pair, link) for link, own in wanted.items() for pair in own)
+
+
+def test_the_pairs_of_a_large_group_are_made_by_many_tasks(spark):
+    members = spark.range(2000).selectExpr("0 AS `group`", "id AS member")
+    with session_settings(spark, AS_AT_SCALE):
+        made = rows_per_task(pairs_between(small_table(spark, [(0, 0)], "group_a int, group_b int"), members))
+    assert sum(made) == 2000 * 1999 // 2 and max(made) < sum(made) / 7
+
+
 def test_a_crowded_lookup_key_is_split_and_unmatched_rows_stay(spark):
     rows = small_table(spark, [(0,), (1,), (3,), (None,)], "key bigint")
-    with settings(spark, AS_AT_SCALE):
+    with session_settings(spark, AS_AT_SCALE):
         joined = join_matches(rows, skewed(spark, 9 * CROWDED_KEY_ROWS), ["key"])
         matches = joined.withColumn("task", F.spark_partition_id()).collect()
     assert Counter(row.key for row in matches) == {0: 3 * CROWDED_KEY_ROWS, 1: 1, 3: 1, None: 1}

@@ -6,12 +6,15 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import combinations, pairwise
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from starlayer.identity import matching
-from starlayer.identity.spelling import weigh_spelling
+from starlayer.identity.queries import customer_match_weights, learned_customer_matching
+from starlayer.identity.scoring import likely_matches
+from starlayer.identity.spelling import near_misses_by_chance
 from starlayer.learning import queries
 from starlayer.learning.categories import suggest_categories
 from starlayer.learning.forecast import forecast_demand
@@ -60,6 +63,18 @@ def test_clear_groups_of_buyers_become_segments_even_beside_a_crowd_of_equals(sp
     assert column(segment_customers(small_table(spark, buyers[:1] * 3, schema)), "segment") == [0, 0, 0]
 
 
+def test_close_but_distinct_buyers_fill_all_segments(spark):
+    buyers = [(700, 1, 1000 + n) for n in range(40)] + [(3, 40, 900_000 + n) for n in range(360)]
+    schema = "recency_days int, frequency bigint, monetary bigint"
+    found = segment_customers(small_table(spark, buyers, schema)).orderBy("monetary").toPandas()
+
+    def cost(segments):
+        return np.log1p(found.monetary).groupby(segments).apply(lambda own: len(own) * own.var(ddof=0)).sum()
+
+    assert set(found.segment) == set(range(5))
+    assert cost(found.segment) <= 1.25 * cost(np.minimum(found.index // 10, 4))
+
+
 def test_regulars_score_above_lapsed_buyers_and_odd_lines_are_left_out(spark):
     months = [date(year, month, 15) for year in (2023, 2024) for month in range(1, 13)]
     lines = [(buyer, day) for buyer in range(10) for day in months] * 2 + [(10 + n, months[n]) for n in range(6)]
@@ -220,6 +235,18 @@ def test_rules_are_learned_from_old_rows_and_judged_on_new_ones(spark):
     assert found["opened <= closed"][4:8] == (1001, 1, 301, 1)
 
 
+def test_value_lists_may_be_long_and_ids_get_no_range(spark):
+    codes = [f"C{n % 21}" for n in range(2100)] + ["RARE"] * 4
+    shops = {"shops": small_table(spark, enumerate(codes), "shop_id bigint, code string")}
+
+    def rules(**options):
+        return {row.kind: row.rule for row in suggest_rules(shops, {}, **options).collect()}
+
+    usual = rules()
+    assert usual["value_list"].count("'C") == 21 and "RARE" not in usual["value_list"] and "range" not in usual
+    assert "RARE" in rules(common_share=0.001)["value_list"]
+
+
 def test_rules_know_day_numbers_and_products_and_take_padding_for_a_fault(spark):
     def rows(first_day, count):
         days = [int(f"{first_day + timedelta(n):%Y%m%d}") for n in range(count)]
@@ -268,7 +295,7 @@ def test_agreements_are_counted_for_all_pairs_without_forming_them(spark, people
 def test_the_learned_model_finds_the_planted_duplicates(spark, people):
     model = matching.fit_match_model(matching.count_agreements(profiles(spark, people)))
     assert model.weight("birthdate", True) > model.weight("first_name", True) > model.weight("gender", True) > 0
-    found = {row[:2] for row in matching.likely_matches(profiles(spark, people), model, 0.5).collect()}
+    found = {row[:2] for row in likely_matches(profiles(spark, people), model, 0.5).collect()}
     planted = {(number, 400 + number) for number in range(40)}
     assert planted <= found and len(found - planted) <= 1
 
@@ -276,9 +303,59 @@ def test_the_learned_model_finds_the_planted_duplicates(spark, people):
 def test_a_mistyped_name_counts_for_a_match_and_another_name_against_it(spark, people):
     lookalikes = [[row[0], "SOMEONE ELSE", *row[2:]] for row in people[100:103]]
     everyone = profiles(spark, people + lookalikes)
-    likely = matching.likely_matches(everyone, matching.fit_match_model(matching.count_agreements(everyone)))
-    before = {row[:2]: row.match_weight for row in likely.collect()}
-    gains = {row[:2]: row.match_weight - before[row[:2]] for row in weigh_spelling(likely, everyone).collect()}
+    likely = likely_matches(everyone, matching.fit_match_model(matching.count_agreements(everyone)), 0.001)
+    gains = {row[:2]: row.spelling_weight for row in likely.collect()}
     assert {gains[number, 400 + number] for number in range(0, 40, 2)} == {0}
     assert min(gains[number, 400 + number] for number in range(1, 40, 2)) > 0
     assert max(gains[100 + number, 440 + number] for number in range(3)) < 0
+
+
+def near_misses(people) -> set[tuple]:
+    names = list({row[1] for row in people if row[1]})
+    pairs = "FROM unnest($1) AS x(a), unnest($1) AS y(b) WHERE levenshtein(a, b) IN (1, 2)"
+    return set(tuples(duckdb.sql(pairs, params=[names]).to_arrow_table()))
+
+
+def test_the_chance_of_a_near_miss_is_taken_from_all_pairs(spark, people):
+    near = near_misses(people)
+    similar = [(a[1], b[1]) in near for a, b in combinations(people, 2) if a[1] != b[1]]
+    assert near_misses_by_chance(profiles(spark, people)) == pytest.approx((sum(similar) + 0.5) / (len(similar) + 1))
+
+
+@pytest.mark.parametrize("min_probability", [0.1, 0.9])
+def test_every_likely_pair_is_listed_even_behind_a_stranger_with_a_smaller_id(spark, people, min_probability):
+    families = [[row[0], name, *row[2:]] for row in people[50:60] for name in ("MILLER", "MILLER", "MILER", "MUELLER")]
+    placeholders = [["F1", f"N{number ** 3}", date(1900, 1, 1), "F", "A"] for number in range(60)]
+    sparse = [[None, *people[70][1:]], *[[*people[71][:2], None, None, None]] * 2, *[["F2", None, None, "F", "A"]] * 2]
+    everyone = people + families + placeholders + sparse
+    model = matching.fit_match_model(matching.count_agreements(profiles(spark, people)))
+    found = likely_matches(profiles(spark, everyone), model, min_probability).collect()
+
+    near, by_chance = near_misses(everyone), near_misses_by_chance(profiles(spark, everyone))
+    in_matches = by_chance * 2 ** next(row.spelling_weight for row in found if row.similar_last_name)
+    counts, wanted = [Counter(values) for values in zip(*everyone)], {}
+    for (first, a), (second, b) in combinations(enumerate(everyone), 2):
+        same = [x == y and x is not None for x, y in zip(a, b, strict=True)]
+        odds = model.prior_odds * (sum(same[:3]) >= 2)
+        for place, field in enumerate(matching.FIELDS):
+            chance = counts[place][a[place]] / len(everyone) if place < 3 and same[place] else model.u[field]
+            odds *= model.m[field] / chance if same[place] else (1 - model.m[field]) / (1 - chance)
+        if a[1] and b[1] and not same[1]:
+            odds *= in_matches / by_chance if (a[1], b[1]) in near else (1 - in_matches) / (1 - by_chance)
+        if odds / (1 + odds) >= min_probability:
+            wanted[first, second] = odds / (1 + odds)
+    assert len(found) == len(wanted) and {row[:2]: row.match_probability for row in found} == pytest.approx(wanted)
+    assert {(440, 441), (440, 442), (441, 443)} <= set(wanted)
+    assert not any(480 <= first < 540 for first, _ in wanted)
+
+
+def test_the_match_weights_and_the_likely_pairs_of_the_extracts(spark, medium_extracts):
+    weights = {row.field: row for row in customer_match_weights(spark, medium_extracts).collect()}
+    assert list(weights) == list(matching.FIELDS)
+    for _, m, u, agreeing, disagreeing in weights.values():
+        assert 0 < u < m < 1 and (2**agreeing, 2**disagreeing) == pytest.approx((m / u, (1 - m) / (1 - u)))
+    assert weights["gender"].u == pytest.approx(0.5, abs=0.1) and weights["birthdate"].u < 0.001
+
+    likely = {row[:2] for row in learned_customer_matching(spark, medium_extracts).collect()}
+    by_rule = {row[:2] for row in tuples(expected(medium_extracts, "near_duplicate_customers"))}
+    assert len(by_rule & likely) >= 0.9 * len(by_rule) > 0

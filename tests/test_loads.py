@@ -1,5 +1,6 @@
 """Loading, restarting, publishing and checking a warehouse."""
 
+import time
 from collections import Counter
 
 import pytest
@@ -9,16 +10,18 @@ from starlayer.plans import queries
 from starlayer.plans.bronze import TOO_WIDE, load_bronze, load_bronze_from_tables
 from starlayer.plans.from_extracts import flat_sales, star
 from starlayer.plans.gold import Star
+from starlayer.plans.loading import Attempt, run_load
 from starlayer.plans.silver import load_silver
 from starlayer.plans.snapshots import store_star, stored_star
 from starlayer.plans.views import publish_gold, published_star
-from starlayer.plans.warehouse import Warehouse, scratch_warehouse
+from starlayer.plans.warehouse import Warehouse, scratch_warehouse, trial_warehouse
 from starlayer.plans.warehouse_build import build_warehouse
-from starlayer.quality.suites import Check, findings, gold_checks, run_checks
+from starlayer.quality.suites import Check, CheckCrashed, findings, gold_checks, raise_crashes, run_checks
 from starlayer.schemas import BRONZE, CATEGORIES, CUSTOMERS, FEED_LINES, LOCATIONS, PRODUCTS, SILVER
+from starlayer.session import session_settings
 from starlayer.sources.extracts import RUN_TIME, extract_layer
 from tests.made_up import write_extracts, write_feed_file
-from tests.support import assert_same_table, bag, column, expected, final_plan, settings, tuples
+from tests.support import assert_same_table, bag, column, expected, final_plan, tuples
 
 SILVER_STATEMENTS = ["customers", "products", "sales", "demographics", "locations", "categories"]
 
@@ -55,6 +58,29 @@ def test_a_failed_feed_stops_the_load_and_a_restart_finishes_it(spark, warehouse
     assert marks(reopened) == [["new"], ["newer"], ["newer"]]
 
 
+def test_a_failure_cancels_the_writes_of_later_tables_but_not_of_earlier_ones(spark, warehouse):
+    def write(name):
+        if name == "broken":
+            time.sleep(1)
+            raise ValueError("broken on purpose")
+        time.sleep(0 if name == "running" else 2)
+        rows = 10 if name == "earlier" else 10**11
+        spark.range(0, rows, 1, 2).selectExpr("max(hash(id))").collect()
+        finished.append(name)
+        return Attempt()
+
+    finished = []
+    report = run_load(warehouse, "bronze", ["earlier", "broken", "running", "waiting"], write, restart=False)
+    assert statuses(report) == ["loaded", "failed", "skipped", "skipped"] and finished == ["earlier"]
+
+
+def test_a_trial_leaves_nothing_in_the_catalog_but_keeps_its_tables(spark, tmp_path):
+    schemas = spark.catalog.listDatabases()
+    with trial_warehouse(spark) as warehouse:
+        load_bronze(warehouse, deliver(tmp_path, "K1"))
+    assert spark.catalog.listDatabases() == schemas and marks(warehouse) == [["K1"]] * 3
+
+
 def test_a_mistyped_source_folder_empties_no_table(warehouse, tmp_path):
     with pytest.raises(FileNotFoundError):
         load_bronze(warehouse, str(tmp_path / "nowhere"))
@@ -130,7 +156,7 @@ def test_views_number_more_rows_than_they_have_ranges(spark, large_extracts):
     load_silver(warehouse, RUN_TIME, extract_layer(spark, large_extracts))
     publish_gold(warehouse)
     # Without reuse, every part of the view draws its own sample, and all must agree.
-    with settings(spark, {"spark.sql.exchange.reuse": "false", "spark.sql.execution.reuseSubquery": "false"}):
+    with session_settings(spark, {"spark.sql.exchange.reuse": "false", "spark.sql.execution.reuseSubquery": "false"}):
         customers = spark.table(warehouse.sql_name("gold", "dim_customers")).toArrow()
     assert_same_table(customers, expected(large_extracts, "dim_customers"))
 
@@ -204,3 +230,5 @@ def test_a_check_that_cannot_run_stops_no_other(spark, warehouse):
     ]
     with pytest.raises(LookupError, match="no_such_column"):
         findings(warehouse, "broken")
+    with pytest.raises(CheckCrashed, match="broken: .*no_such_column"):
+        raise_crashes(results)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starlayer.plans import customer_keys, merges
 from starlayer.plans.silver import clean_sales, clean_table
-from starlayer.schemas import BRONZE, CLEANED, CUSTOMERS, DELTAS, PRODUCTS, SALES
+from starlayer.schemas import BRONZE, CLEANED, CUSTOMERS, DELTAS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from starlayer.session import small_table
 from starlayer.sources.extracts import RUN_TIME, read_extract
 from starlayer.sources.tables import Table
@@ -30,6 +30,8 @@ def sales(spark, *lines):
         (CUSTOMERS, merges.merge_customers, "merge_customer_delta"),
         (PRODUCTS, merges.merge_products, "merge_product_delta"),
         (SALES, merges.merge_sales, "merge_sales_delta"),
+        (DEMOGRAPHICS, merges.MERGES[DEMOGRAPHICS], "merged_demographics"),
+        (LOCATIONS, merges.MERGES[LOCATIONS], "merged_locations"),
     ],
 )
 def test_a_merge_can_be_stopped_and_repeated(spark, warehouse, awkward_extracts, monkeypatch, name, merge, statement):
@@ -55,6 +57,14 @@ def test_a_merge_can_be_stopped_and_repeated(spark, warehouse, awkward_extracts,
     assert bag(warehouse.rejected_rows(name, merges.NO_KEY).read()) == bag(delta.where(F.isnull(names[0])))
 
 
+@pytest.mark.parametrize("name", [CUSTOMERS, PRODUCTS, LOCATIONS])
+def test_a_small_delta_over_all_buckets_leaves_the_stored_files_in_place(spark, warehouse, small_extracts, name):
+    load(warehouse, name, read_extract(spark, small_extracts, name))
+    stored = set(warehouse.read_silver(name).inputFiles())
+    merges.MERGES[name](warehouse, read_extract(spark, small_extracts, DELTAS[name]), RUN_TIME)
+    assert len(stored) == 4 and stored < set(warehouse.read_silver(name).inputFiles())
+
+
 def test_a_moved_order_empties_its_month_and_leaves_other_months_alone(spark, warehouse):
     load(warehouse, SALES, sales(spark, ("A", 1, 20240105), ("B", 1, 20240205), ("B", 1, None), (None, 1, 20240305)))
     table = warehouse.silver(SALES)

@@ -9,7 +9,8 @@ import pytest
 
 from starlayer.plain_sql import has_plain_sql
 from starlayer.registry import named_queries
-from tests.support import assert_same_table, expected, settings
+from starlayer.session import session_settings
+from tests.support import assert_same_table, expected
 
 QUERIES = named_queries()
 
@@ -23,7 +24,7 @@ WITHOUT_SHORTCUTS = {
 
 @pytest.fixture(scope="module", params=["small_extracts", "awkward_extracts", "lopsided_extracts", "empty_extracts"])
 def data_dir(request, spark):
-    with settings(spark, WITHOUT_SHORTCUTS if request.param == "lopsided_extracts" else {}):
+    with session_settings(spark, WITHOUT_SHORTCUTS if request.param == "lopsided_extracts" else {}):
         yield request.getfixturevalue(request.param)
 
 
@@ -60,3 +61,11 @@ def test_sorted_results_come_in_order(name, results, data_dir):
 )
 def test_load_report_has_the_right_counts(name, statement, free_column, results, data_dir):
     assert_same_table(results[name].result().drop_columns(free_column), expected(data_dir, statement))
+
+
+@pytest.mark.parametrize("name", ["deltas_to_star"])
+def test_the_updated_star_equals_one_built_afresh_but_for_its_keys(name, results, data_dir):
+    facts = results[name].result()
+    assert_same_table(facts.drop_columns(["customer_key", "product_key"]), expected(data_dir, "sales_after_deltas"))
+    for key, business_key in {"customer_key": "customer_id", "product_key": "product_number"}.items():
+        assert facts[key].is_null().to_pylist() == facts[business_key].is_null().to_pylist()

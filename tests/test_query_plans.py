@@ -5,7 +5,8 @@ import re
 import pytest
 
 from starlayer.registry import named_queries
-from tests.support import final_plan, settings
+from starlayer.session import session_settings
+from tests.support import final_plan, recorded_plans
 
 QUERIES = named_queries()
 
@@ -23,6 +24,32 @@ def test_a_narrow_check_reads_one_column_and_filters_in_the_scan(spark, small_ex
     assert "LessThan(sls_due_dt,19000101)" in plan
 
 
+@pytest.mark.parametrize(
+    ("name", "pushed"),
+    [
+        ("check_product_cost", "LessThan(prd_cost,0)"),
+        ("check_birthdate_range", "LessThan(bdate,1924-01-01)"),
+        ("rfm_scores", "LessThanOrEqual(sls_order_dt,20250101)"),
+        ("daily_volume_check", "LessThanOrEqual(sls_order_dt,20250101)"),
+    ],
+)
+def test_bounds_on_cleaned_values_reach_the_files(spark, small_extracts, name, pushed):
+    with recorded_plans(spark) as plans:
+        QUERIES[name](spark, small_extracts).collect()
+    assert any(pushed in plan for plan in plans)
+
+
+@pytest.mark.parametrize(
+    "name", ["check_fact_links", "gold_quality_report", "silver_quality_report", "layer_reconciliation"]
+)
+def test_a_check_reads_the_sales_once_and_joins_them_at_most_twice(spark, small_extracts, name):
+    as_at_scale = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
+    with session_settings(spark, as_at_scale), recorded_plans(spark) as plans:
+        QUERIES[name](spark, small_extracts).collect()
+    (plan,) = [plan for plan in plans if "crm_sales_details" in plan]
+    assert plan.count("crm_sales_details") == 1 and len(re.findall(r"\w+Join\b", plan)) <= 2
+
+
 def test_customers_are_thinned_out_before_the_shuffle(spark, small_extracts):
     before_shuffle = final_plan(QUERIES["silver_customers"](spark, small_extracts)).partition("Exchange")[2]
     assert "WindowGroupLimit" in before_shuffle
@@ -34,7 +61,7 @@ def test_small_dimensions_spare_the_sales_a_shuffle(spark, small_extracts):
 
 @pytest.mark.parametrize("name", ["fact_sales", "check_sales_date_order", "shipping_performance", "open_backlog_daily"])
 def test_the_loop_over_the_sales_is_small_enough_for_the_jvm_to_optimise(spark, small_extracts, capsys, name):
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         QUERIES[name](spark, small_extracts).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 4000
 
@@ -43,6 +70,6 @@ def test_the_loop_over_the_sales_is_small_enough_for_the_jvm_to_optimise(spark,
     "name", ["check_fact_links", "sales_at_product_version", "product_abc_classes", "price_outliers"]
 )
 def test_large_tables_are_neither_broadcast_nor_sent_to_one_task(spark, small_extracts, name):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = final_plan(QUERIES[name](spark, small_extracts))
     assert not [word for word in ("Broadcast", "SinglePartition", "Cartesian", "Python") if word in plan]

@@ -1,9 +1,13 @@
 """Streaming jobs give the same result when every batch is interrupted after it has written, and runs again."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from starlayer.schemas import LOCATIONS
+from starlayer.session import concurrently
+from starlayer.sources.scratch import materialize
 from starlayer.sources.tables import Table
 from starlayer.streaming import ingest, queries, running
 from tests.made_up import write_feed_file
@@ -74,3 +78,15 @@ def test_each_file_is_judged_alone_and_loaded_once(warehouse, tmp_path, interrup
     ]
     assert sorted(column(warehouse.read_bronze(LOCATIONS), "cid")) == ["K1", "K3", "K3"]
     assert warehouse.rejected_lines(LOCATIONS).read().count() == 3
+
+
+def test_scratch_folders_do_not_pile_up_from_batch_to_batch(spark, warehouse):
+    files = []
+
+    def use_scratch(batch, batch_id):
+        assert not any(map(Path.exists, files))
+        for stored in [materialize(batch), *concurrently(spark, [lambda: materialize(batch)])]:
+            files.extend(Path(uri.removeprefix("file://")) for uri in stored.inputFiles())
+
+    running.replay(lambda rows: running.for_each_batch(rows, warehouse, "job", use_scratch), {"rows": spark.range(30)})
+    assert files and not any(map(Path.exists, files))

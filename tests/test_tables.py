@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlayer.schemas import BIGINT, TEXT, columns
-from starlayer.session import small_table
+from starlayer.session import session_settings, small_table
+from starlayer.sources import upserts
 from starlayer.sources.folders import Folder, Journal
-from starlayer.sources.scratch import CHECKPOINT_SETTING, materialize, shared_root, staged
+from starlayer.sources.scratch import CHECKPOINT_SETTING, Relay, materialize, shared_root, staged
 from starlayer.sources.tables import Partitioning, Table, full_refresh
-from starlayer.sources.upserts import upsert
-from tests.support import bag, settings
+from starlayer.sources.upserts import KeyedTable, replace_groups
+from tests.support import bag
 
 SCHEMA = columns(id=BIGINT, name=TEXT)
 BY_TENS = Partitioning("tens", "int(id div 10)")
@@ -29,7 +30,7 @@ def rows(spark, *values):
 
 
 def overwrite_by_id(table, new):
-    upsert(table, new.select("id"), lambda stored: new)
+    replace_groups(table, new.select("id"), new, table.partitions_of(new))
 
 
 def test_a_refresh_replaces_and_never_appends(spark, folder):
@@ -88,7 +89,7 @@ def test_an_upsert_rewrites_only_its_partitions(spark, folder, broadcast_limit):
     table = Table(folder, SCHEMA, BY_TENS)
     table.replace(rows(spark, (1, "a"), (2, "b"), (11, "c"), (None, "d")))
     untouched = table.read([1]).inputFiles()
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         overwrite_by_id(table, rows(spark, (2, "B"), (None, "D"), (21, "e")))
     assert bag(table.read()) == Counter([(1, "a"), (2, "B"), (11, "c"), (None, "D"), (21, "e")])
     assert table.read([1]).inputFiles() == untouched
@@ -109,6 +110,37 @@ def test_the_catalog_name_follows_every_change(spark, folder):
     assert bag(spark.sql("SELECT * FROM followed")) == Counter([(1, "a"), (11, "c")])
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_patches_to_all_partitions_leave_every_stored_file_in_place(spark, folder, broadcast_limit):
+    table = KeyedTable(folder, SCHEMA, BY_TENS, "default.patched", key="id")
+    table.replace(rows(spark, (1, "a"), (1, "a"), (2, "b"), (11, "c"), (None, "d")))
+    stored = set(table.read().inputFiles())
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        for ids, new in [((1, 11, None), [(1, "A"), (11, "C"), (None, "D")]), ((11, 1, 21), [(21, "e"), (1, "x"), (1, "x")])]:
+            table.patch(rows(spark, *zip(ids, "???")).select("id"), rows(spark, *new))
+        wanted = Counter([(1, "x"), (1, "x"), (2, "b"), (None, "D"), (21, "e")])
+        assert bag(table.read()) == bag(spark.table("patched")) == wanted
+        assert bag(table.read([1, 2, None])) == Counter([(None, "D"), (21, "e")])
+    assert stored < set(table.read().inputFiles()) and not table.retired_folders()
+
+
+def test_patches_are_absorbed_when_they_pile_up_or_rows_are_appended(spark, folder, monkeypatch):
+    monkeypatch.setattr(upserts, "MOST_PATCHES", 2)
+    table = KeyedTable(folder, SCHEMA, key="id")
+    for batch_id, name in [(0, "a"), (1, "b"), (2, "c"), (2, "again")]:
+        table.upsert(rows(spark, (1, name)).select("id"), lambda stored: stored.union(rows(spark, (1, name))), batch_id)
+    assert len(table.folders()) == 2
+    table.append(rows(spark, (1, "d")))
+    assert bag(table.read()) == Counter((1, name) for name in "abcd")
+
+
+def test_each_pass_of_a_loop_frees_the_one_before(spark):
+    passes = Relay()
+    first = passes.store(spark.range(3))
+    files = [Path(uri.removeprefix("file://")) for uri in first.inputFiles()]
+    assert passes.store(first.where("id > 0")).count() == 2 and not any(map(Path.exists, files))
+
+
 def test_staged_rows_lie_in_the_sessions_checkpoint_folder_and_only_they_are_removed(spark):
     def files(df):
         return [Path(uri.removeprefix("file://")) for uri in df.inputFiles()]

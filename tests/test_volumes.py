@@ -26,3 +26,11 @@ def test_lost_and_doubled_deliveries_stand_out_but_quiet_sundays_do_not(spark):
     verdicts = dict(daily_volumes(lines, today=days[-1]).select("order_date", "verdict").collect())
     wanted = {day: "unknown" if day < days[35] else "usual" for day in days[:-1]}
     assert verdicts == wanted | {date(2024, 3, 5): "missing", date(2024, 3, 6): "high", date(2024, 3, 12): "low"}
+
+
+def test_every_day_of_a_long_outage_is_missing(spark):
+    days = [date(2024, 1, 1) + timedelta(number) for number in range(300)]
+    lost = days[70:160] + days[-80:]
+    lines = small_table(spark, [(day,) for day in days if day not in lost for _ in range(25)], "order_date date")
+    verdicts = dict(daily_volumes(lines, today=days[-1] + timedelta(1)).select("order_date", "verdict").collect())
+    assert [verdicts[day] for day in days[35:]] == ["missing" if day in lost else "usual" for day in days[35:]]
