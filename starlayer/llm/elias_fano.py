@@ -42,7 +42,8 @@ class EliasFano(NamedTuple):
         samples = np.frombuffer(self.samples, "<u4")
         block, skipped = divmod(first, SAMPLE_STEP)
         block_after = (first + count - 1) // SAMPLE_STEP + 1
-        start, end = int(samples[block]), int(samples[block_after]) if block_after < len(samples) else 8 * len(self.high)
+        start = int(samples[block])
+        end = int(samples[block_after]) if block_after < len(samples) else 8 * len(self.high)
         ones = start + np.flatnonzero(_bits(self.high, start, end))[skipped : skipped + count]
 
         width = self.low_width

@@ -33,7 +33,13 @@ REGION_BYTES = 1 << 22
 SHELVES = 4096
 
 # From the root down. A node of a level is named by the parts of this and all higher levels.
-LEVELS = {"root": None, "shelves": "shelf int", "files": "file string", "regions": "region long", "blocks": "block long"}
+LEVELS = {
+    "root": None,
+    "shelves": "shelf int",
+    "files": "file string",
+    "regions": "region long",
+    "blocks": "block long",
+}
 RECORD = "file string, offset long, length long, record_id string, url string, digest binary"
 FINDING = (
     "file string, status string, record_id string, url string, "
@@ -122,7 +128,8 @@ def _hash_records(files: pa.Array, contents: pa.Array) -> list[list]:
     """Cut a file where members seem to begin. That needs no inflating, so it finds its feet again after damage."""
     file, content = files[0].as_py(), memoryview(contents[0].as_buffer())
     rows = []
-    for start, end in pairwise(sorted({0, *(found.start() for found in _MEMBER_START.finditer(content)), len(content)})):
+    cuts = {0, *(found.start() for found in _MEMBER_START.finditer(content)), len(content)}
+    for start, end in pairwise(sorted(cuts)):
         fields, digest = header_of(content[start:end]), hashlib.sha256(content[start:end]).digest()
         rows.append((file, start, end - start, fields.get("warc-record-id"), fields.get("warc-target-uri"), digest))
     return [[row[column] for row in rows] for column in range(6)]

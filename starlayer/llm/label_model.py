@@ -37,7 +37,10 @@ class LabelModel:
 
     def log_odds(self) -> tuple[float, list[dict[int, float]]]:
         """The log-odds of good before any vote, and what each vote of each rule adds to them."""
-        weights = [{vote: math.log(own[GOOD][vote] / own[BAD][vote]) for vote in VOTES} for own in self.chances.values()]
+        weights = [
+            {vote: math.log(chances[GOOD][vote] / chances[BAD][vote]) for vote in VOTES}
+            for chances in self.chances.values()
+        ]
         return math.log(self.shares[GOOD] / self.shares[BAD]), weights
 
     def probability_of_good(self, votes: Column) -> Column:

@@ -80,7 +80,8 @@ class Lattice:
         edges = np.arange(len(weights))
         forward = self._sweep(self._sources, self._targets, self._depths, weights, edges)
         backward = self._sweep(self._targets, self._sources, -self._depths, weights, edges)
-        return np.exp(forward[self._sources] + weights + backward[self._targets] - forward[self._last_nodes][self.words])
+        through_edge = forward[self._sources] + weights + backward[self._targets]
+        return np.exp(through_edge - forward[self._last_nodes][self.words])
 
     @staticmethod
     def _sweep(sources, targets, turns, weights, weight_rows) -> np.ndarray:

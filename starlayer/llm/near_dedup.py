@@ -172,7 +172,8 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 def _pairs_with_most_typical(members: DataFrame) -> DataFrame:
     """Each member of a bucket with the one that has the most company, which is likeliest to be linked with it."""
     typical = members.groupBy("bucket").agg(F.max(F.struct("company", "doc_id"))["doc_id"].alias("parent"))
-    return join_lookup(members, typical, ["bucket"], "inner").selectExpr("doc_id AS node", "parent").where("node != parent")
+    paired = join_lookup(members, typical, ["bucket"], "inner")
+    return paired.selectExpr("doc_id AS node", "parent").where("node != parent")
 
 
 def _within_bounds(other: str) -> Column:

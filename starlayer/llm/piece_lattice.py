@@ -96,7 +96,8 @@ def _merges_first(other: Column, left: Column, right: Column) -> Column:
 
     crosses = (other["start"] < left["end"]) & ((other["start"] >= left["start"]) & (other["end"] > left["end"]))
     # Of two merges of one rank, the one further left comes first.
-    in_time = (other["rank"] < closing_rank(left, other["start"])) & (other["rank"] <= closing_rank(right, other["end"]))
+    rank = other["rank"]
+    in_time = (rank < closing_rank(left, other["start"])) & (rank <= closing_rank(right, other["end"]))
     return crosses & in_time
 
 

@@ -55,7 +55,8 @@ class ChatTemplate:
         trained = pc.is_in(roles, pa.array(self.trained_roles, pa.string())).to_numpy(zero_copy_only=False)
         mask = trained[owners] & (in_text >= 0) & (in_text <= np.diff(text_offsets)[owners])
         lists = [as_lists(values, places[offsets]) for values in (ids, mask.astype(np.int8))]
-        return pa.StructArray.from_arrays([pc.binary_join(as_lists(spelled, offsets), ""), *lists], ["text", "ids", "mask"])
+        rendered = pc.binary_join(as_lists(spelled, offsets), "")
+        return pa.StructArray.from_arrays([rendered, *lists], ["text", "ids", "mask"])
 
 
 def format_preferences(

@@ -41,10 +41,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """Per row, its ``doc_id`` and counts over its whole text, all zero for a null one. Nothing is shuffled.
 
     Words lie between ASCII blanks. ``word_chars`` counts their code points, of which ``n_symbols`` are among
-    ``#*$%&|<>``, ``n_capitals`` are upper-case and ``n_non_letters`` are no letters. ``n_short_words`` have two or three
-    characters. ``n_lines`` have a word, and ``n_dup_lines`` of them equal an earlier one. ``n_repeat_words`` lie in
-    three consecutive words that the text has twice or more. ``base_failed`` marks a text that is too short to judge,
-    or more than half repetition.
+    ``#*$%&|<>``, ``n_capitals`` are upper-case and ``n_non_letters`` are no letters. ``n_short_words`` have two or
+    three characters. ``n_lines`` have a word, and ``n_dup_lines`` of them equal an earlier one. ``n_repeat_words``
+    lie in three consecutive words that the text has twice or more. ``base_failed`` marks a text that is too short
+    to judge, or more than half repetition.
     """
     text = F.coalesce("text", F.lit(""))
     parts = docs.select(
@@ -113,7 +113,7 @@ def _words_in_repeated_trigrams(words: Column) -> Column:
     places = F.sequence(F.lit(0), F.size(words) - 3)
     numbers = F.transform(places, lambda place: F.shiftleft(F.hash(*trigram(place)).cast("long"), 32) + place)
     suspects = _with_a_twin(numbers, lambda number: F.shiftright(number, 32), place_in)
-    spelled = F.transform(suspects, lambda place: F.struct(F.array(*trigram(place)).alias("words"), place.alias("place")))
+    spelled = F.transform(suspects, lambda at: F.struct(F.array(*trigram(at)).alias("words"), at.alias("place")))
     repeated = _with_a_twin(spelled, lambda entry: entry["words"], lambda entry: entry["place"])
     covered = F.array_distinct(F.flatten(F.transform(repeated, lambda place: F.array(place, place + 1, place + 2))))
     return F.when(F.size(words) > 3, F.size(covered)).otherwise(0)

@@ -75,7 +75,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_folder(spark, "tokens").path
     write_token_store(read_table(spark, data_dir, "documents"), store, ByteBpe(tokenizer_file(BYTE_BPE_FILE)), end_id=0)
     checksum = column_function(spark, _crc32_of_ids, "long")("ids").alias("ids_crc32")
-    return read_token_store(spark, store).select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), checksum)
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return read_token_store(spark, store).select("doc_id", "start", n_tokens, checksum)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

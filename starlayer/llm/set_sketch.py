@@ -48,7 +48,8 @@ class JointEstimate:
     """What pairs of sketches say about the Jaccard similarity of their sets, whose sizes are known and not zero."""
 
     def __init__(self, ours: np.ndarray, theirs: np.ndarray, our_sizes: np.ndarray, their_sizes: np.ndarray):
-        self._counts = [outcome.sum(axis=1, keepdims=True) for outcome in (ours > theirs, ours < theirs, ours == theirs)]
+        outcomes = (ours > theirs, ours < theirs, ours == theirs)
+        self._counts = [outcome.sum(axis=1, keepdims=True) for outcome in outcomes]
         self._our_share = (our_sizes / (our_sizes + their_sizes))[:, None]
         self._greatest = np.minimum(our_sizes, their_sizes) / np.maximum(our_sizes, their_sizes)
         likelihoods = self._log_likelihood(self._greatest[:, None] * _SIMILARITIES)

@@ -51,7 +51,8 @@ def text_features(texts: pa.Array) -> np.ndarray:
         for measure in (lengths, lengths <= SHORT_WORD_BYTES)
     ]
     class_shares = [shares[:, list(members)].sum(axis=1) for members in BYTE_CLASSES.values()]
-    return np.column_stack([*class_shares, entropy, words.counts, *word_means, *_variety(words, 1), *_variety(words, 3)])
+    variety = [*_variety(words, 1), *_variety(words, 3)]
+    return np.column_stack([*class_shares, entropy, words.counts, *word_means, *variety])
 
 
 def _variety(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -96,7 +96,8 @@ def read_token_store(spark: SparkSession, path: str, doc_ids: Collection[int] |
         if wanted is None:
             offsets = boundaries.select(0, boundaries.count)
             return doc_ids, origin + offsets[:-1], as_lists(ids.astype(np.int32), offsets)
-        found = [(doc_id, *boundaries.select(at, 2)) for at, doc_id in enumerate(doc_ids.to_pylist()) if doc_id in wanted]
+        places = [(doc_id, place) for place, doc_id in enumerate(doc_ids.to_pylist()) if doc_id in wanted]
+        found = [(doc_id, *boundaries.select(place, 2)) for doc_id, place in places]
         rows = [(doc_id, origin + start, ids[start:end].astype(np.int32)) for doc_id, start, end in found]
         return [[row[column] for row in rows] for column in range(3)]
 

@@ -41,7 +41,8 @@ def write_warc(pages: DataFrame, path: str, captured: datetime, file_bytes: int
             rows = []
             for task, page_id, url, html in zip(*map(as_objects, part.columns), strict=True):
                 content = _compress(_resource_record(page_id, url or "about:blank", html or b"", date))
-                rows.append({"file": f"{task:05d}-{written // file_bytes:04d}{SUFFIX}", "place": written, "content": content})
+                file = f"{task:05d}-{written // file_bytes:04d}{SUFFIX}"
+                rows.append({"file": file, "place": written, "content": content})
                 written += len(content)
             yield pa.RecordBatch.from_pylist(rows)
 

@@ -26,7 +26,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING = ["row", "text_hash", "start", "spans", "cut", "n_words", "n_removed", "size", "bucket", "word", "glossary", "a.b"]
+CLASHING = "row text_hash start spans cut n_words n_removed size bucket word glossary a.b".split()
 
 WITHOUT_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "3"}
 
@@ -38,7 +38,8 @@ def invented_words(rng: random.Random, count: int, letters: str = "abcdefghijklm
 
 def prose(rng: random.Random, count: int) -> str:
     """So many words in sentences and lines, with some very common ones among them."""
-    words = [rng.choice(["the", "of", "and", "to"]) if rng.random() < 0.3 else word for word in invented_words(rng, count)]
+    common = ["the", "of", "and", "to"]
+    words = [rng.choice(common) if rng.random() < 0.3 else word for word in invented_words(rng, count)]
     sentences = [" ".join(words[start : start + 12]).capitalize() + "." for start in range(0, count, 12)]
     return "".join(sentence + rng.choice("  \n") for sentence in sentences).rstrip()
 

@@ -51,7 +51,8 @@ def test_empty_tables_give_empty_results(spark, small_extracts, tmp_path):
 
 
 def test_the_classifier_predicts_held_out_labels(spark, large_extracts):
-    scored = queries.quality_scores(spark, large_extracts).join(queries.read_table(spark, large_extracts, "labels"), "doc_id")
+    labels = queries.read_table(spark, large_extracts, "labels")
+    scored = queries.quality_scores(spark, large_extracts).join(labels, "doc_id")
     assert scored.where("held_out").selectExpr("avg(int(predicted = quality))").first()[0] > 0.98
 
 

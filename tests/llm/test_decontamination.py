@@ -25,7 +25,8 @@ def brute_force(doc_id: int | None, text: str | None, items: list[tuple], matchi
     for item_id, theirs in ((item_id, words_of(item)) for item_id, item in items):
         size = min(len(theirs), matching.window)
         width = min(size, matching.shingle)
-        for window in (theirs[start : start + size] for start in range(len(theirs) - size + 1) if set(theirs) & set(words)):
+        starts = range(len(theirs) - size + 1) if set(theirs) & set(words) else []
+        for window in (theirs[start : start + size] for start in starts):
             for at in range(len(words) - size + 1):
                 agree = [words[at + k : at + k + width] == window[k : k + width] for k in range(size - width + 1)]
                 if sum(agree) >= matching.containment * len(agree):
@@ -46,7 +47,8 @@ def test_equals_brute_force(spark, monkeypatch, matching, most_bits):
 
     items = [(7 * size, babble(size)) for size in (3, 4, 5, 6, 9, 10, 11, 16)]
     items += [items[-1], (1, "WORD!"), (2, "two words"), (3, None), (4, "?!"), (None, "1234"), (5, items[5][1])]
-    texts = [babble(rng.randint(0, 9)) + rng.choice(items[:8])[1][rng.randint(0, 6) :] + babble(rng.randint(0, 9)) for _ in range(80)]
+    quotes = [rng.choice(items[:8])[1][rng.randint(0, 6) :] for _ in range(80)]
+    texts = [babble(rng.randint(0, 9)) + quote + babble(rng.randint(0, 9)) for quote in quotes]
     rows = [*enumerate(ODD_TEXTS + texts), (None, items[6][1]), (3, "word"), (3, "other")]
     with session_settings(spark, WITHOUT_BROADCASTS):
         found = contamination(documents(spark, rows), small_table(spark, items, ITEMS), matching).collect()
@@ -57,5 +59,5 @@ def test_equals_brute_force(spark, monkeypatch, matching, most_bits):
 @pytest.mark.parametrize(("items", "dropped"), [([(1, "the secret answer")], 2), ([], 0)])
 def test_only_contaminated_rows_go(spark, items, dropped):
     rows = [(1, "So: The secret, answer!"), (None, "the secret answer"), (1, "the secret"), (2, "answer"), (None, None)]
-    kept = drop_contaminated(with_clashing_columns(documents(spark, rows).coalesce(1)), small_table(spark, items, ITEMS))
+    kept = drop_contaminated(with_clashing_columns(documents(spark, rows)), small_table(spark, items, ITEMS))
     assert bag(kept) == Counter((*row, *CLASHING) for row in rows[dropped:])

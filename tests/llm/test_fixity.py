@@ -94,8 +94,9 @@ def test_every_kind_of_damage_is_named(spark, tree, replica):
     (replica / "more").mkdir()
     shutil.copy(replica / renamed[0].file, replica / "more")
 
-    wanted = [("missing", r.file, r.url) for r in [*lost, cut[-1], gapped[-3]]] + [("altered", cut[0].file, cut[-2].url)]
-    wanted += [("moved", r.file, r.url) for r in gapped[-2:]] + [("unexpected", f"more/{r.file}", r.url) for r in renamed]
+    by_status = {"missing": [*lost, cut[-1], gapped[-3]], "altered": [cut[-2]], "moved": gapped[-2:]}
+    wanted = [(status, record.file, record.url) for status, records in by_status.items() for record in records]
+    wanted += [("unexpected", f"more/{record.file}", record.url) for record in renamed]
     found = audit(tree, MerkleTree.build(spark, str(replica), f"{replica}-tree"))
     assert bag(found.select("status", "file", "url")) == Counter(wanted)
 

@@ -41,20 +41,23 @@ def test_the_forward_and_backward_sums_cover_all_segmentations():
 
 
 def speak(rng: random.Random, lang: str) -> str:
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(rng.randint(3, 30))).title()
+    words = ["".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(rng.randint(3, 30))]
+    return " ".join(words).title()
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(0)
     rows = [(lang, speak(rng, lang)) for lang in rng.choices(list(SYLLABLES), [8, 1, 1], k=300)]
-    rows += [rows[0], (None, speak(rng, "yy")), ("mute", None), ("mute", "123"), *(("xx", text) for text in ODD_TEXTS[:10])]
+    rows += [rows[0], (None, speak(rng, "yy")), ("mute", None), ("mute", "123")]
+    rows += [("xx", text) for text in ODD_TEXTS[:10]]
     docs = with_clashing_columns(small_table(spark, rows, "lang string, text string").coalesce(2))
     return fit_language_model(docs, tokenizer_file(PIECE_MODEL_FILE))
 
 
 def detect(spark, model, texts: list) -> list[tuple]:
-    return [tuple(row[0]) for row in documents(spark, enumerate(texts)).select(detected_language(spark, model)).collect()]
+    detected = documents(spark, enumerate(texts)).select(detected_language(spark, model))
+    return [tuple(found) for (found,) in detected.collect()]
 
 
 def test_unseen_texts_get_their_language(spark, model):
@@ -67,7 +70,8 @@ def test_unseen_texts_get_their_language(spark, model):
 def test_only_texts_without_letters_are_undetermined(spark, model):
     texts = [*ODD_TEXTS, "🙂 — ½ €"]
     for text, (lang, score) in zip(texts, detect(spark, model, texts), strict=True):
-        assert (lang in SYLLABLES and 0 < score <= 1) if any(map(str.isalpha, text or "")) else (lang, score) == ("und", 0)
+        lettered = any(map(str.isalpha, text or ""))
+        assert (lang in SYLLABLES and 0 < score <= 1) if lettered else (lang, score) == ("und", 0)
 
 
 def test_nothing_learned_means_nothing_determined(spark):

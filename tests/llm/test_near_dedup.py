@@ -26,10 +26,11 @@ def random_sets(count: int, size: int) -> np.ndarray:
 @pytest.mark.parametrize("size", [1, 2, 40, 3000])
 def test_the_merged_sketch_is_that_of_the_union(size):
     sets = random_sets(5, size)
-    assert np.array_equal(merge(sketch_rows(sets[:, : size // 2]), sketch_rows(sets[:, size // 3 :])), sketch_rows(sets))
+    merged = merge(sketch_rows(sets[:, : size // 2]), sketch_rows(sets[:, size // 3 :]))
+    assert np.array_equal(merged, sketch_rows(sets))
 
 
-@pytest.mark.parametrize(("ours", "theirs", "similarity"), [(90, 90, 0.8), (80, 100, 0.8), (70, 60, 0.3), (50, 50, 0.0)])
+@pytest.mark.parametrize(("ours", "theirs", "similarity"), [(90, 90, 0.8), (80, 100, 0.8), (70, 60, 0.3), (50, 50, 0)])
 def test_registers_agree_and_estimate_as_the_sets_do(ours, theirs, similarity):
     sets = random_sets(1000, 100)
     a, b = sketch_rows(sets[:, :ours]), sketch_rows(sets[:, -theirs:])
@@ -49,8 +50,10 @@ def brute_force(rows: list[tuple], likeness: Likeness) -> Counter:
 
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
     component = {doc_id: doc_id for doc_id, _ in sets}
-    for (a, ours), (b, theirs) in combinations([(doc_id, own) for doc_id, own in sets if own and doc_id is not None], 2):
-        if component[a] != component[b] and 100 * len(ours & theirs) >= round(100 * likeness.threshold) * len(ours | theirs):
+    linkable = [(doc_id, own) for doc_id, own in sets if own and doc_id is not None]
+    percent = round(100 * likeness.threshold)
+    for (a, ours), (b, theirs) in combinations(linkable, 2):
+        if component[a] != component[b] and 100 * len(ours & theirs) >= percent * len(ours | theirs):
             low, high = sorted((component[a], component[b]))
             component = {doc_id: low if label == high else label for doc_id, label in component.items()}
     return Counter((doc_id, len(own), component[doc_id]) for doc_id, own in sets)
@@ -76,7 +79,8 @@ def hard_corpus() -> list[tuple]:
 @pytest.mark.parametrize("likeness", [Likeness(), Likeness(shingle=4), Likeness(2, threshold=0.9, band_registers=8)])
 def test_groups_equal_brute_force(spark, likeness):
     with session_settings(spark, WITHOUT_BROADCASTS):
-        assert bag(near_duplicate_groups(documents(spark, hard_corpus()), likeness)) == brute_force(hard_corpus(), likeness)
+        groups = near_duplicate_groups(documents(spark, hard_corpus()), likeness)
+        assert bag(groups) == brute_force(hard_corpus(), likeness)
 
 
 def test_crowded_buckets_are_not_expanded_into_pairs(spark, monkeypatch):

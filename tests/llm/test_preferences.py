@@ -33,7 +33,7 @@ PAIRS = [
 def render(library: Tokenizer, turns: list[tuple]) -> tuple[str, list[int], list[int]]:
     text, ids, mask = "", [], []
     for role, content in turns:
-        header, body, tail = (library.encode(part, add_special_tokens=False).ids for part in (f"{role}\n", content, "\n"))
+        header, body, tail = (library.encode(part).ids for part in (f"{role}\n", content, "\n"))
         text += f"<|im_start|>{role}\n{content}<|im_end|>\n"
         ids += [START, *header, *body, END, *tail]
         mask += [0] * (1 + len(header)) + [int(role == "assistant")] * (len(body) + 1) + [0] * len(tail)
@@ -60,9 +60,10 @@ def test_pairs_equal_a_plain_rendering(spark, tokenizer, turns_per_row):
     library.encode_special_tokens = True
     tables = []
     for side in (0, 1):
-        rows = [(key, (side + 1) * place, *turn) for key, pair in enumerate(PAIRS) for place, turn in enumerate(pair[side])]
+        rows = [(key, (side + 1) * at, *turn) for key, pair in enumerate(PAIRS) for at, turn in enumerate(pair[side])]
         rows[2] = (0, None, *rows[2][2:])
-        tables.append(with_clashing_columns(small_table(spark, [*rows[::-1], rows[0], (None, 0, "user", "Lost.")], TURNS)))
+        rows += [rows[0], (None, 0, "user", "Lost.")]
+        tables.append(with_clashing_columns(small_table(spark, rows[::-1], TURNS)))
     with session_settings(spark, WITHOUT_BROADCASTS):
         parts = sorted(format_preferences(*tables, tokenizer, turns_per_row=turns_per_row).collect())
 

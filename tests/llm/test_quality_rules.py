@@ -42,7 +42,7 @@ def test_accuracies_are_recovered_without_labels(spark):
     rng, accuracies = random.Random(1), {"keen": 0.95, "fair": 0.8, "poor": 0.65, "blind": 0.5, "sound": 0.9}
     truths = rng.choices([GOOD, BAD], [0.7, 0.3], k=20_000)
     votes = [
-        ([ABSTAIN if rng.random() < 0.3 else truth if rng.random() < right else -truth for right in accuracies.values()],)
+        ([rng.choices([ABSTAIN, truth, -truth], [0.5, right, 1 - right])[0] for right in accuracies.values()],)
         for truth in truths
     ]
     model = fit_label_model(small_table(spark, votes, "votes array<int>"), list(accuracies))

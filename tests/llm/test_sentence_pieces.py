@@ -46,7 +46,8 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, path, library, com
     with session_settings(spark, WITHOUT_BROADCASTS):
         encoded = encode_pieces(docs, path, common_words).withColumn("decoded", decoded_text(spark, path)).collect()
     actual = Counter((*row[:-2], None if row.ids is None else tuple(row.ids), row.decoded) for row in encoded)
-    assert actual == Counter((key, *CLASHING, None if text is None else tuple(library.encode(text)), text) for key, text in rows)
+    wanted = [(key, *CLASHING, None if text is None else tuple(library.encode(text)), text) for key, text in rows]
+    assert actual == Counter(wanted)
 
 
 def test_a_unigram_model_takes_a_path_with_the_best_score(spark, path, tmp_path):

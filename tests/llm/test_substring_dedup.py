@@ -35,22 +35,26 @@ def corpus(window: int) -> list[tuple]:
     for _ in range(120):
         start = rng.randrange(2 * window)
         quoted = passage[start : start + rng.choice([window - 1, window, window + 1, 2 * window])]
-        words = [*rng.choices("abc", k=rng.randint(0, 2 * window)), *quoted, *invented_words(rng, rng.randint(0, window))]
+        before, after = rng.choices("abc", k=rng.randint(0, 2 * window)), invented_words(rng, rng.randint(0, window))
+        words = [*before, *quoted, *after]
         texts.append("".join(word + rng.choice([" ", " ", "\n", " \t"]) for word in words))
     rows = list(zip(rng.sample(range(-200, 200), len(texts)), texts))
     return [*rows, *rows[-5:], (None, texts[-1]), (rows[-1][0], texts[-2])]
 
 
-@pytest.mark.parametrize(("window", "minimiser", "bucket_rows"), [(50, 12, 4000), (50, 12, 7), (6, 2, 3), (1, 12, 4000)])
+@pytest.mark.parametrize(
+    ("window", "minimiser", "bucket_rows"), [(50, 12, 4000), (50, 12, 7), (6, 2, 3), (1, 12, 4000)]
+)
 def test_equals_brute_force(spark, window, minimiser, bucket_rows):
     docs = documents(spark, corpus(window))
     with session_settings(spark, WITHOUT_BROADCASTS):
         left = cut_spans(docs, repeated_spans(docs, window, minimiser, bucket_rows)).collect()
-    assert Counter((r.row.doc_id, r.n_words, r.n_removed, words_of(r.text)) for r in left) == brute_force(corpus(window), window)
+    actual = Counter((r.row.doc_id, r.n_words, r.n_removed, words_of(r.text)) for r in left)
+    assert actual == brute_force(corpus(window), window)
 
 
 def test_blanks_and_other_columns_stay_and_emptied_rows_go(spark):
-    rows = [(1, "a b c"), (2, " X\ty  a\nb c\n\nZ \n"), (3, "a  b  c"), (4, None), (5, ""), (6, "A b c a b c"), (7, "q r s q r s")]
+    rows = enumerate(["a b c", " X\ty  a\nb c\n\nZ \n", "a  b  c", None, "", "A b c a b c", "q r s q r s"], 1)
     wanted = [(1, "a b c"), (2, " X\ty  Z \n"), (4, None), (5, ""), (6, "A b c "), (7, "q r s q r s")]
     left = remove_repeated_passages(with_clashing_columns(documents(spark, rows)), window=3)
     assert bag(left) == Counter((*row, *CLASHING) for row in wanted)

@@ -76,6 +76,7 @@ def test_the_store_gives_back_every_document_in_its_place(spark, tmp_path, libra
     assert manifest["tokens"] == starts[-1] and len(manifest["shard_starts"]) > 1
 
     some = {-300, 1, 600, 2**62}
-    assert list(map(tuple, read_token_store(spark, path, some).orderBy("start").collect())) == [r for r in wanted if r[0] in some]
+    fetched = read_token_store(spark, path, some).orderBy("start").collect()
+    assert list(map(tuple, fetched)) == [row for row in wanted if row[0] in some]
     with pytest.raises(AnalysisException, match="exists"):
         write_token_store(docs, path, tokenizer, end_id=7)
