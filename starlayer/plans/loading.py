@@ -21,6 +21,9 @@ OUTCOME_COLUMNS = (
     "rows_rejected bigint, seconds double, error string"
 )
 
+# Seconds between requests to cancel the jobs of the tables after a failed one.
+CANCEL_INTERVAL = 0.1
+
 log = logging.getLogger(__name__)
 
 
@@ -121,13 +124,20 @@ def run_load(
 
 def _attempt_all(spark: SparkSession, write: Callable[[str], Attempt], names: Sequence[str]) -> list[Attempt]:
     context, groups = spark.sparkContext, [f"load-{name}-{uuid.uuid4().hex}" for name in names]
+    running, failed = set(), set()
 
     def attempt_in_group(place: int) -> Attempt:
         context.setJobGroup(groups[place], f"Load {names[place]}")
-        attempt = _attempt(write, names[place])
+        running.add(groups[place])
+        attempt = Attempt() if failed.intersection(groups[:place]) else _attempt(write, names[place])
+        running.remove(groups[place])
         if attempt.error:
-            for later in groups[place + 1 :]:
-                context._jsc.sc().cancelJobGroupAndFutureJobs(later)
+            failed.add(groups[place])
+            # A write is a series of jobs, and Spark can cancel only those that have been submitted.
+            while later := running.intersection(groups[place:]):
+                for group in later:
+                    context.cancelJobGroup(group)
+                time.sleep(CANCEL_INTERVAL)
         return attempt
 
     return concurrently(spark, [partial(attempt_in_group, place) for place in range(len(names))])

@@ -142,7 +142,8 @@ def merge_erp_deltas(warehouse: Warehouse, deltas: Mapping[str, DataFrame], run_
     merge_deltas(warehouse, deltas, run_time)
     states = labelled_union("state", {"before": before, "after": integrated()})
     counts = [F.count_if(F.col("state") == state).alias(f"rows_{state}") for state in ("before", "after")]
-    return states.groupBy("customer_id", "country", "gender", "birthdate").agg(*counts).where("rows_before != rows_after")
+    combinations = states.groupBy("customer_id", "country", "gender", "birthdate").agg(*counts)
+    return combinations.where("rows_before != rows_after")
 
 
 def _set_keyless_aside(warehouse: Warehouse, name: str, delta: DataFrame, key: str) -> DataFrame:

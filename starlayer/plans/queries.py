@@ -284,7 +284,7 @@ def purge_lapsed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
         before = materialize(purge.personal_row_counts(warehouse))
         purge.purge_customers(warehouse, LAPSED_BEFORE)
         after = materialize(purge.personal_row_counts(warehouse))
-    counts = [f"{state}.{count} AS {count}_{state}" for count in ("rows", "identified") for state in ("before", "after")]
+    counts = [f"{when}.{count} AS {count}_{when}" for count in ("rows", "identified") for when in ("before", "after")]
     place = ["layer", "table_name"]
     return before.alias("before").join(after.alias("after"), place).selectExpr(*place, *counts)
 

@@ -85,7 +85,8 @@ def _revise(dimension: Dimension, stored: DataFrame, wanted: DataFrame, last_key
     """Give the ``wanted`` rows of each changed business key its old keys, and new ones where those run out."""
     key, values = dimension.key, wanted.columns
     unkeyed = wanted.withColumn(key, F.lit(None).cast("long"))
-    both = labelled_union("sign", {-1: stored, 1: materialize(unkeyed)}).withColumn("id", F.expr(dimension.business_key))
+    signed = labelled_union("sign", {-1: stored, 1: materialize(unkeyed)})
+    both = signed.withColumn("id", F.expr(dimension.business_key))
     differing = both.groupBy("id", *values).agg(F.sum("sign").alias("growth")).where("growth != 0")
     changed = materialize(differing.groupBy("id").agg(F.sum("growth").alias("growth")))
 

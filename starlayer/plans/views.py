@@ -122,7 +122,8 @@ def view_definitions(warehouse: Warehouse) -> dict[str, str]:
 
     crm, current = silver[CUSTOMERS], f"{silver[PRODUCTS]} WHERE prd_end_dt IS NULL"
     customer_rows = customers(in_ranges(f"SELECT * FROM {crm}", "cst_id", ranges))
-    product_rows = products(in_ranges(f"SELECT * FROM {current}", "(prd_start_dt, upper(rtrim(prd_key)), prd_id)", ranges))
+    version_order = "(prd_start_dt, upper(rtrim(prd_key)), prd_id)"
+    product_rows = products(in_ranges(f"SELECT * FROM {current}", version_order, ranges))
     sales = with_surrogate_key(
         f"SELECT * FROM {silver[SALES]}",
         own_key="upper(rtrim(sls_prd_key))",

@@ -120,7 +120,8 @@ def _judge_sales(raw_sales: DataFrame, customers: DataFrame, products: DataFrame
     }
     outcome = F.coalesce(*(F.when(applies, name) for name, applies in hindrances.items()), F.lit(PUBLISHED))
     business_keys = {"product_number": F.col("sls_prd_key"), "customer_id": F.col("sls_cust_id")}
-    judged = resolve_keys(sales_with_faults(raw_sales).withColumns(business_keys), lookups).withColumn("outcome", outcome)
+    linked = resolve_keys(sales_with_faults(raw_sales).withColumns(business_keys), lookups)
+    judged = linked.withColumn("outcome", outcome)
     return project_rename(judged, FACT_COLUMNS | {name: name for name in ("outcome", *business_keys)})
 
 

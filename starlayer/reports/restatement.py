@@ -125,5 +125,8 @@ def _figures(summary: DataFrame, lines: DataFrame) -> DataFrame:
     parts = [summary.select(*GROUP, "rows", "amount", zero, zero, zero, zero), present]
     groups = union_all(part.toDF(*GROUP, *sums) for part in parts).groupBy(*GROUP)
     totals = groups.agg(*(F.sum(name).alias(name) for name in sums)).where("old_rows + middle_rows + new_rows > 0")
-    effects = {"order_effect": F.expr("middle_amount - old_amount"), "master_effect": F.expr("new_amount - middle_amount")}
+    effects = {
+        "order_effect": F.expr("middle_amount - old_amount"),
+        "master_effect": F.expr("new_amount - middle_amount"),
+    }
     return totals.withColumns(effects).select(*GROUP, *FIGURES)

@@ -179,7 +179,8 @@ def _file_name(uri: Column, depth: Column) -> Column:
     name = F.regexp_replace(below_feed, "^delivery=[^/]*/", "")
     in_parts = "^(.*/|)file=([^/]+)/"
     name_of_parts = F.concat(F.regexp_extract(name, in_parts, 1), _unescape(F.regexp_extract(name, in_parts, 2)))
-    return F.when(name == "", F.substring_index(path, "/", -1)).when(name.rlike(in_parts), name_of_parts).otherwise(name)
+    feed_is_one_file = F.when(name == "", F.substring_index(path, "/", -1))
+    return feed_is_one_file.when(name.rlike(in_parts), name_of_parts).otherwise(name)
 
 
 def _unescape(text: Column) -> Column:

@@ -49,7 +49,8 @@ class KeyedTable(Table):
         return rows.where(partition.isin(list(partitions)) | (partition.isNull() & F.lit(None in partitions)))
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
-        base, paths = super().read_folders(_bases(folders)), [f"{self.folder.path}/{name}" for name in _patches(folders)]
+        base = super().read_folders(_bases(folders))
+        paths = [f"{self.folder.path}/{name}" for name in _patches(folders)]
         if not paths:
             return base
         return patched(base, self.folder.spark.read.schema(patch_schema(self.schema)).parquet(*paths), self.key)

@@ -114,8 +114,9 @@ def test_millions_of_copies_of_a_key_are_never_broadcast(spark):
 
 def test_pairs_within_and_between_groups_come_once_each(spark):
     groups = {"large": range(23), "small": range(100, 104), "lone": [200], "unlinked": range(300, 309)}
-    members = small_table(spark, [(group, id) for group, ids in groups.items() for id in ids], "group string, member int")
-    links = [("large", "large", 0), ("small", "large", 1), ("lone", "lone", 2), ("lone", "small", 3), ("lone", "none", 4)]
+    listed = [(group, member) for group, own in groups.items() for member in own]
+    members = small_table(spark, listed, "group string, member int")
+    links = [("large", "large", 0), ("small", "large", 1), ("lone", "lone", 2), ("lone", "small", 3), ("lone", "?", 4)]
     pairs = pairs_between(small_table(spark, links, "group_a string, group_b string, link int"), members, tile_size=2)
     wanted = {0: combinations(range(23), 2), 1: product(range(23), groups["small"]), 3: product(groups["small"], [200])}
     assert bag(pairs) == Counter((*pair, link) for link, own in wanted.items() for pair in own)

@@ -325,7 +325,7 @@ def test_the_chance_of_a_near_miss_is_taken_from_all_pairs(spark, people):
 @pytest.mark.parametrize("min_probability", [0.1, 0.9])
 def test_every_likely_pair_is_listed_even_behind_a_stranger_with_a_smaller_id(spark, people, min_probability):
     families = [[row[0], name, *row[2:]] for row in people[50:60] for name in ("MILLER", "MILLER", "MILER", "MUELLER")]
-    placeholders = [["F1", f"N{number ** 3}", date(1900, 1, 1), "F", "A"] for number in range(60)]
+    placeholders = [["F1", f"NAME{number}" * 3, date(1900, 1, 1), "F", "A"] for number in range(60)]
     sparse = [[None, *people[70][1:]], *[[*people[71][:2], None, None, None]] * 2, *[["F2", None, None, "F", "A"]] * 2]
     everyone = people + families + placeholders + sparse
     model = matching.fit_match_model(matching.count_agreements(profiles(spark, people)))

@@ -64,7 +64,7 @@ def test_a_failure_cancels_the_writes_of_later_tables_but_not_of_earlier_ones(sp
             time.sleep(1)
             raise ValueError("broken on purpose")
         time.sleep(0 if name == "running" else 2)
-        rows = 10 if name == "earlier" else 10**11
+        rows = 10 if name == "earlier" else 10**10
         spark.range(0, rows, 1, 2).selectExpr("max(hash(id))").collect()
         finished.append(name)
         return Attempt()

@@ -116,7 +116,8 @@ def test_patches_to_all_partitions_leave_every_stored_file_in_place(spark, folde
     table.replace(rows(spark, (1, "a"), (1, "a"), (2, "b"), (11, "c"), (None, "d")))
     stored = set(table.read().inputFiles())
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        for ids, new in [((1, 11, None), [(1, "A"), (11, "C"), (None, "D")]), ((11, 1, 21), [(21, "e"), (1, "x"), (1, "x")])]:
+        changes = {(1, 11, None): [(1, "A"), (11, "C"), (None, "D")], (11, 1, 21): [(21, "e"), (1, "x"), (1, "x")]}
+        for ids, new in changes.items():
             table.patch(rows(spark, *zip(ids, "???")).select("id"), rows(spark, *new))
         wanted = Counter([(1, "x"), (1, "x"), (2, "b"), (None, "D"), (21, "e")])
         assert bag(table.read()) == bag(spark.table("patched")) == wanted

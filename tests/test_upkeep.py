@@ -79,7 +79,8 @@ def test_a_restatement_can_be_stopped_and_repeated(spark, awkward_extracts, monk
     assert summary == bag(first.where("new_rows > 0").select(*GROUP, "new_rows", "new_amount"))
 
     second = restate(warehouse, deltas, RUN_TIME)
-    assert bag(stored_summary(warehouse)) == summary and set(bag(second.select("order_effect", "master_effect"))) == {(0, 0)}
+    assert bag(stored_summary(warehouse)) == summary
+    assert set(bag(second.select("order_effect", "master_effect"))) == {(0, 0)}
     assert restatements(warehouse).read().count() == first.count() + second.count()
 
 
@@ -88,11 +89,13 @@ def test_a_star_that_fails_its_checks_is_not_published(spark, warehouse, small_e
     gate.publish_through_gate(warehouse, RUN_TIME, raw)
     tables = gate.gated_tables(warehouse)
     for dimension, held in (("dim_customers", "held_customers"), ("dim_products", "held_products")):
-        assert_same_table(tables[dimension].union(tables[held].drop("reasons")).toArrow(), expected(small_extracts, dimension))
+        all_rows = tables[dimension].union(tables[held].drop("reasons"))
+        assert_same_table(all_rows.toArrow(), expected(small_extracts, dimension))
         assert all(column(tables[held], "reasons"))
 
     judge_sales = gate._judge_sales
-    monkeypatch.setattr(gate, "_judge_sales", lambda *given: judge_sales(*given).replace(list(range(50)), -1, "product_key"))
+    wrong_keys = {"to_replace": list(range(50)), "value": -1, "subset": "product_key"}
+    monkeypatch.setattr(gate, "_judge_sales", lambda *given: judge_sales(*given).replace(**wrong_keys))
     with pytest.raises(gate.GateClosed, match="fact_links"):
         gate.publish_through_gate(warehouse, RUN_TIME, raw)
     assert sorted(gate.gated_tables(warehouse)["fact_sales"].inputFiles()) == sorted(tables["fact_sales"].inputFiles())
@@ -127,8 +130,14 @@ def files_with_erased_people(warehouse: Warehouse) -> list[Path]:
 def test_a_stopped_purge_ends_with_no_trace_in_any_file(warehouse, monkeypatch):
     load_people(warehouse)
     drop_customers = purge._drop_customers
+
+    def stop_at_bronze(table, ids):
+        if "/bronze/" in table.folder.path:
+            raise InterruptedError
+        drop_customers(table, ids)
+
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(purge, "_drop_customers", lambda t, ids: (interrupt if "/bronze/" in t.folder.path else drop_customers)(t, ids))
+        patched.setattr(purge, "_drop_customers", stop_at_bronze)
         purge.purge_customers(warehouse, date(2022, 1, 1))
 
     assert purge.purge_customers(warehouse, date(2022, 1, 1)) == [] == files_with_erased_people(warehouse)
