@@ -19,14 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlayer.llm.arrays import as_lists, unroll
+from starlayer.llm.screens import bitmap_of, documents_without, lets_through
 from starlayer.llm.staging import DOCUMENT_KEY, Staging, keep, keyed_rows, text_hash
 from starlayer.llm.tasks import map_slices
 from starlayer.llm.words import ALPHANUMERIC_LOWER, Words
-from starlayer.operators.joins import join_lookup, rows_without_keys
-
-BITS_PER_SHINGLE = 1024
-# 32 MB. A fuller bitmap lets more shingles through to the join, which changes no result.
-MOST_BITS = 1 << 28
+from starlayer.operators.joins import join_lookup
 
 
 @dataclass(frozen=True)
@@ -57,8 +54,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
     with Staging(docs.sparkSession) as stage:
         shingles = stage(_window_shingles(benchmark, matching))
         widths = [row.width for row in shingles.select("width").distinct().collect()]
-        prefixes = stage(_prefixes(shingles, _corpus_counts(docs, _bitmap(shingles), widths), matching))
-        probed = keep(_probe(docs, _bitmap(prefixes), widths, matching.window))
+        counts = _corpus_counts(docs, bitmap_of(shingles.select("shingle")), widths)
+        prefixes = stage(_prefixes(shingles, counts, matching))
+        probed = keep(_probe(docs, bitmap_of(prefixes.select("shingle")), widths, matching.window))
         covered = F.transform(F.collect_set("span"), lambda span: F.sequence(span["first"], span["last"]))
         hits = keep(
             _occurrences(probed, prefixes)
@@ -72,7 +70,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows, unchanged, in whose text no window of the benchmark occurs."""
     hit = keep(contamination(docs, benchmark, matching).where(F.size("hit_words") > 0).select(*DOCUMENT_KEY))
-    return rows_without_keys(keyed_rows(docs), hit, nulls_match=True).select("row.*")
+    return documents_without(keyed_rows(docs), hit).select("row.*")
 
 
 def _window_shingles(benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -95,23 +93,13 @@ def _window_shingles(benchmark: DataFrame, matching: Matching) -> DataFrame:
     return map_slices(items, shingles, schema, most_bytes=1 << 18).distinct()
 
 
-def _bitmap(shingles: DataFrame) -> Broadcast:
-    """Bits for all executors, of which each ``shingle`` sets the one that its lowest bits name."""
-    bits = min(MOST_BITS, BITS_PER_SHINGLE << shingles.count().bit_length())
-    blocks = shingles.groupBy(F.expr(f"shiftright(shingle & {bits - 1}, 6) AS block"))
-    filled = blocks.agg(F.expr("bit_or(shiftleft(1L, int(shingle & 63))) AS bits")).toArrow()
-    bitmap = np.zeros(bits // 64, np.int64)
-    bitmap[filled["block"].to_numpy()] = filled["bits"].to_numpy()
-    return shingles.sparkSession.sparkContext.broadcast(bitmap)
-
-
 def _screened(words: Words, bitmap: np.ndarray, widths: Sequence[int]) -> np.ndarray:
     """The first words and the hashes, as two rows, of the shingles that the bitmap lets through, in text order."""
 
     def of_each_width() -> Iterator[np.ndarray]:
         for width in widths:
             hashes = words.gram_hashes(width).view(np.int64)
-            firsts = np.flatnonzero((bitmap[(hashes >> 6) & (len(bitmap) - 1)] >> (hashes & 63)) & 1)
+            firsts = np.flatnonzero(lets_through(bitmap, hashes))
             firsts = firsts[firsts + width <= words.offsets[words.text_of(firsts) + 1]]
             yield np.stack([firsts, hashes[firsts]])
 

@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from starlayer.llm.arrays import as_lists, as_objects, offsets_of, pack_rows, runs_of, unpack
 from starlayer.llm.linking import components_of
+from starlayer.llm.screens import documents_with, documents_without
 from starlayer.llm.set_sketch import REGISTER, JointEstimate, sketch
 from starlayer.llm.staging import Staging, keep, text_hash
 from starlayer.llm.tasks import column_function, map_slices
 from starlayer.llm.words import BETWEEN_BLANKS_LOWER, Words
-from starlayer.operators.joins import join_lookup, rows_with_keys, rows_without_keys
+from starlayer.operators.joins import join_lookup, rows_with_keys
 
 # The chance that the estimate turns away a pair that is similar enough.
 ESTIMATE_RISK = 1e-8
@@ -78,7 +79,7 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The rows, unchanged, that have the smallest id of their group, and those without an id."""
     later = near_duplicate_groups(docs, likeness).where("doc_id != component_id").select("doc_id")
-    return rows_without_keys(docs.select("doc_id", F.struct("*").alias("row")), keep(later)).select("row.*")
+    return documents_without(docs.select("doc_id", F.struct("*").alias("row")), keep(later)).select("row.*")
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +101,7 @@ class _Linker:
     def __init__(self, texts: DataFrame, sketches: DataFrame, likeness: Likeness, stage: Staging):
         self.likeness, self.stage, self.sketches = likeness, stage, sketches
         self.members = stage(self._shared_buckets())
-        self.texts = stage(rows_with_keys(texts, self.members.select("doc_id")).distinct())
+        self.texts = stage(documents_with(texts, stage(self.members.select("doc_id").distinct())).distinct())
 
     def connect(self, known: DataFrame) -> DataFrame:
         """The components of all links together with the ``known`` ones."""

@@ -7,7 +7,7 @@ from fractions import Fraction
 
 import pytest
 
-from starlayer.llm import decontamination
+from starlayer.llm import screens
 from starlayer.llm.decontamination import Matching, contamination, drop_contaminated
 from starlayer.session import session_settings, small_table
 from tests.llm.corpora import CLASHING, ODD_TEXTS, WITHOUT_BROADCASTS, documents, with_clashing_columns
@@ -39,7 +39,7 @@ def brute_force(doc_id: int | None, text: str | None, items: list[tuple], matchi
     ("matching", "most_bits"), [(Matching(), 1 << 28), (Matching(), 64), (Matching(8, 2, Fraction(2, 3)), 1 << 28)]
 )
 def test_equals_brute_force(spark, monkeypatch, matching, most_bits):
-    monkeypatch.setattr(decontamination, "MOST_BITS", most_bits)
+    monkeypatch.setattr(screens, "MOST_BITS", most_bits)
     rng = random.Random(0)
 
     def babble(count: int) -> str:
