@@ -57,7 +57,7 @@ def join_lookup(
     if shuffle:
         lookup = lookup.hint("merge")
     if shuffle or not _looks_small(lookup):
-        in_own_types = [F.col(key).try_cast(df.schema[key].dataType) for key in keys]
+        in_own_types = [F.col(key).try_cast(df.schema.toNullable()[key].dataType) for key in keys]
         df, lookup = df.withColumn(_HASH, F.hash(*keys)), lookup.withColumn(_HASH, F.hash(*in_own_types))
         # With the hash in front, the sort before the join rarely has to compare the keys themselves.
         keys = [_HASH, *keys]
@@ -106,7 +106,7 @@ def _prepare_matches(lookup: DataFrame, keys: Sequence[str]) -> PreparedJoin:
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether a table is within the session's limit for a broadcast, by its estimated bytes and its counted rows."""
-    return _looks_small(df) and df.count() * LEAST_ROW_BYTES <= _broadcast_limit(df)
+    return _looks_small(df) and df.coalesce(1).count() * LEAST_ROW_BYTES <= _broadcast_limit(df)
 
 
 def _looks_small(df: DataFrame) -> bool:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlayer.functions import ColumnOrName, as_column
-from starlayer.functions.measures import wide
+from starlayer.functions.measures import total, wide
 from starlayer.functions.text import has_stray_space
 from starlayer.operators.joins import Lookup, find_orphans, join_lookup
 from starlayer.operators.relational import (
@@ -173,12 +173,32 @@ def unlinked_facts(star: Star) -> DataFrame:
 
     In a star that was just built, those are the rows with a null key. A stored star has all its keys looked up.
     """
+    if isinstance(star, BuiltStar):
+        return with_dimension_rows(materialize(star.fact_sales.where(_lacks_a_key())), star)
+    lookups = {key: Lookup(table, f"dim_{key}", table.columns) for key, table in _renamed_dimensions(star).items()}
+    return find_orphans(star.fact_sales, lookups)
+
+
+def keyless_facts(star: BuiltStar) -> tuple[DataFrame, int]:
+    """The fact rows with a null key, and the number of all fact rows, from one pass."""
+    # Linked rows fold into one group where they are read. ``observe`` would be simpler, but a session that has
+    # used it can no longer apply MLlib models.
+    orphan = F.when(_lacks_a_key(), F.struct("*")).alias("orphan")
+    tally = materialize(star.fact_sales.withColumn("row_id", F.monotonically_increasing_id()).groupBy(orphan).count())
+    return tally.where(F.isnotnull("orphan")).select("orphan.*").drop("row_id"), tally.agg(total("count")).first()[0]
+
+
+def with_dimension_rows(facts: DataFrame, star: BuiltStar) -> DataFrame:
+    """Add all columns of both dimensions to some of a star's fact rows."""
+    for key, dimension in _renamed_dimensions(star).items():
+        facts = join_lookup(facts, dimension.withColumn(key, F.col(f"dim_{key}")), [key])
+    return facts
+
+
+def _lacks_a_key() -> Column:
+    return F.isnull("customer_key") | F.isnull("product_key")
+
+
+def _renamed_dimensions(star: Star) -> dict[str, DataFrame]:
     dimensions = {"customer_key": star.dim_customers, "product_key": star.dim_products}
-    renamed = {key: table.withColumnRenamed(key, f"dim_{key}") for key, table in dimensions.items()}
-    if not isinstance(star, BuiltStar):
-        return find_orphans(star.fact_sales, {key: Lookup(df, f"dim_{key}", df.columns) for key, df in renamed.items()})
-
-    orphans = materialize(rows_matching_any(star.fact_sales, *map(F.isnull, dimensions)))
-    for key, dimension in renamed.items():
-        orphans = join_lookup(orphans, dimension.withColumn(key, F.col(f"dim_{key}")), [key])
-    return orphans
+    return {key: table.withColumnRenamed(key, f"dim_{key}") for key, table in dimensions.items()}

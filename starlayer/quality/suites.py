@@ -5,8 +5,7 @@ from dataclasses import astuple, dataclass, replace
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from starlayer.operators.relational import where_computed
 from starlayer.plans.gold import BuiltStar, Star
@@ -138,11 +137,12 @@ def raise_crashes(results: Sequence[CheckResult]) -> Sequence[CheckResult]:
 
 def check_built_star(warehouse: Warehouse, star: BuiltStar) -> list[tuple[CheckResult, int]]:
     """Run the gold checks, and give each result with the rows looked at. The fact is counted as it is checked."""
-    seen = Observation()
-    watched = replace(star, fact_sales=star.fact_sales.observe(seen, F.count("*").alias("rows")))
-    jobs = [lambda: run_checks(warehouse, gold_checks(watched)), star.dim_customers.count, star.dim_products.count]
+    keyless = once(lambda: checks.keyless_facts(star))
+    *of_keys, of_links = gold_checks(star)
+    suite = [*of_keys, replace(of_links, rows=lambda: checks.with_dimension_rows(keyless()[0], star))]
+    jobs = [lambda: run_checks(warehouse, suite), star.dim_customers.count, star.dim_products.count]
     results, *sizes = concurrently(warehouse.spark, jobs)
-    return list(zip(raise_crashes(results), [*sizes, seen.get["rows"]], strict=True))
+    return list(zip(raise_crashes(results), [*sizes, keyless()[1]], strict=True))
 
 
 def check_warehouse(warehouse: Warehouse, star: Star, today: date) -> list[CheckResult]:
