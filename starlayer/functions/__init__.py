@@ -1,5 +1,7 @@
 """Column expressions. All are built from Spark's own functions and run inside generated JVM code."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,3 +20,8 @@ def compiled_apart(value: Column) -> Column:
     An expression that is named twice is moved out of the loop, and still runs only once per row.
     """
     return F.least(value, value)
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once for ``use``. Named inside a lambda, an expression would be computed for every element."""
+    return F.transform(F.array(value), lambda computed: use(computed))[0]
