@@ -13,6 +13,7 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlayer.functions import with_value
 from starlayer.llm.vocabularies import PieceModel
 from starlayer.session import small_table
 
@@ -49,43 +50,44 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     edges = matches.where("id IS NOT NULL OR end = start + 1").fillna({"weight": 0.0, "rank": NEVER})
     weighted = model.kind != "bpe"
     edge = F.struct("end", "start", "id", *(["weight"] if weighted else ["rank", "joints"]))
-    lattices = edges.groupBy(*words.columns).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    best = (_heaviest_paths if weighted else _unbarred_paths)(F.col("edges"))
-    path = F.transform(F.array(best["edge"]), lambda last_edges: _trace_back(last_edges, model.byte_ids))[0]
-    return lattices.select(*words.columns, path.alias("ids"))
+    lattices = edges.groupBy(*words.columns).agg(F.collect_list(edge).alias("edges"))
+    viterbi = _heaviest_paths if weighted else _unbarred_paths
+
+    def best_path(ordered: Column) -> Column:
+        return with_value(viterbi(ordered), lambda last_edges: _trace_back(ordered, last_edges, model.byte_ids))
+
+    return lattices.select(*words.columns, with_value(F.sort_array("edges"), best_path).alias("ids"))
 
 
 def _heaviest_paths(edges: Column) -> Column:
-    """For each position from 0, the ``total`` weight and the last ``edge`` of the best path that ends there."""
+    """For each position from 0, the place among ``edges`` of the last edge of the heaviest path that ends there."""
 
-    def relax(best: Column, edge: Column) -> Column:
+    def relax(best: Column, place: Column) -> Column:
+        edge = edges[place]
         total = best[edge["start"]]["total"] + edge["weight"]
         better = (F.size(best) == edge["end"]) | (total > F.get(best, edge["end"])["total"])
-        arrival = F.struct(total.alias("total"), edge.alias("edge"))
+        arrival = F.struct(total.alias("total"), place.alias("place"))
         return F.when(better, F.concat(F.slice(best, 1, edge["end"]), F.array(arrival))).otherwise(best)
 
-    return F.aggregate(edges, F.array(F.struct(F.lit(0.0).alias("total"), edges[0].alias("edge"))), relax)
+    start = F.array(F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("place")))
+    return F.aggregate(F.sequence(F.lit(0), F.size(edges) - 1), start, relax)["place"]
 
 
 def _unbarred_paths(edges: Column) -> Column:
-    """For each position from 0, the last ``edge`` of the one path to it that takes no barred step, and its ``place``.
+    """Like ``_heaviest_paths``, for the one path to each position that takes no barred step.
 
     The edges are sorted by end and then by start. So those that could bar a step lie between its two edges.
     """
 
     def relax(best: Column, place: Column) -> Column:
         edge = edges[place]
+        before = best[edge["start"]]
+        between = F.sequence(before + 1, place, F.lit(1))
+        barred = F.exists(between, lambda other: _merges_first(edges[other], edges[before], edge))
+        arrives = (F.size(best) == edge["end"]) & ((edge["start"] == 0) | ~barred)
+        return F.when(arrives, F.concat(best, F.array(place))).otherwise(best)
 
-        def may_follow(before: Column) -> Column:
-            between = F.slice(edges, before["place"] + 2, place - before["place"] - 1)
-            return ~F.exists(between, lambda other: _merges_first(other, before["edge"], edge))
-
-        allowed = (edge["start"] == 0) | F.exists(F.array(best[edge["start"]]), may_follow)
-        arrival = F.struct(place.alias("place"), edge.alias("edge"))
-        return F.when((F.size(best) == edge["end"]) & allowed, F.concat(best, F.array(arrival))).otherwise(best)
-
-    start = F.array(F.struct(F.lit(0).alias("place"), edges[0].alias("edge")))
-    return F.aggregate(F.sequence(F.lit(0), F.size(edges) - 1), start, relax)
+    return F.aggregate(F.sequence(F.lit(0), F.size(edges) - 1), F.array(F.lit(0)), relax)
 
 
 def _merges_first(other: Column, left: Column, right: Column) -> Column:
@@ -94,14 +96,14 @@ def _merges_first(other: Column, left: Column, right: Column) -> Column:
     def closing_rank(edge: Column, position: Column) -> Column:
         return F.coalesce(F.get(edge["joints"], position - edge["start"] - 1), F.lit(NEVER))
 
-    crosses = (other["start"] < left["end"]) & ((other["start"] >= left["start"]) & (other["end"] > left["end"]))
+    crosses = (other["start"] < right["start"]) & (other["end"] > right["start"]) & (other["start"] >= left["start"])
     # Of two merges of one rank, the one further left comes first.
     rank = other["rank"]
     in_time = (rank < closing_rank(left, other["start"])) & (rank <= closing_rank(right, other["end"]))
     return crosses & in_time
 
 
-def _trace_back(last_edges: Column, byte_ids: list[int]) -> Column:
+def _trace_back(edges: Column, last_edges: Column, byte_ids: list[int]) -> Column:
     """The ids along the best path to the end of the word."""
     byte_id = F.expr(f"array({', '.join(map(str, byte_ids))})")
 
@@ -110,7 +112,8 @@ def _trace_back(last_edges: Column, byte_ids: list[int]) -> Column:
         fallback = F.transform(digits, lambda byte: byte_id[F.conv(byte, 16, 10).cast("int")])
         return F.when(edge["id"].isNotNull(), F.array(edge["id"])).otherwise(fallback)
 
-    def step(state: Column, edge: Column) -> Column:
+    def step(state: Column, place: Column) -> Column:
+        edge = edges[place]
         taken = F.struct(edge["start"].alias("position"), F.concat(ids_of(edge), state["ids"]).alias("ids"))
         return F.when(edge["end"] == state["position"], taken).otherwise(state)
 

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starlayer.functions import with_value
 from starlayer.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model
 from starlayer.llm.staging import keep
 
@@ -62,7 +63,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_short_words": F.size(F.filter("words", lambda word: F.length(word).isin(2, 3))),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _with_value(F.col("words"), _words_in_repeated_trigrams),
+        "n_repeat_words": with_value(F.col("words"), _words_in_repeated_trigrams),
     }
     statistics = parts.select("doc_id", *(count.cast("long").alias(name) for name, count in counts.items()))
     return statistics.withColumn("base_failed", F.expr(f"n_words < {FEWEST_WORDS} OR 2 * n_repeat_words > n_words"))
@@ -92,11 +93,6 @@ def _characters_among(members: str) -> Column:
     return F.length(F.regexp_replace("unusual", f"[^{members}]+", ""))
 
 
-def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once. Named inside a lambda, an expression would be computed for every element."""
-    return F.transform(F.array(value), lambda computed: use(computed))[0]
-
-
 def _words_in_repeated_trigrams(words: Column) -> Column:
     """Sorting brings equal trigrams side by side, so even a very long text takes n log n steps.
 
@@ -127,4 +123,4 @@ def _with_a_twin(entries: Column, key: Callable[[Column], Column], place: Callab
         both = F.array_distinct(F.flatten(F.transform(later, lambda at: F.array(at - 1, at))))
         return F.when(F.size(ordered) > 1, F.transform(both, lambda at: place(ordered[at]))).otherwise(F.array())
 
-    return _with_value(F.sort_array(entries), twins)
+    return with_value(F.sort_array(entries), twins)
