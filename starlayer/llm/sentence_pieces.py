@@ -139,14 +139,14 @@ def _library_ids(spark: SparkSession, model_path: str) -> Column:
 
 
 def _commonest(segmented: DataFrame, most: int) -> WordCache:
-    """The ids of at most so many of the commonest words."""
-    levelled = segmented.withColumn("level", F.floor(4 * F.log2("occurrences")))
+    """The ids of at most so many of the commonest words. One that occurs once is not worth sending everywhere."""
+    levelled = segmented.where("occurrences > 1").withColumn("level", F.floor(4 * F.log2("occurrences")))
     levels = sorted(levelled.groupBy("level").count().collect(), reverse=True)
     totals = np.cumsum([count for _, count in levels])
     fitting = [level for (level, _), total in zip(levels, totals, strict=True) if total <= most]
     table = levelled.where(F.col("level").isin(fitting)).select("level", "word", "ids").toArrow().sort_by("level")
     ids, offsets = from_lists(table["ids"].combine_chunks())
-    cache = WordCache(len(table))
+    cache = WordCache(2 * len(table))
     cache.add(table["word"].combine_chunks().cast(pa.binary()), pack(ids.to_numpy(), offsets))
     return cache
 
