@@ -183,8 +183,9 @@ def keyless_facts(star: BuiltStar) -> tuple[DataFrame, int]:
     """The fact rows with a null key, and the number of all fact rows, from one pass."""
     # Linked rows fold into one group where they are read. ``observe`` would be simpler, but a session that has
     # used it can no longer apply MLlib models.
-    orphan = F.when(_lacks_a_key(), F.struct("*")).alias("orphan")
-    tally = materialize(star.fact_sales.withColumn("row_id", F.monotonically_increasing_id()).groupBy(orphan).count())
+    facts = star.fact_sales.withColumn("row_id", F.monotonically_increasing_id())
+    orphan = F.when(_lacks_a_key(), F.struct(*facts.columns)).alias("orphan")
+    tally = materialize(facts.select(orphan).groupBy("orphan").count())
     return tally.where(F.isnotnull("orphan")).select("orphan.*").drop("row_id"), tally.agg(total("count")).first()[0]
 
 
