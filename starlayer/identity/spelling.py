@@ -42,10 +42,14 @@ def near_misses_by_chance(profiles: DataFrame) -> float:
 
 
 def fit_spelling(pairs: Iterable[tuple[bool, float, int]], by_chance: float) -> Spelling:
-    """Fit to counts of pairs with different names, by whether those are near misses and by their log2 odds so far."""
+    """Fit to counts of pairs with different names, by whether those are near misses and by their log2 odds so far.
+
+    Near misses are never taken to be rarer for one person than for two. A crowd that shares a placeholder could
+    otherwise teach the model that a wholly different name speaks for a match.
+    """
     pairs, spelling = list(pairs), Spelling(0.5, by_chance)
     for _ in range(FITTING_STEPS):
         matches = [(similar, count / (1 + 2 ** -(odds + spelling.weight(similar)))) for similar, odds, count in pairs]
         in_matches = (sum(n for similar, n in matches if similar) + 0.5) / (sum(n for _, n in matches) + 1)
-        spelling = Spelling(in_matches, by_chance)
+        spelling = Spelling(max(in_matches, by_chance), by_chance)
     return spelling
