@@ -17,10 +17,11 @@ from starlayer.llm.arrays import as_lists, from_lists, pack, unpack, unroll
 from starlayer.llm.byte_bpe import ByteBpe
 from starlayer.llm.staging import keep
 from starlayer.llm.tasks import column_function
-from starlayer.operators.joins import join_lookup
+from starlayer.operators.joins import join_lookup, rows_with_keys, rows_without_keys
 from starlayer.operators.ordering import rank_within
 
 SIDES = ("chosen", "rejected")
+SECTIONS = ("prompt", *SIDES)
 
 
 @dataclass(frozen=True)
@@ -80,29 +81,29 @@ def format_preferences(
     counts once. A null text is empty, a null role is the template's ``missing_role``, and rows with a null
     ``conv_id`` belong to no pair.
     """
-    stretches = keep(_stretches(chosen, rejected, template, turns_per_row))
-    pairs = stretches.groupBy("conv_id").agg(
-        F.coalesce(F.min("first_difference"), F.max("turns_so_far")).alias("prompt_turns"),
-        F.least(*(F.max(f"last_trained_{side}") for side in SIDES)).alias("last_trained"),
-    )
-    placed = join_lookup(stretches.select("conv_id", "part", *SIDES), pairs, ["conv_id"], "inner")
+    turns = _turns_of_both(chosen, rejected, template)
+    lengths = turns.groupBy("conv_id", "side").agg(F.count("*").alias("turns"))
+    overlong = keep(lengths.where(F.col("turns") > turns_per_row).select("conv_id"))
+    placed = _whole_pairs(rows_without_keys(turns, overlong), template)
+    if not overlong.isEmpty():
+        placed = placed.unionByName(_pairs_in_parts(rows_with_keys(turns, overlong), template, turns_per_row))
 
     shared = chosen.sparkSession.sparkContext.broadcast(tokenizer)
     render = column_function(
         chosen.sparkSession,
-        lambda turns: template.render(shared.value, turns),
-        "text string, ids array<int>, mask array<tinyint>",
+        lambda *lists: pa.StructArray.from_arrays([template.render(shared.value, own) for own in lists], SECTIONS),
+        ", ".join(f"{name} struct<text string, ids array<int>, mask array<tinyint>>" for name in SECTIONS),
     )
+    completions = (F.filter(side, lambda turn: ~_in_prompt(turn)) for side in SIDES)
     rendered = placed.select(
         "conv_id",
         "part",
         "prompt_turns",
         (F.col("last_trained") >= F.col("prompt_turns")).alias("trainable"),
-        render(F.filter("chosen", _in_prompt)).alias("prompt"),
-        *(render(F.filter(side, lambda turn: ~_in_prompt(turn))).alias(side) for side in SIDES),
+        render(F.filter("chosen", _in_prompt), *completions).alias("sections"),
     )
-    columns = [f"{name}.text AS {name}" for name in ("prompt", *SIDES)] + ["prompt.ids AS prompt_ids"]
-    columns += [f"{side}.{field} AS {side}_{field}" for side in SIDES for field in ("ids", "mask")]
+    columns = [f"sections.{name}.text AS {name}" for name in SECTIONS] + ["sections.prompt.ids AS prompt_ids"]
+    columns += [f"sections.{side}.{field} AS {side}_{field}" for side in SIDES for field in ("ids", "mask")]
     return rendered.selectExpr("conv_id", "part", "prompt_turns", "trainable", *columns)
 
 
@@ -110,24 +111,56 @@ def _in_prompt(turn: Column) -> Column:
     return turn["position"] < F.col("prompt_turns")
 
 
-def _stretches(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate, size: int) -> DataFrame:
-    """Per pair and ``part``, the turns of both sides with their ``position`` from 0, and where they first differ."""
+def _turns_of_both(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate) -> DataFrame:
     role, text = F.coalesce("role", F.lit(template.missing_role)), F.coalesce("text", F.lit(""))
     ours, theirs = (
         turns.select("conv_id", F.lit(side).alias("side"), "turn", role.alias("role"), text.alias("text"))
         for side, turns in zip(SIDES, (chosen, rejected), strict=True)
     )
-    turns = ours.union(theirs).where(F.isnotnull("conv_id")).distinct()
-    ranked = rank_within(turns, "number", ["conv_id", "side"], [F.asc_nulls_last("turn"), "role", "text"])
+    return ours.union(theirs).where(F.isnotnull("conv_id"))
+
+
+def _whole_pairs(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Pairs that fit into one row. Their texts are shuffled once, and ordered inside the row."""
+
+    def numbered(turn: Column, position: Column) -> Column:
+        return F.struct(position.cast("long").alias("position"), turn["role"].alias("role"), turn["text"].alias("text"))
+
+    turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "text")
+    ordered = {side: F.sort_array(F.collect_set(F.when(F.col("side") == side, turn))) for side in SIDES}
+    pairs = turns.groupBy("conv_id").agg(*(F.transform(own, numbered).alias(side) for side, own in ordered.items()))
+    return pairs.select(
+        "conv_id",
+        F.lit(0).cast("long").alias("part"),
+        *SIDES,
+        F.coalesce(_first_difference(), F.size("chosen")).alias("prompt_turns"),
+        F.least(*(_last_trained(side, template) for side in SIDES)).alias("last_trained"),
+    )
 
+
+def _pairs_in_parts(turns: DataFrame, template: ChatTemplate, size: int) -> DataFrame:
+    """The same columns for pairs of any length, whose turns are numbered across tasks and cut into parts."""
+    ranked = rank_within(turns.distinct(), "number", ["conv_id", "side"], [F.asc_nulls_last("turn"), "role", "text"])
     turn = F.struct((F.col("number") - 1).alias("position"), "role", "text")
-    parts = ranked.groupBy("conv_id", F.expr(f"(number - 1) div {size} AS part")).agg(
-        F.max("number").alias("turns_so_far"),
-        *(F.sort_array(F.collect_list(F.when(F.col("side") == side, turn))).alias(side) for side in SIDES),
+    parts = keep(
+        ranked.groupBy("conv_id", F.expr(f"(number - 1) div {size} AS part")).agg(
+            F.max("number").alias("turns_so_far"),
+            *(F.sort_array(F.collect_list(F.when(F.col("side") == side, turn))).alias(side) for side in SIDES),
+        )
+    )
+    pairs = parts.groupBy("conv_id").agg(
+        F.coalesce(F.min(_first_difference()), F.max("turns_so_far")).alias("prompt_turns"),
+        F.least(*(F.max(_last_trained(side, template)) for side in SIDES)).alias("last_trained"),
     )
+    return join_lookup(parts.drop("turns_so_far"), pairs, ["conv_id"], "inner")
+
+
+def _first_difference() -> Column:
+    """The first ``position`` among a row's turns at which the two sides differ, or null."""
     differences = F.zip_with(*SIDES, lambda a, b: F.when(~a.eqNullSafe(b), F.coalesce(a["position"], b["position"])))
-    marks = {"first_difference": F.array_min(differences)}
-    for side in SIDES:
-        trained = F.filter(side, lambda turn: turn["role"].isin(list(template.trained_roles)))
-        marks[f"last_trained_{side}"] = F.coalesce(F.array_max(trained["position"]), F.lit(-1))
-    return parts.withColumns(marks)
+    return F.array_min(differences)
+
+
+def _last_trained(side: str, template: ChatTemplate) -> Column:
+    trained = F.filter(side, lambda turn: turn["role"].isin(list(template.trained_roles)))
+    return F.coalesce(F.array_max(trained["position"]), F.lit(-1))
