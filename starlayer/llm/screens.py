@@ -29,7 +29,10 @@ def lets_through(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def documents_with(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents that agree with a row of the stored ``keys``. Hardly any others are shuffled."""
-    return rows_with_keys(docs if fits_broadcast(keys) else docs.where(_may_be_among(keys)), keys)
+    if fits_broadcast(keys):
+        # Without the hint, adaptive execution may judge the keys anew by their unpacked size, and shuffle every text.
+        return docs.join(F.broadcast(keys), keys.columns, "left_semi")
+    return rows_with_keys(docs.where(_may_be_among(keys)), keys)
 
 
 def documents_without(docs: DataFrame, keys: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlayer.llm import screens
+from starlayer.llm.staging import keep
 from starlayer.session import session_settings
 from tests.llm.corpora import WITHOUT_BROADCASTS
-from tests.support import bag
+from tests.support import bag, final_plan
 
 
 @pytest.mark.parametrize("most_bits", [64, 128, 1 << 28])
@@ -19,6 +20,13 @@ def test_documents_are_divided_exactly(spark, monkeypatch, most_bits):
         assert bag(screens.documents_without(docs, keys)) == bag(docs.where("doc_id % 10 > 0"))
 
 
+def test_keys_that_fit_only_when_packed_still_spare_the_texts_a_shuffle(spark):
+    docs = keep(spark.range(0, 40_000, 1, 2).selectExpr("id AS doc_id", "sha2(string(id), 256) AS text"))
+    keys = keep(spark.range(0, 20_000, 1, 2).toDF("doc_id"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "128k"}):
+        assert "SortMergeJoin" not in final_plan(screens.documents_with(docs, keys).distinct())
+
+
 def test_few_other_hashes_are_let_through(spark):
     bitmap = screens.bitmap_of(spark.range(1000).select(F.xxhash64("id"))).value
     assert screens.lets_through(bitmap, np.random.default_rng(0).integers(-(2**63), 2**63, 100_000)).mean() < 0.002
