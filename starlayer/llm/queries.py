@@ -16,7 +16,7 @@ from starlayer.llm.near_dedup import Likeness, near_duplicate_groups
 from starlayer.llm.quality_classifier import THRESHOLD, fit_quality_model, quality_score
 from starlayer.llm.quality_rules import judge_quality
 from starlayer.llm.sentence_pieces import decoded_text, encode_pieces
-from starlayer.llm.substring_dedup import cut_spans, repeated_spans
+from starlayer.llm.substring_dedup import cut_repeats
 from starlayer.llm.tasks import column_function
 from starlayer.llm.token_store import read_token_store, write_token_store
 from starlayer.llm.vocabularies import BYTE_BPE_FILE, PIECE_MODEL_FILE, tokenizer_file
@@ -92,7 +92,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s(?:\s+|(?<! ))", " "))
     digest = F.sha2(single_spaced, 256).alias("kept_sha256")
-    return cut_spans(docs, repeated_spans(docs)).select("row.doc_id", "n_words", "n_removed", digest)
+    return cut_repeats(docs).select("row.doc_id", "n_words", "n_removed", digest)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

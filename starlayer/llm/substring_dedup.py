@@ -8,6 +8,9 @@ Hashes only choose the bucket; they never decide that two windows are equal.
 The minimisers are counted first. Text travels only if its minimiser occurs in two documents, and a crowded
 minimiser is split into buckets by document. What such a bucket cannot settle alone goes through another pass,
 in which every window is its own minimiser.
+
+A window travels only from its first place in a document, and a super-k-mer is shorter than two windows. So a bucket
+stays small even if thousands of documents repeat one line from beginning to end.
 """
 
 from functools import partial, reduce
@@ -20,7 +23,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlayer.llm.arrays import from_lists, pack_rows, runs_of
+from starlayer.llm.arrays import GOLDEN, as_lists, from_lists, pack_rows, runs_of, unroll
 from starlayer.llm.staging import DOCUMENT_KEY, Staging, keep, keyed_rows, text_hash
 from starlayer.llm.tasks import column_function, map_slices
 from starlayer.llm.words import BETWEEN_BLANKS, Words
@@ -43,26 +46,64 @@ class SuperKmers(NamedTuple):
     minimisers: np.ndarray
 
 
+def first_places(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each window's text and first word, and the first word of the earliest equal window of the same text."""
+    texts, firsts = words.windows(window)
+    codes = pc.dictionary_encode(words.gram_hashes(window)[firsts] + GOLDEN * texts.astype(np.uint64)).indices
+    # Codes are given out in order of appearance, so a code is new where their running maximum rises.
+    earliest = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))[codes]
+    echoes = np.flatnonzero((firsts[earliest] < firsts) & (texts[earliest] == texts))
+    origins = firsts.copy()
+    if len(echoes):
+        numbers = pc.dictionary_encode(words.strings()).indices.to_numpy()
+        for step in range(window):
+            echoes = echoes[numbers[firsts[echoes] + step] == numbers[firsts[earliest[echoes]] + step]]
+        origins[echoes] = firsts[earliest[echoes]]
+    return texts, firsts, origins
+
+
 def super_kmers(words: Words, window: int, minimiser: int) -> SuperKmers:
-    """Divide all windows of the texts into runs that share the least hash of ``minimiser`` words."""
+    """Divide each text's distinct windows into runs that share the least hash of ``minimiser`` words."""
     least, covered, choices = words.gram_hashes(minimiser).view(np.int64), 1, window - minimiser + 1
     while covered < choices:
         step = min(covered, choices - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    texts, firsts = words.windows(window)
+    texts, firsts, origins = first_places(words, window)
+    texts, firsts = texts[firsts == origins], firsts[firsts == origins]
     least = least[firsts]
-    starts, windows = runs_of(texts, least)
+    _, lengths = runs_of(texts, least, firsts - np.arange(len(firsts)))
+    runs, places = unroll(lengths)
+    starts, windows = runs_of(runs, places // window)
     return SuperKmers(texts[starts], firsts[starts], windows + window - 1, least[starts])
 
 
-def repeated_spans(docs: DataFrame, window: int = 50, minimiser: int = 12, bucket_rows: int = 4000) -> DataFrame:
-    """The words covered by a window that also occurs in a document with a smaller ``doc_id``.
+def cut_repeats(docs: DataFrame, window: int = 50, minimiser: int = 12, bucket_rows: int = 4000) -> DataFrame:
+    """Cut the words covered by a window that also occurs in a document with a smaller ``doc_id``.
+
+    Gives each input ``row`` as a struct, with its ``n_words``, its ``n_removed``, the ``text`` that is left, and the
+    disjoint, ascending ``spans`` that went: word numbers from 0, the ``end`` exclusive. Words lie between ASCII
+    blanks and keep their case. A span takes the blanks after it along; all other blanks stay as they were.
 
-    Gives ``DOCUMENT_KEY``, ``start`` and ``end``: word numbers from 0, the end exclusive. Spans may overlap. Words
-    lie between ASCII blanks and keep their case. ``minimiser`` (in words) and ``bucket_rows`` (super-k-mers per
-    bucket) change only how the work is divided. A row with a null id is neither earlier nor later than any other,
-    and nor are rows that share an id. Null texts and texts shorter than a window have no spans.
+    ``minimiser`` (in words) and ``bucket_rows`` (super-k-mers per bucket) change only how the work is divided. A row
+    with a null id is neither earlier nor later than any other, and nor are rows that share an id. A text shorter
+    than a window loses nothing, and a null text stays null.
     """
+    repeats = _first_repeats(docs, window, minimiser, bucket_rows)
+    by_document = repeats.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    outcome = "n_words long, n_removed long, text string, spans array<struct<start long, end long>>"
+    cut = column_function(docs.sparkSession, partial(_cut, window), outcome)
+    joined = join_lookup(keyed_rows(docs), by_document, DOCUMENT_KEY)
+    return joined.select("row", cut("row.text", "spans").alias("cut")).select("row", "cut.*")
+
+
+def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+    """The rows with the text that ``cut_repeats`` leaves them. A row that loses all its words goes."""
+    left = cut_repeats(docs, window).where("n_removed = 0 OR n_removed < n_words")
+    return left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+
+
+def _first_repeats(docs: DataFrame, window: int, minimiser: int, bucket_rows: int) -> DataFrame:
+    """The ``start`` and ``end`` of runs of windows that an earlier document has, each window at its first place."""
     identified = docs.where(F.isnotnull("doc_id"))
     passages = identified.select(F.col("doc_id").cast("long"), text_hash(), F.lit(0).alias("start"), "text")
     width, found = min(minimiser, window), []
@@ -76,23 +117,6 @@ def repeated_spans(docs: DataFrame, window: int = 50, minimiser: int = 12, bucke
     return reduce(DataFrame.union, found)
 
 
-def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Each input ``row`` as a struct, with its ``n_words``, its ``n_removed`` and the ``text`` that is left.
-
-    A span takes the blanks after it along; all other blanks stay as they were. A null text stays null.
-    """
-    by_document = spans.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    cut = column_function(docs.sparkSession, _cut, "n_words long, n_removed long, text string")
-    joined = join_lookup(keyed_rows(docs), by_document, DOCUMENT_KEY)
-    return joined.select("row", cut("row.text", "spans").alias("cut")).select("row", "cut.*")
-
-
-def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
-    """The rows with the ``repeated_spans`` cut from their text. A row that loses all its words goes."""
-    left = cut_spans(docs, repeated_spans(docs, window)).where("n_removed = 0 OR n_removed < n_words")
-    return left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
-
-
 def _shared_minimisers(passages: DataFrame, window: int, width: int, bucket_rows: int, most_buckets: int) -> DataFrame:
     """Per passage, its ``wanted`` minimisers, which another document has too, each with its number of buckets."""
 
@@ -167,13 +191,30 @@ def _sort_windows(window, split, members):
     return doc_ids.take(owners), text_hashes.take(owners), begins, begins + sizes, unsettled
 
 
-def _cut(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
-    words = Words(texts, BETWEEN_BLANKS)
+def _all_repeats(window: int, texts: pa.Array, spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The text, and the word number in it, of every occurrence of a window that lies in one of the text's spans."""
     spans, offsets = from_lists(spans)
-    owners = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    starts, ends = (np.sort(bound.to_numpy() + words.offsets[owners]) for bound in spans.flatten())
-    starts[1:] = np.maximum(starts[1:], ends[:-1])
-    removed = np.bincount(owners, ends - starts, len(texts)).astype(np.int64)
-    left = words.without(starts[starts < ends], (ends - starts)[starts < ends])
-    columns = [pa.array(words.counts), pa.array(removed), pc.if_else(texts.is_null(), None, left)]
-    return pa.StructArray.from_arrays(columns, ["n_words", "n_removed", "text"])
+    affected = np.flatnonzero(np.diff(offsets))
+    words = Words(texts.take(affected), BETWEEN_BLANKS)
+    starts, ends = (bound.to_numpy() for bound in spans.flatten())
+    within, places = unroll(ends - starts - window + 1)
+    repeated = np.zeros(words.offsets[-1], bool)
+    repeated[(starts + np.repeat(words.offsets[:-1], np.diff(offsets)[affected]))[within] + places] = True
+    owners, firsts, origins = first_places(words, window)
+    owners, firsts = owners[repeated[origins]], firsts[repeated[origins]]
+    return affected[owners], firsts - words.offsets[owners]
+
+
+def _cut(window: int, texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
+    words = Words(texts, BETWEEN_BLANKS)
+    owners, places = _all_repeats(window, texts, spans)
+    runs, windows = runs_of(owners, np.cumsum(np.diff(places, prepend=0) > window))
+    owners, starts, ends = owners[runs], places[runs], places[runs + windows - 1] + window
+    merged = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+    columns = {
+        "n_words": pa.array(words.counts),
+        "n_removed": pa.array(np.bincount(owners, ends - starts, len(texts)).astype(np.int64)),
+        "text": pc.if_else(texts.is_null(), None, words.without(starts + words.offsets[owners], ends - starts)),
+        "spans": as_lists(merged, np.searchsorted(owners, np.arange(len(texts) + 1))),
+    }
+    return pa.StructArray.from_arrays(list(columns.values()), list(columns))

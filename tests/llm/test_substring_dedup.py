@@ -2,11 +2,13 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from starlayer.llm.substring_dedup import cut_spans, remove_repeated_passages, repeated_spans, super_kmers
+from starlayer.llm.substring_dedup import cut_repeats, first_places, remove_repeated_passages, super_kmers
 from starlayer.llm.words import BETWEEN_BLANKS, Words
 from starlayer.session import session_settings
 from tests.llm.corpora import CLASHING, ODD_TEXTS, WITHOUT_BROADCASTS, documents, invented_words, with_clashing_columns
@@ -32,6 +34,7 @@ def corpus(window: int) -> list[tuple]:
     rng = random.Random(window)
     passage = invented_words(rng, 3 * window)
     texts = [*ODD_TEXTS, *ODD_TEXTS, " ".join(passage * 20)]
+    texts += [" ".join([*passage[:7] * rng.randint(1, 60), "pause", *passage[:7] * 9]) for _ in range(20)]
     for _ in range(120):
         start = rng.randrange(2 * window)
         quoted = passage[start : start + rng.choice([window - 1, window, window + 1, 2 * window])]
@@ -48,9 +51,13 @@ def corpus(window: int) -> list[tuple]:
 def test_equals_brute_force(spark, window, minimiser, bucket_rows):
     docs = documents(spark, corpus(window))
     with session_settings(spark, WITHOUT_BROADCASTS):
-        left = cut_spans(docs, repeated_spans(docs, window, minimiser, bucket_rows)).collect()
+        left = cut_repeats(docs, window, minimiser, bucket_rows).collect()
     actual = Counter((r.row.doc_id, r.n_words, r.n_removed, words_of(r.text)) for r in left)
     assert actual == brute_force(corpus(window), window)
+    for row, _, _, text, spans in left:
+        gone = {place for span in spans for place in range(*span)}
+        assert words_of(text) == tuple(word for place, word in enumerate(words_of(row.text)) if place not in gone)
+        assert all(earlier.end < later.start for earlier, later in pairwise(spans))
 
 
 def test_blanks_and_other_columns_stay_and_emptied_rows_go(spark):
@@ -65,3 +72,21 @@ def test_super_kmers_hold_every_window_once_in_few_words():
     runs = super_kmers(words, window=50, minimiser=12)
     assert (runs.sizes - 49).sum() == 20_000 - 49
     assert runs.sizes.sum() < 4 * 20_000
+
+
+@pytest.mark.parametrize("line", ["0 ", "all work and no play\n"])
+def test_an_endlessly_repeated_line_travels_as_one_short_string(line):
+    runs = super_kmers(Words(pa.array([line * 20_000] * 2), BETWEEN_BLANKS), window=50, minimiser=12)
+    assert runs.sizes.tolist() == [49 + len(line.split())] * 2
+
+
+def test_a_recurring_minimiser_makes_no_long_super_kmer():
+    words = Words(pa.array([" ".join(random.Random(0).choices("01", k=20_000))]), BETWEEN_BLANKS)
+    runs = super_kmers(words, window=50, minimiser=1)
+    assert (runs.sizes - 49).sum() == 20_000 - 49 and runs.sizes.max() < 100
+
+
+def test_equal_hashes_do_not_make_windows_equal(monkeypatch):
+    monkeypatch.setattr(Words, "gram_hashes", lambda words, width: np.zeros(len(words.starts), np.uint64))
+    _, _, origins = first_places(Words(pa.array(["a b c a b", "a b"]), BETWEEN_BLANKS), window=2)
+    assert origins.tolist() == [0, 1, 2, 0, 5]
