@@ -1,11 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-None forces a broadcast. Spark broadcasts a side that it finds small enough, and shuffles otherwise.
+Spark broadcasts a side that it finds small enough, and shuffles otherwise. A broadcast is forced only for what has
+been cut to the session's limit: a list of frequent keys, or a filter of hashed keys.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,21 +15,23 @@ from pyspark.sql import functions as F
 from starlayer.functions.text import comparable
 from starlayer.operators.lanes import LANE, with_lane
 from starlayer.operators.relational import drop_null_keys, rows_matching_any
+from starlayer.operators.sizing import SAMPLE_STEP, broadcast_limit, is_large, key_spread, looks_small
 from starlayer.session import concurrently
 from starlayer.sources.scratch import materialize
 
-# A lookup key is crowded above this many rows. Such keys are found in a sample of one row in SAMPLE_STEP.
+# A lookup key is crowded above this many rows. Such keys are found in a sample.
 CROWDED_KEY_ROWS = 10_000
-SAMPLE_STEP = 100
 # Copies of a row compress to nothing in Parquet, but not in memory. So each row counts as this many bytes at least.
 LEAST_ROW_BYTES = 4
+# A row of a key filter is a word of 64 bits, and its number.
+FILTER_ROW_BYTES = 16
 
-_HASH = "_hash"
 _MATCH = "_match"
 _PIECE = "_piece"
 
 # A join whose lookup side has been examined once, and that can be applied to many tables or batches.
 PreparedJoin = Callable[[DataFrame], DataFrame]
+_SourcedJoin = Callable[[DataFrame, DataFrame | None], DataFrame]
 
 
 class Lookup(NamedTuple):
@@ -56,18 +60,101 @@ def join_lookup(
     """
     if shuffle:
         lookup = lookup.hint("merge")
-    if shuffle or not _looks_small(lookup):
-        in_own_types = [F.col(key).try_cast(df.schema.toNullable()[key].dataType) for key in keys]
-        df, lookup = df.withColumn(_HASH, F.hash(*keys)), lookup.withColumn(_HASH, F.hash(*in_own_types))
-        # With the hash in front, the sort before the join rarely has to compare the keys themselves.
-        keys = [_HASH, *keys]
+    return _join(df, lookup, keys, how, nulls_match, conditions, on_hash=shuffle or not looks_small(lookup))
+
+
+def _join(
+    df: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    nulls_match: bool = False,
+    conditions: Sequence[Column] = (),
+    on_hash: bool = False,
+) -> DataFrame:
     theirs = {key: f"_lookup_{key}" for key in keys}
     equal = [F.expr(f"`{own}` {'<=>' if nulls_match else '='} `{other}`") for own, other in theirs.items()]
-    return df.join(lookup.withColumnsRenamed(theirs), [*equal, *conditions], how).drop(_HASH, *theirs.values())
+    if on_hash:
+        # With the hash in front, the sort before the join rarely has to compare the keys themselves. As a column
+        # it would be shuffled too, and hashes don't compress. The seed keeps successive joins on one key apart.
+        seed = F.lit(crc32(" ".join([how, *df.columns, *lookup.columns]).encode()))
+        equal.insert(0, F.hash(seed, *keys) == F.hash(seed, *_in_types_of(df, theirs)))
+    return df.join(lookup.withColumnsRenamed(theirs), [*equal, *conditions], how).drop(*theirs.values())
+
+
+def _in_types_of(df: DataFrame, theirs: Mapping[str, str]) -> list[Column]:
+    """The other side's keys in the types that ``df`` has for them, so that equal keys have equal hashes."""
+    return [F.col(other).try_cast(df.schema.toNullable()[own].dataType) for own, other in theirs.items()]
+
+
+def join_dimension(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    source: DataFrame | None,
+    conditions: Sequence[Column] = (),
+    shuffle: bool = False,
+) -> DataFrame:
+    """A left ``join_lookup`` in tasks that don't grow with the facts.
+
+    Where neither side is small, the facts with the most frequent keys meet a broadcast of just their dimension
+    rows, and are not shuffled. No hot key is left among the others, which go to as many tasks as they need.
+
+    Keys are counted in ``source``: the facts before any other join. Facts that are costly to compute have none,
+    and are joined in one pass.
+    """
+    if source is not None and (shuffle or not looks_small(dimension)) and is_large(source):
+        frequent, tasks = key_spread(source, keys)
+        in_demand = materialize(_join(dimension, F.broadcast(frequent), keys, "left_semi"))
+        if fits_broadcast(in_demand):
+            common, rare = split_by_keys(facts, frequent)
+            shares = [side.repartition(tasks, *keys) for side in (rare, dimension)]
+            shuffled = _join(shares[0], shares[1].hint("merge"), keys, conditions=conditions)
+            return _join(common, in_demand, keys, conditions=conditions).unionByName(shuffled)
+    return join_lookup(facts, dimension, keys, conditions=conditions, shuffle=shuffle)
+
+
+def split_by_keys(df: DataFrame, keys: DataFrame) -> list[DataFrame]:
+    """The rows with one of a few stored ``keys``, and all others, without a shuffle. Null is a key like any other."""
+    return [_join(df, F.broadcast(keys), keys.columns, how, nulls_match=True) for how in ("left_semi", "left_anti")]
+
+
+def flag_suspects(df: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Add a ``flag`` that is true for every row with one of ``keys``, null included, and for a few others.
+
+    Keys too many to broadcast are hashed into a Bloom filter that is not, so ``df`` is not shuffled. Only a session
+    without broadcasts has to shuffle it.
+    """
+    words, exact = broadcast_limit(df) // FILTER_ROW_BYTES, keys.distinct().withColumn(flag, F.lit(True))
+    if words < 1 or looks_small(exact):
+        return join_lookup(df, exact, keys.columns, nulls_match=True).withColumn(flag, F.isnotnull(flag))
 
+    def word(hashed: Column) -> Column:
+        return F.pmod(F.shiftright(hashed, 18), F.lit(words))
 
-def rows_with_keys(df: DataFrame, keys: DataFrame, nulls_match: bool = False) -> DataFrame:
-    """The rows of ``df`` that agree with some row of ``keys`` in all columns of ``keys``."""
+    def bits(hashed: Column) -> Column:
+        places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
+        return reduce(lambda a, b: a.bitwiseOR(b), [F.call_function("shiftleft", F.expr("1L"), at) for at in places])
+
+    ours, theirs = F.xxhash64(*keys.columns), F.xxhash64(*_in_types_of(df, {key: key for key in keys.columns}))
+    bloom = keys.groupBy(word(theirs).alias("_word")).agg(F.bit_or(bits(theirs)).alias("_bits"))
+    probed = df.join(F.broadcast(bloom), word(ours) == F.col("_word"), "left")
+    return probed.withColumn(flag, F.col("_bits").bitwiseAND(bits(ours)).eqNullSafe(bits(ours))).drop("_word", "_bits")
+
+
+def split_suspects(df: DataFrame, keys: DataFrame) -> list[DataFrame]:
+    """The rows that ``flag_suspects`` flags, and those that surely have none of ``keys``. Each part reads ``df``."""
+    flagged = flag_suspects(df, keys, "_suspect")
+    return [flagged.where(test).drop("_suspect") for test in ("_suspect", "NOT _suspect")]
+
+
+def rows_with_keys(df: DataFrame, keys: DataFrame, nulls_match: bool = False, few: bool = False) -> DataFrame:
+    """The rows of ``df`` that agree with some row of ``keys`` in all columns of ``keys``.
+
+    ``few`` says that most rows will not. Those are then dropped before any shuffle.
+    """
+    if few and broadcast_limit(df) > 0 and not looks_small(keys):
+        df, _ = split_suspects(df, keys)
     return join_lookup(df, keys.distinct(), keys.columns, "left_semi", nulls_match)
 
 
@@ -76,45 +163,49 @@ def rows_without_keys(df: DataFrame, keys: DataFrame, nulls_match: bool = False)
     return join_lookup(df, keys.distinct(), keys.columns, "left_anti", nulls_match)
 
 
-def join_matches(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join to a lookup that may itself repeat a key very often.
+def groups_without_keys(groups: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows_without_keys`` for an aggregate by those keys.
+
+    Spark moves an anti join below the aggregate, where it shuffles and sorts every single row. An outer join stays.
+    """
+    known = keys.distinct().withColumn("_known", F.lit(True))
+    return groups.join(known, keys.columns, "left").where(F.isnull("_known")).drop("_known")
+
+
+def join_matches(df: DataFrame, lookup: DataFrame, keys: Sequence[str], source: DataFrame | None = None) -> DataFrame:
+    """Left join to a lookup that may itself repeat a key very often; ``source`` is that of ``join_dimension``.
 
     Spark cannot split the right side of a left join. So if a lookup is too large to broadcast, the rows of
     its crowded keys are salted into pieces, and a row of ``df`` with such a key goes to each of its pieces.
     """
-    return _prepare_matches(lookup, keys)(df)
+    return _prepare_matches(lookup, keys)(df, source)
 
 
-def _prepare_matches(lookup: DataFrame, keys: Sequence[str]) -> PreparedJoin:
+def _prepare_matches(lookup: DataFrame, keys: Sequence[str]) -> _SourcedJoin:
     if fits_broadcast(lookup):
-        return lambda df: join_lookup(df, lookup, keys)
+        return lambda df, source: join_lookup(df, lookup, keys)
     crowded = materialize(_crowded_keys(lookup, keys))
     if crowded.isEmpty():
-        return lambda df: join_lookup(df, lookup, keys, shuffle=_looks_small(lookup))
+        # Spark judges the lookup by the columns that the job ends up using, which may be just the keys.
+        narrowest = lookup.select(*keys)
+        shuffle = looks_small(lookup) or (looks_small(narrowest) and not fits_broadcast(narrowest))
+        return lambda df, source: join_dimension(df, lookup, keys, source, shuffle=shuffle)
 
     piece = F.coalesce(F.pmod(F.hash(*lookup.columns, LANE), "_pieces") + 1, F.lit(0))
     with_pieces = join_lookup(with_lane(lookup), crowded, keys)
     salted = materialize(with_pieces.select(*lookup.columns, piece.alias(_PIECE)))
     pieces = materialize(salted.where(F.col(_PIECE) > 0).select(*keys, _PIECE).distinct())
 
-    def join(df: DataFrame) -> DataFrame:
+    def join(df: DataFrame, source: DataFrame | None) -> DataFrame:
         spread = join_lookup(df, pieces, keys).fillna(0, [_PIECE])
-        return join_lookup(spread, salted, [*keys, _PIECE], shuffle=_looks_small(salted)).drop(_PIECE)
+        return join_lookup(spread, salted, [*keys, _PIECE], shuffle=looks_small(salted)).drop(_PIECE)
 
     return join
 
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether a table is within the session's limit for a broadcast, by its estimated bytes and its counted rows."""
-    return _looks_small(df) and df.coalesce(1).count() * LEAST_ROW_BYTES <= _broadcast_limit(df)
-
-
-def _looks_small(df: DataFrame) -> bool:
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _broadcast_limit(df)
-
-
-def _broadcast_limit(df: DataFrame) -> int:
-    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return looks_small(df) and df.coalesce(1).count() * LEAST_ROW_BYTES <= broadcast_limit(df)
 
 
 def _crowded_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -130,24 +221,31 @@ def enrich(df: DataFrame, lookup: DataFrame, on: tuple[str, str], cols: Sequence
     A row with several matches appears once for each.
     """
     own_key, lookup_key = on
-    return _prepare_lookup(own_key, Lookup(lookup, lookup_key, cols))(df)
+    return _prepare_lookup(own_key, Lookup(lookup, lookup_key, cols))(df, None)
+
+
+def _with_match(df: DataFrame, key: str) -> DataFrame:
+    return df.withColumn(_MATCH, comparable(df, key))
 
 
-def _prepare_lookup(own_key: str, lookup: Lookup) -> PreparedJoin:
-    found = lookup.table.select(comparable(lookup.table, lookup.key).alias(_MATCH), *lookup.columns)
-    join = _prepare_matches(found, [_MATCH])
-    return lambda df: join(df.withColumn(_MATCH, comparable(df, own_key))).drop(_MATCH)
+def _prepare_lookup(own_key: str, lookup: Lookup) -> _SourcedJoin:
+    join = _prepare_matches(_with_match(lookup.table, lookup.key).select(_MATCH, *lookup.columns), [_MATCH])
 
+    def look_up(df: DataFrame, source: DataFrame | None) -> DataFrame:
+        return join(_with_match(df, own_key), None if source is None else _with_match(source, own_key)).drop(_MATCH)
 
-def _prepare_lookups(lookups: Sequence[tuple[str, Lookup]]) -> PreparedJoin:
+    return look_up
+
+
+def _prepare_lookups(lookups: Sequence[tuple[str, Lookup]]) -> _SourcedJoin:
     jobs = [partial(_prepare_lookup, own_key, lookup) for own_key, lookup in lookups]
     joins = concurrently(lookups[0][1].table.sparkSession, jobs) if lookups else []
-    return lambda df: reduce(lambda rows, join: join(rows), joins, df)
+    return lambda df, source: reduce(lambda rows, join: join(rows, source), joins, df)
 
 
 def integrate_sources(master: DataFrame, key: str, sources: Sequence[Lookup]) -> DataFrame:
     """Add to each master row what several other systems know under its ``key``."""
-    return _prepare_lookups([(key, source) for source in sources])(master)
+    return _prepare_lookups([(key, source) for source in sources])(master, None)
 
 
 def resolve_keys(fact: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
@@ -158,20 +256,36 @@ def resolve_keys(fact: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
 def key_resolver(lookups: Mapping[str, Lookup]) -> PreparedJoin:
     """``resolve_keys`` with the dimensions sized up, and salted if need be, once for any number of facts."""
     join = _prepare_lookups(list(lookups.items()))
-    return lambda fact: join(fact).drop(*lookups)
+    return lambda fact: join(fact, fact).drop(*lookups)
+
+
+def flag_links(fact: DataFrame, dimensions: Mapping[str, Lookup]) -> DataFrame:
+    """Add for each key named in ``dimensions`` a column ``_has_<key>``: whether that dimension holds the row's key.
+
+    Only the fact's distinct keys meet a dimension. Its rows meet just the keys found missing, which are few as a rule.
+    """
+
+    def missing_keys(key: str, dimension: Lookup) -> DataFrame:
+        used = _with_match(drop_null_keys(fact, [key]), key).select(_MATCH).distinct()
+        return materialize(groups_without_keys(used, _with_match(dimension.table, dimension.key).select(_MATCH)))
+
+    jobs = [partial(missing_keys, key, dimension) for key, dimension in dimensions.items()]
+    rows = fact
+    for key, missing in zip(dimensions, concurrently(fact.sparkSession, jobs), strict=True):
+        marked = join_lookup(_with_match(rows, key), missing.withColumn("_missing", F.lit(True)), [_MATCH])
+        rows = marked.withColumn(f"_has_{key}", F.isnotnull(key) & F.isnull("_missing")).drop(_MATCH, "_missing")
+    return rows
 
 
 def find_orphans(fact: DataFrame, dimensions: Mapping[str, Lookup]) -> DataFrame:
     """The rows that miss at least one of their dimensions, with the columns of those that they find.
 
-    All rows meet the dimensions' keys, but only the orphans meet their other columns.
+    Only the orphans meet the dimensions' other columns, and only the dimension rows that they may refer to.
     """
-    flags = {key: f"_found_{key}" for key in dimensions}
-    for key, dimension in dimensions.items():
-        known = dimension.table.select(comparable(dimension.table, dimension.key).alias(_MATCH)).distinct()
-        keyed = fact.withColumn(_MATCH, comparable(fact, key))
-        fact = join_lookup(keyed, known.withColumn(flags[key], F.lit(True)), [_MATCH]).drop(_MATCH)
-    orphans = rows_matching_any(fact, *map(F.isnull, flags.values())).drop(*flags.values())
+    unlinked = [~F.col(f"_has_{key}") for key in dimensions]
+    rows = orphans = materialize(rows_matching_any(flag_links(fact, dimensions), *unlinked).select(*fact.columns))
     for key, dimension in dimensions.items():
-        orphans = enrich(orphans, dimension.table, (key, dimension.key), dimension.columns)
-    return orphans
+        wanted = _with_match(orphans, key).select(_MATCH)
+        referred_to, _ = split_suspects(_with_match(dimension.table, dimension.key), wanted)
+        rows = enrich(rows, referred_to, (key, dimension.key), dimension.columns)
+    return rows

@@ -18,7 +18,7 @@ from starlayer.operators.joins import (
     PreparedJoin,
     enrich,
     integrate_sources,
-    join_lookup,
+    join_dimension,
     key_resolver,
     resolve_keys,
 )
@@ -96,12 +96,17 @@ class Star:
     def flat_sales(self, wanted: Collection[str]) -> DataFrame:
         """The fact rows with the ``wanted`` columns of their customer and their product."""
         rows = self.fact_sales
+        source = rows if isinstance(self, StoredStar) else None
         for key, dimension in {"customer_key": self.dim_customers, "product_key": self.dim_products}.items():
             if attributes := _among(dimension.drop(key), wanted):
-                rows = join_lookup(rows, dimension.select(key, *attributes), [key])
+                rows = join_dimension(rows, dimension.select(key, *attributes), [key], source)
         return rows
 
 
+class StoredStar(Star):
+    """A star that is read from files, so that a second pass over its fact costs little."""
+
+
 class BuiltStar(Star):
     """A star whose fact takes its keys straight from these dimensions, so every key that is not null is in them."""
 

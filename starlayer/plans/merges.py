@@ -98,7 +98,7 @@ def merge_sales(warehouse: Warehouse, delta: DataFrame, run_time: datetime) -> N
     keyed = _set_keyless_aside(warehouse, SALES, delta, "sls_ord_num")
     lines = clean_table(SALES, keyed, run_time).drop("raw")
     orders = lines.select("sls_ord_num")
-    months = table.partitions_of(rows_with_keys(table.read(), orders).unionByName(lines))
+    months = table.partitions_of(rows_with_keys(table.read(), orders, few=True).unionByName(lines))
     replace_groups(table, orders, lines, months)
 
 

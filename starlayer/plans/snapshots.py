@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starlayer.functions.measures import total
 from starlayer.operators.joins import join_lookup
-from starlayer.plans.gold import Star
+from starlayer.plans.gold import Star, StoredStar
 from starlayer.plans.warehouse import Warehouse
 from starlayer.sources.snapshots import Snapshots
 
@@ -30,9 +30,9 @@ def store_star(warehouse: Warehouse, star: Star) -> None:
     star_snapshots(warehouse).replace(vars(star) | {"fact_sales": with_order_year(star.fact_sales)})
 
 
-def stored_star(warehouse: Warehouse) -> Star:
+def stored_star(warehouse: Warehouse) -> StoredStar:
     """The newest whole snapshot. A filter on the fact's ``order_year`` reads only that year's files."""
-    return Star(**star_snapshots(warehouse).read())
+    return StoredStar(**star_snapshots(warehouse).read())
 
 
 def yearly_totals(star: Star) -> DataFrame:

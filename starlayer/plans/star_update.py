@@ -73,7 +73,7 @@ def apply_deltas(warehouse: Warehouse, deltas: Mapping[str, DataFrame], run_time
         revisions = dict(zip(DIMENSIONS, concurrently(warehouse.spark, jobs), strict=True))
 
         orders = materialize(_orders_to_link(silver(SALES), deltas.get(SALES), revisions))
-        lines = rows_with_keys(silver(SALES), orders, nulls_match=True)
+        lines = materialize(rows_with_keys(silver(SALES), orders, nulls_match=True, few=True))
         facts = with_order_year(gold.fact_sales(lines, *(revision.rows for revision in revisions.values())))
         changes = {dimension.name: revision.change for dimension, revision in revisions.items()}
         changes["fact_sales"] = Change("order_number", orders.toDF("order_number"), facts)
@@ -90,7 +90,7 @@ def _revise(dimension: Dimension, stored: DataFrame, wanted: DataFrame, last_key
     differing = both.groupBy("id", *values).agg(F.sum("sign").alias("growth")).where("growth != 0")
     changed = materialize(differing.groupBy("id").agg(F.sum("growth").alias("growth")))
 
-    touched = materialize(rows_with_keys(both, changed.select("id"), nulls_match=True))
+    touched = materialize(rows_with_keys(both, changed.select("id"), nulls_match=True, few=True))
     ranked = materialize(rank_within(touched, "place", ["id", "sign"], [*values, key]))
     old, new = ranked.where("sign = -1"), ranked.where("sign = 1").drop(key)
     heirs = materialize(join_lookup(new, old.select("id", "place", key), ["id", "place"], nulls_match=True))
@@ -102,7 +102,7 @@ def _revise(dimension: Dimension, stored: DataFrame, wanted: DataFrame, last_key
     return Revision(
         Change(dimension.business_key, ranked.select(dimension.identifier), rows),
         unchanged.select(*stored.columns).union(rows),
-        changed.where("growth != 0").select("id"),
+        materialize(changed.where("growth != 0").select("id")),
         last_key + newcomers.count(),
     )
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from starlayer.operators.joins import join_lookup
+from starlayer.operators.joins import join_lookup, split_suspects
+from starlayer.operators.sizing import is_large, looks_small
 from starlayer.schemas import INT, columns
 
 # Every read pays for the patches, so a table that has this many is written anew.
@@ -30,12 +31,22 @@ def as_patch(replaced: DataFrame, rows: DataFrame, number: int) -> DataFrame:
 
 
 def patched(base: DataFrame, patches: DataFrame, key: str) -> DataFrame:
-    """The rows that count, of a table and of its patches, which are numbered from 1."""
-    rows = base.withColumn("_patch", F.lit(0)).unionByName(patches.where("NOT _marker").drop("_marker"))
+    """The rows that count, of a table and of its patches, which are numbered from 1.
+
+    Of a large table, only the rows that a patch may have replaced are ever shuffled.
+    """
     newest = patches.where("_marker").groupBy(F.expr(key).alias("_key")).agg(F.max("_patch").alias("_newest"))
-    keyed, outdated = rows.withColumn("_key", F.expr(key)), F.col("_patch") < F.col("_newest")
-    current = join_lookup(keyed, newest, ["_key"], "left_anti", nulls_match=True, conditions=[outdated])
-    return current.select(*base.columns)
+
+    def current(stored: DataFrame) -> DataFrame:
+        rows = stored.withColumn("_patch", F.lit(0)).unionByName(patches.where("NOT _marker").drop("_marker"))
+        keyed, outdated = rows.withColumn("_key", F.expr(key)), F.col("_patch") < F.col("_newest")
+        counting = join_lookup(keyed, newest, ["_key"], "left_anti", nulls_match=True, conditions=[outdated])
+        return counting.select(*base.columns)
+
+    if not is_large(base) or looks_small(newest):
+        return current(base)
+    suspects, untouched = split_suspects(base.withColumn("_key", F.expr(key)), newest.select("_key"))
+    return untouched.drop("_key").union(current(suspects.drop("_key")))
 
 
 def patched_sql(base: str, patches: str, key: str, names: Sequence[str]) -> str:

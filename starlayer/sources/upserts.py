@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlayer.operators.conform import conform_to_schema
-from starlayer.operators.joins import fits_broadcast, rows_with_keys, rows_without_keys
+from starlayer.operators.joins import fits_broadcast, rows_with_keys, rows_without_keys, split_suspects
+from starlayer.operators.sizing import is_large
 from starlayer.sources.catalog import files_as_table
 from starlayer.sources.patches import MOST_PATCHES, as_patch, patch_schema, patched, patched_sql
 from starlayer.sources.tables import Draft, Partitions, Table
@@ -24,13 +25,17 @@ def replace_groups(
     """In one step, remove the stored rows that have one of ``keys`` and add ``rows``.
 
     ``partitions`` must name every partition that loses or gains a row. With few keys, the rows that stay are
-    copied without a shuffle. With many, the join scatters them, and they are gathered again with the new rows.
+    copied without a shuffle. With many, the join scatters them, and they are gathered again with the new rows; so
+    of a large table, only the rows that may have one of the keys enter that join.
     """
-    staying = rows_without_keys(table.read(partitions), keys, nulls_match=True)
+    stored, untouched = table.read(partitions), None
     if fits_broadcast(keys):
-        table.replace_partitions(partitions, rows, carried_over=staying, batch_id=batch_id)
+        untouched = rows_without_keys(stored, keys, nulls_match=True)
     else:
-        table.replace_partitions(partitions, staying.union(rows.select(*staying.columns)), batch_id=batch_id)
+        if is_large(stored):
+            stored, untouched = split_suspects(stored, keys)
+        rows = rows_without_keys(stored, keys, nulls_match=True).union(rows.select(*stored.columns))
+    table.replace_partitions(partitions, rows, carried_over=untouched, batch_id=batch_id)
 
 
 class KeyedTable(Table):
@@ -58,7 +63,8 @@ class KeyedTable(Table):
     def rows_like(self, rows: DataFrame) -> DataFrame:
         """The stored rows that have the key of one of ``rows``. Only their partitions are read."""
         stored = self.read(self.partitions_of(rows) if self.partitioning else None).withColumn("_key", F.expr(self.key))
-        return rows_with_keys(stored, rows.select(F.expr(self.key).alias("_key")), nulls_match=True).drop("_key")
+        keys = rows.select(F.expr(self.key).alias("_key"))
+        return rows_with_keys(stored, keys, nulls_match=True, few=True).drop("_key")
 
     def patch(self, replaced: DataFrame, rows: DataFrame, batch_id: int | None = None) -> None:
         """In one step, put ``rows`` in place of the keys of ``replaced``, which has just the key's columns."""
