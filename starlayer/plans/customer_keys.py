@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starlayer.operators.joins import join_lookup
+from starlayer.operators.joins import join_dimension
 from starlayer.operators.ordering import assign_surrogate_key
 from starlayer.operators.relational import drop_null_keys
 from starlayer.plans.warehouse import Warehouse
@@ -56,4 +56,4 @@ def relink_waiting_sales(warehouse: Warehouse) -> None:
 
 def _with_keys(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     keys = key_map(warehouse).read().withColumnRenamed("customer_id", "sls_cust_id")
-    return join_lookup(sales.select(*CLEANED[SALES].names), keys, ["sls_cust_id"])
+    return join_dimension(sales.select(*CLEANED[SALES].names), keys, ["sls_cust_id"], source=sales)

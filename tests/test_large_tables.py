@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starlayer import schemas
 from starlayer.operators.joins import join_dimension, split_suspects
 from starlayer.plans import gold
+from starlayer.plans.customer_keys import extend_key_map, keyed_sales, store_keyed_sales
 from starlayer.plans.silver import clean_sales
 from starlayer.session import session_settings
 from starlayer.sources.patches import as_patch, patched
@@ -94,3 +95,13 @@ def test_rows_that_no_patch_touches_are_read_without_a_shuffle(spark, raw_sales)
 def test_a_stored_star_gives_its_attributes_in_bounded_tasks(spark, star):
     plans = plans_when_large(spark, lambda: gold.StoredStar(**vars(star)).flat_sales(["birthdate", "category"]))
     assert tasks_by("customer_key", plans) > 6 and tasks_by("product_key", plans) > 6
+
+
+def test_sales_get_their_lasting_keys_in_bounded_tasks(spark, warehouse, raw_sales):
+    extend_key_map(warehouse, spark.range(KEYS).toDF("cst_id"), load_no=1)
+
+    def stored():
+        store_keyed_sales(warehouse, clean_sales(raw_sales))
+        return keyed_sales(warehouse).read()
+
+    assert tasks_by("sls_cust_id", plans_when_large(spark, stored)) > 6
