@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starlayer.functions.dates import month_start
 from starlayer.functions.measures import total
+from starlayer.operators.grouping import fold_by_key
 from starlayer.operators.joins import resolve_keys
 from starlayer.operators.relational import drop_null_keys, where_computed
 from starlayer.plans.gold import FACT_COLUMNS, KEYS, Star, dimension_lookups
@@ -76,8 +77,14 @@ def category_rollup(facts: DataFrame) -> DataFrame:
     """
     levels = ["order_year", *CATEGORY_LEVELS]
     sums = [total(measure).alias(measure) for measure in ("fact_rows", "quantity", "sales_amount")]
-    lines = facts.withColumns({"order_year": F.year("order_date"), "fact_rows": F.lit(1)})
-    cells = _with_first_new_depth(lines.groupBy("order_number", *levels).agg(*sums), levels)
+
+    def cells_of(lines: DataFrame) -> DataFrame:
+        counted = lines.withColumn("fact_rows", F.lit(1))
+        return _with_first_new_depth(counted.groupBy("order_number", *levels).agg(*sums), levels)
+
+    dated = facts.withColumn("order_year", F.year("order_date"))
+    needed = dated.select("order_number", *levels, "quantity", "sales_amount")
+    cells = fold_by_key(needed, ["order_number"], cells_of, store=True)
     groups = cells.groupBy(*levels, "first_new_depth").agg(F.count("order_number").alias("orders"), *sums)
 
     depth = len(levels) - F.bit_count(F.grouping_id())

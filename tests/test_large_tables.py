@@ -10,6 +10,7 @@ from starlayer.operators.joins import join_dimension, split_suspects
 from starlayer.plans import gold
 from starlayer.plans.customer_keys import extend_key_map, keyed_sales, store_keyed_sales
 from starlayer.plans.silver import clean_sales
+from starlayer.reports.sales import category_rollup
 from starlayer.session import session_settings
 from starlayer.sources.patches import as_patch, patched
 from starlayer.sources.scratch import materialize
@@ -105,3 +106,8 @@ def test_sales_get_their_lasting_keys_in_bounded_tasks(spark, warehouse, raw_sal
         return keyed_sales(warehouse).read()
 
     assert tasks_by("sls_cust_id", plans_when_large(spark, stored)) > 6
+
+
+def test_orders_are_rolled_up_in_bounded_tasks(spark, star):
+    facts = star.fact_sales.selectExpr("*", "product_key % 3 AS category", "product_key % 5 AS subcategory")
+    assert tasks_by("order_number", plans_when_large(spark, lambda: category_rollup(facts))) > 6
