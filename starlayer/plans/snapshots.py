@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlayer.functions.measures import total
-from starlayer.operators.joins import join_lookup
+from starlayer.operators.joins import Lookup, flag_links
 from starlayer.plans.gold import Star, StoredStar
 from starlayer.plans.warehouse import Warehouse
 from starlayer.sources.snapshots import Snapshots
@@ -37,12 +37,11 @@ def stored_star(warehouse: Warehouse) -> StoredStar:
 
 def yearly_totals(star: Star) -> DataFrame:
     """Per order year of a stored star: its rows, those that find both dimensions, and the totals."""
-    linked = star.fact_sales
-    for dimension, key in ((star.dim_products, "product_key"), (star.dim_customers, "customer_key")):
-        linked = join_lookup(linked, dimension.select(key, F.lit(True).alias(f"has_{key}")), [key])
+    dimensions = {"product_key": star.dim_products, "customer_key": star.dim_customers}
+    linked = flag_links(star.fact_sales, {key: Lookup(table, key, []) for key, table in dimensions.items()})
     return linked.groupBy("order_year").agg(
         F.count("*").alias("fact_rows"),
-        F.count_if(F.col("has_product_key") & F.col("has_customer_key")).alias("linked_rows"),
+        F.count_if(F.col("_has_product_key") & F.col("_has_customer_key")).alias("linked_rows"),
         total("sales_amount").alias("sales_amount"),
         total("quantity").alias("quantity"),
     )

@@ -10,11 +10,12 @@ from starlayer.operators.joins import join_dimension, split_suspects
 from starlayer.plans import gold
 from starlayer.plans.customer_keys import extend_key_map, keyed_sales, store_keyed_sales
 from starlayer.plans.silver import clean_sales
+from starlayer.plans.snapshots import with_order_year, yearly_totals
 from starlayer.reports.sales import category_rollup
 from starlayer.session import session_settings
 from starlayer.sources.patches import as_patch, patched
 from starlayer.sources.scratch import materialize
-from tests.support import bag, recorded_plans, rows_per_task
+from tests.support import bag, final_plan, recorded_plans, rows_per_task
 
 # Makes a few thousand rows behave as many millions do.
 AS_IF_LARGE = {
@@ -111,3 +112,13 @@ def test_sales_get_their_lasting_keys_in_bounded_tasks(spark, warehouse, raw_sal
 def test_orders_are_rolled_up_in_bounded_tasks(spark, star):
     facts = star.fact_sales.selectExpr("*", "product_key % 3 AS category", "product_key % 5 AS subcategory")
     assert tasks_by("order_number", plans_when_large(spark, lambda: category_rollup(facts))) > 6
+
+
+def test_yearly_totals_find_dangling_keys_without_shuffling_the_fact(spark, star):
+    customers = star.dim_customers.where("customer_key > 9")
+    thinned = gold.Star(customers, star.dim_products, with_order_year(star.fact_sales))
+    linked = star.fact_sales.where("customer_key > 9 AND product_key IS NOT NULL").count()
+    with session_settings(spark, AS_IF_LARGE):
+        totals = yearly_totals(thinned)
+        assert not re.search("SortMergeJoin|ShuffledHashJoin", final_plan(totals))
+        assert totals.agg(F.sum("fact_rows"), F.sum("linked_rows")).first() == (LINES, linked)
