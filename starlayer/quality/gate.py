@@ -86,7 +86,7 @@ def _judge_customers(customers: DataFrame) -> DataFrame:
 
 
 def _judge_products(products: DataFrame, versions: DataFrame) -> DataFrame:
-    faulty_ids = bad_ids(versions, "prd_id").selectExpr("prd_id AS product_id", "true AS faulty_id")
+    faulty_ids = materialize(bad_ids(versions, "prd_id").selectExpr("prd_id AS product_id", "true AS faulty_id"))
     marked = join_lookup(_mark_repeats(products, "product_number"), faulty_ids, ["product_id"], nulls_match=True)
     faults = {
         "repeated_number": F.col("repeated"),
@@ -100,7 +100,7 @@ def _judge_products(products: DataFrame, versions: DataFrame) -> DataFrame:
 def _mark_repeats(dimension: DataFrame, business_key: str) -> DataFrame:
     repeats = duplicate_keys(dimension, [business_key]).selectExpr(f"{business_key} AS match", "true AS repeated")
     keyed = dimension.withColumn("match", comparable(dimension, business_key))
-    return join_lookup(keyed, repeats, ["match"], nulls_match=True)
+    return join_lookup(keyed, materialize(repeats), ["match"], nulls_match=True)
 
 
 def _reasons(faults: Mapping[str, Column]) -> Column:
@@ -129,4 +129,4 @@ def _one_row_each(dimension: DataFrame, business_key: str, key: str, known: str)
     """Each business key once, so that no line is multiplied. Its surrogate key is null if its rows are held."""
     groups = dimension.groupBy(comparable(dimension, business_key).alias(business_key))
     published_key = F.min(F.when(F.size("reasons") == 0, F.col(key))).alias(key)
-    return Lookup(groups.agg(published_key, F.lit(True).alias(known)), business_key, [key, known])
+    return Lookup(materialize(groups.agg(published_key, F.lit(True).alias(known))), business_key, [key, known])

@@ -11,6 +11,7 @@ from starlayer.plans import gold
 from starlayer.plans.customer_keys import extend_key_map, keyed_sales, store_keyed_sales
 from starlayer.plans.silver import clean_sales
 from starlayer.plans.snapshots import with_order_year, yearly_totals
+from starlayer.quality.gate import _judge_customers
 from starlayer.reports.sales import category_rollup
 from starlayer.session import session_settings
 from starlayer.sources.patches import as_patch, patched
@@ -122,3 +123,11 @@ def test_yearly_totals_find_dangling_keys_without_shuffling_the_fact(spark, star
         totals = yearly_totals(thinned)
         assert not re.search("SortMergeJoin|ShuffledHashJoin", final_plan(totals))
         assert totals.agg(F.sum("fact_rows"), F.sum("linked_rows")).first() == (LINES, linked)
+
+
+def test_the_gate_judges_customers_without_shuffling_their_rows(spark, star):
+    customers = materialize(star.dim_customers.union(star.dim_customers.where("customer_id = 5")))
+    with session_settings(spark, AS_IF_LARGE):
+        judged = _judge_customers(customers)
+        assert "hashpartitioning" not in final_plan(judged)
+        assert [(row.customer_id, row.reasons) for row in judged.collect() if row.reasons] == [(5, ["repeated_id"])] * 2
