@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlayer.operators.joins import join_lookup
+from starlayer.operators.joins import join_dimension, join_lookup
 from starlayer.operators.ordering import assign_surrogate_key, rank_within
 from starlayer.operators.relational import drop_null_keys
 from starlayer.plans.gold import dated_purchases
@@ -34,20 +34,25 @@ def recommend_products(lines: DataFrame, cutoff: date, offers: int = 5) -> DataF
     prior = F.count("*") * (PRIOR_STEPS / max(firsts.count(), 1))
     popularity = firsts.groupBy("product_number").agg(prior.alias("prior"))
     products = assign_surrogate_key(popularity, "product", [F.desc("prior"), "product_number"])
-    purchases = join_lookup(firsts, products.drop("prior"), ["product_number"], "inner").drop("product_number")
+    numbered = join_dimension(firsts, products.drop("prior"), ["product_number"], source=firsts)
+    purchases = materialize(numbered.drop("product_number"))
 
     visits = materialize(_visits(purchases))
     rankings = materialize(_rankings(purchases, visits, products))
     customers = visits.where("is_latest").select("customer_id", "lead", (F.col("owned") + offers).alias("depth"))
-    candidates = join_lookup(_open_places(customers, purchases, rankings, offers), rankings, ["list", "place"], "inner")
+    reachable = materialize(_within_reach(rankings, customers))
+    steps = rankings.groupBy(F.col("list").alias("lead")).agg(F.sum("steps").alias("all_steps"))
+    places = materialize(_open_places(customers, purchases, reachable, steps, offers))
+    candidates = join_dimension(places, reachable, ["list", "place"], source=places).where(F.isnotnull("product"))
 
-    weighed = candidates.groupBy("customer_id", "lead", "product").agg(F.max("weight").alias("weight"))
+    # A customer has only a few candidates, so one shuffle serves both steps.
+    by_customer = candidates.repartition("customer_id")
+    weighed = by_customer.groupBy("customer_id", "all_steps", "product").agg(F.max("weight").alias("weight"))
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("weight"), "product")
     best = weighed.withColumn("offer_rank", F.row_number().over(best_first)).where(F.col("offer_rank") <= offers)
-    steps = rankings.groupBy(F.col("list").alias("lead")).agg(F.sum("steps").alias("all_steps"))
-    named = join_lookup(join_lookup(best, steps, ["lead"]), products, ["product"])
     score = F.col("weight") / (F.coalesce("all_steps", F.lit(0)) + PRIOR_STEPS)
-    return named.select("customer_id", "offer_rank", "product_number", score.alias("score"))
+    named = join_lookup(best.withColumn("score", score), products.drop("prior"), ["product"])
+    return named.select("customer_id", "offer_rank", "product_number", "score")
 
 
 def _visits(purchases: DataFrame) -> DataFrame:
@@ -74,20 +79,33 @@ def _rankings(purchases: DataFrame, visits: DataFrame, products: DataFrame) -> D
     return rank_within(weighted, "place", ["list"], [F.desc("weight"), "product"])
 
 
-def _open_places(customers: DataFrame, purchases: DataFrame, rankings: DataFrame, offers: int) -> DataFrame:
+def _within_reach(rankings: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each list down to the greatest ``depth`` of the customers who use it. No offer can come from further down."""
+    lists = customers.withColumn("list", F.explode(F.array("lead", F.lit(_POPULAR))))
+    depths = materialize(lists.groupBy("list").agg(F.max("depth").alias("depth")))
+    return join_lookup(rankings.drop("steps"), depths, ["list"], "left_semi", conditions=[F.expr("place <= depth")])
+
+
+def _open_places(
+    customers: DataFrame, purchases: DataFrame, rankings: DataFrame, steps: DataFrame, offers: int
+) -> DataFrame:
     """Places in each customer's two lists that hold nothing they own, the first ``offers`` among them.
 
     Those lie within ``depth``. Lists are searched by page, so no task gathers all that a huge buyer owns.
+    Each place comes with ``all_steps`` of the customer's lead.
     """
-    lists = customers.withColumn("list", F.explode(F.array("lead", F.lit(_POPULAR))))
+    lists = join_lookup(customers, steps, ["lead"]).withColumn("list", F.explode(F.array("lead", F.lit(_POPULAR))))
     pages = lists.withColumn("top", F.expr(f"explode(sequence(1, depth, {PAGE_PLACES}))"))
-    owned = join_lookup(purchases, lists, ["customer_id"], "inner")
-    taken = join_lookup(owned, rankings, ["list", "product"], "inner").where("place <= depth")
+    owned = join_lookup(purchases, customers, ["customer_id"], "inner")
+    placed = join_lookup(owned, rankings.withColumnRenamed("list", "lead"), ["lead", "product"])
+    # A product's place in the popularity list is its number.
+    in_both = f"stack(2, lead, place, {_POPULAR}L, product) AS (list, place)"
+    taken = placed.selectExpr("customer_id", "depth", in_both).where("place <= depth")
     paged = taken.withColumn("top", F.col("place") - (F.col("place") - 1) % PAGE_PLACES)
 
-    contents = pages.unionByName(paged, allowMissingColumns=True).groupBy("customer_id", "lead", "list", "top")
+    contents = pages.unionByName(paged, allowMissingColumns=True).groupBy("customer_id", "list", "top")
     reach = F.least(F.size("taken") + offers, F.lit(PAGE_PLACES))
     free = F.slice(F.array_except(F.sequence("top", F.col("top") + reach - 1), "taken"), 1, offers)
-    return contents.agg(F.collect_list("place").alias("taken")).select(
-        "customer_id", "lead", "list", F.explode(free).alias("place")
+    return contents.agg(F.collect_list("place").alias("taken"), F.max("all_steps").alias("all_steps")).select(
+        "customer_id", "all_steps", "list", F.explode(free).alias("place")
     )

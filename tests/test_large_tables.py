@@ -1,11 +1,13 @@
 """Tables that are too large to broadcast give the same rows as small ones, in bounded tasks and few shuffles."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from starlayer import schemas
+from starlayer.learning.recommendations import recommend_products
 from starlayer.operators.joins import join_dimension, split_suspects
 from starlayer.plans import gold
 from starlayer.plans.customer_keys import extend_key_map, keyed_sales, store_keyed_sales
@@ -131,3 +133,9 @@ def test_the_gate_judges_customers_without_shuffling_their_rows(spark, star):
         judged = _judge_customers(customers)
         assert "hashpartitioning" not in final_plan(judged)
         assert [(row.customer_id, row.reasons) for row in judged.collect() if row.reasons] == [(5, ["repeated_id"])] * 2
+
+
+def test_purchases_get_their_product_numbers_once(spark, raw_sales):
+    lines = gold.order_lines(clean_sales(raw_sales))
+    plans = plans_when_large(spark, lambda: recommend_products(lines, date(2024, 1, 1)))
+    assert len(re.findall(r"(?:SortMerge|ShuffledHash)Join.*\bproduct_number#", plans)) == 1
