@@ -31,9 +31,10 @@ def append_facts(warehouse: Warehouse, customers: DataFrame, products: DataFrame
     with_keys = fact_builder(customers, products)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        streamed_fact(warehouse).append(with_keys(batch), batch_id)
+        # A large batch is read several times. Cleaned here, each line is cleaned only in the pass that keeps it.
+        streamed_fact(warehouse).append(with_keys(clean_sales(batch)), batch_id)
 
-    return for_each_batch(clean_sales(lines), warehouse, "fact_sales", append)
+    return for_each_batch(lines, warehouse, "fact_sales", append)
 
 
 def distinct_sales(warehouse: Warehouse) -> Table:

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from starlayer.reports.sales import category_rollup
 from starlayer.session import session_settings
 from starlayer.sources.patches import as_patch, patched
 from starlayer.sources.scratch import materialize
+from starlayer.streaming.running import replay
+from starlayer.streaming.sales import append_facts, streamed_fact
 from tests.support import bag, final_plan, recorded_plans, rows_per_task
 
 # Makes a few thousand rows behave as many millions do.
@@ -139,3 +142,10 @@ def test_purchases_get_their_product_numbers_once(spark, raw_sales):
     lines = gold.order_lines(clean_sales(raw_sales))
     plans = plans_when_large(spark, lambda: recommend_products(lines, date(2024, 1, 1)))
     assert len(re.findall(r"(?:SortMerge|ShuffledHash)Join.*\bproduct_number#", plans)) == 1
+
+
+def test_a_large_batch_of_sales_gets_its_keys_in_bounded_tasks(spark, warehouse, raw_sales, star):
+    with session_settings(spark, AS_IF_LARGE), recorded_plans(spark) as plans:
+        replay(partial(append_facts, warehouse, star.dim_customers, star.dim_products), {"lines": raw_sales}, batches=1)
+    assert bag(streamed_fact(warehouse).read()) == bag(star.fact_sales)
+    assert tasks_by("_match", "\n".join(plans)) > 6
