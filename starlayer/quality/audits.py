@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starlayer.functions.measures import wide
 from starlayer.functions.text import UNKNOWN, comparable, match_key
-from starlayer.operators.joins import join_lookup
+from starlayer.operators.joins import groups_without_keys, join_lookup
 from starlayer.operators.ordering import exact_quantiles
 from starlayer.operators.relational import current_rows, drop_null_keys, duplicate_keys, labelled_union, union_all
 from starlayer.operators.sampling import sample_per_group
@@ -124,8 +124,8 @@ def dangling_keys(silver: Layer) -> DataFrame:
 
     def missing(referring: DataFrame, foreign_key: str, master: DataFrame, key: str) -> DataFrame:
         groups = referring.groupBy(comparable(referring, foreign_key).alias("missing_key"))
-        known = master.select(comparable(master, key).alias("missing_key")).distinct()
-        unknown = groups.agg(F.count("*").alias("referring_rows")).join(known, "missing_key", "left_anti")
+        known = master.select(comparable(master, key).alias("missing_key"))
+        unknown = groups_without_keys(groups.agg(F.count("*").alias("referring_rows")), known)
         return unknown.withColumn("missing_key", F.col("missing_key").cast("string"))
 
     kinds = {

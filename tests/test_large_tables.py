@@ -14,6 +14,7 @@ from starlayer.plans import gold
 from starlayer.plans.customer_keys import extend_key_map, keyed_sales, store_keyed_sales
 from starlayer.plans.silver import clean_sales
 from starlayer.plans.snapshots import with_order_year, yearly_totals
+from starlayer.quality.audits import dangling_keys
 from starlayer.quality.gate import _judge_customers
 from starlayer.reports.sales import category_rollup
 from starlayer.session import session_settings
@@ -149,3 +150,17 @@ def test_a_large_batch_of_sales_gets_its_keys_in_bounded_tasks(spark, warehouse,
         replay(partial(append_facts, warehouse, star.dim_customers, star.dim_products), {"lines": raw_sales}, batches=1)
     assert bag(streamed_fact(warehouse).read()) == bag(star.fact_sales)
     assert tasks_by("_match", "\n".join(plans)) > 6
+
+
+def test_references_are_counted_before_they_are_looked_up(spark, raw_sales, star):
+    silver = {
+        schemas.SALES: raw_sales,
+        schemas.CUSTOMERS: star.dim_customers.selectExpr("customer_id AS cst_id"),
+        schemas.PRODUCTS: star.dim_products.selectExpr("product_number AS prd_key", "'a' AS cat_id", "NULL prd_end_dt"),
+        schemas.CATEGORIES: star.dim_products.selectExpr("category AS id"),
+    }
+    unknown = raw_sales.where(f"sls_cust_id IS NULL OR sls_cust_id >= {KEYS}")
+    with session_settings(spark, AS_IF_LARGE):
+        missing = dangling_keys(silver.get).where("kind = 'customer'").drop("kind")
+        assert "partial_count" in final_plan(missing).partition("Join")[2]
+        assert bag(missing) == bag(unknown.groupBy(F.col("sls_cust_id").cast("string")).count())
