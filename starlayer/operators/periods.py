@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlayer.operators.joins import join_lookup
+from starlayer.operators.joins import join_dimension
 from starlayer.operators.relational import drop_null_keys
+from starlayer.operators.sizing import stored_if_large
 from starlayer.sources.scratch import materialize
 
 PAGE_SIZE = 128
@@ -27,8 +28,8 @@ def join_valid_version(
     if not timeline.where("_page > 0").isEmpty():
         keys.append("_page")
         pages = timeline.groupBy(*keys).agg(F.min("_from").alias("_from"), F.max("_until").alias("_until"))
-        df = join_lookup(df, pages, [key], conditions=inside).drop("_from", "_until")
-    return join_lookup(df, timeline, keys, conditions=inside).drop("_page", "_from", "_until")
+        df = stored_if_large(join_dimension(df, pages, [key], source=df, conditions=inside).drop("_from", "_until"))
+    return join_dimension(df, timeline, keys, source=df, conditions=inside).drop("_page", "_from", "_until")
 
 
 def _timeline(versions: DataFrame, key: str, period: tuple[str, str], page_size: int) -> DataFrame:

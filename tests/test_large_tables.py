@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starlayer import schemas
 from starlayer.learning.recommendations import recommend_products
 from starlayer.operators.joins import join_dimension, split_suspects
+from starlayer.operators.periods import join_valid_version
 from starlayer.plans import gold
 from starlayer.plans.customer_keys import extend_key_map, keyed_sales, store_keyed_sales
 from starlayer.plans.silver import clean_sales
@@ -164,3 +165,11 @@ def test_references_are_counted_before_they_are_looked_up(spark, raw_sales, star
         missing = dangling_keys(silver.get).where("kind = 'customer'").drop("kind")
         assert "partial_count" in final_plan(missing).partition("Join")[2]
         assert bag(missing) == bag(unknown.groupBy(F.col("sls_cust_id").cast("string")).count())
+
+
+@pytest.mark.parametrize("page_size", [1, 100])
+def test_rows_meet_their_versions_in_bounded_tasks(spark, star, page_size):
+    days = "explode(array(DATE '2022-01-09', DATE '2023-01-05')) AS first", "DATE '2023-01-20' AS last"
+    versions = materialize(star.dim_products.selectExpr("product_key", "product_number", *days))
+    job = partial(join_valid_version, star.fact_sales, "product_key", "order_date", versions, ("first", "last"))
+    assert tasks_by("product_key", plans_when_large(spark, partial(job, page_size))) > 6
