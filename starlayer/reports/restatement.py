@@ -27,8 +27,9 @@ from starlayer.sources.tables import Table
 GROUP = ["order_month", "country", "category"]
 FIGURES = ["old_rows", "new_rows", "old_amount", "new_amount", "order_effect", "master_effect"]
 
-# The master data of a summary: for each attribute, the business key that has it.
-_KEYS = {"country": "customer_id", "category": "product_number"}
+# The master data of a summary: for each attribute, the business key that has it. Products are joined first, so that
+# no later shuffle has to carry their long numbers.
+_KEYS = {"category": "product_number", "country": "customer_id"}
 
 
 def store_summary(warehouse: Warehouse) -> None:
@@ -87,10 +88,8 @@ def _master_data(warehouse: Warehouse) -> Tables:
         "country": customers.select("customer_id", F.upper("country").alias("country")),
         "category": products.select(match_key("product_number").alias("product_number"), "category"),
     }
-    return {
-        name: drop_null_keys(rows, [_KEYS[name]]).groupBy(*rows.columns).agg(F.count("*").alias(f"{name}_copies"))
-        for name, rows in pairs.items()
-    }
+    groups = {name: drop_null_keys(rows, [_KEYS[name]]).groupBy(*rows.columns) for name, rows in pairs.items()}
+    return {name: materialize(rows.agg(F.count("*").alias(f"{name}_copies"))) for name, rows in groups.items()}
 
 
 def _old_and_new(old: DataFrame, new: DataFrame, name: str) -> DataFrame:
@@ -107,9 +106,10 @@ def _old_and_new(old: DataFrame, new: DataFrame, name: str) -> DataFrame:
 
 
 def _sales_with(warehouse: Warehouse, master: Tables) -> DataFrame:
-    lines = gold.order_lines(warehouse.read_silver(SALES)).withColumn("order_month", month_start("order_date"))
+    sales = gold.order_lines(warehouse.read_silver(SALES))
+    lines = sales.withColumn("order_month", month_start("order_date"))
     for name, key in _KEYS.items():
-        lines = join_matches(lines, master[name], [key])
+        lines = join_matches(lines, master[name], [key], source=sales)
     return lines
 
 

@@ -15,8 +15,10 @@ from starlayer.plans import gold
 from starlayer.plans.customer_keys import extend_key_map, keyed_sales, store_keyed_sales
 from starlayer.plans.silver import clean_sales
 from starlayer.plans.snapshots import with_order_year, yearly_totals
+from starlayer.plans.warehouse import scratch_warehouse
 from starlayer.quality.audits import dangling_keys
 from starlayer.quality.gate import _judge_customers
+from starlayer.reports.restatement import _sales_with
 from starlayer.reports.sales import category_rollup
 from starlayer.session import session_settings
 from starlayer.sources.patches import as_patch, patched
@@ -173,3 +175,14 @@ def test_rows_meet_their_versions_in_bounded_tasks(spark, star, page_size):
     versions = materialize(star.dim_products.selectExpr("product_key", "product_number", *days))
     job = partial(join_valid_version, star.fact_sales, "product_key", "order_date", versions, ("first", "last"))
     assert tasks_by("product_key", plans_when_large(spark, partial(job, page_size))) > 6
+
+
+def test_restated_sales_meet_their_master_data_in_bounded_tasks(spark, raw_sales, star):
+    warehouse = scratch_warehouse(spark)
+    warehouse.silver(schemas.SALES).replace(clean_sales(raw_sales).to(schemas.SILVER[schemas.SALES]))
+    master = {
+        "country": star.dim_customers.selectExpr("customer_id", "customer_key % 4 AS country"),
+        "category": star.dim_products.selectExpr("upper(product_number) AS product_number", "category"),
+    }
+    plans = plans_when_large(spark, lambda: _sales_with(warehouse, master))
+    assert tasks_by("customer_id", plans) > 6 and tasks_by("product_number", plans) > 6
