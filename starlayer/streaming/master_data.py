@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from starlayer.functions.text import match_key
-from starlayer.operators.joins import join_lookup, rows_with_keys
+from starlayer.operators.joins import flag_suspects, split_suspects
 from starlayer.operators.relational import drop_null_keys, union_all
 from starlayer.plans.gold import integrate_customers
 from starlayer.plans.merges import add_product_versions
@@ -71,7 +71,8 @@ def integrate_customer_streams(
     """Keep the rows of the customer dimension current from three streams.
 
     A join of streams could neither show a customer before their ERP rows come nor take a row back. So each
-    batch updates one table per source, and then rebuilds the customers whose id or number it mentions.
+    batch updates one table per source, and then rebuilds the customers whose id or number it mentions. A large
+    batch rebuilds a few others too, to the same rows, which spares all customers two shuffles.
     """
     streams = {
         CUSTOMERS: records,
@@ -93,8 +94,7 @@ def integrate_customer_streams(
         customers = crm.read().drop("raw").withColumn("number", match_key("cst_key"))
         numbers = union_all(arrived[name].select(match_key("cid").alias("number")) for name in erp)
         for key, mentioned in {"cst_id": arrived[CUSTOMERS], "number": numbers}.items():
-            flagged = mentioned.select(key, F.lit(True).alias(f"by_{key}")).distinct()
-            customers = join_lookup(customers, flagged, [key])
+            customers = flag_suspects(customers, drop_null_keys(mentioned, [key]).select(key), f"by_{key}")
         affected = materialize(customers.where("by_cst_id OR by_number"))
         _rebuild_customers(integrated_customers(warehouse), affected, erp.values(), batch_id)
 
@@ -107,7 +107,8 @@ def _rebuild_customers(table: KeyedTable, customers: DataFrame, erp: Iterable[Ta
 
     def known_to(source: Table) -> DataFrame:
         rows = source.read(source.partitions_of(numbers.toDF("cid"))).withColumn("number", match_key("cid"))
-        return materialize(rows_with_keys(rows, numbers))
+        suspects, _ = split_suspects(rows, numbers)
+        return materialize(suspects.drop("number"))
 
     known = concurrently(table.folder.spark, [partial(known_to, source) for source in erp])
     table.patch(customers.selectExpr("cst_id AS customer_id"), integrate_customers(customers, *known), batch_id)

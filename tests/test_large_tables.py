@@ -21,8 +21,10 @@ from starlayer.quality.gate import _judge_customers
 from starlayer.reports.restatement import _sales_with
 from starlayer.reports.sales import category_rollup
 from starlayer.session import session_settings
+from starlayer.sources.extracts import RUN_TIME
 from starlayer.sources.patches import as_patch, patched
 from starlayer.sources.scratch import materialize
+from starlayer.streaming.master_data import integrate_customer_streams, integrated_customers
 from starlayer.streaming.running import replay
 from starlayer.streaming.sales import append_facts, streamed_fact
 from tests.support import bag, final_plan, recorded_plans, rows_per_task
@@ -186,3 +188,22 @@ def test_restated_sales_meet_their_master_data_in_bounded_tasks(spark, raw_sales
     }
     plans = plans_when_large(spark, lambda: _sales_with(warehouse, master))
     assert tasks_by("customer_id", plans) > 6 and tasks_by("product_number", plans) > 6
+
+
+def test_a_large_batch_finds_its_customers_without_shuffling_them(spark, star):
+    given = {
+        "records": (schemas.CUSTOMERS, "customer_id AS cst_id", "nullif(customer_number, md5('1')) AS cst_key"),
+        "demographics": (schemas.DEMOGRAPHICS, "md5(string(customer_key)) AS cid", "birthdate AS bdate"),
+        "locations": (schemas.LOCATIONS, "md5(string(nullif(customer_id div 2, 3))) AS cid", "'DE' AS cntry"),
+    }
+    tables = {
+        name: materialize(star.dim_customers.selectExpr(*values).to(schemas.BRONZE[table]))
+        for name, (table, *values) in given.items()
+    }
+
+    def integrated():
+        warehouse = scratch_warehouse(spark, buckets=2)
+        replay(partial(integrate_customer_streams, warehouse, RUN_TIME), tables, batches=2)
+        return integrated_customers(warehouse).read()
+
+    assert not re.search(r"Exchange hashpartitioning.*\bnumber#", plans_when_large(spark, integrated))
