@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlayer.learning.rule_candidates import COMMON_SHARE, Rule, candidate_rules
+from starlayer.operators.grouping import fold_by_key
+from starlayer.operators.relational import drop_null_keys, union_all
+from starlayer.operators.sizing import is_large, rows_per_task
 from starlayer.session import concurrently, small_table
 
 # A rule is proposed, and later said to hold, if this share of the cases that it applies to obey it.
@@ -60,7 +63,7 @@ def learn_rules(df: DataFrame, common_share: float = COMMON_SHARE) -> dict[Rule,
 
 
 def try_rules(df: DataFrame, rules: Sequence[Rule]) -> dict[Rule, Evidence]:
-    """The evidence on each rule, from one pass for all row rules and one for all dependencies."""
+    """The evidence on each rule, from one query for all row rules and one for all dependencies."""
     row_rules = [rule for rule in rules if not rule.determinant]
     dependencies = [rule for rule in rules if rule.determinant]
     tallies = {}
@@ -80,8 +83,32 @@ def _tally(test: str) -> Column:
 
 
 def _agreement_within_groups(df: DataFrame, determinants: set[str]) -> DataFrame:
-    """One row per repeated value of each determinant, saying for every column whether its rows agree."""
-    hashes = df.select(*[F.when(F.isnotnull(column), F.xxhash64(column)).alias(column) for column in df.columns])
-    keyed = hashes.unpivot(df.columns, sorted(determinants), "_determinant", "_value").dropna(subset="_value")
+    """One row per repeated value of each determinant, saying for every column whether its rows agree.
+
+    Determinants share one pass, except those with more values than a task should hold.
+    """
+    hashes = [F.when(F.isnotnull(column), F.xxhash64(column)).alias(column) for column in df.columns]
     agreements = [(F.min(column) == F.max(column)).alias(column) for column in df.columns]
-    return keyed.groupBy("_determinant", "_value").agg(F.count("*").alias("_rows"), *agreements).where("_rows > 1")
+
+    def compared(keyed: DataFrame) -> DataFrame:
+        groups = keyed.groupBy("_determinant", "_value").agg(F.count("*").alias("_rows"), *agreements)
+        return groups.where("_rows > 1").drop("_value")
+
+    def alone(determinant: str) -> DataFrame:
+        key = [F.lit(determinant).alias("_determinant"), F.col(determinant).alias("_value")]
+        filled = drop_null_keys(df, [determinant])
+        return fold_by_key(filled, [determinant], lambda rows: compared(rows.select(*key, *hashes)))
+
+    varied = _with_many_values(df, sorted(determinants))
+    parts = concurrently(df.sparkSession, [partial(alone, determinant) for determinant in varied])
+    if others := sorted(determinants.difference(varied)):
+        keyed = df.select(*hashes).unpivot(df.columns, others, "_determinant", "_value").dropna(subset="_value")
+        parts.append(compared(keyed))
+    return union_all(parts)
+
+
+def _with_many_values(df: DataFrame, columns: Sequence[str]) -> list[str]:
+    if not is_large(df):
+        return []
+    counts = df.agg(*map(F.approx_count_distinct, columns)).first()
+    return [column for column, count in zip(columns, counts, strict=True) if count > rows_per_task(df)]

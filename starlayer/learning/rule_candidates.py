@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlayer.functions.text import text_columns
+from starlayer.operators.grouping import fold_by_key
 from starlayer.schemas import BIGINT, DATE, INT, TIMESTAMP
 
 # Unless the caller says otherwise, a rarer value, format or length is taken for a fault.
@@ -87,7 +88,7 @@ def _text_rules(df: DataFrame, common_share: float) -> Iterator[Rule]:
     if not text_columns(df):
         return
     cells = df.unpivot([], text_columns(df), "column", "value").withColumn("value", F.trim("value"))
-    values = cells.where("value != ''").groupBy("column", "value").count()
+    values = fold_by_key(cells.where("value != ''"), cells.columns, lambda rows: rows.groupBy(*cells.columns).count())
     forms = {
         "value_list": F.upper("value"),
         "format": F.regexp_replace(F.regexp_replace("value", r"\p{L}+", "a"), "[0-9]+", "9"),

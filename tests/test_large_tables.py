@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlayer import schemas
+from starlayer.learning.quality_rules import try_rules
 from starlayer.learning.recommendations import recommend_products
+from starlayer.learning.rule_candidates import Rule
 from starlayer.operators.joins import join_dimension, split_suspects
 from starlayer.operators.periods import join_valid_version
 from starlayer.plans import gold
@@ -207,3 +209,11 @@ def test_a_large_batch_finds_its_customers_without_shuffling_them(spark, star):
         return integrated_customers(warehouse).read()
 
     assert not re.search(r"Exchange hashpartitioning.*\bnumber#", plans_when_large(spark, integrated))
+
+
+def test_determinants_with_many_values_are_tried_in_bounded_tasks(spark, raw_sales):
+    rules = [Rule("dependency", "sls_cust_id", "", column) for column in ("sls_ord_num", "sls_prd_key", "sls_price")]
+    wanted = try_rules(raw_sales, rules)
+    with session_settings(spark, AS_IF_LARGE), recorded_plans(spark) as plans:
+        assert try_rules(raw_sales, rules) == wanted
+    assert tasks_by("sls_ord_num", "\n".join(plans)) > 6
