@@ -1,8 +1,8 @@
 """Aggregates with nearly as many groups as rows, in tasks that don't grow with the table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlayer.operators.joins import split_by_keys
@@ -28,3 +28,40 @@ def _fold_in_shares(df: DataFrame, keys: Sequence[str], fold: Callable[[DataFram
     spread = key_spread(df, keys)
     common, rare = split_by_keys(df, spread.frequent)
     return fold(common).unionByName(fold(rare.repartition(spread.tasks, *keys)))
+
+
+def summarise(
+    df: DataFrame,
+    key: str,
+    distinct: Mapping[str, str],
+    figures: Mapping[str, tuple[Callable[[str], Column], Column]],
+) -> DataFrame:
+    """One row per ``key``: for each of ``distinct`` the exact count of a column's values, then the ``figures``.
+
+    A figure is an aggregate that can be applied to its own results, such as sum, min or max, and its argument.
+    """
+    counted = list(distinct.values())
+    rows = df.select(key, *counted, *[value.alias(name) for name, (_, value) in figures.items()])
+    folded = [aggregate(name).alias(name) for name, (aggregate, _) in figures.items()]
+    if not is_large(rows):
+        return rows.groupBy(key).agg(*[F.count_distinct(col).alias(name) for name, col in distinct.items()], *folded)
+
+    def only(*names: str) -> Column:
+        return F.struct(*[F.when(F.lit(name in names), F.col(name)).alias(name) for name in (*counted, *figures)])
+
+    def listed(share: DataFrame) -> DataFrame:
+        """Each row once for every counted column. Its figures travel with the first."""
+        return share.select(key, F.inline(F.array(only(counted[0], *figures), *map(only, counted[1:]))))
+
+    def once_each(entries: DataFrame) -> DataFrame:
+        return entries.groupBy(key, *counted).agg(*folded)
+
+    def totals(values: DataFrame) -> DataFrame:
+        return values.groupBy(key).agg(*[F.count(col).alias(name) for name, col in distinct.items()], *folded)
+
+    # A rare key is finished in one task. The values of a frequent one may be too many for that.
+    stored = materialize(rows)
+    spread = key_spread(stored, [key])
+    common, rare = split_by_keys(stored, spread.frequent)
+    of_common = _fold_in_shares(listed(common), [key, *counted], once_each)
+    return totals(of_common).unionByName(totals(once_each(listed(rare.repartition(spread.tasks, key)))))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlayer.functions.measures import margin, total
+from starlayer.operators.grouping import summarise
 from starlayer.operators.itemsets import frequent_itemsets
 from starlayer.operators.joins import join_lookup
 from starlayer.operators.ordering import running_total
@@ -21,18 +22,15 @@ CLASS_B_PERCENT = 95
 def product_performance(star: Star) -> DataFrame:
     """Every current product with its orders, buyers, revenue, margin and share of its category."""
     costable = F.isnotnull("sales_amount") & F.isnotnull("quantity")
-    figures = {
-        "order_count": F.count_distinct("order_number"),
-        "customer_count": F.count_distinct("customer_key"),
-        "quantity": F.sum("quantity"),
-        "sales_amount": F.sum("sales_amount"),
+    counts = {"order_count": "order_number", "customer_count": "customer_key"}
+    sums = {name: (F.sum, F.col(name)) for name in ("quantity", "sales_amount")}
+    others = {
+        "costable_amount": (F.sum, F.when(costable, F.col("sales_amount"))),
+        "costable_quantity": (F.sum, F.when(costable, F.col("quantity"))),
+        "last_order_date": (F.max, F.col("order_date")),
     }
-    sold = star.fact_sales.groupBy("product_key").agg(
-        *[figure.alias(name) for name, figure in figures.items()],
-        F.sum(F.when(costable, F.col("sales_amount"))).alias("costable_amount"),
-        F.sum(F.when(costable, F.col("quantity"))).alias("costable_quantity"),
-        F.max("order_date").alias("last_order_date"),
-    )
+    figures = [*counts, *sums]
+    sold = summarise(star.fact_sales, "product_key", counts, sums | others)
     report = star.dim_products.join(sold, "product_key", "left").select(
         "product_key",
         "product_number",

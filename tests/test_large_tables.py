@@ -20,6 +20,7 @@ from starlayer.plans.snapshots import with_order_year, yearly_totals
 from starlayer.plans.warehouse import scratch_warehouse
 from starlayer.quality.audits import dangling_keys
 from starlayer.quality.gate import _judge_customers
+from starlayer.reports.products import product_performance
 from starlayer.reports.restatement import _sales_with
 from starlayer.reports.sales import category_rollup
 from starlayer.session import session_settings
@@ -152,6 +153,10 @@ def test_purchases_get_their_product_numbers_once(spark, raw_sales):
     assert len(re.findall(r"(?:SortMerge|ShuffledHash)Join.*\bproduct_number#", plans)) == 1
 
 
+def test_products_count_their_orders_and_buyers_in_bounded_tasks(spark, star):
+    assert tasks_by("product_key", plans_when_large(spark, lambda: product_performance(star))) > 12
+
+
 def test_a_large_batch_of_sales_gets_its_keys_in_bounded_tasks(spark, warehouse, raw_sales, star):
     with session_settings(spark, AS_IF_LARGE), recorded_plans(spark) as plans:
         replay(partial(append_facts, warehouse, star.dim_customers, star.dim_products), {"lines": raw_sales}, batches=1)
