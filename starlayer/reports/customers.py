@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starlayer.functions.dates import completed_years, month_number, month_start
 from starlayer.functions.measures import total
+from starlayer.operators.grouping import summarise
 from starlayer.operators.ordering import exact_quantiles
 from starlayer.plans.gold import Star, dated_purchases
 from starlayer.sources.scratch import materialize
@@ -18,20 +19,13 @@ SCORE_LEVELS = 5
 
 def customer_activity(star: Star, today: date) -> DataFrame:
     """Every row of the customer dimension with its age, orders, spending and period of activity."""
-    figures = {
-        "order_count": F.count_distinct("order_number"),
-        "product_count": F.count_distinct("product_key"),
-        "quantity": F.sum("quantity"),
-        "sales_amount": F.sum("sales_amount"),
-    }
-    activity = star.fact_sales.groupBy("customer_key").agg(
-        *[figure.alias(name) for name, figure in figures.items()],
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
-    )
+    counts = {"order_count": "order_number", "product_count": "product_key"}
+    sums = {name: (F.sum, F.col(name)) for name in ("quantity", "sales_amount")}
+    period = {"first_order_date": (F.min, F.col("order_date")), "last_order_date": (F.max, F.col("order_date"))}
+    activity = summarise(star.fact_sales, "customer_key", counts, sums | period)
     age = completed_years("birthdate", today).alias("age")
     customers = star.dim_customers.select("customer_key", "customer_id", age)
-    report = customers.join(activity, "customer_key", "left").fillna(0, list(figures))
+    report = customers.join(activity, "customer_key", "left").fillna(0, [*counts, *sums])
     return report.withColumn("average_order_value", F.try_divide("sales_amount", "order_count"))
 
 

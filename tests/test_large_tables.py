@@ -20,6 +20,7 @@ from starlayer.plans.snapshots import with_order_year, yearly_totals
 from starlayer.plans.warehouse import scratch_warehouse
 from starlayer.quality.audits import dangling_keys
 from starlayer.quality.gate import _judge_customers
+from starlayer.reports.customers import customer_activity
 from starlayer.reports.products import product_performance
 from starlayer.reports.restatement import _sales_with
 from starlayer.reports.sales import category_rollup
@@ -222,3 +223,7 @@ def test_determinants_with_many_values_are_tried_in_bounded_tasks(spark, raw_sal
     with session_settings(spark, AS_IF_LARGE), recorded_plans(spark) as plans:
         assert try_rules(raw_sales, rules) == wanted
     assert tasks_by("sls_ord_num", "\n".join(plans)) > 6
+
+
+def test_customers_count_their_orders_and_products_in_bounded_tasks(spark, star):
+    assert tasks_by("customer_key", plans_when_large(spark, lambda: customer_activity(star, date(2025, 1, 1)))) > 12
