@@ -64,4 +64,5 @@ def summarise(
     spread = key_spread(stored, [key])
     common, rare = split_by_keys(stored, spread.frequent)
     of_common = _fold_in_shares(listed(common), [key, *counted], once_each)
-    return totals(of_common).unionByName(totals(once_each(listed(rare.repartition(spread.tasks, key)))))
+    of_rare = once_each(listed(rare.repartition(spread.tasks * len(counted), key)))
+    return totals(of_common).unionByName(totals(of_rare))
