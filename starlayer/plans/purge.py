@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlayer.functions.text import match_key
-from starlayer.operators.joins import join_lookup, rows_with_keys, rows_without_keys
+from starlayer.operators.joins import join_lookup, rows_with_keys, rows_without_keys, split_suspects
 from starlayer.operators.relational import drop_null_keys, labelled_union
+from starlayer.operators.sizing import broadcast_limit, looks_small
 from starlayer.plans.silver import clean_demographics, clean_locations, with_raw_row
 from starlayer.plans.views import published_star
 from starlayer.plans.warehouse import Warehouse
@@ -104,15 +105,28 @@ def _drop_numbers(table: Table, numbers: DataFrame, clean: Callable[[DataFrame],
 def _forget_buyers(table: Table, ids: DataFrame) -> None:
     """Of sales that are divided by month, only the months in which the customers bought are rewritten."""
     buyers = ids.toDF("sls_cust_id")
-    months = table.partitioning and table.partitions_of(rows_with_keys(table.read(), buyers))
-    flagged = join_lookup(table.read(months), buyers.withColumn("erased", F.lit(True)), ["sls_cust_id"])
-    anonymous = flagged.withColumn("sls_cust_id", F.when(F.isnull("erased"), F.col("sls_cust_id")))
+    months = table.partitioning and table.partitions_of(rows_with_keys(table.read(), buyers, few=True))
+    anonymous = _without_buyers(table.read(months), buyers)
     if months is None:
         table.replace(anonymous)
     else:
         table.replace_partitions(months, anonymous)
 
 
+def _without_buyers(sales: DataFrame, buyers: DataFrame) -> DataFrame:
+    """All sales, with null for these buyers. If too many to broadcast, only lines that may be theirs are shuffled."""
+    erased = buyers.withColumn("erased", F.lit(True))
+
+    def anonymous(lines: DataFrame) -> DataFrame:
+        flagged = join_lookup(lines, erased, ["sls_cust_id"])
+        return flagged.withColumn("sls_cust_id", F.when(F.isnull("erased"), F.col("sls_cust_id"))).drop("erased")
+
+    if broadcast_limit(sales) <= 0 or looks_small(erased):
+        return anonymous(sales)
+    suspects, others = split_suspects(sales, buyers)
+    return others.unionByName(anonymous(suspects))
+
+
 def _copies(warehouse: Warehouse) -> list[str]:
     places = [(area, name) for area in _COPYING_AREAS for name in (warehouse.root / area).names()]
     purged_or_harmless = {(layer, name) for layer in ("bronze", "silver") for name in BRONZE}

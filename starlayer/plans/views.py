@@ -47,24 +47,22 @@ def in_ranges(query: str, position: str, ranges: int) -> str:
         FROM (SELECT *, (SELECT sort_array(collect_list(position)) FROM posts) AS fence FROM placed)"""
 
 
-def numbered(query: str, key: str, columns: Sequence[str], order_by: Sequence[str]) -> str:
+def numbered(query: str, sizes: str, key: str, columns: Sequence[str], order_by: Sequence[str]) -> str:
     """SQL that numbers the rows of ``query`` from 1 without gaps, and without sending them through one task.
 
-    The rows need a ``range_no`` that never falls along ``order_by``. Each range counts on from the rows before
-    it; only these counts, ``MAX_RANGES`` at most, are summed up in one task and broadcast. Each row stands for
-    its number of ``copies``, and identical rows travel as one.
+    The rows need a ``range_no`` that never falls along ``order_by``, and each stands for its number of ``copies``.
+    ``sizes`` is a query with as many copies in each range, which may be a cheaper one. Each range counts on from
+    the rows before it; only these counts, ``MAX_RANGES`` at most, are summed up in one task and broadcast.
     """
     names = ", ".join(columns)
+    so_far = f"PARTITION BY range_no ORDER BY {', '.join(order_by)} ROWS UNBOUNDED PRECEDING"
     return f"""
-        WITH counted AS (
-            SELECT range_no, {names}, sum(copies) AS copies FROM ({query}) GROUP BY ALL
-        ), range_starts AS (
+        WITH range_starts AS (
             SELECT range_no, sum(sum(copies)) OVER (ORDER BY range_no) - sum(copies) AS rows_before
-            FROM counted GROUP BY range_no
+            FROM ({sizes}) GROUP BY range_no
         ), last_keys AS (
-            SELECT /*+ BROADCAST(range_starts) */ {names}, copies,
-                rows_before + sum(copies) OVER (PARTITION BY range_no ORDER BY {", ".join(order_by)}) AS last_key
-            FROM counted LEFT JOIN range_starts USING (range_no)
+            SELECT /*+ BROADCAST(range_starts) */ {names}, copies, rows_before + sum(copies) OVER ({so_far}) AS last_key
+            FROM ({query}) LEFT JOIN range_starts USING (range_no)
         )
         SELECT {key}, {names} FROM last_keys
         LATERAL VIEW explode(sequence(last_key - copies + 1, last_key, {KEY_RUN})) AS run_start
@@ -83,22 +81,23 @@ def _folded(table: str, key: str, values: str) -> str:
 def with_surrogate_key(rows: str, own_key: str, dimension: str, key: str, business_key: str, counted: str) -> str:
     """SQL that adds a dimension's ``key`` to ``rows`` by a left join, in which crowded business keys are salted.
 
-    ``counted`` gives the dimension's rows with their ``copies``. A crowded key's rows are dealt onto pieces, and a
-    row with that key goes to each piece. It is sure of a match, so a piece that offers none gives no row.
+    ``counted`` gives the dimension's rows with their ``copies``, and may leave out keys that come only once. A crowded
+    key's rows are dealt onto pieces, and a row with that key goes to each piece. It is sure of a match, so a piece
+    that offers none gives no row. Each task hashes its share of the dimension's keys, so ``rows`` are never sorted.
     """
     crowded = f"""(
         SELECT map_from_entries(collect_list((id, pieces))) FROM (
             SELECT {business_key} AS id, ceil(sum(copies) / {CROWDED_KEY_ROWS}) AS pieces FROM ({counted})
             GROUP BY ALL HAVING id IS NOT NULL AND pieces > 1 ORDER BY pieces DESC, id LIMIT {SALTED_KEYS}))"""
     return f"""
-        SELECT spread.* EXCEPT (pieces, piece), {key} FROM (
-            SELECT *, explode(sequence(0, pieces - 1)) AS piece
-            FROM (SELECT *, coalesce(try_element_at({crowded}, {own_key}), 1) AS pieces FROM ({rows}))
+        SELECT /*+ SHUFFLE_HASH(keys) */ spread.* EXCEPT (sought, piece), {key} FROM (
+            SELECT *, explode_outer(sequence(1, try_element_at({crowded}, sought))) AS piece
+            FROM (SELECT *, {own_key} AS sought FROM ({rows}))
         ) AS spread LEFT JOIN (
             SELECT {key}, {business_key} AS match,
-                pmod({key}, coalesce(try_element_at({crowded}, {business_key}), 1)) AS their_piece FROM {dimension}
-        ) ON {own_key} = match AND piece = their_piece
-        WHERE pieces = 1 OR match IS NOT NULL"""
+                pmod({key}, try_element_at({crowded}, {business_key})) + 1 AS their_piece FROM {dimension}
+        ) AS keys ON sought = match AND coalesce(piece, 0) = coalesce(their_piece, 0)
+        WHERE piece IS NULL OR match IS NOT NULL"""
 
 
 def view_definitions(warehouse: Warehouse) -> dict[str, str]:
@@ -109,19 +108,30 @@ def view_definitions(warehouse: Warehouse) -> dict[str, str]:
 
     def customers(source: str) -> str:
         return f"""
-            SELECT range_no, {_select_list(gold.CUSTOMER_COLUMNS, gender=gender)},
+            SELECT /*+ SHUFFLE_HASH(born, living) */ range_no, {_select_list(gold.CUSTOMER_COLUMNS, gender=gender)},
                 coalesce(born.copies, 1) * coalesce(living.copies, 1) AS copies
             FROM ({source})
             LEFT JOIN {_folded(silver[DEMOGRAPHICS], "cid", "bdate, gen")} AS born ON upper(rtrim(cst_key)) = born.match
             LEFT JOIN {_folded(silver[LOCATIONS], "cid", "cntry")} AS living ON upper(rtrim(cst_key)) = living.match"""
 
+    def customer_sizes(source: str) -> str:
+        """How many rows ``customers`` gives each customer. Only the few numbers that the ERP repeats are joined."""
+        return f"""
+            SELECT /*+ SHUFFLE_HASH(repeated) */ range_no, cst_id AS customer_id, coalesce(copies, 1) AS copies
+            FROM ({source}) LEFT JOIN (
+                SELECT upper(rtrim(cid)) AS match, greatest(sum(born), 1) * greatest(sum(living), 1) AS copies FROM (
+                    SELECT cid, 1 AS born, 0 AS living FROM {silver[DEMOGRAPHICS]}
+                    UNION ALL SELECT cid, 0, 1 FROM {silver[LOCATIONS]})
+                GROUP BY ALL HAVING copies > 1
+            ) AS repeated ON upper(rtrim(cst_key)) = match"""
+
     def products(source: str) -> str:
         return f"""
             SELECT range_no, {_select_list(gold.PRODUCT_COLUMNS)}, coalesce(copies, 1) AS copies FROM ({source})
             LEFT JOIN {_folded(silver[CATEGORIES], "id", "cat, subcat, maintenance")} ON upper(rtrim(cat_id)) = match"""
 
     crm, current = silver[CUSTOMERS], f"{silver[PRODUCTS]} WHERE prd_end_dt IS NULL"
-    customer_rows = customers(in_ranges(f"SELECT * FROM {crm}", "cst_id", ranges))
+    ranged_customers = in_ranges(f"SELECT * FROM {crm}", "cst_id", ranges)
     version_order = "(prd_start_dt, upper(rtrim(prd_key)), prd_id)"
     product_rows = products(in_ranges(f"SELECT * FROM {current}", version_order, ranges))
     sales = with_surrogate_key(
@@ -138,11 +148,19 @@ def view_definitions(warehouse: Warehouse) -> dict[str, str]:
         dimension=warehouse.sql_name("gold", "dim_customers"),
         key="customer_key",
         business_key="customer_id",
-        counted=customers(f"SELECT *, 0 AS range_no FROM {crm}"),
+        counted=f"SELECT * FROM ({customer_sizes(f'SELECT *, 0 AS range_no FROM {crm}')}) WHERE copies > 1",
+    )
+    # Silver has one row per customer, so only products need identical rows to travel as one. Grouping by all
+    # columns would keep Spark from leaving out those that a reader does not ask for.
+    distinct_products = f"SELECT * EXCEPT (copies), sum(copies) AS copies FROM ({product_rows}) GROUP BY ALL"
+    source = "SELECT * FROM source"
+    dim_customers = numbered(
+        customers(source), customer_sizes(source), "customer_key", gold.CUSTOMER_COLUMNS.values(), gold.CUSTOMER_ORDER
     )
+    dim_products = numbered(source, source, "product_key", gold.PRODUCT_COLUMNS.values(), gold.PRODUCT_ORDER)
     return {
-        "dim_customers": numbered(customer_rows, "customer_key", gold.CUSTOMER_COLUMNS.values(), gold.CUSTOMER_ORDER),
-        "dim_products": numbered(product_rows, "product_key", gold.PRODUCT_COLUMNS.values(), gold.PRODUCT_ORDER),
+        "dim_customers": f"WITH source AS ({ranged_customers}) SELECT * FROM ({dim_customers})",
+        "dim_products": f"WITH source AS ({distinct_products}) SELECT * FROM ({dim_products})",
         "fact_sales": f"SELECT {_select_list(gold.FACT_COLUMNS)} FROM ({sales})",
     }
 

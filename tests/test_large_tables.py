@@ -15,8 +15,10 @@ from starlayer.operators.joins import join_dimension, split_suspects
 from starlayer.operators.periods import join_valid_version
 from starlayer.plans import gold
 from starlayer.plans.customer_keys import extend_key_map, keyed_sales, store_keyed_sales
+from starlayer.plans.purge import _forget_buyers, personal_row_counts
 from starlayer.plans.silver import clean_sales
 from starlayer.plans.snapshots import with_order_year, yearly_totals
+from starlayer.plans.views import publish_gold, published_star
 from starlayer.plans.warehouse import scratch_warehouse
 from starlayer.quality.audits import dangling_keys
 from starlayer.quality.gate import _judge_customers
@@ -227,3 +229,50 @@ def test_determinants_with_many_values_are_tried_in_bounded_tasks(spark, raw_sal
 
 def test_customers_count_their_orders_and_products_in_bounded_tasks(spark, star):
     assert tasks_by("customer_key", plans_when_large(spark, lambda: customer_activity(star, date(2025, 1, 1)))) > 12
+
+
+@pytest.fixture(scope="module")
+def published(spark, raw_sales):
+    # Made-up people, each with no, one or several rows in either ERP table, and products that all come twice.
+    ids = spark.range(0, KEYS, 1, 1)
+    given = {
+        schemas.SALES: clean_sales(raw_sales),
+        schemas.CUSTOMERS: ids.selectExpr("id AS cst_id", "md5(string(id)) AS cst_key", "string(id) AS cst_lastname"),
+        schemas.PRODUCTS: ids.selectExpr("id div 2 AS prd_id", "md5(string(id div 2)) AS prd_key"),
+        schemas.DEMOGRAPHICS: ids.selectExpr("upper(md5(string(id % 1700))) AS cid", "string(id % 3) AS gen"),
+        schemas.LOCATIONS: ids.selectExpr("md5(string(nullif(id % 1300 * 2, 4))) || ' ' AS cid", "'DE' AS cntry"),
+    }
+    warehouse = scratch_warehouse(spark, in_catalog=True)
+    for name, rows in given.items():
+        warehouse.silver(name).replace(rows.to(schemas.SILVER[name]))
+    publish_gold(warehouse)
+    return warehouse
+
+
+def test_the_views_are_counted_without_sorting_the_sales_or_reading_names(spark, published):
+    with session_settings(spark, AS_IF_LARGE):
+        counts = personal_row_counts(published).where("layer = 'gold'")
+        assert len(counts.collect()) == 2
+        plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Sort .*\b(sls_cust_id|sls_prd_key|sought)#", plan)
+    assert re.search(r"ShuffledHashJoin.*\bsought#", plan)
+    assert "cst_key" in plan and "cst_lastname" not in plan
+
+
+def test_the_views_number_repeated_rows_as_a_built_star_does(published):
+    built = gold.build_star(published.read_silver)
+    for name, view in vars(published_star(published)).items():
+        assert bag(view) == bag(getattr(built, name))
+
+
+@pytest.mark.parametrize("buckets", [None, 2])
+def test_many_buyers_are_forgotten_without_shuffling_the_sales_of_others(spark, raw_sales, buckets):
+    table = scratch_warehouse(spark, buckets=buckets).silver(schemas.SALES)
+    table.replace(clean_sales(raw_sales).to(table.schema))
+    buyers = materialize(spark.range(0, 10 * KEYS, 10).toDF("cst_id"))
+    wanted = bag(table.read().withColumn("sls_cust_id", F.expr("if(sls_cust_id % 10 = 0, NULL, sls_cust_id)")))
+    with session_settings(spark, AS_IF_LARGE), recorded_plans(spark) as plans:
+        _forget_buyers(table, buyers)
+    assert bag(table.read()) == wanted
+    (write,) = [plan for plan in plans if "WriteFiles" in plan]
+    assert not re.search(r"Exchange.*\bsls_cust_id#", write.partition("FileScan")[0])
