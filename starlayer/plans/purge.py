@@ -66,7 +66,8 @@ def personal_row_counts(warehouse: Warehouse) -> DataFrame:
     """Per ``layer`` and ``table_name``, its ``rows`` and how many are ``identified``. Gold must be published."""
 
     def counts(df: DataFrame, identifier: str) -> DataFrame:
-        return df.agg(F.count("*").alias("rows"), F.count(identifier).alias("identified"))
+        # Asking only whether there is a key spares the gold views the numbering of their dimensions.
+        return df.agg(F.count("*").alias("rows"), F.count_if(F.isnotnull(identifier)).alias("identified"))
 
     star = published_star(warehouse)
     layers = {
@@ -89,8 +90,9 @@ def _lapsed_ids(records: DataFrame, sales: DataFrame, cutoff: date) -> DataFrame
 def _numbers_of_only(records: DataFrame, ids: DataFrame) -> DataFrame:
     """The customer numbers, as match keys, that these customers have had and no other."""
     numbered = drop_null_keys(records, ["cst_id", "cst_key"]).select("cst_id", match_key("cst_key").alias("number"))
-    theirs, others = (choose(numbered, ids).select("number") for choose in (rows_with_keys, rows_without_keys))
-    return rows_without_keys(theirs.distinct(), others)
+    flagged = join_lookup(numbered, ids.withColumn("erased", F.lit(True)), ["cst_id"])
+    numbers = flagged.groupBy("number").agg(F.bool_and(F.isnotnull("erased")).alias("only_theirs"))
+    return numbers.where("only_theirs").select("number")
 
 
 def _drop_customers(table: Table, ids: DataFrame) -> None:

@@ -53,6 +53,9 @@ def numbered(query: str, sizes: str, key: str, columns: Sequence[str], order_by:
     The rows need a ``range_no`` that never falls along ``order_by``, and each stands for its number of ``copies``.
     ``sizes`` is a query with as many copies in each range, which may be a cheaper one. Each range counts on from
     the rows before it; only these counts, ``MAX_RANGES`` at most, are summed up in one task and broadcast.
+
+    ``copy_no`` tells a row's copies apart. They are made without looking at the key, and Spark can see that the key
+    is never null. So a reader who needs no key's value pays for neither the ranges nor the sort.
     """
     names = ", ".join(columns)
     so_far = f"PARTITION BY range_no ORDER BY {', '.join(order_by)} ROWS UNBOUNDED PRECEDING"
@@ -60,13 +63,14 @@ def numbered(query: str, sizes: str, key: str, columns: Sequence[str], order_by:
         WITH range_starts AS (
             SELECT range_no, sum(sum(copies)) OVER (ORDER BY range_no) - sum(copies) AS rows_before
             FROM ({sizes}) GROUP BY range_no
-        ), last_keys AS (
-            SELECT /*+ BROADCAST(range_starts) */ {names}, copies, rows_before + sum(copies) OVER ({so_far}) AS last_key
+        ), counted AS (
+            SELECT /*+ BROADCAST(range_starts) */ {names}, copies,
+                coalesce(rows_before + sum(copies) OVER ({so_far}) - copies, 0) AS keys_before
             FROM ({query}) LEFT JOIN range_starts USING (range_no)
         )
-        SELECT {key}, {names} FROM last_keys
-        LATERAL VIEW explode(sequence(last_key - copies + 1, last_key, {KEY_RUN})) AS run_start
-        LATERAL VIEW explode(sequence(run_start, least(run_start + {KEY_RUN - 1}, last_key))) AS {key}"""
+        SELECT keys_before + copy_no AS {key}, {names}, copy_no FROM counted
+        LATERAL VIEW explode(sequence(1, copies, {KEY_RUN})) AS run_start
+        LATERAL VIEW explode(sequence(run_start, least(run_start + {KEY_RUN - 1}, copies))) AS copy_no"""
 
 
 def _select_list(columns: Mapping[str, str], **expressions: str) -> str:
@@ -84,18 +88,24 @@ def with_surrogate_key(rows: str, own_key: str, dimension: str, key: str, busine
     ``counted`` gives the dimension's rows with their ``copies``, and may leave out keys that come only once. A crowded
     key's rows are dealt onto pieces, and a row with that key goes to each piece. It is sure of a match, so a piece
     that offers none gives no row. Each task hashes its share of the dimension's keys, so ``rows`` are never sorted.
+
+    ``dimension`` is a ``numbered`` query. Neither a row's piece nor whether it gets a key depends on the key's value,
+    so the dimension is numbered only for readers who use that value.
     """
     crowded = f"""(
         SELECT map_from_entries(collect_list((id, pieces))) FROM (
             SELECT {business_key} AS id, ceil(sum(copies) / {CROWDED_KEY_ROWS}) AS pieces FROM ({counted})
             GROUP BY ALL HAVING id IS NOT NULL AND pieces > 1 ORDER BY pieces DESC, id LIMIT {SALTED_KEYS}))"""
     return f"""
-        SELECT /*+ SHUFFLE_HASH(keys) */ spread.* EXCEPT (sought, piece), {key} FROM (
+        SELECT /*+ SHUFFLE_HASH(keys) */ spread.* EXCEPT (sought, piece),
+            if(match IS NULL, NULL, coalesce({key}, 0)) AS {key}
+        FROM (
             SELECT *, explode_outer(sequence(1, try_element_at({crowded}, sought))) AS piece
             FROM (SELECT *, {own_key} AS sought FROM ({rows}))
         ) AS spread LEFT JOIN (
             SELECT {key}, {business_key} AS match,
-                pmod({key}, try_element_at({crowded}, {business_key})) + 1 AS their_piece FROM {dimension}
+                pmod(salt, try_element_at({crowded}, {business_key})) + 1 AS their_piece
+            FROM (SELECT *, hash(* EXCEPT ({key}, copy_no)) + copy_no AS salt FROM ({dimension}))
         ) AS keys ON sought = match AND coalesce(piece, 0) = coalesce(their_piece, 0)
         WHERE piece IS NULL OR match IS NOT NULL"""
 
@@ -134,10 +144,26 @@ def view_definitions(warehouse: Warehouse) -> dict[str, str]:
     ranged_customers = in_ranges(f"SELECT * FROM {crm}", "cst_id", ranges)
     version_order = "(prd_start_dt, upper(rtrim(prd_key)), prd_id)"
     product_rows = products(in_ranges(f"SELECT * FROM {current}", version_order, ranges))
+    # Silver has one row per customer, so only products need identical rows to travel as one. Grouping by a
+    # column keeps Spark from leaving it out when a reader does not ask for it.
+    distinct_products = f"""
+        SELECT * EXCEPT (range_no, copies), min(range_no) AS range_no, sum(copies) AS copies
+        FROM ({product_rows}) GROUP BY ALL"""
+    source = "SELECT * FROM source"
+
+    def numbered_customers(rows: str, columns: Sequence[str], order_by: Sequence[str]) -> str:
+        with_keys = numbered(rows, customer_sizes(source), "customer_key", columns, order_by)
+        return f"WITH source AS ({ranged_customers}) SELECT * FROM ({with_keys})"
+
+    dim_customers = numbered_customers(customers(source), gold.CUSTOMER_COLUMNS.values(), gold.CUSTOMER_ORDER)
+    # A sale gets all keys of its buyer. These follow from the ids and sizes alone, as the id leads the key order.
+    customer_keys = numbered_customers(customer_sizes(source), ["customer_id"], ["customer_id"])
+    numbered_products = numbered(source, source, "product_key", gold.PRODUCT_COLUMNS.values(), gold.PRODUCT_ORDER)
+    dim_products = f"WITH source AS ({distinct_products}) SELECT * FROM ({numbered_products})"
     sales = with_surrogate_key(
         f"SELECT * FROM {silver[SALES]}",
         own_key="upper(rtrim(sls_prd_key))",
-        dimension=warehouse.sql_name("gold", "dim_products"),
+        dimension=dim_products,
         key="product_key",
         business_key="upper(rtrim(product_number))",
         counted=products(f"SELECT *, 0 AS range_no FROM {current}"),
@@ -145,22 +171,14 @@ def view_definitions(warehouse: Warehouse) -> dict[str, str]:
     sales = with_surrogate_key(
         sales,
         own_key="sls_cust_id",
-        dimension=warehouse.sql_name("gold", "dim_customers"),
+        dimension=customer_keys,
         key="customer_key",
         business_key="customer_id",
         counted=f"SELECT * FROM ({customer_sizes(f'SELECT *, 0 AS range_no FROM {crm}')}) WHERE copies > 1",
     )
-    # Silver has one row per customer, so only products need identical rows to travel as one. Grouping by all
-    # columns would keep Spark from leaving out those that a reader does not ask for.
-    distinct_products = f"SELECT * EXCEPT (copies), sum(copies) AS copies FROM ({product_rows}) GROUP BY ALL"
-    source = "SELECT * FROM source"
-    dim_customers = numbered(
-        customers(source), customer_sizes(source), "customer_key", gold.CUSTOMER_COLUMNS.values(), gold.CUSTOMER_ORDER
-    )
-    dim_products = numbered(source, source, "product_key", gold.PRODUCT_COLUMNS.values(), gold.PRODUCT_ORDER)
     return {
-        "dim_customers": f"WITH source AS ({ranged_customers}) SELECT * FROM ({dim_customers})",
-        "dim_products": f"WITH source AS ({distinct_products}) SELECT * FROM ({dim_products})",
+        "dim_customers": f"SELECT * EXCEPT (copy_no) FROM ({dim_customers})",
+        "dim_products": f"SELECT * EXCEPT (copy_no) FROM ({dim_products})",
         "fact_sales": f"SELECT {_select_list(gold.FACT_COLUMNS)} FROM ({sales})",
     }
 

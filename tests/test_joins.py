@@ -21,7 +21,7 @@ from starlayer.operators.pairs import pairs_between
 from starlayer.operators.periods import join_valid_version
 from starlayer.plans.views import publish_gold, published_star
 from starlayer.plans.warehouse import scratch_warehouse
-from starlayer.schemas import CUSTOMERS, LOCATIONS, SALES, SILVER
+from starlayer.schemas import CUSTOMERS, LOCATIONS, PRODUCTS, SALES, SILVER
 from starlayer.session import session_settings, small_table
 from starlayer.sources.scratch import materialize
 from tests.support import bag, final_plan, rows_per_task
@@ -103,6 +103,21 @@ def test_the_fact_view_splits_a_customer_with_very_many_dimension_rows(spark):
     assert max(Counter(task for _, task in fact).values()) < 3 * CROWDED_KEY_ROWS
 
 
+def test_the_fact_view_splits_a_product_number_that_very_many_products_share(spark):
+    warehouse = scratch_warehouse(spark, in_catalog=True)
+    given = {
+        SALES: spark.range(2).selectExpr("string(id) AS sls_prd_key"),
+        PRODUCTS: spark.range(8 * CROWDED_KEY_ROWS).selectExpr("id AS prd_id", "'0' AS prd_key"),
+    }
+    for name, rows in given.items():
+        warehouse.silver(name).replace(rows.to(SILVER[name]))
+    publish_gold(warehouse)
+    with session_settings(spark, AS_AT_SCALE):
+        fact = published_star(warehouse).fact_sales.select("product_key", F.spark_partition_id()).collect()
+    assert Counter(key for key, _ in fact) == Counter([*range(1, 8 * CROWDED_KEY_ROWS + 1), None])
+    assert max(Counter(task for _, task in fact).values()) < 4 * CROWDED_KEY_ROWS
+
+
 def test_millions_of_copies_of_a_key_are_never_broadcast(spark):
     copies = materialize(spark.range(3_000_000).selectExpr("7L AS key", "'same' AS value"))
     rows = skewed(spark, 3_000_000).drop("value")

@@ -15,7 +15,7 @@ from starlayer.operators.joins import join_dimension, split_suspects
 from starlayer.operators.periods import join_valid_version
 from starlayer.plans import gold
 from starlayer.plans.customer_keys import extend_key_map, keyed_sales, store_keyed_sales
-from starlayer.plans.purge import _forget_buyers, personal_row_counts
+from starlayer.plans.purge import _forget_buyers, _numbers_of_only, personal_row_counts
 from starlayer.plans.silver import clean_sales
 from starlayer.plans.snapshots import with_order_year, yearly_totals
 from starlayer.plans.views import publish_gold, published_star
@@ -259,6 +259,28 @@ def test_the_views_are_counted_without_sorting_the_sales_or_reading_names(spark,
     assert "cst_key" in plan and "cst_lastname" not in plan
 
 
+def test_the_views_are_counted_without_numbering_the_dimensions(published):
+    counts = personal_row_counts(published).where("layer = 'gold'").drop("layer")
+    assert not re.search(r"Window|range_no", counts._jdf.queryExecution().optimizedPlan().toString())
+    for name, rows, identified in counts.collect():
+        keys = [row.customer_key for row in getattr(published_star(published), name).collect()]
+        assert (rows, identified) == (len(keys), len(keys) - keys.count(None))
+
+
+def test_the_fact_view_finds_its_keys_without_reading_what_the_erp_says_of_a_buyer(published):
+    plan = published_star(published).fact_sales._jdf.queryExecution().executedPlan().toString()
+    assert "cid#" in plan and not re.search(r"\b(bdate|gen|cntry)#", plan)
+
+
+def test_the_numbers_to_erase_are_found_in_one_pass_over_the_records(spark):
+    # Made-up records. 1 and 2 are erased; 3 stays and shares a number with 2. A record without an id protects none.
+    given = [(1, "a"), (1, "A "), (1, "b"), (2, "b"), (2, "c"), (2, None), (3, "C "), (3, "d"), (None, "a")]
+    records = materialize(spark.createDataFrame(given, "cst_id bigint, cst_key string"))
+    numbers = _numbers_of_only(records, spark.range(1, 3).toDF("cst_id"))
+    assert sorted(numbers.collect()) == [("A",), ("B",)]
+    assert final_plan(numbers).count("FileScan") == 1
+
+
 def test_the_views_number_repeated_rows_as_a_built_star_does(published):
     built = gold.build_star(published.read_silver)
     for name, view in vars(published_star(published)).items():
