@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from starlayer.session import concurrently
 from starlayer.sources.folders import Folder, Journal, OwnFolder
 from starlayer.sources.patches import MOST_PATCHES, as_patch, patch_schema, patched
+from starlayer.sources.writing import write_parquet
 
 Tables = dict[str, DataFrame]
 
@@ -71,7 +72,7 @@ class Snapshots:
         self, record: dict, target: OwnFolder, tables: Tables, partition_by: Mapping[str, str], verify=None
     ) -> None:
         writes = [
-            partial(table.write.parquet, f"{target.path}/{name}", partitionBy=partition_by.get(name))
+            partial(write_parquet, table, f"{target.path}/{name}", partition_by.get(name))
             for name, table in tables.items()
         ]
         try:

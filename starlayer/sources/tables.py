@@ -16,6 +16,7 @@ from starlayer.operators.conform import conform_to_schema
 from starlayer.session import small_table
 from starlayer.sources.catalog import publish_view, query_of_files
 from starlayer.sources.folders import Folder, Journal, OwnFolder
+from starlayer.sources.writing import write_parquet
 
 Partitions = Collection[int | None]
 
@@ -182,7 +183,7 @@ class Table:
     def _write(self, rows: DataFrame, prefix: str, partition_by: str | None = None) -> OwnFolder:
         target = self._new_folder(prefix)
         try:
-            rows.write.parquet(target.path, partitionBy=partition_by)
+            write_parquet(rows, target.path, partition_by)
         except Exception:
             target.remove()
             raise

@@ -50,6 +50,14 @@ def test_a_check_reads_the_sales_once_and_joins_them_at_most_twice(spark, small_
     assert plan.count("crm_sales_details") == 1 and len(re.findall(r"\w+Join\b", plan)) <= 2
 
 
+def test_a_star_is_stored_and_updated_without_sorting_rows_by_their_partition(spark, small_extracts):
+    with recorded_plans(spark) as plans:
+        QUERIES["deltas_to_star"](spark, small_extracts)
+    writes = "\n".join(plan for plan in plans if "WriteFiles" in plan)
+    for partition in ("month", "bucket", "order_year"):
+        assert f"AS {partition}#" in writes and f"Sort [{partition}#" not in writes
+
+
 def test_customers_are_thinned_out_before_the_shuffle(spark, small_extracts):
     before_shuffle = final_plan(QUERIES["silver_customers"](spark, small_extracts)).partition("Exchange")[2]
     assert "WindowGroupLimit" in before_shuffle

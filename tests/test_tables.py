@@ -14,7 +14,8 @@ from starlayer.sources.folders import Folder, Journal
 from starlayer.sources.scratch import CHECKPOINT_SETTING, Relay, materialize, shared_root, staged
 from starlayer.sources.tables import Partitioning, Table, full_refresh
 from starlayer.sources.upserts import KeyedTable, replace_groups
-from tests.support import bag
+from starlayer.sources.writing import MOST_OPEN_FILES, OPEN_FILES_SETTING, _files_kept_open
+from tests.support import bag, recorded_plans
 
 SCHEMA = columns(id=BIGINT, name=TEXT)
 BY_TENS = Partitioning("tens", "int(id div 10)")
@@ -95,6 +96,34 @@ def test_an_upsert_rewrites_only_its_partitions(spark, folder, broadcast_limit):
     assert table.read([1]).inputFiles() == untouched
 
 
+@pytest.mark.parametrize("partitions", [0, 3, 3 * MOST_OPEN_FILES])
+def test_mixed_partitions_get_one_file_each_without_a_planned_sort(spark, folder, partitions):
+    table = Table(folder, SCHEMA, Partitioning("tens", "int(id div 10)", gather=False))
+    given = [(tens * 10 or None, name) for name in ("a", None, "", "a") for tens in range(partitions)]
+    with recorded_plans(spark) as plans:
+        table.replace(rows(spark, *given).coalesce(1))
+    (write,) = [plan for plan in plans if "WriteFiles" in plan]
+    assert "Sort" not in write
+    assert bag(table.read()) == Counter(given) and len(table.read().inputFiles()) == partitions
+    assert bag(table.read([None, 1])) == Counter(row for row in given if row[0] in (None, 10))
+
+
+def test_overlapping_writes_keep_their_files_open_until_the_last_has_ended(spark):
+    first, second = _files_kept_open(spark), _files_kept_open(spark)
+    with session_settings(spark, {OPEN_FILES_SETTING: "2"}):
+        first.__enter__()
+        with second:
+            first.__exit__(None, None, None)
+            assert spark.conf.get(OPEN_FILES_SETTING) == str(MOST_OPEN_FILES)
+        assert spark.conf.get(OPEN_FILES_SETTING) == "2"
+
+
+def test_a_failed_partitioned_write_leaves_the_session_as_it_was(spark, folder):
+    with pytest.raises(Exception, match="broken"):
+        Table(folder, SCHEMA, BY_TENS).replace(spark.range(1).withColumn("name", F.raise_error("broken")))
+    assert spark.conf.get(OPEN_FILES_SETTING) == "0"
+
+
 def test_a_table_cannot_be_updated_under_another_partitioning(spark, folder):
     Table(folder, SCHEMA).replace(rows(spark, (1, "a")))
     with pytest.raises(ValueError, match="reload it in full"):
