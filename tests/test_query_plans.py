@@ -6,7 +6,7 @@ import pytest
 
 from starlayer.registry import named_queries
 from starlayer.session import session_settings
-from tests.support import final_plan, recorded_plans
+from tests.support import assert_same_table, expected, final_plan, recorded_plans
 
 QUERIES = named_queries()
 
@@ -58,6 +58,14 @@ def test_a_star_is_stored_and_updated_without_sorting_rows_by_their_partition(sp
         assert f"AS {partition}#" in writes and f"Sort [{partition}#" not in writes
 
 
+def test_a_restatement_loads_and_merges_odd_sales_without_sorting_them_by_month(spark, awkward_extracts):
+    with recorded_plans(spark) as plans:
+        result = QUERIES["sales_restatement"](spark, awkward_extracts).toArrow()
+    load, merge = [plan for plan in plans if "WriteFiles" in plan and "AS month#" in plan]
+    assert "Sort [month#" not in load + merge
+    assert_same_table(result, expected(awkward_extracts, "sales_restatement"))
+
+
 def test_customers_are_thinned_out_before_the_shuffle(spark, small_extracts):
     before_shuffle = final_plan(QUERIES["silver_customers"](spark, small_extracts)).partition("Exchange")[2]
     assert "WindowGroupLimit" in before_shuffle
